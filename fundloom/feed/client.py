@@ -6,7 +6,7 @@ import time
 import urllib.error
 import urllib.request
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -72,7 +72,7 @@ class PriceService:
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = (code for batch in batches for code in batch["scheme_code"].to_pylist())
-            for attempts in self._fetch_all(codes):
+            for attempts in self.fetch_many(codes):
                 yield pa.RecordBatch.from_pylist([{**row, "run_date": run_date} for row in attempts], log_schema)
 
         codes = requests.select("scheme_code").dropna().distinct().repartition(self.tasks, "scheme_code")
@@ -104,8 +104,8 @@ class PriceService:
                 break
         return log
 
-    def _fetch_all(self, codes: Iterator[int]) -> Iterator[list[dict]]:
-        """Keep the threads busy while holding only a bounded number of finished replies."""
+    def fetch_many(self, codes: Iterable[int]) -> Iterator[list[dict]]:
+        """``fetch_one`` for each code in order, on several threads, holding only a bounded number of replies."""
         with ThreadPoolExecutor(self.threads_per_task) as pool:
             pending = deque()
             for code in codes:

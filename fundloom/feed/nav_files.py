@@ -25,6 +25,11 @@ SCHEME_FILE_TYPES = {**RECORD_TYPES, "run_date": "date"}
 ReplySource = Callable[[DataFrame], DataFrame]
 
 
+def recorded(run: DataFrame) -> ReplySource:
+    """A source that answers with a run's saved log."""
+    return lambda requests: run
+
+
 def fetch_to_files(
     requests: DataFrame, source: ReplySource, output_dir: str, policy: RetryPolicy = STANDARD_POLICY
 ) -> int:

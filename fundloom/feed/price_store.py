@@ -21,6 +21,10 @@ class PriceStore:
     spark: SparkSession
     path: str
 
+    def exists(self) -> bool:
+        """Whether the store has been started."""
+        return self._table().exists()
+
     def start_from(self, observed: DataFrame) -> None:
         """Replace the store with delivered NAVs, one per scheme and day."""
         self._table().replace(observed.select(*_KEY, "nav", F.col("nav").alias("delivered_nav")))

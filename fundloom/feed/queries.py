@@ -27,10 +27,6 @@ def _runs(log: DataFrame) -> Iterator[DataFrame]:
         yield log.where(F.col("run_date") == run_date)
 
 
-def _recorded(run: DataFrame) -> nav_files.ReplySource:
-    return lambda requests: run
-
-
 def nav_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every requested scheme and run whether it was fetched, empty or failed."""
     return replies.fetch_status(*_requests_and_log(spark, data_dir))
@@ -46,7 +42,7 @@ def nav_fetch_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest run as one CSV per scheme plus a combined one, and return the combined records."""
     requests, log = _requests_and_log(spark, data_dir)
     folder = scratch.new_folder(spark, "nav-files")
-    nav_files.fetch_to_files(requests, _recorded(replies.latest_run(log)), folder)
+    nav_files.fetch_to_files(requests, nav_files.recorded(replies.latest_run(log)), folder)
     return nav_files.read_combined(spark, folder)
 
 
@@ -55,7 +51,7 @@ def nav_files_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, log = _requests_and_log(spark, data_dir)
     folder = scratch.new_folder(spark, "nav-files")
     for run in _runs(log):
-        nav_files.fetch_to_files(requests, _recorded(run), folder)
+        nav_files.fetch_to_files(requests, nav_files.recorded(run), folder)
     return nav_files.scheme_file_summary(spark, folder)
 
 

@@ -60,7 +60,7 @@ def _fit(cases: DataFrame, cutoff: Column, horizon: int) -> list[list[float]]:
     origin, ahead = F.col("origin"), F.col("ahead")
     examples = cases.withColumn("origin", F.explode(F.sequence(cutoff - ahead - TRAINING_MONTHS + 1, cutoff - ahead)))
     recent = _recent_inflows(origin)
-    terms = examples.where(recent[0] > 0).select("ahead", *recent, _inflow(origin + ahead) - recent[0])
+    terms = examples.where(_inflow(origin) > 0).select("ahead", *recent, _inflow(origin + ahead) - recent[0])
     names = [*[f"lag_{lag}" for lag in range(LAGS)], "change"]
     lags = [F.col(name) for name in names[:LAGS]]
     # An inflow is a sum of independent instalments, so its variance grows with its level.

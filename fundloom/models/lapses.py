@@ -5,17 +5,18 @@ outcome was known by the cut-off is a training example, described only by what w
 """
 
 import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_number
 from fundloom.functions.text import strip_text
+from fundloom.operators.grouping import top_k
 from fundloom.plans.flows import instalments
 from fundloom.sources import scratch
 
@@ -28,7 +29,24 @@ CUTOFF_MONTH = date(2025, 9, 1)
 DETAILS = ("payment_mode", "age_group", "city_tier", "kyc_status")
 FEATURES = ("tenure", "recent_misses", *DETAILS)
 RECENT_MONTHS = 6
-PROFILES_PER_PARTITION = 1_000_000
+# The model has a weight for this many of the most common traits. The rest are too rare to learn anything from.
+MAX_TRAITS = 256
+PROFILES_PER_PARTITION = 100_000
+
+
+@dataclass(frozen=True)
+class LapseModel:
+    """Log-odds of a lapse: the intercept plus the weight of each of a plan's traits, such as ``payment_mode=upi``."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    def probability(self) -> Column:
+        """The lapse probability of a row of ``paid_months``. A trait without a weight adds nothing."""
+        names = F.lit(list(self.weights)).cast("array<string>")
+        weights = F.map_from_arrays(names, F.lit(list(self.weights.values())).cast("array<double>"))
+        log_odds = self.intercept + sum(F.coalesce(F.try_element_at(weights, trait), F.lit(0.0)) for trait in _traits())
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def sip_lapse_prediction(transactions: DataFrame, cutoff_month: date = CUTOFF_MONTH) -> DataFrame:
@@ -41,12 +59,12 @@ def sip_lapse_prediction(transactions: DataFrame, cutoff_month: date = CUTOFF_MO
     last_known = cutoff - LAPSE_MONTHS
     is_example = F.col("month").between(last_known - TRAINING_MONTHS + 1, last_known)
     is_running = F.col("month") == cutoff
-    months = scratch.checkpoint(_paid_months(transactions).where(is_example | is_running))
-    scored = _with_probability(months.where(is_running), examples=months.where(is_example))
-    return scored.select(*PLAN, "lapsed", F.round("lapse_probability", 9).alias("lapse_probability"))
+    months = scratch.checkpoint(paid_months(transactions).where(is_example | is_running))
+    model = fit_lapse_model(months.where(is_example))
+    return months.where(is_running).select(*PLAN, "lapsed", model.probability().alias("lapse_probability"))
 
 
-def _paid_months(transactions: DataFrame) -> DataFrame:
+def paid_months(transactions: DataFrame) -> DataFrame:
     """One row per plan and paid month. The features look only backwards, and ``lapsed`` only forwards."""
     month = F.col("month")
     by_month = instalments(transactions).groupBy(*PLAN, month_number(F.col("transaction_date")).alias("month"))
@@ -64,25 +82,31 @@ def _paid_months(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _tidied(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lower(strip_text(F.col(name))) for name in DETAILS})
-
-
-def _with_probability(running: DataFrame, examples: DataFrame) -> DataFrame:
-    """Fit on the examples and score the running plans.
+def fit_lapse_model(examples: DataFrame) -> LapseModel:
+    """Fit to rows of ``paid_months``. Without examples of both outcomes, every plan gets the same smoothed rate.
 
     All features are discrete, so examples are counted per profile and the fit iterates over those weighted
     profiles. Its cost then hardly depends on the number of investors.
     """
-    profiles = scratch.checkpoint(examples.groupBy(*FEATURES, F.col("lapsed").cast("double").alias("label")).count())
-    totals = [F.coalesce(F.sum(weight), F.lit(0)) for weight in (F.col("count"), F.col("count") * F.col("label"))]
-    size, seen, lapses = profiles.agg(F.count("*"), *totals).first()
-    if lapses in (0, seen):
-        return running.withColumn("lapse_probability", F.lit((lapses + 1) / (seen + 2)))
-
-    training = profiles.repartition(math.ceil(size / PROFILES_PER_PARTITION), *FEATURES)
-    # Hashing needs no vocabulary, so unseen and null details are scored like any other.
-    encoder = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=4096)
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
-    model = Pipeline(stages=[encoder, regression]).fit(_tidied(training.sortWithinPartitions(*FEATURES, "label")))
-    return model.transform(_tidied(running)).withColumn("lapse_probability", vector_to_array("probability")[1])
+    counted = examples.groupBy(*FEATURES, F.col("lapsed").cast("double").alias("label")).count()
+    tidied = counted.groupBy(F.array(*_traits()).alias("traits"), "label").agg(F.sum("count").alias("examples"))
+    with scratch.cached(tidied) as profiles:
+        totals = profiles.agg(F.count("*"), F.sum("examples"), F.sum(F.col("examples") * F.col("label")))
+        size, seen, lapses = totals.fillna(0).first()
+        if lapses in (0, seen):
+            return LapseModel(math.log((lapses + 1) / (seen - lapses + 1)), {})
+
+        usage = profiles.select(F.explode("traits").alias("trait"), "examples").groupBy("trait").sum("examples")
+        known = [row.trait for row in top_k(usage, "sum(examples)", MAX_TRAITS, "trait").collect()]
+        indicators = F.transform(F.lit(known), lambda trait: F.array_contains("traits", trait).cast("double"))
+        # A fixed layout makes the sums, and so the weights, independent of how the transactions were stored.
+        laid_out = profiles.repartition(math.ceil(size / PROFILES_PER_PARTITION), "traits")
+        training = laid_out.sortWithinPartitions("traits", "label").withColumn("features", array_to_vector(indicators))
+        fitted = LogisticRegression(weightCol="examples", regParam=1e-3, tol=1e-5).fit(training)
+    weights = fitted.coefficients.toArray().round(9).tolist()
+    return LapseModel(round(fitted.intercept, 9), dict(zip(known, weights, strict=True)))
+
+
+def _traits() -> list[Column]:
+    """Each feature as ``name=value``, ignoring case and outer white space; just ``name`` where it is null."""
+    return [F.concat_ws("=", F.lit(name), F.lower(strip_text(F.col(name).cast("string")))) for name in FEATURES]

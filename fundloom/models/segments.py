@@ -41,7 +41,9 @@ def investor_segments(transactions: DataFrame, segments: int = 5) -> DataFrame:
     if not count:
         return investors.select(*described, F.lit(0).alias("segment"))
 
-    features = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales, strict=True)]
+    features = [
+        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, scales, strict=True)
+    ]
     # K-means draws its starting points by partition and position, so both are made to depend on the data alone.
     points = (
         investors.repartition(math.ceil(count / INVESTORS_PER_PARTITION), "investor_id")

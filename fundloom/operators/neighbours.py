@@ -96,7 +96,8 @@ def _probes_needed(vectors: DataFrame, index: _Index, k: int, tolerance: float,
     pilots = vectors.orderBy(F.xxhash64("key")).limit(PILOTS)
     # The limit leaves the pilots in one task, and every one of them is about to be copied to all blocks.
     pilots = pilots.repartition(min(PILOTS, vectors.sparkSession.sparkContext.defaultParallelism), "key")
-    found = _search(pilots.withColumn("route", index.route(every_block)), vectors.withColumn("route", index.route(1)), k)
+    stored = vectors.withColumn("route", index.route(1))
+    found = _search(pilots.withColumn("route", index.route(every_block)), stored, k)
     within_budget = found.withColumn("budget", F.explode(F.lit(budgets))).where(F.col("step") < F.col("budget"))
     truth = F.max("similarity").over(Window.partitionBy("key", "rank"))
     judged = _best(within_budget, k, "key", "budget").withColumn("good", F.col("similarity") >= truth - tolerance)

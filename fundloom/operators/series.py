@@ -18,10 +18,14 @@ def value_range(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"))
 
 
+def undisputed(ranges: DataFrame, value: str) -> DataFrame:
+    """The rows of ``value_range`` that hold a single value, with that value."""
+    return ranges.where(F.col("low") == F.col("high")).withColumnRenamed("low", value).drop("high")
+
+
 def agreed_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key whose reports all give the same value. Keys with conflicting reports are left out."""
-    agreed = value_range(rows, keys, value).where(F.col("low") == F.col("high"))
-    return agreed.select(*keys, F.col("low").alias(value))
+    return undisputed(value_range(rows, keys, value), value)
 
 
 def carry_daily(series: DataFrame, key: str, day: str, source_day: str = "source_date") -> DataFrame:

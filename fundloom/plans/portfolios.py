@@ -31,7 +31,8 @@ def holdings_changes(holdings: DataFrame) -> DataFrame:
     by_stock = Window.partitionBy("amfi_code", "stock_symbol").orderBy("portfolio_date")
     by_last_seen = (
         _stock_weights(holdings)
-        .withColumns({"last_seen": F.lag("portfolio_date").over(by_stock), "earlier_weight": F.lag(weight).over(by_stock)})
+        .withColumn("last_seen", F.lag("portfolio_date").over(by_stock))
+        .withColumn("earlier_weight", F.lag(weight).over(by_stock))
         .groupBy(*SNAPSHOT, "last_seen")
         .agg(
             F.count("*").alias("stocks"),

@@ -1,5 +1,6 @@
 -- The money that each investor has in each sector.
-SELECT investor_id, sector, sum(value_inr * weight_pct / 100) AS exposure_inr, count(DISTINCT amfi_code) AS scheme_count,
+SELECT investor_id, sector, sum(value_inr * weight_pct / 100) AS exposure_inr,
+    count(DISTINCT amfi_code) AS scheme_count,
     100 * exposure_inr / sum(exposure_inr) OVER (PARTITION BY investor_id) AS share_pct
 FROM investor_positions
 JOIN latest_holdings USING (amfi_code)

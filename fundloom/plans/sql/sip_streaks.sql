@@ -1,6 +1,6 @@
 -- Unbroken runs of monthly instalments. A run's number is the count of breaks up to it.
 WITH marked AS (
-    SELECT *, (month > lag(month) OVER (PARTITION BY investor_id, amfi_code ORDER BY month) + INTERVAL 1 MONTH) AS broke,
+    SELECT *, month > lag(month) OVER (PARTITION BY investor_id, amfi_code ORDER BY month) + INTERVAL 1 MONTH AS broke,
         max(month) OVER () AS latest_month
     FROM exact_transactions
     WHERE transaction_type = 'SIP'

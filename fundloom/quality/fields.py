@@ -101,13 +101,13 @@ def check_narrow_types(spark: SparkSession, texts: Mapping[Dataset, DataFrame])
     A field fits if it is a finite number in the type's range and, for an integer type, whole.
     """
     declared = {dataset: narrow_types(dataset) for dataset in texts}
+    place, kind, number = F.col("place"), F.col("kind"), F.col("number")
     cells = union_all(
-        _fields(dataset.name, texts[dataset], list(types)).withColumn("kind", F.lit(list(types.values()))[F.col("place")])
+        _fields(dataset.name, texts[dataset], list(types)).withColumn("kind", F.lit(list(types.values()))[place])
         for dataset, types in declared.items()
     )
-    number, is_float = F.col("number"), F.col("kind") == "float"
-    in_range = F.coalesce(*[F.when(F.col("kind") == kind, number.between(*ends)) for kind, ends in NARROW_RANGES.items()])
-    narrowed = F.when(is_float, number.cast("float").cast("double")).when(number == F.rint(number), number)
+    in_range = F.coalesce(*[F.when(kind == name, number.between(*ends)) for name, ends in NARROW_RANGES.items()])
+    narrowed = F.when(kind == "float", number.cast("float").cast("double")).when(number == F.rint(number), number)
     tallies = (
         cells.withColumn("number", parse_number(F.col("field")))
         .withColumn("narrowed", F.when(in_range, narrowed))
@@ -125,4 +125,5 @@ def check_narrow_types(spark: SparkSession, texts: Mapping[Dataset, DataFrame])
         for place, (column, kind) in enumerate(types.items())
     ]
     columns = literal_table(spark, header, "dataset string, place int, column_name string, declared_type string")
-    return columns.join(tallies, ["dataset", "place"], "left").fillna(0, ["missing_count", "misfit_count"]).drop("place")
+    checked = columns.join(tallies, ["dataset", "place"], "left").drop("place")
+    return checked.fillna(0, ["missing_count", "misfit_count"])

@@ -2,19 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.quality import audit, constraints, fields, register
+from fundloom.quality import audit, constraints, fields, prices, register
 from fundloom.session import map_concurrently
 from fundloom.sources import csv
 from fundloom.sources.datasets import FUND_MASTER, NAV_HISTORY, WAREHOUSE_DATASETS, Dataset
 from fundloom.sources.delivery import Delivery
 from fundloom.warehouse import plausibility
-from fundloom.warehouse.schema import DELIVERED_TABLES, FACT_NAV, FACT_PERFORMANCE, FACT_TRANSACTIONS
+from fundloom.warehouse.schema import (
+    BENCHMARK_INDICES,
+    DELIVERED_TABLES,
+    DIM_FUND,
+    FACT_NAV,
+    FACT_PERFORMANCE,
+    FACT_TRANSACTIONS,
+)
 from fundloom.warehouse.zones import RawZone
 
 
 def _csv_texts(spark: SparkSession, data_dir: str) -> dict[Dataset, DataFrame]:
     delivery = Delivery(spark, data_dir)
-    texts = map_concurrently(spark, lambda dataset: csv.read_text(spark, delivery.csv_path(dataset)), WAREHOUSE_DATASETS)
+    texts = map_concurrently(spark, lambda path: csv.read_text(spark, path), map(delivery.csv_path, WAREHOUSE_DATASETS))
     return dict(zip(WAREHOUSE_DATASETS, texts, strict=True))
 
 
@@ -59,3 +66,16 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows that cleaning drops, defaults and adds, rule by rule."""
     zone = RawZone(spark, data_dir)
     return audit.cleaning_audit(zone.raw(FACT_NAV), zone.raw(FACT_TRANSACTIONS), zone.raw(FACT_PERFORMANCE))
+
+
+def nav_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the one-day jumps in NAV that pass cleaning but are most likely typing errors."""
+    return prices.price_spikes(RawZone(spark, data_dir).observed_navs())
+
+
+def vendor_figure_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the rating vendor's return and risk figures with those that the prices give."""
+    zone = RawZone(spark, data_dir)
+    return prices.vendor_figure_gaps(
+        zone.raw(FACT_PERFORMANCE), zone.observed_navs(), zone.read(DIM_FUND), zone.read(BENCHMARK_INDICES)
+    )

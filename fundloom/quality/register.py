@@ -1,13 +1,13 @@
 """Checks on the scheme register: the values it uses, the form of its codes, and whether prices cover them."""
 
-from collections.abc import Mapping, Sequence
 import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.grouping import value_counts, without_nulls
 from fundloom.functions.text import column_named
+from fundloom.operators.grouping import value_counts, without_nulls
 from fundloom.sources.parquet import literal_table
 
 # Suppliers name these columns differently. Each role takes the first column whose lower-cased name fits.
@@ -21,14 +21,18 @@ ROLE_PATTERNS = {
 
 def find_role_columns(columns: Sequence[str], patterns: Mapping[str, str] = ROLE_PATTERNS) -> dict[str, str]:
     """The column for each role. A role that no column fits is left out."""
-    fitting = {role: [name for name in columns if re.search(pattern, name.lower())] for role, pattern in patterns.items()}
+    fitting = {role: [name for name in columns if re.search(patterns[role], name.lower())] for role in patterns}
     return {role: names[0] for role, names in fitting.items() if names}
 
 
 def domains(register: DataFrame, patterns: Mapping[str, str] = ROLE_PATTERNS) -> DataFrame:
     """The distinct values of each role's column, as spelled, with the role's ``distinct_count``."""
     cells = [
-        F.struct(F.lit(role).alias("role"), F.lit(name).alias("column_name"), column_named(name).cast("string").alias("value"))
+        F.struct(
+            F.lit(role).alias("role"),
+            F.lit(name).alias("column_name"),
+            column_named(name).cast("string").alias("value"),
+        )
         for role, name in find_role_columns(register.columns, patterns).items()
     ]
     if not cells:
@@ -56,6 +60,7 @@ def code_presence(register: DataFrame, history: DataFrame, code: str = "amfi_cod
 
 def code_coverage(register: DataFrame, history: DataFrame, code: str = "amfi_code") -> DataFrame:
     """The registered schemes without any price row, and the priced schemes that are not registered."""
-    finding = F.when(F.col("history_rows") == 0, "missing_in_history").when(F.col("register_rows") == 0, "extra_in_history")
+    unpriced, unregistered = F.col("history_rows") == 0, F.col("register_rows") == 0
+    finding = F.when(unpriced, "missing_in_history").when(unregistered, "extra_in_history")
     listed = code_presence(register, history, code).select(code, finding.alias("finding"), "history_rows")
     return without_nulls(listed, ["finding"])

@@ -80,8 +80,9 @@ def _coverage_findings(funds: DataFrame, history: DataFrame) -> Iterator[DataFra
     presence = register.code_presence(funds, history)
     registered, priced = F.col("register_rows") > 0, F.col("history_rows") > 0
     for dataset, here, there in ((FUND_MASTER, registered, priced), (NAV_HISTORY, priced, registered)):
-        counts = presence.agg(F.count_if(here).alias("distinct_codes"), F.count_if(here & ~there).alias("unmatched_codes"))
+        alone = here & ~there
+        counts = presence.agg(F.count_if(here).alias("distinct_codes"), F.count_if(alone).alias("unmatched_codes"))
         yield _findings(counts.unpivot([], counts.columns, "kind", "codes"), dataset, F.col("kind"), F.col("codes"))
-        sample = presence.where(here & ~there).orderBy("amfi_code").limit(UNMATCHED_SAMPLE_SIZE)
+        sample = presence.where(alone).orderBy("amfi_code").limit(UNMATCHED_SAMPLE_SIZE)
         place = F.row_number().over(Window.orderBy("amfi_code"))
         yield _findings(sample, dataset, "unmatched_sample", F.col("amfi_code"), item=place)

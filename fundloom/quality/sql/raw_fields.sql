@@ -31,8 +31,9 @@ WITH records (dataset, row_id, cells) AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM benchmark_indices) AS record
 )
 SELECT *, if(text IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-nan', 'NULL', 'null'), NULL, text) AS field,
-    if(regexp_full_match(text, ' *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[+-]?(Infinity|inf)) *'), try_cast(text AS DOUBLE), NULL)
-        AS number
+    CASE WHEN regexp_full_match(text, ' *[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity|inf) *')
+        THEN try_cast(text AS DOUBLE)
+    END AS number
 FROM (
     SELECT dataset, row_id, unnest(json_keys(cells)) AS column_name, unnest(cells ->> '$.*') AS text,
         generate_subscripts(json_keys(cells), 1)::INT AS column_position

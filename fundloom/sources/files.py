@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings, such as a relative path and a URI, mean the same path."""
+    places = [hadoop_path(spark, path) for path in (first, second)]
+    return len({file_system.makeQualified(location).toString().rstrip("/") for file_system, location in places}) == 1
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = hadoop_path(spark, folder)

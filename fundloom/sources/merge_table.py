@@ -80,8 +80,10 @@ class MergeTable:
         )
         untouched = {part: slot for part, slot in slots.items() if part not in partitions}
         written = {part: int(slots.get(part) == 0) for part in tally.get["written"]}
-        last_batch = state["batch_id"] if batch_id is None else batch_id
-        CommitLog(self.spark, self.path).commit({"slots": sorted((untouched | written).items()), "batch_id": last_batch})
+        state["slots"] = sorted((untouched | written).items())
+        if batch_id is not None:
+            state["batch_id"] = batch_id
+        CommitLog(self.spark, self.path).commit(state)
 
     def _state(self) -> dict:
         return CommitLog(self.spark, self.path).latest() or {"slots": [], "batch_id": None}

@@ -28,8 +28,8 @@ class Inbox:
         reader = reader.option("maxFileAge", "36500d")
         if self.file_format != "csv":
             return reader.schema(as_ddl(dataset.raw_types)).format(self.file_format).load(self.folder)
-        as_text = reader.schema(as_ddl(dict.fromkeys(dataset.columns, "string")))
-        return csv.convert_columns(as_text.options(**csv.READ_OPTIONS, multiLine=True).csv(self.folder), dataset.raw_types)
+        reader = reader.schema(as_ddl(dict.fromkeys(dataset.columns, "string"))).options(**csv.READ_OPTIONS)
+        return csv.convert_columns(reader.csv(self.folder, multiLine=True), dataset.raw_types)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundloom.feed.replies import answered_in_time, nav_records, parse_payload, usable_prices
 from fundloom.functions.dates import months_from_to, quarter_number
-from fundloom.operators.series import carry_daily, value_range
+from fundloom.operators.series import carry_daily, undisputed, value_range
 from fundloom.sources import scratch
 from fundloom.sources.datasets import NAV_HISTORY, NAV_REPLIES
 from fundloom.sources.merge_table import MergeTable
@@ -32,7 +32,7 @@ class NavFill(StreamJob):
             return
         arrived = cleaning.valid_rows(FACT_NAV, raw)
         reported.merge(value_range(arrived, FACT_NAV.primary_key, "nav"), _widen, batch_id)
-        priced = reported.read().where(F.col("low") == F.col("high")).select("amfi_code", "date", F.col("low").alias("nav"))
+        priced = undisputed(reported.read(), "nav")
 
         with scratch.cached(_spans_to_repair(arrived, priced)) as spans:
             months = spans.select(F.explode(months_from_to(F.col("start"), F.col("end"))).alias("date"))

@@ -80,8 +80,8 @@ class DailySchemeFlows(StreamJob):
         """One row per scheme and day with a transaction. Totals are stored unrounded and rounded here."""
         sip, lumpsum, redemption = map(F.col, _AMOUNT_COLUMNS)
         # The inner rounding removes binary noise that would put an exact half on the wrong side.
-        amounts = {**{name: F.col(name) for name in _AMOUNT_COLUMNS}, "net_inflow_inr": F.round(sip + lumpsum - redemption, 7)}
-        return self._table().read().withColumns({name: F.round(amount, 2) for name, amount in amounts.items()})
+        totals = self._table().read().withColumn("net_inflow_inr", F.round(F.round(sip + lumpsum - redemption, 7), 2))
+        return totals.withColumns({name: F.round(name, 2) for name in _AMOUNT_COLUMNS})
 
     def _table(self) -> MergeTable:
         types = {"amfi_code": "bigint", "transaction_date": "date", "txn_count": "bigint"}

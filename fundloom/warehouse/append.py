@@ -1,16 +1,22 @@
-"""Adding a batch of cleaned rows to a stored table, exactly once."""
+"""Adding batches of cleaned rows to a stored table, each exactly once.
+
+Columns are matched by name, and surrogate ids continue after the stored maximum. Parquet enforces no rules, so they
+are checked here: one violation raises ``ConstraintError`` and leaves the table as it was. A batch whose name is
+stored already is skipped, so after a stop the same batches can simply be offered again.
+"""
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators.grouping import repeated_keys
 from fundloom.operators.row_ids import with_consecutive_ids
-from fundloom.sources import scratch
+from fundloom.sources import files, scratch
+from fundloom.sources.datasets import as_ddl
 from fundloom.sources.parquet import save
 from fundloom.warehouse.schema import Table
-from fundloom.warehouse.zones import Warehouse
+from fundloom.warehouse.zones import BATCH_COLUMN, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -20,37 +26,58 @@ class ConstraintError(ValueError):
 
 
 def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch: str) -> bool:
-    """Append the rows under the name ``batch``, unless a batch of that name is stored. Returns whether it was new.
-
-    Columns are matched by name, and surrogate ids continue after the stored maximum. Parquet enforces no rules,
-    so they are checked here: one violation raises ``ConstraintError`` and leaves the table as it was. After a
-    stop, offer the same batch again.
-    """
+    """Append the rows under the name ``batch``. Returns whether that batch was new."""
     if batch in warehouse.batches(table):
         logger.info("%s already holds batch %s", table.name, batch)
         return False
-    types = {name: kind for name, kind in table.stored_types.items() if name != table.surrogate_key}
-    typed = rows.select(*[F.col(name).cast(kind) for name, kind in types.items()])
     with scratch.temporary_folder(warehouse.spark, "staging") as folder:
-        tally = Observation()
-        staged = save(typed.observe(tally, *_row_violations(table)), f"{folder}/{table.name}")
-        violations = {**tally.get, "repeated primary keys": _repeated_key_count(warehouse, table, staged)}
-        if broken := {rule: count for rule, count in violations.items() if count}:
-            raise ConstraintError(f"batch {batch} does not fit {table.name}: {broken}")
-        last_id = warehouse.last_id(table)
-        if table.surrogate_key:
-            staged, last_id = with_consecutive_ids(staged, table.surrogate_key, after=last_id)
-        warehouse.add_batch(table, staged, batch, last_id)
+        _append_staged(warehouse, table, save(rows.select(*_typed_columns(table)), f"{folder}/{table.name}"), batch)
     return True
 
 
-def _row_violations(table: Table) -> list[Column]:
+def append_batches(warehouse: Warehouse, table: Table, rows: DataFrame, batch: Column) -> list[str]:
+    """Backfill: divide the rows by the batch name that an expression gives each, and append in order of name.
+
+    The rows are read once, however many batches they make. Returns the names of the batches that were new.
+    """
+    named = rows.select(*_typed_columns(table), batch.cast("string").alias(BATCH_COLUMN))
+    is_stored = F.coalesce(F.col(BATCH_COLUMN).isin(warehouse.batches(table)), F.lit(False))
+    with scratch.temporary_folder(warehouse.spark, "staging") as folder:
+        path, prefix = f"{folder}/{table.name}", f"{BATCH_COLUMN}="
+        named.where(~is_stored).write.partitionBy(BATCH_COLUMN).parquet(path)
+        parts = [part for part in files.list_names(warehouse.spark, path) if part.startswith(prefix)]
+        for part in parts:
+            staged = warehouse.spark.read.schema(as_ddl(_given_types(table))).parquet(f"{path}/{part}")
+            _append_staged(warehouse, table, staged, part.removeprefix(prefix))
+    return [part.removeprefix(prefix) for part in parts]
+
+
+def _given_types(table: Table) -> dict[str, str]:
+    return {name: kind for name, kind in table.stored_types.items() if name != table.surrogate_key}
+
+
+def _typed_columns(table: Table) -> list[Column]:
+    return [F.col(name).cast(kind) for name, kind in _given_types(table).items()]
+
+
+def _append_staged(warehouse: Warehouse, table: Table, staged: DataFrame, batch: str) -> None:
+    violations = {**_broken_rows(table, staged), "repeated primary keys": _repeated_keys(warehouse, table, staged)}
+    if broken := {rule: count for rule, count in violations.items() if count}:
+        raise ConstraintError(f"batch {batch} does not fit {table.name}: {broken}")
+    last_id = warehouse.last_id(table)
+    if table.surrogate_key:
+        staged, last_id = with_consecutive_ids(staged, table.surrogate_key, after=last_id)
+    warehouse.add_batch(table, staged, batch, last_id)
+    logger.info("appended batch %s to %s", batch, table.name)
+
+
+def _broken_rows(table: Table, staged: DataFrame) -> dict[str, int]:
     checks = {f"null {name}": F.col(name).isNull() for name in table.required_columns}
     checks |= {f"unknown {name}": ~F.col(name).isin(*values) for name, values in table.allowed.items()}
-    return [F.count_if(broken).alias(rule) for rule, broken in checks.items()]
+    return staged.agg(*[F.count_if(broken).alias(rule) for rule, broken in checks.items()]).first().asDict()
 
 
-def _repeated_key_count(warehouse: Warehouse, table: Table, staged: DataFrame) -> int:
+def _repeated_keys(warehouse: Warehouse, table: Table, staged: DataFrame) -> int:
     if not table.primary_key:
         return 0
     key = list(table.primary_key)

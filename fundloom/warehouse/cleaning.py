@@ -4,8 +4,7 @@ Cleaning has three steps. Values are *standardised*, rows without a required val
 that share a primary key are *settled*. Only the last step shuffles, and the first two work on streams as well.
 """
 
-from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +21,14 @@ from fundloom.warehouse.schema import FACT_NAV, Table
 _PARSERS = {DAY_TEXT: parse_day, MONTH_TEXT: parse_month, NUMBER_TEXT: parse_number, "double": finite}
 
 
+@cache
 def parsed_value(table: Table, name: str) -> Column:
     """A raw column in its cleaned type. Unreadable dates and numbers, NaN and infinities become null."""
     parser = _PARSERS.get(table.source.columns[name])
     return parser(F.col(name)) if parser else F.col(name)
 
 
+@cache
 def recognised_value(table: Table, name: str) -> Column:
     """A raw column, parsed or in its standard spelling; null if it is absent, unreadable or unknown."""
     if name in table.allowed:
@@ -46,7 +47,8 @@ def standard_columns(table: Table) -> list[Column | str]:
     return [standard(name, kind) for name, kind in table.source.columns.items()]
 
 
-def _has_values(table: Table, names: Iterable[str]) -> Column:
+@cache
+def _has_values(table: Table, names: tuple[str, ...]) -> Column:
     def has_value(name: str) -> Column:
         if name in table.positive:
             return F.col(name).isNotNull() & is_positive(F.col(name))

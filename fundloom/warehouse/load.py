@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators.row_ids import with_consecutive_ids
 from fundloom.session import map_concurrently
-from fundloom.sources import scratch
+from fundloom.sources import files, scratch
 from fundloom.sources.parquet import literal_table, save
 from fundloom.warehouse import cleaning
 from fundloom.warehouse.calendar import CALENDAR_SPAN, calendar_dim
@@ -96,7 +96,7 @@ def load_tables(
     The CSV exports are replaced too, unless ``processed`` is None.
     """
     spark = warehouse.spark
-    if processed and processed.folder.rstrip("/") == delivery.folder.rstrip("/"):
+    if processed and files.same_place(spark, processed.folder, delivery.folder):
         raise ValueError("the processed folder must differ from the raw folder, whose files it would replace")
     export = processed.replace if processed else lambda table, rows: None
     reports = {}

@@ -12,7 +12,7 @@ from fundloom.functions.numbers import rounded_sum
 from fundloom.operators.grouping import named_values, union_all
 from fundloom.sources import scratch
 from fundloom.warehouse import schema
-from fundloom.warehouse.append import append_batch
+from fundloom.warehouse.append import append_batch, append_batches
 from fundloom.warehouse.calendar import with_daily_activity
 from fundloom.warehouse.load import load_tables
 from fundloom.warehouse.schema import Table
@@ -96,11 +96,10 @@ def transactions_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch.new_folder(spark, "trial-append"))
     year = F.year("transaction_date")
     cleaned = RawZone(spark, data_dir).read(table)
-    years = cleaned.agg(F.sort_array(F.collect_set(year))).first()[0]
-    if not years:
-        append_batch(warehouse, table, cleaned, "empty")
-    for batch_year in years + years[-1:]:
-        append_batch(warehouse, table, cleaned.where(year == batch_year), str(batch_year))
+    batch = F.lpad(year.cast("string"), 4, "0")
+    warehouse.reset(table)
+    for last_batch in append_batches(warehouse, table, cleaned, batch)[-1:]:
+        append_batch(warehouse, table, cleaned.where(batch == last_batch), last_batch)
     return (
         warehouse.read(table)
         .groupBy(year.alias("batch_year"))

@@ -47,9 +47,9 @@ class Table:
     export_only: tuple[str, ...] = ()
 
     @property
-    def required_columns(self) -> list[str]:
+    def required_columns(self) -> tuple[str, ...]:
         """All columns that may not be null."""
-        return [name for names in self.required.values() for name in names]
+        return tuple(name for names in self.required.values() for name in names)
 
     @property
     def cleaned_types(self) -> dict[str, str]:

@@ -14,6 +14,7 @@ from fundloom.sources import csv
 from fundloom.sources.datasets import as_ddl
 from fundloom.sources.delivery import Delivery
 from fundloom.sources.files import CommitLog
+from fundloom.sources.parquet import literal_table
 from fundloom.warehouse import cleaning
 from fundloom.warehouse.calendar import calendar_dim
 from fundloom.warehouse.schema import DIM_DATE, FACT_NAV, TABLES, Table
@@ -111,6 +112,10 @@ class Warehouse:
         writer.partitionBy(BATCH_COLUMN).parquet(self.path(table))
         self._log(table).commit({"batches": [FULL_LOAD], "last_id": last_id})
 
+    def reset(self, table: Table) -> None:
+        """Make the table exist and be empty."""
+        self.replace(table, literal_table(self.spark, [], as_ddl(table.stored_types)))
+
     def add_batch(self, table: Table, rows: DataFrame, batch: str, last_id: int = 0) -> None:
         """Store the rows beside the finished loads, in place of an unfinished attempt at the same batch."""
         batches = self.batches(table)

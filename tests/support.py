@@ -60,9 +60,9 @@ def assert_rows(actual: DataFrame | Sequence[tuple], expected: Iterable[tuple],
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, statement: str) -> None:
     """Check a result's column names, types and rows against a statement, and its order if the statement has one."""
-    actual, expected = result.toArrow(), duckdb_result(data_dir, statement)
+    expected = duckdb_result(data_dir, statement)
     assert _column_types(actual) == _column_types(expected)
     ordered = "\nORDER BY" in statement.rpartition("result AS (")[2]
     assert_rows(rows_of(actual), rows_of(expected), ordered)
