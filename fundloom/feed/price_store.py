@@ -38,7 +38,8 @@ class PriceStore:
         records = usable_prices(nav_records(fetched_payloads(requests, replies, policy)))
         fetched = observed_navs(records.withColumnRenamed("scheme_code", "amfi_code"))
         table = self._table()
-        table.merge(fetched.join(table.read(), [*_KEY, "nav"], "left_anti"), _overwrite)
+        compared = fetched.join(table.read().withColumnRenamed("nav", "stored_nav"), _KEY, "left")
+        table.merge(compared.where(~F.col("nav").eqNullSafe(F.col("stored_nav"))).drop("stored_nav"), _overwrite)
 
     def read(self) -> DataFrame:
         """The stored NAVs, with their ``change`` since the delivery: ``inserted``, ``updated`` or ``kept``."""
@@ -52,5 +53,4 @@ class PriceStore:
 
 
 def _overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    both = stored.join(changes.withColumnRenamed("nav", "fetched_nav"), _KEY, "full")
-    return both.select(*_KEY, F.coalesce("fetched_nav", "nav").alias("nav"), "delivered_nav")
+    return stored.join(changes, _KEY, "left_anti").unionByName(changes)

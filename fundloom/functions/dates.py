@@ -6,23 +6,35 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"(?!0000)\d{4}"
+
+def _has_layout(text: Column, hyphens: tuple[int, int], day_ends: int) -> Column:
+    """Rule out the looser forms that Spark's date cast takes, such as ``2024-1-5``; the cast checks the rest.
+
+    Every row of the largest tables passes through here, and three byte tests cost a fraction of a pattern.
+    """
+    first, second, last = (F.substring(text.cast("binary"), place, 1) for place in (*hyphens, day_ends))
+    return (first == b"-") & (second == b"-") & last.between(b"0", b"9")
+
+
+def _as_date(iso: Column) -> Column:
+    """Cast to a date, except in the year 0, which Spark has and the calendar has not."""
+    return F.when(~iso.startswith("0000"), F.substring(iso, 1, 10).try_cast("date"))
 
 
 def parse_day(text: Column) -> Column:
     """The real ``YYYY-MM-DD`` day that the text starts with. A time of day after it is ignored."""
-    return F.when(text.rlike(rf"\A{_YEAR}-\d\d-\d\d"), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(_has_layout(text, hyphens=(5, 8), day_ends=10), _as_date(text))
 
 
 def parse_day_first(text: Column) -> Column:
     """The real day written exactly as ``DD-MM-YYYY``."""
     iso = F.concat(F.substring(text, 7, 4), F.substring(text, 3, 4), F.substring(text, 1, 2))
-    return F.when(text.rlike(rf"\A\d\d-\d\d-{_YEAR}\z"), iso.try_cast("date"))
+    return F.when((F.octet_length(text) == 10) & _has_layout(text, hyphens=(3, 6), day_ends=2), _as_date(iso))
 
 
 def parse_month(text: Column) -> Column:
     """The first day of the month written exactly as ``YYYY-MM`` or ``YYYY-M``."""
-    return F.when(text.rlike(rf"\A{_YEAR}-(0?[1-9]|1[0-2])\z"), text.try_cast("date"))
+    return F.when(text.rlike(r"\A\d{4}-\d\d?\z"), _as_date(text))
 
 
 def month_start(day: Column) -> Column:

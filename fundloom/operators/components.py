@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.sources.parquet import save
+from fundloom.sources.parquet import stage
 
 
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = links.where(F.col("node") != F.col("root")).distinct()
     for step in count():
-        links = save(links, f"{folder}/pass-{step}")
+        links = stage(links, f"{folder}/pass-{step}")
         if _is_forest_of_stars(links):
             return links
         links = _small_star(_large_star(links))

@@ -4,12 +4,11 @@ The input has one row per series and day, so a packed series is never longer tha
 null where a pair shares fewer than two days or one side is constant on them.
 """
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.numbers import varies
 from fundloom.operators import tiles
 from fundloom.operators.tiles import Block
 
@@ -33,21 +32,32 @@ def correlation_within_groups(
     ``groups`` gives each key's group.
     """
     members = tiles.with_blocks(tiles.pack(series, key, day, value), groups, key, group, block_size)
-    return tiles.map_tiles(members, group, partial(_correlate, every_cell=False), _PAIR_COLUMNS)
+    return tiles.map_tiles(members, group, _correlate, _PAIR_COLUMNS)
+
 
+def correlation_matrix(series: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """The full symmetric matrix of a few chosen series in long form, diagonal included.
 
-def correlation_matrix(series: DataFrame, key: str, day: str, value: str, series_count: int) -> DataFrame:
-    """The full symmetric matrix of about ``series_count`` series in long form, diagonal included."""
-    members = tiles.pack(series, key, day, value).withColumns(
-        {"matrix": F.lit(0), "partners": tiles.block_count(F.lit(max(series_count, 1)), tiles.BLOCK_SIZE)}
+    It is meant for the handful that fit a chart, where it needs no Python. For many, use the tiled function above.
+    """
+    reading = F.struct(F.col(day).alias("day"), F.col(value).alias("value"))
+    # All series also meet on a day of no value, so that two without a common day still get their cell.
+    readings = series.select(F.col(key).alias("key"), F.inline(F.array(reading, F.lit(None))))
+    days = readings.groupBy("day").agg(F.collect_set(F.struct("key", "value")).alias("present"))
+    cells = days.withColumn("a", F.explode("present")).select("a", F.explode("present").alias("b"))
+    x = F.when(F.col("b.value").isNotNull(), F.col("a.value"))
+    y = F.when(F.col("a.value").isNotNull(), F.col("b.value"))
+    pearson = F.covar_pop(x, y) / F.sqrt(F.var_pop(x) * F.var_pop(y))
+    half = (
+        cells.where(F.col("a.key") <= F.col("b.key"))
+        .groupBy(F.col("a.key").alias("key_a"), F.col("b.key").alias("key_b"))
+        .agg(F.when(varies(x) & varies(y), F.least(F.greatest(pearson, F.lit(-1)), F.lit(1))).alias("correlation"))
     )
-    blocked = members.withColumn("block", tiles.hashed_block("matrix", F.col("partners")))
-    half = tiles.map_tiles(blocked, "matrix", partial(_correlate, every_cell=True), _PAIR_COLUMNS)
     mirrored = F.struct(F.col("key_b").alias("key_a"), F.col("key_a").alias("key_b"))
     return half.select(F.inline(F.array_distinct(F.array(F.struct("key_a", "key_b"), mirrored))), "correlation")
 
 
-def _correlate(left: Block, right: Block, every_cell: bool) -> tiles.Pairs:
+def _correlate(left: Block, right: Block) -> tiles.Pairs:
     days, sum_x, sum_y, sum_xx, sum_yy, sum_xy = np.zeros((6, len(left.keys), len(right.keys)))
     for x, y in tiles.aligned_slices(left, right):
         has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y).astype(float)
@@ -68,7 +78,7 @@ def _correlate(left: Block, right: Block, every_cell: bool) -> tiles.Pairs:
     for row, column in zip(*np.nonzero(doubtful), strict=True):
         correlation[row, column] = _centred_correlation(_series_of(left, row), _series_of(right, column))
 
-    chosen = np.ones_like(defined) if every_cell else (days >= 2) & tiles.distinct_members(left, right)
+    chosen = (days >= 2) & tiles.distinct_members(left, right)
     return tiles.chosen_pairs(
         left, right, chosen, common_days=days.astype(np.int64), correlation=np.clip(correlation, -1, 1)
     )

@@ -103,9 +103,14 @@ def with_rolling_range(series: DataFrame, key: str, day: str, value: str, days:
         "_head_high": F.max(value).over(head),
         "_head_low": F.min(value).over(head),
     }
+    blocked = series.withColumn("_block", F.floor(F.unix_date(day) / days)).withColumns(extremes)
+
+    def earlier_part(tail_extreme: str, extreme: Column) -> Column:
+        # A frame that would begin before the series is everything so far.
+        return F.coalesce(F.lag(tail_extreme, days - 1).over(in_order), extreme.over(up_to_here(in_order)))
+
     ranges = {
-        "rolling_high": F.greatest("_head_high", F.lag("_tail_high", days - 1).over(in_order)),
-        "rolling_low": F.least("_head_low", F.lag("_tail_low", days - 1).over(in_order)),
+        "rolling_high": F.greatest("_head_high", earlier_part("_tail_high", F.max(value))),
+        "rolling_low": F.least("_head_low", earlier_part("_tail_low", F.min(value))),
     }
-    blocked = series.withColumn("_block", F.floor((F.row_number().over(in_order) - 1) / days))
-    return blocked.withColumns(extremes).withColumns(ranges).drop("_block", *extremes)
+    return blocked.withColumns(ranges).drop("_block", *extremes)

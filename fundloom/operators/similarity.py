@@ -11,7 +11,7 @@ from fundloom.operators import tiles
 from fundloom.operators.components import connected_components
 from fundloom.operators.tiles import Block
 from fundloom.sources import scratch
-from fundloom.sources.parquet import save
+from fundloom.sources.parquet import stage
 
 
 def overlap_within_groups(
@@ -46,7 +46,7 @@ def near_copy_groups(
        could add nothing. A family of a third of all sets therefore never costs its square.
     """
     with scratch.temporary_folder(sets.sparkSession, "near-copies") as folder:
-        ordered = save(_rarest_first(sets, key, item, threshold), f"{folder}/sets")
+        ordered = stage(_rarest_first(sets, key, item, threshold), f"{folder}/sets")
         distinct = ordered.groupBy("items", "prefix").agg(F.min("key").alias("key"))
         prefix_items = ordered.agg(F.sum(F.size("prefix"))).first()[0] or 0
         bucketed = _in_buckets(distinct, bucket_count=2 * prefix_items // block_size + 1)
@@ -77,8 +77,8 @@ def _rarest_first(sets: DataFrame, key: str, item: str, threshold: Fraction) ->
 def _in_buckets(distinct: DataFrame, bucket_count: int) -> DataFrame:
     """A copy of each set for every bucket of its prefix. Rare items share buckets, to make tiles worth a call."""
     buckets = F.array_distinct(F.transform("prefix", lambda name: F.pmod(F.xxhash64(name), F.lit(bucket_count))))
-    entries = F.transform("items", lambda name: F.struct(name.alias("item"), F.lit(1.0).alias("value")))
-    return distinct.withColumn("entries", entries).select("key", "entries", F.explode(buckets).alias("bucket"))
+    present = F.array_repeat(F.lit(1).cast("tinyint"), F.size("items"))
+    return distinct.select("key", "items", present.alias("values"), F.explode(buckets).alias("bucket"))
 
 
 def _each_block_alone(bucketed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ member is packed into one row, a group is cut into blocks by hash, and every two
 spread over the cluster, so the largest group is as parallel as the rest, and inside a tile the comparison is a
 matrix product that emits only the pairs that belong in the result.
 
-Members are rows with a bigint ``key`` and ``entries``, an array of structs with an ``item`` and a ``value``.
+Members are rows with a bigint ``key``, an array of ``items`` and an equally long array of their ``values``.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -27,7 +27,7 @@ Pairs = Mapping[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Block:
-    """The members on one side of a tile. ``owners``, ``items`` and ``values`` have one element per entry."""
+    """The members on one side of a tile. ``owners``, ``items`` and ``values`` have one element per item."""
 
     keys: np.ndarray
     sizes: np.ndarray
@@ -38,16 +38,17 @@ class Block:
     @classmethod
     def of(cls, members: pa.Table) -> "Block":
         """Unpack member rows."""
-        lists = members["entries"].combine_chunks()
-        entries, sizes = lists.flatten(), lists.value_lengths().to_numpy()
+        items, values = members["items"].combine_chunks(), members["values"].combine_chunks()
+        sizes = items.value_lengths().to_numpy()
         owners = np.repeat(np.arange(len(sizes)), sizes)
-        return cls(members["key"].to_numpy(), sizes, owners, entries.field("item"), entries.field("value").to_numpy())
+        return cls(members["key"].to_numpy(), sizes, owners, items.flatten(), values.flatten().to_numpy())
 
 
 def pack(rows: DataFrame, key: str, item: str, value: str) -> DataFrame:
-    """One member per key, from one row per key and item. Null values give no entry."""
+    """One member per key, from one row per key and item. Items with a null value are left out."""
     entry = F.when(F.col(value).isNotNull(), F.struct(F.col(item).alias("item"), F.col(value).alias("value")))
-    return rows.groupBy(F.col(key).alias("key")).agg(F.collect_list(entry).alias("entries"))
+    packed = rows.groupBy(F.col(key).alias("key")).agg(F.collect_list(entry).alias("entries"))
+    return packed.select("key", F.col("entries.item").alias("items"), F.col("entries.value").alias("values"))
 
 
 def block_count(members: Column, block_size: int) -> Column:
@@ -83,7 +84,7 @@ def map_tiles(members: DataFrame, group: str, compare: Callable[[Block, Block],
 
     copies = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     corners = [F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second")]
-    tiles = copies.select(group, *corners, "block", "key", "entries").groupBy(group, "first", "second")
+    tiles = copies.select(group, *corners, "block", "key", "items", "values").groupBy(group, "first", "second")
     return tiles.applyInArrow(compare_tile, f"{group} {dict(members.dtypes)[group]}, {ddl}")
 
 

@@ -112,7 +112,7 @@ def nav_return_correlation(navs: DataFrame, funds: DataFrame, schemes: int = 10,
     """
     chosen = F.broadcast(grouping.lowest_keys(navs, "amfi_code", schemes))
     returns = daily_returns(navs.join(chosen, "amfi_code", "left_semi"))
-    matrix = correlation_matrix(returns, "amfi_code", "date", "daily_return", schemes)
+    matrix = correlation_matrix(returns, "amfi_code", "date", "daily_return")
     labelled = matrix.withColumnsRenamed({"key_a": "code_a", "key_b": "code_b"})
     label = F.substring("scheme_name", 1, label_width)
     labels = funds.join(chosen, "amfi_code", "left_semi").select("amfi_code", label)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundloom.plans import exploration, reports
 from fundloom.session import map_concurrently
 from fundloom.sources import csv, scratch
-from fundloom.sources.parquet import literal_table, save
+from fundloom.sources.parquet import literal_table, save, stage
 from fundloom.warehouse.schema import (
     CATEGORY_INFLOWS,
     DIM_FUND,
@@ -93,7 +93,7 @@ def run_exploration(spark: SparkSession, processed_dir: str, output_dir: str) ->
     with scratch.temporary_folder(spark, "parsed") as folder:
 
         def parse_once(table: Table) -> DataFrame:
-            return save(processed.read(table), f"{folder}/{table.name}")
+            return stage(processed.read(table), f"{folder}/{table.name}")
 
         summary = _save_all(spark, ANALYSES, parse_once, output_dir, "analysis")
     save_inflow_heatmap(spark.read.parquet(f"{output_dir}/category_inflow_matrix"), output_dir)

@@ -16,6 +16,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write a handful of output partitions side by side instead of sorting the rows by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Let a single file of a few megabytes be read by several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Staged files are read whole and then discarded, so the statistics that let readers skip data are not worth writing.
+STAGING_OPTIONS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
+
+
+def stage(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a working copy of the rows to a new path and return it."""
+    rows.write.options(**STAGING_OPTIONS).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of an earlier result and return them as stored."""

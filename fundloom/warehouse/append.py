@@ -14,7 +14,7 @@ from fundloom.operators.grouping import repeated_keys
 from fundloom.operators.row_ids import with_consecutive_ids
 from fundloom.sources import files, scratch
 from fundloom.sources.datasets import as_ddl
-from fundloom.sources.parquet import save
+from fundloom.sources.parquet import stage
 from fundloom.warehouse.schema import Table
 from fundloom.warehouse.zones import BATCH_COLUMN, Warehouse
 
@@ -31,7 +31,7 @@ def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch: str
         logger.info("%s already holds batch %s", table.name, batch)
         return False
     with scratch.temporary_folder(warehouse.spark, "staging") as folder:
-        _append_staged(warehouse, table, save(rows.select(*_typed_columns(table)), f"{folder}/{table.name}"), batch)
+        _append_staged(warehouse, table, stage(rows.select(*_typed_columns(table)), f"{folder}/{table.name}"), batch)
     return True
 
 
@@ -44,7 +44,7 @@ def append_batches(warehouse: Warehouse, table: Table, rows: DataFrame, batch: C
     is_stored = F.coalesce(F.col(BATCH_COLUMN).isin(warehouse.batches(table)), F.lit(False))
     with scratch.temporary_folder(warehouse.spark, "staging") as folder:
         path, prefix = f"{folder}/{table.name}", f"{BATCH_COLUMN}="
-        named.where(~is_stored).write.partitionBy(BATCH_COLUMN).parquet(path)
+        stage(named.where(~is_stored), path, BATCH_COLUMN)
         parts = [part for part in files.list_names(warehouse.spark, path) if part.startswith(prefix)]
         for part in parts:
             staged = warehouse.spark.read.schema(as_ddl(_given_types(table))).parquet(f"{path}/{part}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fundloom.operators.row_ids import with_consecutive_ids
 from fundloom.session import map_concurrently
 from fundloom.sources import files, scratch
-from fundloom.sources.parquet import literal_table, save
+from fundloom.sources.parquet import literal_table, save, stage
 from fundloom.warehouse import cleaning
 from fundloom.warehouse.calendar import CALENDAR_SPAN, calendar_dim
 from fundloom.warehouse.plausibility import expense_ratio_outliers
@@ -102,7 +102,7 @@ def load_tables(
     reports = {}
     with scratch.temporary_folder(spark, "staging") as folder:
         delivered = [table for table in tables if table.source]
-        staged = map_concurrently(spark, lambda table: _stage(table, delivery.raw(table), folder), delivered)
+        staged = map_concurrently(spark, lambda table: _screen(table, delivery.raw(table), folder), delivered)
         if DIM_DATE in tables:
             calendar = calendar_dim(spark, calendar_span)
             map_concurrently(spark, lambda write: write(DIM_DATE, calendar), [export, warehouse.replace])
@@ -143,7 +143,7 @@ def _as_json(table: Table) -> Column:
     return F.to_json(F.struct(*table.source.columns), {"ignoreNullFields": "false"})
 
 
-def _stage(table: Table, raw: DataFrame, folder: str) -> _Staged:
+def _screen(table: Table, raw: DataFrame, folder: str) -> _Staged:
     is_valid = F.col("reject_reason").isNull()
     tally = Observation()
     defaulted = [
@@ -159,9 +159,7 @@ def _stage(table: Table, raw: DataFrame, folder: str) -> _Staged:
             F.when(is_valid, "valid").otherwise("invalid").alias("status"),
         )
     )
-    path = f"{folder}/{table.name}"
-    screened.write.partitionBy("status").parquet(path)
-    stored = raw.sparkSession.read.schema(screened.schema).parquet(path)
+    stored = stage(screened, f"{folder}/{table.name}", "status")
     counts = tally.get
     return _Staged(
         table,

@@ -1,6 +1,8 @@
 """Column expressions."""
 
+import re
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import combinations, product
 from math import inf, nan
 
 import pytest
@@ -27,8 +29,25 @@ def test_only_real_iso_days_are_read(spark, setting, ansi):
     check(spark, dates.parse_day, readable | dict.fromkeys(unreadable))
 
 
+def test_no_small_corruption_of_a_day_slips_through(spark):
+    def strict(written):
+        try:
+            return day(written[:10]) if re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", written) else None
+        except ValueError:
+            return None
+
+    # Made-up corruptions: one real day with any two characters replaced.
+    marks, real = ["", *" \tT+-:09é"], "2024-02-19"
+    cases = {
+        real[:first] + one + real[first + 1 : second] + other + real[second + 1 :]
+        for first, second in combinations(range(10), 2)
+        for one, other in product(marks, repeat=2)
+    }
+    check(spark, dates.parse_day, {written: strict(written) for written in cases})
+
+
 def test_day_first_dates_must_match_exactly(spark):
-    unreadable = dict.fromkeys(["30-02-2024", "1-02-2024", "01-02-2024 ", "01-02-2024\n", "2024-02-01"])
+    unreadable = dict.fromkeys(["30-02-2024", "1-02-2024", "1 -02-2024", "01-02- 024", "01-02-2024\n", "2024-02-01"])
     check(spark, dates.parse_day_first, {"01-02-2024": day("2024-02-01"), **unreadable})
 
 

@@ -66,7 +66,7 @@ def test_correlations_within_groups(spark, histories, monkeypatch):
 
 
 def test_correlation_matrix_has_every_cell(spark, histories):
-    found = correlation.correlation_matrix(as_series(spark, histories), "code", "day", "value", series_count=600)
+    found = correlation.correlation_matrix(as_series(spark, histories), "code", "day", "value")
     assert_rows(found, [(a, b, pearson(histories[a], histories[b])[1]) for a, b in product(histories, repeat=2)])
 
 

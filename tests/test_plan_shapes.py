@@ -11,7 +11,7 @@ from tests.support import day, sample_dir
 
 JOBS = ("warehouse_reports_run", "exploratory_analysis_run", "category_inflow_matrix", "lookalike_scheme_groups")
 LAZY = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__ and name not in JOBS]
-USING_PYTHON = ("nav_return_correlation", "house_return_correlation", "portfolio_overlap", "position_xirr")
+USING_PYTHON = ("house_return_correlation", "portfolio_overlap", "position_xirr")
 # Their one window without a key has a row per month, or the eight rows of a top list.
 WITH_SMALL_GLOBAL_WINDOW = ("sip_yoy_growth", "equity_sector_allocation")
 
