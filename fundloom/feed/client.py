@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from fundloom.feed.policy import FIRST_ERROR_STATUS, STANDARD_POLICY, RetryPolicy
 from fundloom.sources.datasets import NAV_REPLIES, as_ddl
-from fundloom.sources.parquet import save
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,7 @@ class PriceService:
     sleep: Callable[[float], None] = time.sleep
 
     def fetch(self, requests: DataFrame, run_date: date, log_path: str) -> DataFrame:
-        """Ask for each distinct ``scheme_code``, save every attempt at ``log_path`` and return that log.
+        """Ask for each distinct ``scheme_code``, save every attempt at the new ``log_path`` and return that log.
 
         The log is written before anything reads it, so later actions do not repeat the requests. A scheme that
         keeps failing leaves its failed attempts in the log and does not stop the others.
@@ -76,7 +75,8 @@ class PriceService:
                 yield pa.RecordBatch.from_pylist([{**row, "run_date": run_date} for row in attempts], log_schema)
 
         codes = requests.select("scheme_code").dropna().distinct().repartition(self.tasks, "scheme_code")
-        return save(codes.mapInArrow(fetch_partition, schema), log_path)
+        codes.mapInArrow(fetch_partition, schema).write.parquet(log_path)
+        return requests.sparkSession.read.schema(schema).parquet(log_path)
 
     def fetch_one(self, scheme_code: int) -> list[dict]:
         """Try one scheme until an attempt succeeds or none are left, and describe every attempt."""

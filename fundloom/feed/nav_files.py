@@ -1,6 +1,7 @@
 """Fetched NAV histories as CSV: one file per scheme, and one combined dataset of the latest run."""
 
 import logging
+import math
 from collections.abc import Callable
 from operator import call
 
@@ -21,6 +22,8 @@ RECORD_TYPES = {"scheme_code": "bigint", "scheme_name": "string", "date": "strin
 # A scheme's file can outlive several failed runs, so it also says which run it is from.
 SCHEME_FILE_TYPES = {**RECORD_TYPES, "run_date": "date"}
 
+FILES_PER_TASK = 500
+
 # Gives one run's reply log for a table of requests: by asking the service, or from a recording.
 ReplySource = Callable[[DataFrame], DataFrame]
 
@@ -38,17 +41,20 @@ def fetch_to_files(
     Only those schemes' files are replaced, each as a whole, and the combined dataset is replaced unless there are
     none. Repeating a run, also after a stop, gives the same files.
     """
+    spark = requests.sparkSession
     payloads = fetched_payloads(requests, source(requests), policy)
-    with scratch.cached(payloads.where(F.array_size("data") > 0)) as fetched:
+    with scratch.working_copy(payloads.where(F.array_size("data") > 0)) as fetched:
         scheme_count = fetched.count()
-        # A scheme is still one row here, so its records reach one task and one file without another shuffle.
-        records = nav_records(fetched)
+        # Opening files takes longer than their size suggests, so the tasks are counted by files. A scheme is still
+        # one row here, which keeps its records together.
+        tasks = max(math.ceil(scheme_count / FILES_PER_TASK), spark.sparkContext.defaultParallelism)
+        records = nav_records(fetched.repartition(tasks, "scheme_code"))
         writes = [
             lambda: csv.write_by_key(records.select(*SCHEME_FILE_TYPES), "scheme_code", _schemes(output_dir), "scheme"),
             lambda: csv.write(records.select(*RECORD_TYPES), _combined(output_dir)),
         ]
         if scheme_count:
-            map_concurrently(requests.sparkSession, call, writes)
+            map_concurrently(spark, call, writes)
     logger.log(logging.INFO if scheme_count else logging.WARNING, "wrote the NAVs of %d schemes", scheme_count)
     return scheme_count
 

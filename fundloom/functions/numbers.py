@@ -15,8 +15,8 @@ INTEGER_PATTERN = r"[+-]?\d+"
 DECIMAL_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 NUMBER_PATTERN = rf"{DECIMAL_PATTERN}|[+-]?Infinity"
 
-# Remainders below a millionth of the smallest unit are noise of the binary representation.
-_REMAINDER_STEPS = 1e6
+# When rounding, only this many digits beyond the last one kept count. The rest is noise of the binary representation.
+_TRUSTED_DIGITS = 7
 
 
 def is_finite(number: Column) -> Column:
@@ -54,22 +54,33 @@ def varies(number: Column) -> Column:
     return F.min(number) < F.max(number)
 
 
-def _sum_in_units(number: Column, units_per_one: float) -> Column:
+def round_half_away(number: Column, decimals: int = 2) -> Column:
+    """Round as decimal arithmetic would, also where binary noise has left a half a hair short."""
+    return F.round(F.round(number, decimals + _TRUSTED_DIGITS), decimals)
+
+
+def _split_sum(number: Column, units_per_one: float) -> tuple[Column, Column]:
+    """The sum of the values' whole units, and the sum of what is left over, also in units."""
     units = F.rint(number * units_per_one)
-    remainder = F.sum(number - units / units_per_one) * units_per_one
-    return F.sum(units) + F.rint(remainder * _REMAINDER_STEPS) / _REMAINDER_STEPS
+    return F.sum(units), F.sum(number - units / units_per_one) * units_per_one
+
+
+def _sum_for_rounding(number: Column, units_per_one: float) -> Column:
+    whole, rest = _split_sum(number, units_per_one)
+    return whole + F.rint(rest * 10.0**_TRUSTED_DIGITS) / 10.0**_TRUSTED_DIGITS
 
 
 def exact_sum(number: Column, decimals: int = 2) -> Column:
     """Aggregate: the unrounded sum, free of drift for values with ``decimals`` places. It can be summed again."""
-    return _sum_in_units(number, 10.0**decimals) / 10.0**decimals
+    whole, rest = _split_sum(number, 10.0**decimals)
+    return (whole + rest) / 10.0**decimals
 
 
 def rounded_sum(number: Column, decimals: int = 2) -> Column:
     """Aggregate: the sum to ``decimals`` places, halves away from zero."""
-    return F.round(_sum_in_units(number, 10.0**decimals)) / 10.0**decimals
+    return F.round(_sum_for_rounding(number, 10.0**decimals)) / 10.0**decimals
 
 
 def rounded_mean(number: Column, decimals: int = 2) -> Column:
     """Aggregate: the mean of the non-null values to ``decimals`` places, halves away from zero."""
-    return F.round(F.try_divide(_sum_in_units(number, 10.0**decimals), F.count(number))) / 10.0**decimals
+    return F.round(F.try_divide(_sum_for_rounding(number, 10.0**decimals), F.count(number))) / 10.0**decimals

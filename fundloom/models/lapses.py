@@ -90,7 +90,7 @@ def fit_lapse_model(examples: DataFrame) -> LapseModel:
     """
     counted = examples.groupBy(*FEATURES, F.col("lapsed").cast("double").alias("label")).count()
     tidied = counted.groupBy(F.array(*_traits()).alias("traits"), "label").agg(F.sum("count").alias("examples"))
-    with scratch.cached(tidied) as profiles:
+    with scratch.working_copy(tidied) as profiles:
         totals = profiles.agg(F.count("*"), F.sum("examples"), F.sum(F.col("examples") * F.col("label")))
         size, seen, lapses = totals.fillna(0).first()
         if lapses in (0, seen):

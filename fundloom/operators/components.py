@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.operators.grouping import join_summary
 from fundloom.sources.parquet import stage
 
 
@@ -35,13 +36,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to its own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    extended = join_summary(links, onward, ["root"], "left")
+    return extended.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and all its lower neighbours to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    with_lowest = links.join(_lowest_neighbours(links), "node")
+    with_lowest = join_summary(links, _lowest_neighbours(links), ["node"])
     return with_lowest.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -5,7 +5,7 @@ null where a pair shares fewer than two days or one side is constant on them.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import varies
@@ -40,9 +40,11 @@ def correlation_matrix(series: DataFrame, key: str, day: str, value: str) -> Dat
 
     It is meant for the handful that fit a chart, where it needs no Python. For many, use the tiled function above.
     """
+    # Centring keeps the digits of a series whose movement is small beside its level.
+    centred = series.withColumn(value, F.col(value) - F.avg(value).over(Window.partitionBy(key)))
     reading = F.struct(F.col(day).alias("day"), F.col(value).alias("value"))
     # All series also meet on a day of no value, so that two without a common day still get their cell.
-    readings = series.select(F.col(key).alias("key"), F.inline(F.array(reading, F.lit(None))))
+    readings = centred.select(F.col(key).alias("key"), F.inline(F.array(reading, F.lit(None))))
     days = readings.groupBy("day").agg(F.collect_set(F.struct("key", "value")).alias("present"))
     cells = days.withColumn("a", F.explode("present")).select("a", F.explode("present").alias("b"))
     x = F.when(F.col("b.value").isNotNull(), F.col("a.value"))

@@ -17,6 +17,16 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per key, without bringing a hot key's rows together.
+
+    Spark would reuse the aggregate's partitioning for the join, and adaptive execution cannot split a partition
+    that is reused. One more shuffle of the summary lifts that. It also reveals the summary's real size, so that a
+    small one is broadcast.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def named_values(values: Mapping[str, Column], name: str, value: str) -> Column:
     """Generator: one row per entry, with its key in the column ``name`` and its expression in ``value``."""
     return F.inline(F.array(*[F.struct(F.lit(key).alias(name), cell.alias(value)) for key, cell in values.items()]))
@@ -59,7 +69,7 @@ def latest_per_group(rows: DataFrame, keys: Sequence[str], order: str, columns:
 def latest_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
     """All rows that have their key's greatest ``order``."""
     latest = rows.groupBy(key).agg(F.max(order).alias(order))
-    return rows.join(latest, [key, order], "left_semi")
+    return join_summary(rows, latest, [key, order], "left_semi")
 
 
 def top_k(rows: DataFrame, by: str, k: int, tiebreak: str) -> DataFrame:

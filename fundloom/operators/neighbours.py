@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.operators.grouping import join_summary
 from fundloom.operators.vectors import as_arrays, as_matrix
 from fundloom.sources import scratch
 
@@ -109,7 +110,7 @@ def _search(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best matches in every block of its ``route``, with that block's ``step`` on the route."""
     visits = queries.select("key", "vector", F.posexplode("route").alias("step", "block"))
     demand = visits.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("shards"))
-    asking = visits.join(demand, "block").withColumn("shard", F.pmod(F.xxhash64("key"), "shards"))
+    asking = join_summary(visits, demand, ["block"]).withColumn("shard", F.pmod(F.xxhash64("key"), "shards"))
     members = stored.select("key", "vector", F.lit(-1).alias("step"), F.col("route")[0].alias("block"))
     answering = members.join(demand, "block").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     meetings = asking.unionByName(answering).groupBy("block", "shard")

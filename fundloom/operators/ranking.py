@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.operators.grouping import value_counts
+from fundloom.operators.grouping import join_summary, value_counts
 from fundloom.operators.series import up_to_here, whole_partition
 
 # A band spans about a fiftieth of a percent of its values.
@@ -76,7 +76,7 @@ def box_stats(rows: DataFrame, keys: Sequence[str], value: str, count: str) -> D
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col(value).between(F.col("q1") - reach - FENCE_TOLERANCE, F.col("q3") + reach + FENCE_TOLERANCE)
     return (
-        histogram.join(boxes, list(keys))
+        join_summary(histogram, boxes, keys)
         .groupBy(*keys, *QUARTILES)
         .agg(
             F.sum("copies").alias(count),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators import tiles
 from fundloom.operators.components import connected_components
+from fundloom.operators.grouping import join_summary
 from fundloom.operators.tiles import Block
 from fundloom.sources import scratch
 from fundloom.sources.parquet import stage
@@ -51,14 +52,14 @@ def near_copy_groups(
         prefix_items = ordered.agg(F.sum(F.size("prefix"))).first()[0] or 0
         bucketed = _in_buckets(distinct, bucket_count=2 * prefix_items // block_size + 1)
         bucket_blocks = bucketed.groupBy("bucket").agg(tiles.block_count(F.count("*"), block_size).alias("blocks"))
-        bucketed = bucketed.join(bucket_blocks, "bucket")
+        bucketed = join_summary(bucketed, bucket_blocks, ["bucket"])
 
         families = connected_components(_links(_each_block_alone(bucketed), threshold), f"{folder}/within-blocks")
         if not bucket_blocks.where(F.col("blocks") > 1).isEmpty():
             unfinished = _largest_family_last(bucketed.where(F.col("blocks") > 1), families, block_size)
             families = connected_components(families.union(_links(unfinished, threshold)), f"{folder}/across-blocks")
 
-        represented = ordered.join(distinct.select("items", F.col("key").alias("node")), "items")
+        represented = join_summary(ordered, distinct.select("items", F.col("key").alias("node")), ["items"])
         rooted = represented.join(families, "node", "left")
         return scratch.checkpoint(rooted.select(F.col("key").alias(key), F.coalesce("root", "node").alias("root")))
 
@@ -67,7 +68,7 @@ def _rarest_first(sets: DataFrame, key: str, item: str, threshold: Fraction) ->
     """Each set's ``items`` by rising frequency, and the ``prefix`` of which a similar set must hold at least one."""
     holders = sets.groupBy(item).agg(F.count("*").alias("holders"))
     by_rarity = F.sort_array(F.collect_list(F.struct("holders", F.col(item).alias("item"))))
-    ranked = sets.join(holders, item).groupBy(F.col(key).alias("key")).agg(by_rarity.alias("ranked"))
+    ranked = join_summary(sets, holders, [item]).groupBy(F.col(key).alias("key")).agg(by_rarity.alias("ranked"))
     size = F.size("ranked")
     may_differ = size - F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
     prefix = F.filter(F.slice("ranked", 1, may_differ + 1), lambda entry: entry["holders"] > 1)
@@ -103,7 +104,7 @@ def _largest_family_last(bucketed: DataFrame, families: DataFrame, block_size: i
     )
     in_family, others = F.col("root") == F.col("largest"), F.col("other_blocks")
     family_block = others + tiles.hashed_block("bucket", F.col("family_blocks"))
-    return labelled.join(layout, "bucket").withColumns(
+    return join_summary(labelled, layout, ["bucket"]).withColumns(
         {
             "block": F.when(in_family, family_block).otherwise(tiles.hashed_block("bucket", others)),
             "partners": F.when(in_family, others).otherwise(others + F.col("family_blocks")),

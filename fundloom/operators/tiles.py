@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.operators.grouping import join_summary
+
 BLOCK_SIZE = 256
 
 # Items are laid out as dense columns this many at a time, which bounds a task's memory however long a member is.
@@ -64,7 +66,7 @@ def hashed_block(group: str, blocks: Column) -> Column:
 def with_blocks(members: DataFrame, groups: DataFrame, key: str, group: str, block_size: int) -> DataFrame:
     """Give each member its group from the lookup table ``groups``, and a block that meets all others of that group."""
     sizes = groups.groupBy(group).agg(block_count(F.count("*"), block_size).alias("partners"))
-    placed = groups.select(F.col(key).alias("key"), group).join(sizes, group)
+    placed = join_summary(groups.select(F.col(key).alias("key"), group), sizes, [group])
     return members.join(placed.withColumn("block", hashed_block(group, F.col("partners"))), "key")
 
 

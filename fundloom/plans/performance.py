@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import rounded_sum, varies
 from fundloom.operators import series
+from fundloom.operators.grouping import join_summary
 from fundloom.operators.ranking import with_descending_rank
 from fundloom.plans.flows import signed_amount
 from fundloom.plans.prices import observed_closes
@@ -42,12 +43,9 @@ def trailing_returns(observed: DataFrame, funds: DataFrame, indices: DataFrame)
         for years in (0, 1, 3)
     ]
     closes = observed_closes(indices)
-    schemes = (
-        dated.groupBy("amfi_code", "as_of")
-        .agg(*navs)
-        .join(_benchmarks(funds), "amfi_code")
-        .join(closes.groupBy("index_name").agg(F.max("date").alias("index_end")), "index_name", "left")
-    )
+    schemes = dated.groupBy("amfi_code", "as_of").agg(*navs).join(_benchmarks(funds), "amfi_code")
+    index_ends = closes.groupBy("index_name").agg(F.max("date").alias("index_end"))
+    schemes = join_summary(schemes, index_ends, ["index_name"], "left")
     daily_closes = series.carry_daily(closes, "index_name", "date").select("index_name", "date", "close_value")
     for years in (0, 3):
         wanted = schemes.withColumn("day", F.least(_years_back(years), "index_end"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import exact_sum
-from fundloom.operators.grouping import latest_rows
+from fundloom.operators.grouping import join_summary, latest_rows
 from fundloom.operators.similarity import near_copy_groups, overlap_within_groups
 
 SNAPSHOT = ("amfi_code", "portfolio_date")
@@ -79,4 +79,4 @@ def lookalike_groups(holdings: DataFrame, similarity: Fraction = LOOKALIKE_SIMIL
     stocks = latest_rows(holdings, *SNAPSHOT).select("amfi_code", "stock_symbol").distinct()
     groups = near_copy_groups(stocks, "amfi_code", "stock_symbol", similarity).withColumnRenamed("root", "group_code")
     sizes = groups.groupBy("group_code").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "group_code").select("amfi_code", "group_code", "group_size")
+    return join_summary(groups, sizes, ["group_code"]).select("amfi_code", "group_code", "group_size")

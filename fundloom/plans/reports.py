@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_label, month_start
-from fundloom.functions.numbers import rounded_mean, rounded_sum
+from fundloom.functions.numbers import round_half_away, rounded_mean, rounded_sum
 from fundloom.operators.grouping import top_k
 from fundloom.operators.series import with_lag_growth
 
@@ -46,8 +46,7 @@ def sip_yoy_growth(sip_inflows: DataFrame) -> DataFrame:
         "month",
         "sip_inflow_crore",
         F.col("previous").alias("prev_year_inflow_crore"),
-        # The inner rounding removes binary noise that would put an exact half on the wrong side.
-        F.round(F.round("growth_pct", 10), 2).alias("calculated_yoy_growth_pct"),
+        round_half_away(F.col("growth_pct")).alias("calculated_yoy_growth_pct"),
         F.col("yoy_growth_pct").alias("source_yoy_growth_pct"),
     ).orderBy("month")
 

@@ -24,6 +24,8 @@ READ_OPTIONS = {
 
 # Files below this size are not worth splitting between tasks.
 SPLIT_ABOVE_BYTES = 16 * 2**20
+# A cluster that is still starting reports fewer cores than it will have.
+_FEWEST_CORES = 4
 
 
 class MissingColumnsError(ValueError):
@@ -31,8 +33,13 @@ class MissingColumnsError(ValueError):
 
 
 def read_text(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a CSV file or a folder of part files by its header alone, with every column as text."""
-    text = spark.read.options(**READ_OPTIONS, multiLine=not _split_by_lines(spark, path)).csv(path)
+    """Read a CSV file or a folder of part files by its header alone, with every column as text.
+
+    Spark hands a whole file to one task if its fields may hold line breaks. Where that would leave the cluster
+    waiting for one large file, a quick parallel look at the lines tells whether the caution is needed.
+    """
+    split = _has_oversized_file(spark, path) and _has_one_line_per_row(spark, path)
+    text = spark.read.options(**READ_OPTIONS, multiLine=not split).csv(path)
     if absent := [name for name in required if name not in text.columns]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
     return text
@@ -81,15 +88,15 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**_DIALECT)
 
 
-def _split_by_lines(spark: SparkSession, path: str) -> bool:
-    """Whether the files are large, and safe to cut at any line break.
+def _has_oversized_file(spark: SparkSession, path: str) -> bool:
+    """Whether some file is more than twice one core's share of the whole."""
+    total = total_bytes(spark, path)
+    limit = max(SPLIT_ABOVE_BYTES, 2 * total / max(spark.sparkContext.defaultParallelism, _FEWEST_CORES))
+    return total > limit and not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
 
-    Spark hands a whole file to one task if its fields may hold line breaks. Such a field leaves an odd number of
-    quotes on its first line, so a quick parallel look at the lines tells whether that caution is needed.
-    """
-    lines = spark.read.text(path)
-    if total_bytes(spark, path) <= SPLIT_ABOVE_BYTES * len(lines.inputFiles()):
-        return False
+
+def _has_one_line_per_row(spark: SparkSession, path: str) -> bool:
+    """A field with a line break leaves an odd number of quotes on its first line."""
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return lines.where(line.contains('"') & (quotes.bitwiseAND(1) == 1)).count() == 0
+    return spark.read.text(path).where(line.contains('"') & (quotes.bitwiseAND(1) == 1)).count() == 0

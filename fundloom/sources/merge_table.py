@@ -54,9 +54,10 @@ class MergeTable:
         """Replace the partitions that the changes touch with ``combine(their stored rows, changes)``."""
         if self.has_batch(batch_id):
             return
-        with scratch.cached(changes):
-            if touched := self.partitions_of(changes):
-                self.rewrite(touched, combine(self.read(touched), changes), batch_id)
+        tally = Observation()
+        with scratch.working_copy(changes.observe(tally, F.collect_set(self.partition).alias("touched"))) as copy:
+            if touched := set(tally.get["touched"]):
+                self.rewrite(touched, combine(self.read(touched), copy), batch_id)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""

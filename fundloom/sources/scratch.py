@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.sources.files import hadoop_path
+from fundloom.sources.parquet import stage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -51,10 +52,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for several actions inside a ``with`` block. Lost partitions are computed again from source."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once for several actions inside a ``with`` block, and remove that copy afterwards."""
+    with temporary_folder(rows.sparkSession, "working-copy") as folder:
+        yield stage(rows, f"{folder}/rows")

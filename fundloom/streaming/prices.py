@@ -34,7 +34,7 @@ class NavFill(StreamJob):
         reported.merge(value_range(arrived, FACT_NAV.primary_key, "nav"), _widen, batch_id)
         priced = undisputed(reported.read(), "nav")
 
-        with scratch.cached(_spans_to_repair(arrived, priced)) as spans:
+        with scratch.working_copy(_spans_to_repair(arrived, priced)) as spans:
             months = spans.select(F.explode(months_from_to(F.col("start"), F.col("end"))).alias("date"))
             if touched := filled.partitions_of(months):
                 in_span = F.col("date").between(F.col("start"), F.col("end"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_start, quarter_number
-from fundloom.functions.numbers import exact_sum, is_positive, rounded_sum
+from fundloom.functions.numbers import exact_sum, is_positive, round_half_away, rounded_sum
 from fundloom.plans.flows import amount_of
 from fundloom.session import map_concurrently
 from fundloom.sources import files
@@ -79,9 +79,8 @@ class DailySchemeFlows(StreamJob):
     def read(self) -> DataFrame:
         """One row per scheme and day with a transaction. Totals are stored unrounded and rounded here."""
         sip, lumpsum, redemption = map(F.col, _AMOUNT_COLUMNS)
-        # The inner rounding removes binary noise that would put an exact half on the wrong side.
-        totals = self._table().read().withColumn("net_inflow_inr", F.round(F.round(sip + lumpsum - redemption, 7), 2))
-        return totals.withColumns({name: F.round(name, 2) for name in _AMOUNT_COLUMNS})
+        totals = self._table().read().withColumn("net_inflow_inr", sip + lumpsum - redemption)
+        return totals.withColumns({name: round_half_away(F.col(name)) for name in (*_AMOUNT_COLUMNS, "net_inflow_inr")})
 
     def _table(self) -> MergeTable:
         types = {"amfi_code": "bigint", "transaction_date": "date", "txn_count": "bigint"}

@@ -40,8 +40,9 @@ def append_batches(warehouse: Warehouse, table: Table, rows: DataFrame, batch: C
 
     The rows are read once, however many batches they make. Returns the names of the batches that were new.
     """
-    named = rows.select(*_typed_columns(table), batch.cast("string").alias(BATCH_COLUMN))
-    is_stored = F.coalesce(F.col(BATCH_COLUMN).isin(warehouse.batches(table)), F.lit(False))
+    name = F.coalesce(F.nullif(batch.cast("string"), F.lit("")), F.raise_error("a row has no batch name"))
+    named = rows.select(*_typed_columns(table), name.alias(BATCH_COLUMN))
+    is_stored = F.col(BATCH_COLUMN).isin(warehouse.batches(table))
     with scratch.temporary_folder(warehouse.spark, "staging") as folder:
         path, prefix = f"{folder}/{table.name}", f"{BATCH_COLUMN}="
         stage(named.where(~is_stored), path, BATCH_COLUMN)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import parse_day, parse_month
 from fundloom.functions.numbers import finite, is_positive, parse_number
 from fundloom.functions.text import normalize_enum
-from fundloom.operators.grouping import repeated_keys, unique_rows
+from fundloom.operators.grouping import join_summary, repeated_keys, unique_rows
 from fundloom.operators.series import agreed_values, carry_daily, value_range
 from fundloom.sources.datasets import DAY_TEXT, MONTH_TEXT, NUMBER_TEXT
 from fundloom.warehouse.schema import FACT_NAV, Table
@@ -94,7 +94,7 @@ def key_conflicts(table: Table, valid: DataFrame) -> DataFrame:
         disputed = value_range(valid, table.primary_key, "nav").where(F.col("low") < F.col("high"))
     else:
         disputed = repeated_keys(valid, table.primary_key)
-    return valid.join(disputed, list(table.primary_key), "left_semi").select(*valid.columns)
+    return join_summary(valid, disputed, table.primary_key, "left_semi").select(*valid.columns)
 
 
 def clean(table: Table, raw: DataFrame) -> DataFrame:

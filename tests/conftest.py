@@ -4,7 +4,7 @@ from itertools import count
 
 import pytest
 
-from fundloom.session import build_session, map_concurrently
+from fundloom.session import build_session
 from fundloom.sources import csv
 from fundloom.sources.datasets import WAREHOUSE_DATASETS
 from fundloom.sources.delivery import Delivery
@@ -41,7 +41,8 @@ def empty_dir(tmp_path_factory):
 def awkward_csv_dir(spark, awkward_dir, tmp_path_factory):
     """The awkward delivery as CSV."""
     folder, delivery = tmp_path_factory.mktemp("awkward-csv"), Delivery(spark, awkward_dir)
-    map_concurrently(spark, lambda each: csv.write(delivery.read(each), f"{folder}/{each.name}.csv"), WAREHOUSE_DATASETS)
+    for dataset in WAREHOUSE_DATASETS:
+        csv.write(delivery.read(dataset), f"{folder}/{dataset.name}.csv")
     return str(folder)
 
 

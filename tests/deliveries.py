@@ -154,7 +154,7 @@ AWKWARD_ROWS = {
         reply(1, payload("Old", ("09-01-2024", "99")), run=date(2026, 1, 31)),
         reply(1, payload("Slow", ("05-01-2024", "1")), elapsed_ms=20001),
         reply(1, payload("\tFund élan ", ("09-01-2024", 12.5), ("05-01-2024", "1e1"), ("29-02-2024", "11")), attempt=2),
-        reply(2, payload(None, ("01-02-2024", "1"), ("01-02-2024", "2"), ("1-02-2024", "3"), ("", "1,5"), (None, None))),
+        reply(2, payload(None, ("01-02-2024", 1), ("01-02-2024", 2), ("1-02-2024", "3"), ("", "1,5"), (None, None))),
         reply(3, payload("Trailing", ("01-02-2024", "1")) + " junk"),
         reply(3, "[" + payload("Listed", ("01-02-2024", "1")) + "]", attempt=2),
         reply(3, payload("Élan, fund", ("01-02-2024", "0")), attempt=3, elapsed_ms=40000),

@@ -95,7 +95,7 @@ def test_money_aggregates_equal_decimal_arithmetic(spark, groups):
     def to_paise(exact):
         return float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
-    expected = [(number, to_paise(sum(group)), to_paise(sum(group) / len(group))) for number, group in enumerate(groups)]
+    expected = [(n, to_paise(sum(group)), to_paise(sum(group) / len(group))) for n, group in enumerate(groups)]
     assert sorted(rows_of(found)) == expected
 
 

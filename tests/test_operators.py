@@ -21,7 +21,8 @@ def january(number):
 
 def test_conflicting_days_are_carried_over_like_gaps(spark):
     reports = [(1, january(5), 10.0)] * 2 + [(1, january(7), 1.0), (1, january(7), 2.0), (1, january(8), 12.0)]
-    agreed = series.agreed_values(literal_table(spark, [*reports, (2, january(6), 5.0)], SERIES), ["key", "day"], "value")
+    reports.append((2, january(6), 5.0))
+    agreed = series.agreed_values(literal_table(spark, reports, SERIES), ["key", "day"], "value")
     expected = [(1, january(number), 10.0, january(5)) for number in (5, 6, 7)]
     expected += [(1, january(8), 12.0, january(8)), (2, january(6), 5.0, january(6))]
     assert_rows(series.carry_daily(agreed, "key", "day"), expected)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom.catalog import QUERIES
+from fundloom.operators.grouping import join_summary
 from fundloom.plans import positions, queries
 from tests.support import day, sample_dir
 
@@ -51,15 +52,30 @@ def test_cleaning_keeps_pruning_and_pushdown(spark):
     assert "GreaterThan(amount_inr,0.0)" in plan
 
 
-@pytest.mark.parametrize("name", ["nav_daily_returns", "nav_rolling_stats", "scheme_max_drawdown", "scheme_risk_ratios"])
+@pytest.mark.parametrize(
+    "name", ["nav_daily_returns", "nav_rolling_stats", "scheme_max_drawdown", "scheme_risk_ratios"]
+)
 def test_price_analyses_shuffle_once_by_day_and_once_by_scheme(spark, name):
     assert query_plan(spark, name).count("Exchange") == 2
 
 
-def test_a_hot_scheme_day_is_split_when_transactions_are_priced(spark, setting):
+@pytest.fixture
+def as_if_large(setting):
+    """Shrinks Spark's size limits so that a few thousand rows are planned like a large table."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     setting("spark.sql.shuffle.partitions", "32")
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, as_if_large):
+    rows = spark.range(0, 90_000, numPartitions=24).withColumn("key", F.greatest(F.col("id") - 30_000, F.lit(0)))
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 90_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_hot_scheme_day_is_split_when_transactions_are_priced(spark, as_if_large):
     today = F.lit(day("2024-01-05"))
     transactions = spark.range(0, 60_000, numPartitions=24).select(
         F.col("id").cast("string").alias("investor_id"),

@@ -36,7 +36,8 @@ def test_csv_gives_back_every_value(spark, tmp_path_factory, rows):
 def test_csv_is_read_by_header(spark, tmp_path):
     lines = "\N{ZERO WIDTH NO-BREAK SPACE}nav,note,date,amfi_code\r\n1.5,x,NA, 7 \r\nN/A,,,500.0\r\nabc,,y,1.5\r\n"
     (tmp_path / "2_nav_history.csv").write_bytes(lines.encode())
-    assert_rows(Delivery(spark, str(tmp_path)).read(NAV_HISTORY), [(7, "NA", 1.5), (500, None, None), (None, "y", None)])
+    found = Delivery(spark, str(tmp_path)).read(NAV_HISTORY)
+    assert_rows(found, [(7, "NA", 1.5), (500, None, None), (None, "y", None)])
 
 
 def test_csv_without_a_declared_column_is_refused(spark, tmp_path):

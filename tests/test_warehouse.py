@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fundloom.warehouse import queries, schema
@@ -201,3 +202,8 @@ def test_a_batch_may_not_repeat_a_stored_key(spark, warehouse):
 def test_batch_names_cannot_leave_the_table_folder(spark, warehouse):
     with pytest.raises(ValueError, match="batch name"):
         append_batch(warehouse, schema.FACT_TRANSACTIONS, transactions(spark, "a"), "x/../../y")
+
+
+def test_a_backfill_refuses_rows_without_a_batch_name(spark, warehouse):
+    with pytest.raises(PySparkException, match="no batch name"):
+        append_batches(warehouse, schema.FACT_TRANSACTIONS, transactions(spark, "a"), F.col("state"))
