@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     command("explore", _explore, "processed", "output")
 
     fetch = command("fetch", _fetch, "raw", "output")
-    fetch.add_argument("--url", required=True, help="address of one scheme's history, with {code} for its code")
+    fetch.add_argument("--url", required=True, help="address of one scheme's history, with {scheme_code} in it")
     fetch.add_argument("--tasks", type=int, default=PriceService.tasks, help="Spark tasks that fetch at once")
     fetch.add_argument("--price-store", help="also merge the prices into the store at this path")
 

@@ -4,12 +4,14 @@ import http.client
 import json
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,28 +21,49 @@ from pyspark.sql.types import StructType
 from fundloom.feed.policy import FIRST_ERROR_STATUS, STANDARD_POLICY, RetryPolicy
 from fundloom.sources.datasets import NAV_REPLIES, as_ddl
 
+# How far the other threads may run ahead while the oldest scheme is still being retried.
+PENDING_PER_THREAD = 32
+
 
 @dataclass(frozen=True)
 class Request:
-    """One attempt at one scheme's history, to be given up after ``timeout`` seconds."""
+    """One attempt at the history of ``scheme``, a row of the request table, to end after ``timeout`` seconds."""
 
-    scheme_code: int
+    scheme: Mapping[str, Any]
     attempt: int
     timeout: float
 
 
+@dataclass(frozen=True)
+class Reply:
+    """One line of the reply log. Status and body are None if no connection was made."""
+
+    scheme_code: int
+    attempt: int
+    fetched_at: datetime
+    elapsed_ms: int
+    http_status: int | None
+    body: str | None
+
+    def succeeded(self, timeout: float) -> bool:
+        """Whether it came in time, without an error status, as a JSON object."""
+        answered = self.body is not None and self.http_status < FIRST_ERROR_STATUS
+        return answered and self.elapsed_ms <= timeout * 1000 and _is_json_object(self.body)
+
+
 # Gives the status and body of the reply to a request, or raises OSError if there is none.
 Transport = Callable[[Request], tuple[int, str | None]]
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """A GET request to ``url_template``, in which ``{code}`` stands for the scheme code."""
+    """A GET request to ``url_template``, which names columns of the request table, such as ``{scheme_code}``."""
 
     url_template: str
 
     def __call__(self, request: Request) -> tuple[int, str | None]:
-        url = self.url_template.format(code=request.scheme_code)
+        fields = {name: urllib.parse.quote(str(value), safe="") for name, value in request.scheme.items()}
+        url = self.url_template.format_map(fields)
         try:
             with urllib.request.urlopen(url, timeout=request.timeout) as reply:
                 return reply.status or http.HTTPStatus.OK.value, reply.read().decode("utf-8-sig", errors="replace")
@@ -67,59 +90,60 @@ class PriceService:
         keeps failing leaves its failed attempts in the log and does not stop the others.
         """
         schema = StructType.fromDDL(as_ddl(NAV_REPLIES.raw_types))
-        log_schema = to_arrow_schema(schema)
+        arrow_schema = to_arrow_schema(schema)
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codes = (code for batch in batches for code in batch["scheme_code"].to_pylist())
-            for attempts in self.fetch_many(codes):
-                yield pa.RecordBatch.from_pylist([{**row, "run_date": run_date} for row in attempts], log_schema)
+            for replies in self.fetch_many(scheme for batch in batches for scheme in batch.to_pylist()):
+                lines = [asdict(reply) | {"run_date": run_date} for reply in replies]
+                yield pa.RecordBatch.from_pylist(lines, arrow_schema)
 
-        codes = requests.select("scheme_code").dropna().distinct().repartition(self.tasks, "scheme_code")
-        codes.mapInArrow(fetch_partition, schema).write.parquet(log_path)
+        schemes = requests.dropna(subset="scheme_code").dropDuplicates(["scheme_code"])
+        schemes.repartition(self.tasks, "scheme_code").mapInArrow(fetch_partition, schema).write.parquet(log_path)
         return requests.sparkSession.read.schema(schema).parquet(log_path)
 
-    def fetch_one(self, scheme_code: int) -> list[dict]:
-        """Try one scheme until an attempt succeeds or none are left, and describe every attempt."""
-        log = []
-        for attempt, timeout in enumerate(self.policy.timeouts, start=1):
-            if log:
-                self.sleep(self.policy.pause)
-            fetched_at, started = datetime.now(UTC), time.monotonic()
-            try:
-                status, body = self.transport(Request(scheme_code, attempt, timeout))
-            except OSError:
-                status = body = None
-            elapsed_ms = round((time.monotonic() - started) * 1000)
-            log.append(
-                {
-                    "scheme_code": scheme_code,
-                    "attempt": attempt,
-                    "fetched_at": fetched_at,
-                    "elapsed_ms": elapsed_ms,
-                    "http_status": status,
-                    "body": body,
-                }
-            )
-            if body and status < FIRST_ERROR_STATUS and elapsed_ms <= timeout * 1000 and _is_json_object(body):
-                break
-        return log
-
-    def fetch_many(self, codes: Iterable[int]) -> Iterator[list[dict]]:
-        """``fetch_one`` for each code in order, on several threads, holding only a bounded number of replies."""
+    def fetch_many(self, schemes: Iterable[Mapping[str, Any]]) -> Iterator[list[Reply]]:
+        """``fetch_one`` for each scheme in order, on several threads, holding only a bounded number of replies."""
         with ThreadPoolExecutor(self.threads_per_task) as pool:
             pending = deque()
-            for code in codes:
-                pending.append(pool.submit(self.fetch_one, code))
-                if len(pending) > 32 * self.threads_per_task:
+            for scheme in schemes:
+                pending.append(pool.submit(self.fetch_one, scheme))
+                if len(pending) > PENDING_PER_THREAD * self.threads_per_task:
                     yield pending.popleft().result()
             yield from (future.result() for future in pending)
 
+    def fetch_one(self, scheme: Mapping[str, Any]) -> list[Reply]:
+        """Try one scheme until an attempt succeeds or none are left."""
+        replies = []
+        for attempt, timeout in enumerate(self.policy.timeouts, start=1):
+            if replies:
+                self.sleep(self.policy.pause)
+            replies.append(self._send(Request(scheme, attempt, timeout)))
+            if replies[-1].succeeded(timeout):
+                break
+        return replies
+
+    def _send(self, request: Request) -> Reply:
+        fetched_at, started = datetime.now(UTC), time.monotonic()
+        try:
+            status, body = self.transport(request)
+        except OSError:
+            status = body = None
+        elapsed_ms = round((time.monotonic() - started) * 1000)
+        return Reply(request.scheme["scheme_code"], request.attempt, fetched_at, elapsed_ms, status, body)
+
 
 def _is_json_object(body: str) -> bool:
-    def refuse(constant: str) -> None:
+    """As strict as ``replies.parse_payload``, so that whatever Spark will not read is tried again."""
+
+    def no_constants(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    def no_repeats(fields: list[tuple[str, Any]]) -> dict[str, Any]:
+        if len(named := dict(fields)) < len(fields):
+            raise ValueError("a field occurs twice")
+        return named
+
     try:
-        return isinstance(json.loads(body, parse_constant=refuse), dict)
+        return isinstance(json.loads(body, parse_constant=no_constants, object_pairs_hook=no_repeats), dict)
     except (ValueError, RecursionError):
         return False

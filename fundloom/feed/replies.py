@@ -25,7 +25,7 @@ def answered_in_time(policy: RetryPolicy = STANDARD_POLICY) -> Column:
 
 
 def parse_payload(body: Column) -> Column:
-    """The body as ``PAYLOAD_SCHEMA``, or null unless it is one complete JSON object.
+    """The body as ``PAYLOAD_SCHEMA``, or null unless it is one complete JSON object that names no field twice.
 
     A part of the wrong shape becomes null on its own. Spark's JSON parsers stop reading after the first value, so
     the body is put in an envelope whose last field is reached only if nothing trails it.

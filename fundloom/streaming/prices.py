@@ -32,16 +32,11 @@ class NavFill(StreamJob):
             return
         arrived = cleaning.valid_rows(FACT_NAV, raw)
         reported.merge(value_range(arrived, FACT_NAV.primary_key, "nav"), _widen, batch_id)
-        priced = undisputed(reported.read(), "nav")
-
-        with scratch.working_copy(_spans_to_repair(arrived, priced)) as spans:
+        with scratch.working_copy(_spans_to_repair(arrived, undisputed(reported.read(), "nav"))) as spans:
             months = spans.select(F.explode(months_from_to(F.col("start"), F.col("end"))).alias("date"))
             if touched := filled.partitions_of(months):
-                in_span = F.col("date").between(F.col("start"), F.col("end"))
-                refilled = carry_daily(priced.join(spans, "amfi_code").where(in_span), "amfi_code", "date")
-                stored = filled.read(touched)
-                kept = stored.join(spans, "amfi_code", "left").where(~F.coalesce(in_span, F.lit(False)))
-                filled.rewrite(touched, kept.unionByName(refilled).select(*stored.columns), batch_id)
+                repaired = _refilled(filled.read(touched), undisputed(reported.read(touched), "nav"), spans)
+                filled.rewrite(touched, repaired, batch_id)
 
     def read(self) -> DataFrame:
         """One row per scheme and calendar day, with the ``source_date`` whose price it holds."""
@@ -75,6 +70,14 @@ def _spans_to_repair(arrived: DataFrame, priced: DataFrame) -> DataFrame:
     )
 
 
+def _refilled(stored: DataFrame, priced: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored rows outside the spans, and inside them a new fill from the priced days."""
+    in_span = F.col("date").between(F.col("start"), F.col("end"))
+    kept = stored.join(spans, "amfi_code", "left").where(~F.coalesce(in_span, F.lit(False)))
+    renewed = carry_daily(priced.join(spans, "amfi_code").where(in_span), "amfi_code", "date")
+    return kept.unionByName(renewed).select(*stored.columns)
+
+
 class LatestNav(StreamJob):
     """Keeps every scheme's newest NAV current from the price service's replies. Failed replies are passed over.
 

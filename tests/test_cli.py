@@ -54,7 +54,8 @@ def test_fetched_replies_feed_the_files_the_store_and_a_stream(spark, run, tmp_p
     raw, output, store = write_delivery(tmp_path / "raw", records), tmp_path / "fetched", tmp_path / "store"
     # A made-up reply in a local file stands in for the service.
     (tmp_path / "1.json").write_text(payload("Fund", ("01-02-2024", "1.5")))
-    assert "|ok" in run("fetch", raw, output, "--url", f"{tmp_path.as_uri()}/{{code}}.json", "--price-store", store)
+    url = f"{tmp_path.as_uri()}/{{scheme_code}}.json"
+    assert "|ok" in run("fetch", raw, output, "--url", url, "--price-store", store)
     expected = [(1, day("2024-01-31"), 1.0, "kept"), (1, day("2024-02-01"), 1.5, "inserted")]
     assert_rows(PriceStore(spark, str(store)).read(), expected)
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from fundloom.feed import nav_files, replies
-from fundloom.feed.client import HttpTransport, PriceService, Request
+from fundloom.feed.client import HttpTransport, PriceService, Reply, Request
 from fundloom.feed.policy import RetryPolicy
 from fundloom.feed.price_store import PriceStore
 from fundloom.sources.datasets import NAV_REPLIES
@@ -49,11 +49,20 @@ def test_attempts_go_on_until_one_succeeds(answers):
             raise answer
         return answer
 
-    assert len(PriceService(transport, sleep=pauses.append).fetch_one(1)) == len(answers)
+    assert len(PriceService(transport, sleep=pauses.append).fetch_one({"scheme_code": 1})) == len(answers)
     assert timeouts == [20, 30, 40][: len(answers)]
     assert pauses == [5] * (len(answers) - 1)
 
 
+def test_client_and_spark_agree_on_which_bodies_are_usable(spark):
+    usable = ["{}", f" {GOOD[1]}\n", '{"data": "[1]", "meta": 5}', '{"data": [{"nav": 1e400}]}']
+    broken = ["", "null", "5", "[{}]", "{}}", "{} x", "{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 1, "a": 2}']
+    expected = [(body, body in usable) for body in usable + broken]
+    bodies = literal_table(spark, expected, "body string, usable boolean")
+    assert_rows(bodies.select("body", replies.parse_payload(bodies.body).isNotNull()), expected)
+    assert [(body, Reply(1, 1, None, 0, 200, body).succeeded(1)) for body, _ in expected] == expected
+
+
 def test_a_task_has_several_requests_open_at_once():
     all_waiting = threading.Barrier(6, timeout=30)
 
@@ -61,24 +70,25 @@ def test_a_task_has_several_requests_open_at_once():
         all_waiting.wait()
         return GOOD
 
-    logs = PriceService(transport).fetch_many(range(600))
-    assert [log[0]["scheme_code"] for log in logs] == list(range(600))
+    logs = PriceService(transport).fetch_many({"scheme_code": code} for code in range(600))
+    assert [log[0].scheme_code for log in logs] == list(range(600))
 
 
 def test_an_error_status_is_a_reply_and_not_an_exception(monkeypatch):
     def refuse(url, timeout):
-        assert (url, timeout) == ("https://prices.invalid/7", 30)
+        assert (url, timeout) == ("https://prices.invalid/7?plan=a%2Fb", 30)
         raise urllib.error.HTTPError(url, 429, "too many requests", None, io.BytesIO())
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert HttpTransport("https://prices.invalid/{code}")(Request(7, 2, 30)) == (429, None)
+    transport = HttpTransport("https://prices.invalid/{scheme_code}?plan={plan}")
+    assert transport(Request({"scheme_code": 7, "plan": "a/b"}, 2, 30)) == (429, None)
 
 
 def test_tasks_fetch_each_code_once_and_a_failing_one_stops_nothing(spark, tmp_path):
     (tmp_path / "1.json").write_text(GOOD[1])
     (tmp_path / "2.json").write_text("{}")
     (tmp_path / "3.json").write_text("<html>busy</html>")
-    service = PriceService(HttpTransport(f"{tmp_path.as_uri()}/{{code}}.json"), RetryPolicy(pause=0), tasks=2)
+    service = PriceService(HttpTransport(f"{tmp_path.as_uri()}/{{scheme_code}}.json"), RetryPolicy(pause=0), tasks=2)
     log = service.fetch(requests_for(spark, 1, 1, 2, 3, 4, None), LATE_RUN, f"{tmp_path}/log")
     assert log.count() == 1 + 1 + 3 + 3
     status = replies.fetch_status(requests_for(spark, 1, 2, 3, 4), log).drop("run_date")
