@@ -1,4 +1,4 @@
-"""The queries that run straight on a delivery folder, by name."""
+"""The queries that take just a session and a folder, by name."""
 
 import inspect
 from collections.abc import Callable

@@ -115,8 +115,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one of the listed queries on a delivery."""
-    _deliver(QUERIES[options.name](spark, options.raw), options.output)
+    """Run one of the listed queries on a delivery. Nearly all analyses and models take a warehouse as well."""
+    _deliver(QUERIES[options.name](spark, options.folder), options.output)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -158,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    query = command("query", _query, "name", "raw", name=QUERIES)
+    query = command("query", _query, "name", "folder", name=QUERIES)
     sql = command("sql", _sql, "warehouse", "statement")
     for reader in (query, sql):
         reader.add_argument("--output", help="new path for the whole result: CSV if it ends in .csv, else Parquet")

@@ -1,10 +1,13 @@
-"""The models, run straight on a delivery folder."""
+"""The models, run on a folder with their default settings.
+
+The folder is a raw delivery or, for all but ``expense_return_fit``, a loaded warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.models import comovement, costs, forecast, lapses, segments
 from fundloom.warehouse.schema import FACT_PERFORMANCE, FACT_TRANSACTIONS
-from fundloom.warehouse.zones import RawZone
+from fundloom.warehouse.zones import RawZone, open_zone
 
 
 def expense_return_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,24 +17,24 @@ def expense_return_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_correlated_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five schemes in the market whose returns move most like each scheme's."""
-    return comovement.correlated_schemes(RawZone(spark, data_dir).observed_navs())
+    return comovement.correlated_schemes(open_zone(spark, data_dir).observed_navs())
 
 
 def nav_return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the three main factors behind daily returns, and each scheme's exposure to them."""
-    return comovement.return_factors(RawZone(spark, data_dir).observed_navs())
+    return comovement.return_factors(open_zone(spark, data_dir).observed_navs())
 
 
 def investor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster investors into five segments by how they buy and redeem."""
-    return segments.investor_segments(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return segments.investor_segments(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def sip_lapse_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score running SIPs for the risk of stopping within a quarter, beside what happened."""
-    return lapses.sip_lapse_prediction(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return lapses.sip_lapse_prediction(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def scheme_sip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each scheme's SIP inflow for three months, beside what came in."""
-    return forecast.scheme_sip_forecast(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return forecast.scheme_sip_forecast(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))

@@ -24,7 +24,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     that is reused. One more shuffle of the summary lifts that. It also reveals the summary's real size, so that a
     small one is broadcast.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def named_values(values: Mapping[str, Column], name: str, value: str) -> Column:

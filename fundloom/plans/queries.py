@@ -1,6 +1,7 @@
-"""The reports and analyses, run straight on a delivery folder with their default settings.
+"""The reports and analyses, run on a folder with their default settings.
 
-Raw rows are cleaned inside the same plan, so nothing has to be loaded first.
+The folder is a loaded warehouse or a raw delivery, whose rows are then cleaned inside the same plan. Only
+``expense_vs_return``, which needs a column that the warehouse leaves out, and the two runs require a delivery.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,82 +22,82 @@ from fundloom.warehouse.schema import (
     MONTHLY_SIP_INFLOWS,
     PORTFOLIO_HOLDINGS,
 )
-from fundloom.warehouse.zones import ProcessedZone, RawZone, Warehouse
+from fundloom.warehouse.zones import ProcessedZone, RawZone, Warehouse, open_zone
 
 
 def top_funds_by_aum(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five largest schemes by assets under management."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return reports.top_funds_by_aum(zone.read(FACT_PERFORMANCE), zone.read(DIM_FUND))
 
 
 def monthly_avg_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each scheme's gap-filled daily NAV by month."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return reports.monthly_avg_nav(zone.read(FACT_NAV), zone.read(DIM_FUND))
 
 
 def sip_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the yearly growth of industry SIP inflows beside the published figure."""
-    return reports.sip_yoy_growth(RawZone(spark, data_dir).read(MONTHLY_SIP_INFLOWS))
+    return reports.sip_yoy_growth(open_zone(spark, data_dir).read(MONTHLY_SIP_INFLOWS))
 
 
 def transactions_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and average the transactions of each state."""
-    return reports.transactions_by_state(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return reports.transactions_by_state(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def low_expense_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the schemes that charge less than 1% a year."""
-    return reports.low_expense_funds(RawZone(spark, data_dir).read(DIM_FUND))
+    return reports.low_expense_funds(open_zone(spark, data_dir).read(DIM_FUND))
 
 
 def top_investors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five investors who moved the most money."""
-    return reports.top_investors(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return reports.top_investors(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def transactions_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare SIPs, lump sums and redemptions by count, total and average."""
-    return reports.transactions_by_type(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return reports.transactions_by_type(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def holdings_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the portfolio holdings of each sector."""
-    return reports.holdings_by_sector(RawZone(spark, data_dir).read(PORTFOLIO_HOLDINGS))
+    return reports.holdings_by_sector(open_zone(spark, data_dir).read(PORTFOLIO_HOLDINGS))
 
 
 def transactions_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and average the transactions of each age group and gender."""
-    return reports.transactions_by_demographic(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return reports.transactions_by_demographic(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def high_alpha_low_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen for schemes with an alpha above 1 and a beta below 1."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return reports.high_alpha_low_beta(zone.read(FACT_PERFORMANCE), zone.read(DIM_FUND))
 
 
 def aum_latest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fund house's last reported assets in each year."""
-    return exploration.aum_latest_by_year(RawZone(spark, data_dir).read(FACT_AUM))
+    return exploration.aum_latest_by_year(open_zone(spark, data_dir).read(FACT_AUM))
 
 
 def sip_inflow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the industry's monthly SIP inflow, with its all-time high marked."""
-    return exploration.sip_inflow_trend(RawZone(spark, data_dir).read(MONTHLY_SIP_INFLOWS))
+    return exploration.sip_inflow_trend(open_zone(spark, data_dir).read(MONTHLY_SIP_INFLOWS))
 
 
 def nav_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every scheme's daily NAV, with the notable market periods marked."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return exploration.nav_trend(zone.read(FACT_NAV), zone.read(DIM_FUND))
 
 
 def category_inflow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out net inflows by category and month, and save the long and wide forms in the shared folder."""
     folder = scratch.new_folder(spark, "inflow-matrix")
-    matrix = exploration.category_inflow_matrix(RawZone(spark, data_dir).read(CATEGORY_INFLOWS))
+    matrix = exploration.category_inflow_matrix(open_zone(spark, data_dir).read(CATEGORY_INFLOWS))
     saved = save(matrix, f"{folder}/category_inflow_matrix")
     runs.save_inflow_heatmap(saved, folder)
     return saved
@@ -104,53 +105,53 @@ def category_inflow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each age group's share of the transactions."""
-    return exploration.age_distribution(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return exploration.age_distribution(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def sip_ticket_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the spread of SIP amounts in each age group."""
-    return exploration.sip_ticket_by_age(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return exploration.sip_ticket_by_age(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def gender_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each gender's share of the transactions."""
-    return exploration.gender_split(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return exploration.gender_split(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def age_gender_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the transactions of each age group and gender."""
-    return exploration.age_gender_activity(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return exploration.age_gender_activity(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def payment_mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the transactions of each payment mode."""
-    return exploration.payment_mode_counts(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return exploration.payment_mode_counts(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def sip_amount_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the SIP investments of each state."""
-    return exploration.sip_amount_by_state(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return exploration.sip_amount_by_state(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def city_tier_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each city tier's share of the transactions."""
-    return exploration.city_tier_split(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return exploration.city_tier_split(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def folio_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the industry's number of investor accounts over time, with milestones marked."""
-    return exploration.folio_growth(RawZone(spark, data_dir).read(INDUSTRY_FOLIO_COUNT))
+    return exploration.folio_growth(open_zone(spark, data_dir).read(INDUSTRY_FOLIO_COUNT))
 
 
 def nav_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the daily returns of the ten schemes with the lowest codes."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return exploration.nav_return_correlation(zone.observed_navs(), zone.read(DIM_FUND))
 
 
 def equity_sector_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how equity portfolios spread over the eight largest sectors and the rest."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return exploration.equity_sector_allocation(zone.read(PORTFOLIO_HOLDINGS), zone.read(DIM_FUND))
 
 
@@ -161,60 +162,60 @@ def expense_vs_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharpe_by_risk_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the spread of Sharpe ratios in the main risk grades."""
-    return exploration.sharpe_by_risk_grade(RawZone(spark, data_dir).read(FACT_PERFORMANCE))
+    return exploration.sharpe_by_risk_grade(open_zone(spark, data_dir).read(FACT_PERFORMANCE))
 
 
 def nav_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every scheme's return on every calendar day."""
-    return prices.daily_returns(RawZone(spark, data_dir).observed_navs())
+    return prices.daily_returns(open_zone(spark, data_dir).observed_navs())
 
 
 def nav_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each scheme's NAV history has to be filled."""
-    return prices.series_coverage(RawZone(spark, data_dir).observed_navs())
+    return prices.series_coverage(open_zone(spark, data_dir).observed_navs())
 
 
 def nav_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every scheme's moving average, 52-week range and one-year return for each day."""
-    return prices.rolling_stats(RawZone(spark, data_dir).read(FACT_NAV))
+    return prices.rolling_stats(open_zone(spark, data_dir).read(FACT_NAV))
 
 
 def benchmark_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend each benchmark index to every calendar day."""
-    return prices.filled_closes(RawZone(spark, data_dir).read(BENCHMARK_INDICES))
+    return prices.filled_closes(open_zone(spark, data_dir).read(BENCHMARK_INDICES))
 
 
 def house_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the daily returns of the schemes within each fund house."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return prices.house_return_correlation(zone.observed_navs(), zone.read(DIM_FUND))
 
 
 def scheme_trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each scheme's annual returns over one and three years, and its benchmark's."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return performance.trailing_returns(zone.observed_navs(), zone.read(DIM_FUND), zone.read(BENCHMARK_INDICES))
 
 
 def scheme_risk_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each scheme's volatility, Sharpe ratio and Sortino ratio."""
-    return performance.risk_ratios(RawZone(spark, data_dir).observed_navs())
+    return performance.risk_ratios(open_zone(spark, data_dir).observed_navs())
 
 
 def scheme_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each scheme's deepest fall, and whether it recovered."""
-    return performance.max_drawdown(RawZone(spark, data_dir).observed_navs())
+    return performance.max_drawdown(open_zone(spark, data_dir).observed_navs())
 
 
 def scheme_alpha_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each scheme's alpha, beta and tracking error against its benchmark."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return performance.alpha_beta(zone.observed_navs(), zone.read(DIM_FUND), zone.read(BENCHMARK_INDICES))
 
 
 def scheme_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each scheme in one line, ranked among its peers."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return performance.scorecard(
         zone.read(DIM_FUND),
         zone.observed_navs(),
@@ -226,84 +227,84 @@ def scheme_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheme_sip_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each scheme's monthly SIP inflow and its growth over a year."""
-    return flows.scheme_sip_yoy_growth(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return flows.scheme_sip_yoy_growth(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def net_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up inflows, outflows and investors by year, month and fund category."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return flows.net_flow_rollup(zone.read(FACT_TRANSACTIONS), zone.read(DIM_FUND))
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quantiles of transaction amounts per scheme and type."""
-    return flows.approx_ticket_quantiles(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return flows.approx_ticket_quantiles(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def approx_active_investors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each scheme's investors per month and over twelve months."""
-    return flows.approx_active_investors(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return flows.approx_active_investors(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def sip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each investor's unbroken runs of monthly instalments."""
-    return investors.sip_streaks(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return investors.sip_streaks(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def investor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many investors of each starting month keep investing."""
-    return investors.cohort_retention(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return investors.cohort_retention(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def investor_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive an investor dimension with periods of validity."""
-    return investors.profile_history(RawZone(spark, data_dir).read(FACT_TRANSACTIONS))
+    return investors.profile_history(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
 
 
 def transaction_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every transaction to units at the NAV of its day."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return positions.transaction_units(zone.read(FACT_TRANSACTIONS), zone.observed_navs())
 
 
 def investor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value what each investor holds in each scheme."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return positions.valued_positions(zone.read(FACT_TRANSACTIONS), zone.observed_navs())
 
 
 def realised_gains_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the gain on each redemption, selling the oldest units first."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return positions.realised_gains(zone.read(FACT_TRANSACTIONS), zone.observed_navs())
 
 
 def position_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve for the money-weighted annual return of every position."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return positions.position_xirr(zone.read(FACT_TRANSACTIONS), zone.observed_navs())
 
 
 def investor_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look through each investor's schemes to the money they have in each sector."""
-    holdings = RawZone(spark, data_dir).read(PORTFOLIO_HOLDINGS)
+    holdings = open_zone(spark, data_dir).read(PORTFOLIO_HOLDINGS)
     return positions.sector_exposure(investor_positions(spark, data_dir), holdings)
 
 
 def portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the portfolios within each fund house overlap."""
-    zone = RawZone(spark, data_dir)
+    zone = open_zone(spark, data_dir)
     return portfolios.portfolio_overlap(zone.read(PORTFOLIO_HOLDINGS), zone.read(DIM_FUND))
 
 
 def holdings_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each portfolio snapshot with the one before it."""
-    return portfolios.holdings_changes(RawZone(spark, data_dir).read(PORTFOLIO_HOLDINGS))
+    return portfolios.holdings_changes(open_zone(spark, data_dir).read(PORTFOLIO_HOLDINGS))
 
 
 def lookalike_scheme_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the schemes whose portfolios are near copies of each other."""
-    return portfolios.lookalike_groups(RawZone(spark, data_dir).read(PORTFOLIO_HOLDINGS))
+    return portfolios.lookalike_groups(open_zone(spark, data_dir).read(PORTFOLIO_HOLDINGS))
 
 
 def warehouse_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def monthly_avg_nav(navs: DataFrame, funds: DataFrame) -> DataFrame:
         by_month.agg(rounded_mean(F.col("nav"), 4).alias("avg_nav"))
         .join(funds, "amfi_code")
         # A sort samples its input first. This small shuffle keeps it from computing the averages twice.
-        .hint("rebalance")
+        .repartition("amfi_code", "month")
         .select("amfi_code", "scheme_name", month_label(F.col("month")).alias("nav_month"), "avg_nav")
         .orderBy("scheme_name", "nav_month", "amfi_code")
     )

@@ -1,4 +1,4 @@
-"""The quality checks, run straight on a delivery folder."""
+"""The quality checks, run on a delivery folder. Orphans and price spikes can be looked for in a warehouse too."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from fundloom.warehouse.schema import (
     FACT_PERFORMANCE,
     FACT_TRANSACTIONS,
 )
-from fundloom.warehouse.zones import RawZone
+from fundloom.warehouse.zones import RawZone, open_zone
 
 
 def _csv_texts(spark: SparkSession, data_dir: str) -> dict[Dataset, DataFrame]:
@@ -59,7 +59,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cleaned rows whose scheme is not registered or whose date lies outside the calendar."""
-    return constraints.foreign_key_orphans(RawZone(spark, data_dir))
+    return constraints.foreign_key_orphans(open_zone(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nav_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the one-day jumps in NAV that pass cleaning but are most likely typing errors."""
-    return prices.price_spikes(RawZone(spark, data_dir).observed_navs())
+    return prices.price_spikes(open_zone(spark, data_dir).observed_navs())
 
 
 def vendor_figure_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

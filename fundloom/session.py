@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These settings only affect speed; every job gives the same result on a session without them.
+# These settings only save time and space; every job gives the same result on a session without them.
 TUNING = {
     # Split a hot join key even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -18,6 +18,8 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Let a single file of a few megabytes be read by several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Let Spark remove a checkpoint once nothing uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -35,11 +35,13 @@ class MissingColumnsError(ValueError):
 def read_text(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """Read a CSV file or a folder of part files by its header alone, with every column as text.
 
+    A row with more or fewer fields than the header is an error, since its values may lie in the wrong columns.
+
     Spark hands a whole file to one task if its fields may hold line breaks. Where that would leave the cluster
     waiting for one large file, a quick parallel look at the lines tells whether the caution is needed.
     """
     split = _has_oversized_file(spark, path) and _has_one_line_per_row(spark, path)
-    text = spark.read.options(**READ_OPTIONS, multiLine=not split).csv(path)
+    text = spark.read.options(**READ_OPTIONS, multiLine=not split, mode="FAILFAST").csv(path)
     if absent := [name for name in required if name not in text.columns]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
     return text

@@ -73,8 +73,11 @@ def observed_navs(valid: DataFrame) -> DataFrame:
 
 
 def filled_navs(observed: DataFrame) -> DataFrame:
-    """Carry each NAV through weekends, holidays and suspensions, from a scheme's first day to its last."""
-    return carry_daily(observed, "amfi_code", "date").select(*observed.columns)
+    """Carry each NAV through weekends, holidays and suspensions, from a scheme's first day to its last.
+
+    ``source_date`` is the trading day whose price a row holds.
+    """
+    return carry_daily(observed, "amfi_code", "date")
 
 
 def settle_keys(table: Table, valid: DataFrame) -> DataFrame:

@@ -195,9 +195,8 @@ def _store_rows(staged: _Staged, export: Export, warehouse: Warehouse) -> tuple[
 def _store_navs(staged: _Staged, export: Export, warehouse: Warehouse) -> tuple[int, int]:
     """Fill the NAVs once, and export them from the table. Returns the numbers of stored and filled rows."""
     tally = Observation()
-    observed = cleaning.observed_navs(staged.valid).withColumn("priced_on", F.col("date"))
-    counts = [F.count("*").alias("stored"), F.count_if(F.col("date") > F.col("priced_on")).alias("filled")]
-    warehouse.replace(FACT_NAV, cleaning.filled_navs(observed).observe(tally, *counts))
+    counts = [F.count("*").alias("stored"), F.count_if(F.col("date") > F.col("source_date")).alias("filled")]
+    warehouse.replace(FACT_NAV, cleaning.settle_keys(FACT_NAV, staged.valid).observe(tally, *counts))
     export(FACT_NAV, warehouse.read(FACT_NAV))
     return tally.get["stored"], tally.get["filled"]
 

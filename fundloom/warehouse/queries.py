@@ -46,7 +46,7 @@ def load_fund_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one NAV per scheme and calendar day, carrying prices over days without one."""
-    return _stored(spark, data_dir, schema.FACT_NAV)
+    return _stored(spark, data_dir, schema.FACT_NAV).drop("source_date")
 
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ class Table:
         surrogate_key: The id column added to a table without a primary key.
         foreign_keys: The dimension that a column points to. Orphans are reported, but they load.
         export_only: Columns of the processed CSV that the table leaves to a dimension.
+        stored_only: Columns that cleaning adds to the table but not to the processed CSV.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Table:
     surrogate_key: str | None = None
     foreign_keys: Mapping[str, "Table"] = field(default_factory=dict)
     export_only: tuple[str, ...] = ()
+    stored_only: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def required_columns(self) -> tuple[str, ...]:
@@ -53,14 +55,15 @@ class Table:
 
     @property
     def cleaned_types(self) -> dict[str, str]:
-        """The columns that cleaning gives and the processed CSV holds."""
+        """The delivered columns in their cleaned types, as the processed CSV holds them."""
         return self.source.parsed_types if self.source else dict(self.generated)
 
     @property
     def stored_types(self) -> dict[str, str]:
         """The columns of the stored table."""
         ids = {self.surrogate_key: "bigint"} if self.surrogate_key else {}
-        return ids | {name: kind for name, kind in self.cleaned_types.items() if name not in self.export_only}
+        kept = {name: kind for name, kind in self.cleaned_types.items() if name not in self.export_only}
+        return {**ids, **kept, **self.stored_only}
 
 
 _CALENDAR_TYPES = {
@@ -98,6 +101,7 @@ FACT_NAV = Table(
     positive=("nav",),
     primary_key=("amfi_code", "date"),
     foreign_keys={"amfi_code": DIM_FUND, "date": DIM_DATE},
+    stored_only={"source_date": "date"},
 )
 
 FACT_TRANSACTIONS = Table(

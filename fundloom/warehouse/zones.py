@@ -10,14 +10,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.sources import csv
+from fundloom.sources import csv, files
 from fundloom.sources.datasets import as_ddl
 from fundloom.sources.delivery import Delivery
-from fundloom.sources.files import CommitLog
 from fundloom.sources.parquet import literal_table
 from fundloom.warehouse import cleaning
 from fundloom.warehouse.calendar import calendar_dim
-from fundloom.warehouse.schema import DIM_DATE, FACT_NAV, TABLES, Table
+from fundloom.warehouse.schema import DIM_DATE, DIM_FUND, FACT_NAV, TABLES, Table
 
 BATCH_COLUMN = "load_batch"
 FULL_LOAD = "full"
@@ -105,6 +104,10 @@ class Warehouse:
         reader = self.spark.read.schema(as_ddl({**table.stored_types, BATCH_COLUMN: "string"}))
         return reader.parquet(self.path(table)).where(F.col(BATCH_COLUMN).isin(batches)).select(*table.stored_types)
 
+    def observed_navs(self) -> DataFrame:
+        """The NAVs of trading days only, without the days they were carried over."""
+        return self.read(FACT_NAV).where(F.col("date") == F.col("source_date")).drop("source_date")
+
     def replace(self, table: Table, rows: DataFrame, last_id: int = 0) -> None:
         """Store the rows in place of all earlier loads."""
         batch = rows.select(*table.stored_types, F.lit(FULL_LOAD).alias(BATCH_COLUMN))
@@ -129,8 +132,14 @@ class Warehouse:
         for table in filter(self.batches, TABLES):
             self.read(table).createOrReplaceTempView(table.name)
 
-    def _log(self, table: Table) -> CommitLog:
-        return CommitLog(self.spark, self.path(table))
+    def _log(self, table: Table) -> files.CommitLog:
+        return files.CommitLog(self.spark, self.path(table))
 
     def _state(self, table: Table) -> dict:
         return self._log(table).latest() or {"batches": [], "last_id": 0}
+
+
+def open_zone(spark: SparkSession, folder: str) -> RawZone | Warehouse:
+    """The warehouse in a folder if one has been loaded there, else the delivery in it."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if files.exists(spark, warehouse.path(DIM_FUND)) else RawZone(spark, folder)

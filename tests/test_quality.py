@@ -57,6 +57,7 @@ def test_report_goes_on_past_absent_and_unreadable_datasets(spark, tmp_path, cap
     (raw / "nav_history.csv").write_text(f"amfi_code,date,nav\n1,,1.0\n1,NA,1\n,x,nan\n{extra_codes}")
     (raw / "category_inflows.csv").write_text("month,category,net_inflow_crore\n2024-01,Liquid,plenty\n")
     (raw / "benchmark_indices.csv").write_text("date\n2024-01-01\n")
+    (raw / "aum_by_fund_house.csv").write_text(",".join(AUM_BY_FUND_HOUSE.columns) + "\nx,Comma, Ltd,1,1,1\n")
     names = literal_table(spark, [(5, False), (6, True)], "scheme_code bigint, name_matches boolean")
 
     found = {row[:3]: row[3] for row in rows_of(write_quality_report(spark, str(raw), report, names))}
@@ -79,6 +80,7 @@ def test_report_goes_on_past_absent_and_unreadable_datasets(spark, tmp_path, cap
     statuses = {row[0]: row[1:] for row in rows_of(spark.read.parquet(f"{report}/load_status"))}
     assert statuses["category_inflows"] == ("unreadable", "values that are not numbers: 1 in net_inflow_crore")
     assert (statuses["benchmark_indices"][0], statuses["investor_transactions"][0]) == ("unreadable", "absent")
+    assert statuses["aum_by_fund_house"][0] == "unreadable" and "aum_by_fund_house" in statuses["aum_by_fund_house"][1]
     assert "skipping investor_transactions" in caplog.text
 
     replaced = write_quality_report(spark, f"{tmp_path}/nothing", report)

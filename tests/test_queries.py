@@ -1,4 +1,4 @@
-"""Every query against its SQL definition, on a sample delivery and an awkward one, and on no data at all."""
+"""Every query against its SQL definition, on a sample, on awkward rows, on a warehouse, and on no data at all."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,10 +6,16 @@ import pytest
 
 from fundloom.catalog import QUERIES
 from fundloom.definitions import sql_definition
+from fundloom.plans import queries as plans
+from fundloom.warehouse.load import load_tables
+from fundloom.warehouse.schema import TABLES
+from fundloom.warehouse.zones import RawZone, Warehouse
 from tests.support import assert_matches_sql, sample_dir
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 NEEDING_CSV = ("csv_schema_inference", "narrow_type_check")
+NEEDING_A_DELIVERY = ("expense_vs_return", "warehouse_reports_run", "exploratory_analysis_run")
+ANALYSES_OF_STORED_TABLES = [name for name in DEFINED if hasattr(plans, name) and name not in NEEDING_A_DELIVERY]
 
 # The queries that list every rule, key, day or report even when there is nothing to count.
 ROWS_WITHOUT_DATA = {
@@ -23,35 +29,48 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="class")
-def results(request, spark, data_dir):
+def results(request, spark, folder):
     """The results of the class's selected queries. Small queries mostly wait, so they are computed side by side."""
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
 
 
 class TestSampleDelivery:
     @pytest.fixture(scope="class")
     @classmethod
-    def data_dir(cls):
+    def folder(cls):
         return sample_dir("sf0.01")
 
     @pytest.mark.parametrize("name", DEFINED)
-    def test_query_matches_its_definition(self, name, results, data_dir):
-        assert_matches_sql(results[name].result(), data_dir, sql_definition(QUERIES[name]))
+    def test_query_matches_its_definition(self, name, results, folder):
+        assert_matches_sql(results[name].result(), folder, sql_definition(QUERIES[name]))
 
 
 class TestAwkwardDelivery(TestSampleDelivery):
     @pytest.fixture(scope="class")
     @classmethod
-    def data_dir(cls, awkward_dir):
+    def folder(cls, awkward_dir):
         return awkward_dir
 
 
+class TestLoadedWarehouse:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, spark, awkward_dir, tmp_path_factory):
+        warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+        load_tables(TABLES, RawZone(spark, awkward_dir), None, warehouse)
+        return warehouse.folder
+
+    @pytest.mark.parametrize("name", [*ANALYSES_OF_STORED_TABLES, "foreign_key_orphans", "nav_price_spikes"])
+    def test_query_gives_the_same_as_on_the_delivery(self, name, results, awkward_dir):
+        assert_matches_sql(results[name].result(), awkward_dir, sql_definition(QUERIES[name]))
+
+
 class TestEmptyDelivery:
     @pytest.fixture(scope="class")
     @classmethod
-    def data_dir(cls, empty_dir):
+    def folder(cls, empty_dir):
         return empty_dir
 
     @pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEEDING_CSV])

@@ -73,7 +73,7 @@ def test_filled_days_are_repaired_after_every_batch(spark, tmp_path, stop_before
         job.apply_batch(raw, batch_id)
         so_far += batch
         all_at_once = clean(FACT_NAV, table_of(spark, NAV_HISTORY.raw_types, so_far))
-        assert_rows(job.read().drop("source_date"), rows_of(all_at_once))
+        assert_rows(job.read(), rows_of(all_at_once))
     assert job.read().count() == 4
 
 

@@ -135,7 +135,7 @@ def test_an_incomplete_delivery_leaves_the_warehouse_alone(spark, load, processe
     (tmp_path / "nav_history.csv").write_text("amfi_code,date,nav\n2,2024-01-01,1\n")
     with pytest.raises(FileNotFoundError, match="fund_master"):
         full_refresh(spark, str(tmp_path), processed.folder, warehouse.folder)
-    assert_rows(warehouse.read(schema.FACT_NAV), [(1, day("2024-01-05"), 10.0)])
+    assert_rows(warehouse.read(schema.FACT_NAV), [(1, day("2024-01-05"), 10.0, day("2024-01-05"))])
 
 
 def test_the_raw_files_are_never_replaced_by_the_export(spark, awkward_csv_dir, warehouse):
@@ -150,8 +150,9 @@ def test_reconciliation_notices_a_changed_export(load, processed, warehouse):
 
 
 def test_cleaning_cleaned_navs_changes_nothing(spark, awkward_dir):
-    once = RawZone(spark, awkward_dir).read(schema.FACT_NAV)
-    assert_rows(clean(schema.FACT_NAV, once.withColumn("date", F.col("date").cast("string"))), rows_of(once))
+    once = RawZone(spark, awkward_dir).read(schema.FACT_NAV).drop("source_date")
+    twice = clean(schema.FACT_NAV, once.withColumn("date", F.col("date").cast("string"))).drop("source_date")
+    assert_rows(twice, rows_of(once))
 
 
 def test_yearly_batches_get_adjoining_id_ranges(spark, awkward_dir):
