@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundloom.feed.policy import FIRST_ERROR_STATUS, STANDARD_POLICY, RetryPolicy
 from fundloom.functions.dates import parse_day_first
+from fundloom.functions.generators import computed_once
 from fundloom.functions.numbers import parse_number
 from fundloom.functions.text import strip_text, words
 from fundloom.operators.grouping import on_every_date, overall
@@ -56,13 +57,12 @@ def fetched_payloads(requests: DataFrame, replies: DataFrame, policy: RetryPolic
         return F.when(so_far["payload"].isNull(), this_one).otherwise(so_far)
 
     runs = timely.groupBy(*RUN).agg(F.array(*bodies).alias("bodies"))
-    # A generator keeps the optimiser from copying the parsing into every expression that uses its result.
-    decided = runs.select(*RUN, F.inline(F.array(F.aggregate("bodies", nothing_yet, try_next))))
+    decided = runs.select(*RUN, computed_once(F.aggregate("bodies", nothing_yet, try_next)).alias("last"))
     return decided.select(
         *RUN,
-        F.when(F.col("payload").isNotNull(), F.col("attempt")).alias("attempt"),
-        F.coalesce(strip_text(F.col("payload.meta.scheme_name")), F.lit("")).alias("scheme_name"),
-        "payload.data",
+        F.when(F.col("last.payload").isNotNull(), F.col("last.attempt")).alias("attempt"),
+        F.coalesce(strip_text(F.col("last.payload.meta.scheme_name")), F.lit("")).alias("scheme_name"),
+        "last.payload.data",
     )
 
 

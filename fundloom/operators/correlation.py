@@ -74,13 +74,13 @@ def _correlate(left: Block, right: Block) -> tiles.Pairs:
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = sum_xx - sum_x**2 / days, sum_yy - sum_y**2 / days
         correlation = (sum_xy - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
-    defined = (days >= 2) & (sum_xx > 0) & (sum_yy > 0)
+    chosen = (days >= 2) & tiles.pair_cells(left, right)
+    defined = chosen & (sum_xx > 0) & (sum_yy > 0)
     correlation[~defined] = np.nan
     doubtful = defined & ((spread_x < _WELL_CONDITIONED * sum_xx) | (spread_y < _WELL_CONDITIONED * sum_yy))
     for row, column in zip(*np.nonzero(doubtful), strict=True):
         correlation[row, column] = _centred_correlation(_series_of(left, row), _series_of(right, column))
 
-    chosen = (days >= 2) & tiles.distinct_members(left, right)
     return tiles.chosen_pairs(
         left, right, chosen, common_days=days.astype(np.int64), correlation=np.clip(correlation, -1, 1)
     )

@@ -30,6 +30,8 @@ PILOTS = 400
 QUERIES_PER_TASK = 4096
 SEED = 7
 
+_ROUTED_AT_ONCE = 512
+
 
 @dataclass(frozen=True)
 class _Index:
@@ -49,9 +51,10 @@ class _Index:
             first_blocks = np.cumsum(self.blocks) - self.blocks
             steps = np.arange(probes)
             routes = np.empty((len(vectors), probes), np.int32)
-            closeness = as_matrix(vectors) @ self.centres.T
-            for row, turn in enumerate(hashes.to_numpy()):
-                cells = np.argsort(-closeness[row], kind="stable")[:probes]
+            chunks = np.array_split(as_matrix(vectors), len(vectors) // _ROUTED_AT_ONCE + 1)
+            to_centres = (closeness for chunk in chunks for closeness in chunk @ self.centres.T)
+            for row, (closeness, turn) in enumerate(zip(to_centres, hashes.to_numpy(), strict=True)):
+                cells = np.argsort(-closeness, kind="stable")[:probes]
                 cell_of_step = cells[np.searchsorted(np.cumsum(self.blocks[cells]), steps, side="right")]
                 # Each vector enters a cell at another block, which spreads a crowded cell's members and queries.
                 routes[row] = first_blocks[cell_of_step] + (turn + steps) % self.blocks[cell_of_step]

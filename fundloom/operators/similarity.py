@@ -49,8 +49,7 @@ def near_copy_groups(
     with scratch.temporary_folder(sets.sparkSession, "near-copies") as folder:
         ordered = stage(_rarest_first(sets, key, item, threshold), f"{folder}/sets")
         distinct = ordered.groupBy("items", "prefix").agg(F.min("key").alias("key"))
-        prefix_items = ordered.agg(F.sum(F.size("prefix"))).first()[0] or 0
-        bucketed = _in_buckets(distinct, bucket_count=2 * prefix_items // block_size + 1)
+        bucketed = _in_buckets(distinct, threshold, block_size)
         bucket_blocks = bucketed.groupBy("bucket").agg(tiles.block_count(F.count("*"), block_size).alias("blocks"))
         bucketed = join_summary(bucketed, bucket_blocks, ["bucket"])
 
@@ -75,11 +74,20 @@ def _rarest_first(sets: DataFrame, key: str, item: str, threshold: Fraction) ->
     return ranked.select("key", F.col("ranked.item").alias("items"), prefix["item"].alias("prefix"))
 
 
-def _in_buckets(distinct: DataFrame, bucket_count: int) -> DataFrame:
-    """A copy of each set for every bucket of its prefix. Rare items share buckets, to make tiles worth a call."""
+def _in_buckets(distinct: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+    """A copy of each set for every bucket of its prefix. Rare items share buckets, to make tiles worth a call.
+
+    A set so large that no other comes close in size has no near copy, and is spared its many large copies.
+    """
+    by_size = distinct.groupBy(F.size("items").alias("size"))
+    sizes = sorted(by_size.agg(F.count("*").alias("sets"), F.sum(F.size("prefix")).alias("copies")).collect())
+    while sizes and sizes[-1].sets == 1 and (len(sizes) == 1 or sizes[-2].size < threshold * sizes[-1].size):
+        sizes.pop()
+    matchable = distinct.where(F.size("items") <= (sizes[-1].size if sizes else 0))
+    bucket_count = 2 * sum(row.copies for row in sizes) // block_size + 1
     buckets = F.array_distinct(F.transform("prefix", lambda name: F.pmod(F.xxhash64(name), F.lit(bucket_count))))
     present = F.array_repeat(F.lit(1).cast("tinyint"), F.size("items"))
-    return distinct.select("key", "items", present.alias("values"), F.explode(buckets).alias("bucket"))
+    return matchable.select("key", "items", present.alias("values"), F.explode(buckets).alias("bucket"))
 
 
 def _each_block_alone(bucketed: DataFrame) -> DataFrame:
@@ -130,8 +138,7 @@ def _overlap(left: Block, right: Block) -> tiles.Pairs:
         for member, weights in enumerate(x):
             held = np.isfinite(weights)
             overlap[member] += np.nansum(np.minimum(by_item[held], weights[held, None]), axis=0)
-    chosen = (common > 0) & tiles.distinct_members(left, right)
-    return tiles.chosen_pairs(left, right, chosen, common_items=common, overlap=overlap)
+    return tiles.chosen_pairs(left, right, common > 0, common_items=common, overlap=overlap)
 
 
 def _spanning_links(left: Block, right: Block, threshold: Fraction) -> tiles.Pairs:

@@ -91,10 +91,13 @@ def map_tiles(members: DataFrame, group: str, compare: Callable[[Block, Block],
 
 
 def aligned_slices(left: Block, right: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Both blocks as matrices of member by item, over the items they share, with NaN where a member lacks one."""
-    shared = pc.unique(left.items)
-    if right is not left:
-        shared = shared.filter(pc.is_in(shared, pc.unique(right.items)))
+    """Both blocks as matrices of member by item, with NaN for an absent item, over the items that some pair shares."""
+    if right is left:
+        items, holders = pc.value_counts(left.items).flatten()
+        shared = items.filter(pc.greater(holders, 1))
+    else:
+        items = pc.unique(left.items)
+        shared = items.filter(pc.is_in(items, pc.unique(right.items)))
 
     def slices(block: Block) -> Iterator[np.ndarray]:
         columns = pc.index_in(block.items, shared).fill_null(-1).to_numpy()
@@ -110,14 +113,15 @@ def aligned_slices(left: Block, right: Block) -> Iterator[tuple[np.ndarray, np.n
     return zip(slices(left), slices(right), strict=True)
 
 
+def pair_cells(left: Block, right: Block) -> np.ndarray:
+    """The cells of a tile that stand for two different members, each pair once."""
+    cells = np.ones((len(left.keys), len(right.keys)), bool)
+    return np.triu(cells, 1) if right is left else cells
+
+
 def chosen_pairs(left: Block, right: Block, chosen: np.ndarray, **measures: np.ndarray) -> Pairs:
-    """The chosen cells of a tile as rows with ``key_a <= key_b``, each pair once."""
-    rows, columns = np.nonzero(np.triu(chosen) if right is left else chosen)
+    """The chosen pairs of a tile as rows with ``key_a < key_b``."""
+    rows, columns = np.nonzero(chosen & pair_cells(left, right))
     ends = left.keys[rows], right.keys[columns]
     picked = {name: matrix[rows, columns] for name, matrix in measures.items()}
     return {"key_a": np.minimum(*ends), "key_b": np.maximum(*ends), **picked}
-
-
-def distinct_members(left: Block, right: Block) -> np.ndarray:
-    """The cells of a tile that do not pair a member with itself."""
-    return left.keys[:, None] != right.keys[None, :]

@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.grouping import named_values, union_all
+from fundloom.functions.generators import named_values
+from fundloom.operators.grouping import union_all
 from fundloom.warehouse.cleaning import parsed_value, recognised_value, reject_reason
 from fundloom.warehouse.schema import FACT_NAV, FACT_PERFORMANCE, FACT_TRANSACTIONS, RETURN_COLUMNS, Table
 

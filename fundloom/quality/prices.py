@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.operators.grouping import named_values, without_nulls
+from fundloom.functions.generators import named_values
+from fundloom.operators.grouping import without_nulls
 from fundloom.plans import performance
 from fundloom.warehouse.cleaning import parsed_value
 from fundloom.warehouse.schema import FACT_PERFORMANCE

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundloom.operators.grouping import named_values, union_all, without_nulls
+from fundloom.functions.generators import named_values
+from fundloom.operators.grouping import union_all, without_nulls
 from fundloom.quality import register
 from fundloom.quality.profile import LOADED, Profile, profile_dataset
 from fundloom.session import map_concurrently

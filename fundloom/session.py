@@ -16,8 +16,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write a handful of output partitions side by side instead of sorting the rows by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Let a single file of a few megabytes be read by several tasks.
+    # Share even a few megabytes of input or shuffle between the cores; they may be well-compressed JSON.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Let Spark remove a checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down the building of plans.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundloom.feed.replies import answered_in_time, nav_records, parse_payload, usable_prices
 from fundloom.functions.dates import months_from_to, quarter_number
+from fundloom.functions.generators import computed_once
 from fundloom.operators.series import carry_daily, undisputed, value_range
 from fundloom.sources import scratch
 from fundloom.sources.datasets import NAV_HISTORY, NAV_REPLIES
@@ -87,8 +88,10 @@ class LatestNav(StreamJob):
     dataset = NAV_REPLIES
 
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
-        timely = raw.where(answered_in_time())
-        payloads = timely.select("scheme_code", "fetched_at", parse_payload(F.col("body"))["data"].alias("data"))
+        # Parsing costs far more than shuffling, so copies of a reply are folded first.
+        timely = raw.where(answered_in_time()).select("scheme_code", "fetched_at", "body").distinct()
+        data = computed_once(parse_payload(F.col("body"))["data"])
+        payloads = timely.select("scheme_code", "fetched_at", data.alias("data"))
         prices = usable_prices(nav_records(payloads)).withColumnRenamed("date", "nav_date")
         self._table().merge(_newest(prices), lambda stored, new: _newest(stored.unionByName(new)), batch_id)
 

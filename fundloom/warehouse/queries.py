@@ -8,8 +8,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.functions.generators import named_values
 from fundloom.functions.numbers import rounded_sum
-from fundloom.operators.grouping import named_values, union_all
+from fundloom.operators.grouping import union_all
 from fundloom.sources import scratch
 from fundloom.warehouse import schema
 from fundloom.warehouse.append import append_batch, append_batches

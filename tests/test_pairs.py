@@ -102,7 +102,7 @@ def test_near_copy_groups_miss_no_link(spark, threshold, block_size):
     sliding = [set(range(start, start + 6)) for start in range(100, 112)]
     on_the_threshold = [set(range(200, 207)), set(range(200, 210)), set(range(300, 309)), set(range(300, 313))]
     scattered = [set(rng.sample(range(12), rng.randint(1, 9))) for _ in range(60)]
-    everything = [*family, *sliding, *on_the_threshold, *scattered, *[{500}] * 20, {501}]
+    everything = [*family, *sliding, *on_the_threshold, *scattered, *[{500}] * 20, {501}, set(range(400))]
     sets = dict(zip(rng.sample(range(-500, 500), len(everything)), everything, strict=True))
     rows = literal_table(spark, [(key, str(item)) for key in sets for item in sets[key]], "code bigint, item string")
     found = similarity.near_copy_groups(rows, "code", "item", threshold, block_size)
