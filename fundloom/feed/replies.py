@@ -48,7 +48,6 @@ def fetched_payloads(requests: DataFrame, replies: DataFrame, policy: RetryPolic
     The attempt is null if none succeeded, and runs without any timely answer have no row. Bodies are parsed after
     the shuffle, where copies of a reply have been folded into one, and only up to the first success.
     """
-    timely = replies.where(answered_in_time(policy)).join(requests, "scheme_code", "left_semi")
     bodies = [F.max(F.when(F.col("attempt") == n, F.col("body"))) for n in policy.attempts]
     nothing_yet = F.struct(F.lit(0).alias("attempt"), F.lit(None).cast(PAYLOAD_SCHEMA).alias("payload"))
 
@@ -56,7 +55,8 @@ def fetched_payloads(requests: DataFrame, replies: DataFrame, policy: RetryPolic
         this_one = F.struct((so_far["attempt"] + 1).alias("attempt"), parse_payload(body).alias("payload"))
         return F.when(so_far["payload"].isNull(), this_one).otherwise(so_far)
 
-    runs = timely.groupBy(*RUN).agg(F.array(*bodies).alias("bodies"))
+    timely = replies.where(answered_in_time(policy))
+    runs = timely.groupBy(*RUN).agg(F.array(*bodies).alias("bodies")).join(requests, "scheme_code", "left_semi")
     decided = runs.select(*RUN, computed_once(F.aggregate("bodies", nothing_yet, try_next)).alias("last"))
     return decided.select(
         *RUN,

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.grouping import join_summary
+from fundloom.operators.joins import join_summary
 from fundloom.sources.parquet import stage
 
 

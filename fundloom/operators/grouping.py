@@ -17,16 +17,6 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate with one row per key, without bringing a hot key's rows together.
-
-    Spark would reuse the aggregate's partitioning for the join, and adaptive execution cannot split a partition
-    that is reused. One more shuffle of the summary lifts that. It also reveals the summary's real size, so that a
-    small one is broadcast.
-    """
-    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
-
-
 def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows with a value in all the columns. Unlike ``dropna``, this filter reaches the scan."""
     return reduce(lambda kept, name: kept.where(F.col(name).isNotNull()), columns, rows)
@@ -61,12 +51,6 @@ def latest_per_group(rows: DataFrame, keys: Sequence[str], order: str, columns:
     return rows.groupBy(*keys).agg(F.max(order).alias(order), *latest)
 
 
-def latest_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """All rows that have their key's greatest ``order``."""
-    latest = rows.groupBy(key).agg(F.max(order).alias(order))
-    return join_summary(rows, latest, [key, order], "left_semi")
-
-
 def top_k(rows: DataFrame, by: str, k: int, tiebreak: str) -> DataFrame:
     """The ``k`` rows with the largest ``by``, largest first. Nulls rank last and ties go to the lower ``tiebreak``."""
     return rows.orderBy(F.desc_nulls_last(by), tiebreak).limit(k)

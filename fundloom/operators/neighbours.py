@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.operators.grouping import join_summary
+from fundloom.operators.joins import join_summary
 from fundloom.operators.vectors import as_arrays, as_matrix
 from fundloom.sources import scratch
 
@@ -104,8 +104,8 @@ def _probes_needed(vectors: DataFrame, index: _Index, k: int, tolerance: float,
     found = _search(pilots.withColumn("route", index.route(every_block)), stored, k)
     within_budget = found.withColumn("budget", F.explode(F.lit(budgets))).where(F.col("step") < F.col("budget"))
     truth = F.max("similarity").over(Window.partitionBy("key", "rank"))
-    judged = _best(within_budget, k, "key", "budget").withColumn("good", F.col("similarity") >= truth - tolerance)
-    good_rows = dict(judged.groupBy("budget").agg(F.count_if("good")).collect())
+    scored = _best(within_budget, k, "key", "budget").withColumn("good", F.col("similarity") >= truth - tolerance)
+    good_rows = dict(scored.groupBy("budget").agg(F.count_if("good")).collect())
     return next(budget for budget in budgets if good_rows.get(budget, 0) >= accuracy * good_rows[every_block])
 
 

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.operators.grouping import join_summary, value_counts
+from fundloom.operators.grouping import value_counts
+from fundloom.operators.joins import join_summary
 from fundloom.operators.series import up_to_here, whole_partition
 
 # A band spans about a fiftieth of a percent of its values.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators import tiles
 from fundloom.operators.components import connected_components
-from fundloom.operators.grouping import join_summary
+from fundloom.operators.joins import join_summary
 from fundloom.operators.tiles import Block
 from fundloom.sources import scratch
 from fundloom.sources.parquet import stage

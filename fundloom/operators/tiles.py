@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.grouping import join_summary
+from fundloom.operators.joins import join_summary
 
 BLOCK_SIZE = 256
 

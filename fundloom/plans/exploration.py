@@ -126,9 +126,14 @@ def equity_sector_allocation(holdings: DataFrame, funds: DataFrame, sectors: int
 
     Every scheme counts the same, whatever its size.
     """
-    equity = holdings.join(funds.where(F.col("category") == "Equity"), "amfi_code", "left_semi")
-    weight = exact_sum(F.coalesce("weight_pct", F.lit(0.0)))
-    totals = grouping.without_nulls(equity, ["sector"]).groupBy("sector").agg(weight.alias("weight"))
+    totals = (
+        grouping.without_nulls(holdings, ["sector"])
+        .groupBy("amfi_code", "sector")
+        .agg(exact_sum(F.coalesce("weight_pct", F.lit(0.0))).alias("weight"))
+        .join(funds.where(F.col("category") == "Equity"), "amfi_code", "left_semi")
+        .groupBy("sector")
+        .agg(exact_sum(F.col("weight")).alias("weight"))
+    )
     share = F.try_divide(F.col("weight") * 100, grouping.overall(totals, exact_sum(F.col("weight"))))
     slices = grouping.top_n_and_rest(totals, "sector", "weight", sectors, "Others")
     return slices.select(F.col("rank").alias("sector_rank"), "sector", share.alias("share_pct")).orderBy("sector_rank")

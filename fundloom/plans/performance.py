@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import rounded_sum, varies
 from fundloom.operators import series
-from fundloom.operators.grouping import join_summary
+from fundloom.operators.joins import join_summary
 from fundloom.operators.ranking import with_descending_rank
 from fundloom.plans.flows import signed_amount
 from fundloom.plans.prices import observed_closes

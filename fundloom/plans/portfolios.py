@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import exact_sum
-from fundloom.operators.grouping import join_summary, latest_rows
+from fundloom.operators.joins import join_summary
 from fundloom.operators.similarity import near_copy_groups, overlap_within_groups
 
 SNAPSHOT = ("amfi_code", "portfolio_date")
@@ -21,6 +21,12 @@ def _stock_weights(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy(*SNAPSHOT, "stock_symbol").agg(weight.alias("weight"))
 
 
+def _latest_stock_weights(holdings: DataFrame) -> DataFrame:
+    """The stock weights of each scheme's latest snapshot. Lots and copies are folded before the join."""
+    latest = holdings.groupBy("amfi_code").agg(F.max("portfolio_date").alias("portfolio_date"))
+    return join_summary(_stock_weights(holdings), latest, SNAPSHOT, "left_semi")
+
+
 def holdings_changes(holdings: DataFrame) -> DataFrame:
     """Each snapshot against the scheme's previous one: stocks bought, sold and kept, and the weight that moved.
 
@@ -66,7 +72,7 @@ def holdings_changes(holdings: DataFrame) -> DataFrame:
 
 def portfolio_overlap(holdings: DataFrame, funds: DataFrame) -> DataFrame:
     """For two schemes of one fund house whose latest portfolios share a stock: how many, and how much weight."""
-    weights = _stock_weights(latest_rows(holdings, *SNAPSHOT))
+    weights = _latest_stock_weights(holdings)
     pairs = overlap_within_groups(weights, "amfi_code", "stock_symbol", "weight", funds, "fund_house")
     return pairs.toDF("fund_house", "code_a", "code_b", "common_stocks", "overlap_pct")
 
@@ -76,7 +82,7 @@ def lookalike_groups(holdings: DataFrame, similarity: Fraction = LOOKALIKE_SIMIL
 
     A group is named after its lowest code. A scheme like no other is a group of one.
     """
-    stocks = latest_rows(holdings, *SNAPSHOT).select("amfi_code", "stock_symbol").distinct()
+    stocks = _latest_stock_weights(holdings).select("amfi_code", "stock_symbol")
     groups = near_copy_groups(stocks, "amfi_code", "stock_symbol", similarity).withColumnRenamed("root", "group_code")
     sizes = groups.groupBy("group_code").agg(F.count("*").alias("group_size"))
     return join_summary(groups, sizes, ["group_code"]).select("amfi_code", "group_code", "group_size")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import exact_sum, rounded_sum
 from fundloom.operators.cash_flows import growth_factor
-from fundloom.operators.grouping import latest_rows
+from fundloom.operators.joins import join_expanded
 from fundloom.operators.lots import match_oldest_first
 from fundloom.operators.series import whole_partition
 from fundloom.plans.flows import amount_of, signed_amount
@@ -17,20 +17,25 @@ from fundloom.warehouse.cleaning import filled_navs
 from fundloom.warehouse.schema import LUMPSUM, REDEMPTION, SIP
 
 POSITION = ("investor_id", "amfi_code")
+SCHEME_DAY = ["amfi_code", "transaction_date"]
 UNIT_DECIMALS = 6
 
 
-def _priced(dated: DataFrame, navs: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``nav`` of each row's scheme and day, and the scheme's last day and NAV: ``valued_on``, ``last_nav``.
+def _daily_prices(navs: DataFrame) -> DataFrame:
+    """The ``nav`` of each scheme and day, with the scheme's last day and NAV as ``valued_on`` and ``last_nav``.
 
-    All three come from one join on scheme and day, which spreads a popular scheme over the calendar; adaptive
-    execution splits a hot day further. The planner cannot tell how many rows filling adds, so the prices are kept
-    from being broadcast.
+    Carrying the last two along saves a second join on the scheme alone, where a popular one would be a hot key.
     """
     history = whole_partition(Window.partitionBy("amfi_code").orderBy("date"))
     closing = {"valued_on": F.last("date").over(history), "last_nav": F.last("nav").over(history)}
-    prices = filled_navs(navs.withColumns(closing)).withColumnRenamed("date", "transaction_date")
-    return dated.join(prices.hint("merge"), ["amfi_code", "transaction_date"], how)
+    return filled_navs(navs.withColumns(closing)).withColumnRenamed("date", "transaction_date")
+
+
+def _priced_days(transactions: DataFrame, navs: DataFrame, **amounts: Column) -> DataFrame:
+    """One row per position and day, with the sums of the given amounts and that day's prices."""
+    totals = [exact_sum(amount).alias(name) for name, amount in amounts.items()]
+    days = transactions.groupBy(*POSITION, "transaction_date").agg(*totals)
+    return join_expanded(days, _daily_prices(navs), SCHEME_DAY)
 
 
 def _valuation(net_amount: Column) -> list[Column]:
@@ -43,7 +48,8 @@ def _valuation(net_amount: Column) -> list[Column]:
 def transaction_units(transactions: DataFrame, navs: DataFrame) -> DataFrame:
     """Every transaction with its day's NAV and the units it bought or, negative, sold. Both are null without a NAV."""
     described = ["investor_id", "transaction_date", "amfi_code", "transaction_type", "amount_inr", "nav"]
-    return _priced(transactions, navs, "left").select(*described, (signed_amount() / F.col("nav")).alias("units"))
+    priced = join_expanded(transactions, _daily_prices(navs), SCHEME_DAY, "left")
+    return priced.select(*described, (signed_amount() / F.col("nav")).alias("units"))
 
 
 def valued_positions(transactions: DataFrame, navs: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def valued_positions(transactions: DataFrame, navs: DataFrame) -> DataFrame:
 
     Units are negative where the records show more sold than bought.
     """
-    by_position = _priced(transactions, navs).groupBy(*POSITION)
+    by_position = join_expanded(transactions, _daily_prices(navs), SCHEME_DAY).groupBy(*POSITION)
     return by_position.agg(
         rounded_sum(amount_of(SIP, LUMPSUM)).alias("purchased_inr"),
         rounded_sum(amount_of(REDEMPTION)).alias("redeemed_inr"),
@@ -61,10 +67,8 @@ def valued_positions(transactions: DataFrame, navs: DataFrame) -> DataFrame:
 
 def realised_gains(transactions: DataFrame, navs: DataFrame) -> DataFrame:
     """The gain on each day's redemptions from a position, with the oldest units sold first."""
-    days = transactions.groupBy(*POSITION, "transaction_date").agg(
-        exact_sum(amount_of(SIP, LUMPSUM)).alias("bought"), exact_sum(amount_of(REDEMPTION)).alias("sold")
-    )
-    in_units = _priced(days, navs).withColumns({name: F.col(name) / F.col("nav") for name in ("bought", "sold")})
+    days = _priced_days(transactions, navs, bought=amount_of(SIP, LUMPSUM), sold=amount_of(REDEMPTION))
+    in_units = days.withColumns({name: F.col(name) / F.col("nav") for name in ("bought", "sold")})
     sales = match_oldest_first(in_units, POSITION, "transaction_date", bought="bought", sold="sold", price="nav")
     return sales.select(
         *POSITION,
@@ -82,10 +86,9 @@ def position_xirr(transactions: DataFrame, navs: DataFrame) -> DataFrame:
     The remaining units count as sold at the scheme's last NAV. Positions with negative units are left out. Flows
     are netted per day first, so a position's list of them is never longer than the calendar.
     """
-    days = transactions.groupBy(*POSITION, "transaction_date").agg(exact_sum(signed_amount()).alias("paid_in"))
     flow = F.struct(F.col("transaction_date").alias("day"), (-F.col("paid_in")).alias("amount"))
     positions = (
-        _priced(days, navs)
+        _priced_days(transactions, navs, paid_in=signed_amount())
         .groupBy(*POSITION)
         .agg(
             F.min("transaction_date").alias("first_date"),
@@ -104,8 +107,12 @@ def sector_exposure(positions: DataFrame, holdings: DataFrame) -> DataFrame:
 
     Portfolios are reduced to sector weights first, so a position meets a few sectors instead of all its stocks.
     """
-    portfolios = latest_rows(holdings, "amfi_code", "portfolio_date").where(F.col("weight_pct") > 0)
-    weights = portfolios.groupBy("amfi_code", "sector").agg(F.sum("weight_pct").alias("weight_pct"))
+    weights = (
+        holdings.groupBy("amfi_code", "portfolio_date", "sector")
+        .agg(F.sum(F.when(F.col("weight_pct") > 0, F.col("weight_pct"))).alias("weight_pct"))
+        .withColumn("latest", F.max("portfolio_date").over(Window.partitionBy("amfi_code")))
+        .where((F.col("portfolio_date") == F.col("latest")) & F.col("weight_pct").isNotNull())
+    )
     exposures = (
         positions.where(F.col("value_inr") > 0)
         .join(weights, "amfi_code")

@@ -53,7 +53,7 @@ def _fields(name: str, text: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def infer_types(spark: SparkSession, texts: Mapping[str, DataFrame]) -> DataFrame:
-    """Each column's narrowest type out of integer, double and string, judged on all its fields that are not missing.
+    """Each column's narrowest type out of integer, double and string, based on all its fields that are not missing.
 
     ``non_numeric_count`` includes the missing fields. A column without any value counts as double.
     """

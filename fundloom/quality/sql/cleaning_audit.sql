@@ -1,5 +1,7 @@
 -- What cleaning drops, defaults and adds.
-WITH prices AS (SELECT amfi_code, date, nav, count(*) AS copies FROM judged_navs WHERE outcome = 'valid' GROUP BY ALL),
+WITH prices AS (
+    SELECT amfi_code, date, nav, count(*) AS copies FROM screened_navs WHERE outcome = 'valid' GROUP BY ALL
+),
 nav_counts AS (
     SELECT count(*) AS raw,
         count(*) FILTER (outcome = 'bad_key') AS bad_key,
@@ -8,7 +10,7 @@ nav_counts AS (
         (SELECT count(*) FROM prices ANTI JOIN observed_navs USING (amfi_code, date)) AS conflict,
         (SELECT count(*) FROM filled_navs WHERE date > source_date) AS filled,
         (SELECT count(*) FROM filled_navs) AS loaded
-    FROM judged_navs
+    FROM screened_navs
 ),
 transaction_counts AS (
     SELECT count(*) AS raw,
@@ -17,7 +19,7 @@ transaction_counts AS (
         count(*) FILTER (outcome = 'bad_key') AS bad_key,
         count(*) FILTER (outcome = 'loaded' AND kyc_status IS NULL) AS kyc_defaulted,
         count(*) FILTER (outcome = 'loaded') AS loaded
-    FROM judged_transactions
+    FROM screened_transactions
 ),
 performance_counts AS (
     SELECT count(*) AS raw,

@@ -33,10 +33,10 @@ class TransactionLoad(StreamJob):
         def store(name: str, rows: DataFrame) -> None:
             rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
 
-        judged = raw.withColumn("outcome", cleaning.reject_reason(FACT_TRANSACTIONS))
+        screened = raw.withColumn("outcome", cleaning.reject_reason(FACT_TRANSACTIONS))
         writes = [
             lambda: store(FACT_TRANSACTIONS.name, cleaning.valid_rows(FACT_TRANSACTIONS, raw)),
-            lambda: store("rejected", judged.where(F.col("outcome").isNotNull())),
+            lambda: store("rejected", screened.where(F.col("outcome").isNotNull())),
         ]
         map_concurrently(raw.sparkSession, call, writes)
 

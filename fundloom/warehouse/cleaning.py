@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import parse_day, parse_month
 from fundloom.functions.numbers import finite, is_positive, parse_number
 from fundloom.functions.text import normalize_enum
-from fundloom.operators.grouping import join_summary, repeated_keys, unique_rows
+from fundloom.operators.grouping import repeated_keys, unique_rows
+from fundloom.operators.joins import join_summary
 from fundloom.operators.series import agreed_values, carry_daily, value_range
 from fundloom.sources.datasets import DAY_TEXT, MONTH_TEXT, NUMBER_TEXT
 from fundloom.warehouse.schema import FACT_NAV, Table

@@ -53,11 +53,12 @@ class LoadReport:
         return self.raw_rows - sum(self.rejected.values()) + self.filled_rows - self.stored_rows
 
     def __str__(self) -> str:
-        return (
-            f"{self.table_name}: {self.raw_rows} raw rows, rejected {dict(self.rejected)}, "
-            f"{self.merged_copies} copies merged, defaulted {dict(self.defaulted)}, "
-            f"{self.stored_rows - self.filled_rows} rows before filling, {self.stored_rows} stored"
-        )
+        details = {f"rejected as {reason}": count for reason, count in self.rejected.items()}
+        details["copies merged"] = self.merged_copies
+        details |= {f"with {name} defaulted": count for name, count in self.defaulted.items()}
+        details["before filling"] = self.stored_rows - self.filled_rows if self.filled_rows else 0
+        listed = "".join(f"{count} {what}, " for what, count in details.items() if count)
+        return f"{self.table_name}: {self.raw_rows} raw rows, {listed}{self.stored_rows} stored"
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
 -- The transactions that are loaded, without their ids.
 SELECT * EXCLUDE (outcome) REPLACE (coalesce(kyc_status, 'Pending') AS kyc_status)
-FROM judged_transactions
+FROM screened_transactions
 WHERE outcome = 'loaded'

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom.catalog import QUERIES
-from fundloom.operators.grouping import join_summary
+from fundloom.operators.joins import join_summary
 from fundloom.plans import positions, queries
 from tests.support import day, sample_dir
 

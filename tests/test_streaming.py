@@ -52,7 +52,7 @@ def test_shuffled_arrivals_with_a_replayed_batch(spark, awkward_dir, tmp_path, m
     assert_rows(job.read(), sql_rows(awkward_dir, BATCH_RESULTS[kind]))
     if kind is TransactionLoad:
         outcomes = job.monthly_outcomes().groupBy("outcome").sum("row_count")
-        assert_rows(outcomes, sql_rows(awkward_dir, "SELECT outcome, count(*) FROM judged_transactions GROUP BY ALL"))
+        assert_rows(outcomes, sql_rows(awkward_dir, "SELECT outcome, count(*) FROM screened_transactions GROUP BY ALL"))
 
 
 def test_filled_days_are_repaired_after_every_batch(spark, tmp_path, stop_before_commit):

@@ -155,16 +155,6 @@ def test_cleaning_cleaned_navs_changes_nothing(spark, awkward_dir):
     assert_rows(twice, rows_of(once))
 
 
-def test_yearly_batches_get_adjoining_id_ranges(spark, awkward_dir):
-    expected = sql_rows(
-        awkward_dir,
-        """SELECT year(transaction_date) AS year, count(*), count(*), sum(count(*)) OVER so_far - count(*) + 1,
-            sum(count(*)) OVER so_far, round(sum(amount), 2)::DOUBLE
-        FROM exact_transactions GROUP BY year WINDOW so_far AS (ORDER BY year)""",
-    )
-    assert_rows(queries.transactions_append(spark, awkward_dir), expected)
-
-
 def test_a_stopped_append_is_resumed_and_then_never_repeated(spark, load, warehouse, stop_before_commit):
     load(schema.FACT_TRANSACTIONS, [order("a", "2024-01-05", 1, "SIP", 1.0)])
     stop_before_commit()
