@@ -1,10 +1,13 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -52,7 +55,7 @@ def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, positions[found]
 
 
-def over_windows(values: np.ndarray, width: int, combine) -> np.ndarray:
+def over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Combine every ``width`` consecutive values, by doubling. The last step may see some values twice."""
     covered = 1
     while covered < width:
@@ -89,3 +92,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """An Arrow array of lists from their concatenation and offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def python_lists(lists: pa.ListArray) -> list[list]:
+    """Lists without null elements as Python lists, many times faster than ``to_pylist``. A null list is empty."""
+    values = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    return [values[start:end] for start, end in pairwise(offsets.tolist())]
+
+
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of columns that are declared for Spark. It needs the session, so a task cannot call it."""
+    return to_arrow_schema(StructType.fromDDL(columns))

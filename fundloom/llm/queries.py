@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.llm import bpe, pii, sharding, toxicity
+from fundloom.llm import (
+    bpe,
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    pii,
+    repeat_dedup,
+    sentence_dedup,
+    sharding,
+    toxicity,
+)
 from fundloom.llm.corpus import or_empty, read_table
 from fundloom.llm.identifiers import DETECTORS
 from fundloom.llm.vocabulary import read_tokenizer_json
@@ -38,6 +48,25 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def sentence_span_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the spans of three sentences that have occurred before, and how much went."""
+    cut = sentence_dedup.remove_repeated_spans(read_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_removed_sentences", "n_removed_chars", "text")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, and the closest with the word edits that it needs."""
+    found = decontamination.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    closest = F.get("leaks", 0)
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        closest.item_id.alias("closest_item"),
+        closest.edits.alias("edits"),
+    )
+
+
 def hilbert_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in eight shards of about equal bytes, clustered by language, source and length."""
     text = or_empty("text")
@@ -89,3 +118,27 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         listed("spans").alias("spans"),
         count(pii.TERM_KIND),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies and its number of links, at five-word shingles and a similarity of 0.8."""
+    grouped = jaccard_join.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without the template and the furniture around it."""
+    extracted = html_extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def long_repeat_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes of each document lie in repeated strings of 400 bytes, and a digest of the rest."""
+    size = F.octet_length(or_empty("text")).cast("long")
+    return repeat_dedup.remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
