@@ -55,10 +55,22 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def bpe_decode(lists: pa.Array) -> pa.Array:
-            return pa.array([_decode(tokens, row.values) if row.is_valid else "" for row in lists], pa.string())
+            return _decode(tokens, lists)
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and what they are ``decoded`` to, with one Python worker where the two steps take two."""
+        encoder, tokens = self._encoder, self._tokens
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for ids in map(encoder.encode, slices(texts)):
+                    yield pa.StructArray.from_arrays([ids, _decode(tokens, ids)], ["ids", "decoded"])
+
+        return bpe_round_trip.asNondeterministic()(or_empty(text))
+
 
 class Encoder:
     """The merges of a vocabulary, in the form that a task looks them up in."""
@@ -167,7 +179,10 @@ def _pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
-def _decode(tokens: pa.Array, ids: pa.Array) -> str:
-    numbers = ids.fill_null(NO_PART).to_numpy() if ids.null_count else ids.to_numpy()
-    pieces = tokens.take(numbers[(numbers >= 0) & (numbers < len(tokens))])
-    return pc.binary_join(list_array(pieces, [0, len(pieces)]), b"")[0].as_py().decode(errors="replace")
+def _decode(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    def text_of(ids: pa.Array) -> str:
+        numbers = ids.fill_null(NO_PART).to_numpy() if ids.null_count else ids.to_numpy()
+        pieces = tokens.take(numbers[(numbers >= 0) & (numbers < len(tokens))])
+        return pc.binary_join(list_array(pieces, [0, len(pieces)]), b"")[0].as_py().decode(errors="replace")
+
+    return pa.array([text_of(row.values) if row.is_valid else "" for row in lists], pa.string())

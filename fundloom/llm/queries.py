@@ -88,12 +88,13 @@ def round_trip(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """Per document its ``token_ids``, their count and digest, and the digest of the text that they decode to."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = bpe.Tokenizer(read_tokenizer_json(path))
-    return documents.select("doc_id", tokenizer.encode("text").alias("token_ids")).select(
+    ids = F.col("trip.ids")
+    return documents.select("doc_id", tokenizer.round_trip("text").alias("trip")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        ids.alias("token_ids"),
     )
 
 
