@@ -28,22 +28,25 @@ SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*+\s+|[。！？]\s*|\n\s*"
 class SpanRule:
     """A span has ``sentences`` sentences, and as many more as it needs to hold ``min_words`` words.
 
-    Without that minimum, runs of short sentences such as "Yes. No. Why?" would repeat by chance. Case and white space
-    do not matter. Sentences too close to the end of a text start no span.
+    Without that minimum, runs of short sentences such as "Yes. No. Why?" would repeat by chance. Conversely, fewer
+    sentences form a span too if they hold ``long_words`` words, or a passage of a few long sentences would slip through.
+    Case and white space do not matter. Sentences too close to the end of a text start no span.
     """
 
     sentences: int = 3
     min_words: int = 20
+    long_words: int = 25
 
     def spans(self, sentences: list[str]) -> Iterator[tuple[bytes, int, int]]:
         """The hash of each span, and the numbers of its first sentence and of the one after its last."""
         words = [sentence.lower().split() for sentence in sentences]
         plain = [" ".join(sentence) for sentence in words]
         words_before = list(accumulate(map(len, words), initial=0))
-        for start in range(len(sentences)):
-            end = max(start + self.sentences, bisect_left(words_before, words_before[start] + self.min_words))
-            if end <= len(sentences):
-                yield xxhash.xxh3_128_digest(" ".join(plain[start:end]).encode()), start, end
+        for start, before in enumerate(words_before[:-1]):
+            usual_end = max(start + self.sentences, bisect_left(words_before, before + self.min_words))
+            for end in {usual_end, min(usual_end, bisect_left(words_before, before + self.long_words))}:
+                if end <= len(sentences):
+                    yield xxhash.xxh3_128_digest(" ".join(plain[start:end]).encode()), start, end
 
 
 def split_sentences(text: str) -> list[str]:
