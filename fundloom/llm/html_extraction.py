@@ -113,7 +113,7 @@ def _equivalence_classes(pages: DataFrame, rule: TemplateRule) -> DataFrame:
 def _by_host(classes: DataFrame) -> DataFrame:
     tokens = classes.select("host", "class", F.explode("roles").alias("role"))
     listed = tokens.groupBy("host").agg(F.collect_list(F.struct("role", "class")).alias("all"))
-    return listed.select("host", F.col("all.role").alias("template_roles"), F.col("all.class").alias("template_classes"))
+    return listed.select("host", "all.role", "all.class").toDF("host", "template_roles", "template_classes")
 
 
 def _try_classes(pages: DataFrame, proposed: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def _is_ip_address(value: Column) -> Column:
 
 def _is_card_number(digits: Column) -> Column:
     def luhn_term(digit: Column, from_right: Column) -> Column:
-        return let(digit.cast("int") * (1 + from_right % 2), lambda value: F.when(value > 9, value - 9).otherwise(value))
+        value = digit.cast("int") * (1 + from_right % 2)
+        return F.when(value > 9, value - 9).otherwise(value)
 
     checksum = F.aggregate(F.transform(F.split(F.reverse(digits), ""), luhn_term), F.lit(0), lambda a, b: a + b)
     return F.when(F.length(digits).between(16, 19), checksum % 10 == 0).otherwise(False)

@@ -1,4 +1,4 @@
-"""Laying a host's equivalence classes over one page: how they nest, which slots they leave, and where the article is."""
+"""A host's equivalence classes laid over one page: how they nest, which slots they leave, and where the article is."""
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping

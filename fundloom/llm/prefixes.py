@@ -1,7 +1,7 @@
 """Adaptive prefix filtering for set similarity (Wang, Li and Feng, 2012): the parts that run inside a task.
 
 Let all sets be sorted in one order, rarest shingle first. If two sets share at least ``o`` shingles, then the first
-``m`` of those lie within the first ``size - o + m`` of each set. The classic prefix filter takes m = 1. A larger m reads
+``m`` of those lie within the first ``size - o + m`` of each set. The classic filter takes m = 1. A larger m reads
 more postings, but lets only those pairs through whose prefixes match m times. Each set chooses its own m.
 
 Shingles that occur in one text only come first in that order and match nothing, so just their number is kept. The

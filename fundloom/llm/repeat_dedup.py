@@ -133,7 +133,7 @@ def _cut_again(pieces: DataFrame, min_length: int, share: float) -> DataFrame:
 
 
 def _repeated_spans(pieces: DataFrame, min_length: int, shards: int) -> DataFrame:
-    """The ``key``, ``start`` and ``end`` of what repeats in each piece. Its windows all overlap, so that is one span."""
+    """The ``key``, start and end of what repeats in each piece. Its windows all overlap, so that is one span."""
     columns = arrow_schema(MARK_COLUMNS)
 
     def mark(shard: pa.Table) -> pa.Table:

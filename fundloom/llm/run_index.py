@@ -74,7 +74,7 @@ class RunIndex:
 
 
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array and its inverse, by prefix doubling. A suffix leaves the sort once it differs from all others."""
+    """The suffix array and its inverse, by prefix doubling. A suffix leaves the sort once it is tied with no other."""
     size, depth = len(text), 63 // SYMBOL_BITS
     padded, keys = np.pad(text, (0, depth)), np.zeros(size, np.int64)
     for offset in range(depth):

@@ -29,7 +29,7 @@ class SpanRule:
     """A span has ``sentences`` sentences, and as many more as it needs to hold ``min_words`` words.
 
     Without that minimum, runs of short sentences such as "Yes. No. Why?" would repeat by chance. Conversely, fewer
-    sentences form a span too if they hold ``long_words`` words, or a passage of a few long sentences would slip through.
+    sentences form a span too if they hold ``long_words`` words, so that a few long sentences do not slip through.
     Case and white space do not matter. Sentences too close to the end of a text start no span.
     """
 
@@ -85,7 +85,8 @@ def _all_spans(documents: DataFrame, rule: SpanRule) -> DataFrame:
             for texts in slices(batch):
                 yield pa.array([list(rule.spans(split_sentences(text))) for text in texts.to_pylist()], kind)
 
-    spanned = documents.select("doc_id", row_key(text_key()).alias("key"), sentence_spans(or_empty("text")).alias("all"))
+    spans = sentence_spans(or_empty("text")).alias("all")
+    spanned = documents.select("doc_id", row_key(text_key()).alias("key"), spans)
     # The outer form keeps the planner from adding a filter that would hash every text a second time.
     return spanned.select("doc_id", "key", F.inline_outer("all")).where(F.col("hash").isNotNull())
 
@@ -95,7 +96,8 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "start")
     firsts = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
     repeated = join_summary(spans, firsts.where(F.col("occurrences") > 1), ["hash"])
-    return repeated.where(place > F.col("first")).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("at"))
+    later = repeated.where(place > F.col("first"))
+    return later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _without(text: Column, spans: Column) -> Column:

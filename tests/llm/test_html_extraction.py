@@ -28,10 +28,12 @@ def unlabelled_page(number):
     """A page with no telling tag or class. On every fifth, the side column is longer than the article."""
     paragraphs = [prose(100 * number + n, 4) for n in range(2 + number % 3)]
     side = prose(100 * number + 10, 40 if number % 5 == 0 else 1)
-    comments = (f"<div class=k><h4>u{number}.{n}</h4><p>{prose(100 * number + 20 + n, 3)}</div>" for n in range(number % 4 * 2))
+    remarks = [prose(100 * number + 20 + n, 3) for n in range(number % 4 * 2)]
+    comments = (f"<div class=k><h4>u{number}.{n}</h4><p>{remark}</div>" for n, remark in enumerate(remarks))
     page = (
         f"<div>The Daily Sample<ul><li><a href=/a>Home</a><li><a href=/b>Topic {number}</a></ul></div>"
-        f"<div><div><h2>Story {number}</h2><p>{'<p>'.join(paragraphs)}<p>Thanks for reading us.</div><div>{side}</div></div>"
+        f"<div><div><h2>Story {number}</h2><p>{'<p>'.join(paragraphs)}<p>Thanks for reading us.</div>"
+        f"<div>{side}</div></div>"
         f"<div>{''.join(comments)}</div><div>All rights reserved.</div>"
     )
     return page, "\n\n".join([f"Story {number}", *paragraphs])
@@ -58,14 +60,16 @@ def test_a_much_copied_article_is_no_template(spark):
         page = f"<nav>{number}</nav><article><p>{'<p>'.join(paragraphs)}<p>Seen {number}</article>"
         return number, f"http://{host}/{number}", page, "\n\n".join([*paragraphs, f"Seen {number}"])
 
-    copies, mixed = [case(n, "a.example", 0) for n in range(6)], [case(n, "b.example", max(n - 12, 0)) for n in range(6, 16)]
+    copies = [case(n, "a.example", 0) for n in range(6)]
+    mixed = [case(n, "b.example", max(n - 12, 0)) for n in range(6, 16)]
     assert_extracted(spark, copies + mixed)
 
 
 def test_odd_rows(spark):
     long_text = prose(1, 5000)
     repeated = (4, "http://c.example/", "<p>Twice &amp; again", "Twice & again")
-    cases = [(1, "http://c.example/", None, ""), (2, None, "Only text", "Only text"), (None, "::", "", ""), *[repeated] * 3]
+    cases = [(1, "http://c.example/", None, ""), (2, None, "Only text", "Only text"), (None, "::", "", "")]
+    cases += [repeated] * 3
     assert_extracted(spark, [*cases, (5, "x", "<div>" * 5000 + long_text, long_text)])
     assert_extracted(spark, [])
 
@@ -76,10 +80,10 @@ def test_odd_rows(spark):
         ("<p>a<b>b</b>\n c<br>d&nbsp;&lt;e&gt; &#233;</p><p> </p>tail", "ab c d <e> é\n\ntail"),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>c --><p>x<svg><title>i</svg>y", "xy"),
         ("<header><h1>Site</h1></header><article><header><h1>Head</h1></header><p>Body</article>", "Head\n\nBody"),
-        ("<main><p>Text<div class='topAd'>Buy</div><form>Name<button>Go</button></form><p hidden>No<p>More", "Text\n\nMore"),
-        ("<form><div class='has-sidebar'><h1>Head</h1><div><p>A longer body of text</div><aside>Side", "Head\n\nA longer body of text"),
+        ("<main><p>Text<div class='topAd'>Buy</div><form>Name<button>Go</button></form><p hidden>No<p>A", "Text\n\nA"),
+        ("<form><div class='has-sidebar'><h1>Head</h1><div><p>Longer body</div><aside>Side", "Head\n\nLonger body"),
         ("<article><p>Short</article><div id=comments><article><p>A far longer comment</article></div>", "Short"),
-        ("<div><p>See the long list<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", "See the long list\n\none\n\ntwo\n\na\n\nb"),
+        ("<div><p>A long list<ul><li>1<li>2</ul><table><tr><td>a<td>b</table>", "A long list\n\n1\n\n2\n\na\n\nb"),
         ("<nav>Menu</nav><footer>Foot</footer>", ""),
         ("<p>1 < 2 <![odd[ x ]]>R&D</p><a href='cut", "1 < 2 R&D"),
     ],

@@ -78,7 +78,8 @@ def test_another_threshold_and_shingle_length(spark):
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, " ".join(words(1, 80))), (2, " ".join(words(1, 78))), (None, " ".join(words(1, 79))), *ODD_ROWS]
     kept = drop_near_duplicates(documents(spark, rows))
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 9001, 9002, 9003, None, None, 9004, 9005, 9005, -7, 9007])
+    expected = [2, 9001, 9002, 9003, None, None, 9004, 9005, 9005, -7, 9007]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
     assert_keeps_columns(kept)
 
 

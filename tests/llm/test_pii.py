@@ -30,8 +30,12 @@ PLAIN_RULES = {
 
 
 def brute_force(text):
-    matches = ((kind, check, m) for kind, (pattern, check) in PLAIN_RULES.items() for m in re.finditer(pattern, text or ""))
-    return [(kind, *match.span()) for kind, check, match in matches if check(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, check) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text or "")
+        if check(match[0])
+    ]
 
 
 @pytest.fixture
@@ -99,7 +103,8 @@ def test_disclosing_terms_are_generalised_or_removed(spark, crowd):
 @pytest.mark.parametrize(("threshold", "text"), [(0.8, "[PATIENT] cli*"), (0.81, "[PATIENT] clinic")])
 def test_disclosure_is_a_share_of_the_information_content(spark, threshold, text):
     # Of 64 documents, 2 name the patient and 4 the clinic: the clinic conveys 4 of the patient's 5 bits.
-    rows = [(1, "P-17 clinic"), (2, "clinic P-17"), (3, "clinic"), (4, "clinic"), *((n, "climate") for n in range(5, 65))]
+    rows = [(1, "P-17 clinic"), (2, "clinic P-17"), (3, "clinic"), (4, "clinic")]
+    rows += [(n, "climate") for n in range(5, 65)]
     policy = Policy([Detector("patient", r"P-\d+")], max_disclosure=threshold)
     assert sanitise(documents(spark, rows), policy).where("doc_id = 1").first().text == text
 

@@ -11,7 +11,8 @@ from tests.llm.texts import ODD_ROWS, documents, prose
 
 
 def write_corpus(spark, folder, rows, labels, items):
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    measured = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    measured.write.parquet(f"{folder}/documents.parquet")
     literal_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     literal_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
