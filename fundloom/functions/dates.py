@@ -1,11 +1,15 @@
 """Date expressions. Parsers are strict about the layout and give null, never an error, for anything else."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO_LAYOUT = "YYYY-MM-DD"
+_LAYOUT_PARTS = ("YYYY", "MM", "DD")
+
 
 def _has_layout(text: Column, hyphens: tuple[int, int], day_ends: int) -> Column:
     """Rule out the looser forms that Spark's date cast takes, such as ``2024-1-5``; the cast checks the rest.
@@ -21,9 +25,21 @@ def _as_date(iso: Column) -> Column:
     return F.when(~iso.startswith("0000"), F.substring(iso, 1, 10).try_cast("date"))
 
 
-def parse_day(text: Column) -> Column:
-    """The real ``YYYY-MM-DD`` day that the text starts with. A time of day after it is ignored."""
-    return F.when(_has_layout(text, hyphens=(5, 8), day_ends=10), _as_date(text))
+def parse_day(text: Column, layouts: Sequence[str] = (ISO_LAYOUT,)) -> Column:
+    """The real day that the text starts with, in the first of the layouts that fits. A time after it is ignored.
+
+    A layout has ``YYYY``, ``MM`` and ``DD`` once each, between characters that stand for themselves: ``DD/MM/YYYY``.
+    """
+    return F.coalesce(*[_parse_layout(text, layout) for layout in layouts])
+
+
+def _parse_layout(text: Column, layout: str) -> Column:
+    if layout == ISO_LAYOUT:
+        return F.when(_has_layout(text, hyphens=(5, 8), day_ends=10), _as_date(text))
+    if sorted(re.findall("Y+|M+|D+", layout)) != sorted(_LAYOUT_PARTS):
+        raise ValueError(f"the date layout {layout!r} must have YYYY, MM and DD once each")
+    iso = F.concat_ws("-", *[F.substring(text, layout.index(part) + 1, len(part)) for part in _LAYOUT_PARTS])
+    return F.when(text.rlike(r"\A" + re.sub("[YMD]", "[0-9]", re.escape(layout))), _as_date(iso))
 
 
 def parse_day_first(text: Column) -> Column:

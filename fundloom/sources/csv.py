@@ -1,15 +1,19 @@
 """CSV with a header row, read by column name and written so that every value comes back unchanged."""
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.functions.numbers import NUMBER_PATTERN, is_written_as
 from fundloom.functions.text import column_named, null_if_missing
 from fundloom.sources.datasets import as_ddl
-from fundloom.sources.files import total_bytes
+
+logger = logging.getLogger(__name__)
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+FLOAT_TYPES = ("float", "double")
 
 # Quotes inside a field are doubled, and white space around a value belongs to it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -20,28 +24,33 @@ READ_OPTIONS = {
     "enforceSchema": False,
     # With a null marker that no text holds (a Unicode noncharacter), a bare empty field is null and "" is not.
     "nullValue": chr(0xFDD0),
+    # Spark counts a row's fields only if it reads them all.
+    "columnPruning": False,
 }
 
-# Files below this size are not worth splitting between tasks.
-SPLIT_ABOVE_BYTES = 16 * 2**20
-# A cluster that is still starting reports fewer cores than it will have.
-_FEWEST_CORES = 4
-
 
 class MissingColumnsError(ValueError):
     """A file's header lacks declared columns."""
 
 
-def read_text(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
+def read_text(
+    spark: SparkSession, path: str, required: Iterable[str] = (), line_breaks: bool | None = None
+) -> DataFrame:
     """Read a CSV file or a folder of part files by its header alone, with every column as text.
 
     A row with more or fewer fields than the header is an error, since its values may lie in the wrong columns.
 
-    Spark hands a whole file to one task if its fields may hold line breaks. Where that would leave the cluster
-    waiting for one large file, a quick parallel look at the lines tells whether the caution is needed.
+    Spark has to hand a whole file to one task if its fields may hold ``line_breaks``. Unless the caller knows, a quick
+    parallel look at the lines tells. So the content alone decides how it is read, never its size or the cluster's.
     """
-    split = _has_oversized_file(spark, path) and _has_one_line_per_row(spark, path)
-    text = spark.read.options(**READ_OPTIONS, multiLine=not split, mode="FAILFAST").csv(path)
+    if line_breaks is None and (line_breaks := _has_quoted_line_breaks(spark, path)):
+        logger.warning("%s has line breaks inside fields, so each of its files is read by a single task", path)
+    text = spark.read.options(**READ_OPTIONS, multiLine=line_breaks, mode="FAILFAST").csv(path)
+    return require_columns(text, required, path)
+
+
+def require_columns(text: DataFrame, required: Iterable[str], path: str) -> DataFrame:
+    """The rows that were read from ``path``, if they have all the required columns."""
     if absent := [name for name in required if name not in text.columns]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
     return text
@@ -64,15 +73,25 @@ def convert_columns(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def convert(field: Column, kind: str) -> Column:
-    """A text field as the given type, or null. Integers may be written as whole decimals, such as ``500.0``."""
+    """A text field as the given type, or null.
+
+    A number must be written as one: Spark's cast alone would also take ``500d`` or ``0x1p3``. Integers may be written
+    as whole decimals, such as ``500.0``.
+    """
     if kind == "string":
         return field
-    present = null_if_missing(field)
-    if kind not in INTEGER_TYPES:
-        return present.try_cast(kind)
-    number = present.try_cast("double")
+    if kind not in INTEGER_TYPES + FLOAT_TYPES:
+        return null_if_missing(field).try_cast(kind)
+    if kind in FLOAT_TYPES:
+        return F.when(is_written_as(field, NUMBER_PATTERN), field.try_cast(kind))
+    number = convert(field, "double")
     from_decimal = F.when(number == F.rint(number), number.try_cast(kind))
-    return F.coalesce(F.when(~field.contains("."), present.try_cast(kind)), from_decimal)
+    return F.coalesce(F.when(~field.contains("."), null_if_missing(field).try_cast(kind)), from_decimal)
+
+
+def is_unreadable(field: Column, converted: Column) -> Column:
+    """Whether a field had a value that its conversion lost."""
+    return converted.isNull() & null_if_missing(field).isNotNull()
 
 
 def write(rows: DataFrame, path: str) -> None:
@@ -90,15 +109,8 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**_DIALECT)
 
 
-def _has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """Whether some file is more than twice one core's share of the whole."""
-    total = total_bytes(spark, path)
-    limit = max(SPLIT_ABOVE_BYTES, 2 * total / max(spark.sparkContext.defaultParallelism, _FEWEST_CORES))
-    return total > limit and not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
-
-
-def _has_one_line_per_row(spark: SparkSession, path: str) -> bool:
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     """A field with a line break leaves an odd number of quotes on its first line."""
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return spark.read.text(path).where(line.contains('"') & (quotes.bitwiseAND(1) == 1)).count() == 0
+    return spark.read.text(path).where(line.contains('"') & (quotes.bitwiseAND(1) == 1)).count() > 0

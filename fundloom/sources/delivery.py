@@ -1,30 +1,61 @@
 """A delivery: one folder with the raw datasets, as Parquet or CSV."""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundloom.functions.dates import parse_day
 from fundloom.sources import csv, files
-from fundloom.sources.datasets import Dataset, as_ddl
+from fundloom.sources.datasets import DAY_TEXT, WAREHOUSE_DATASETS, Dataset, as_ddl
+
+# For each dataset name, the layouts that its days are written in, in the order in which they are tried.
+DateLayouts = Mapping[str, Sequence[str]]
+
+ORIGINAL = "as_delivered"
 
 
 @dataclass(frozen=True)
 class Delivery:
     """Finds each dataset as ``<name>.parquet`` or ``<name>.csv``, either one file or a folder of part files.
 
-    Suppliers often number their CSV files, so digits and an underscore before the name are accepted.
+    Suppliers often number their CSV files, so digits and an underscore before the name are accepted. The days of a
+    dataset that is named in ``date_layouts`` are rewritten as ``YYYY-MM-DD``, or as null if no layout fits.
     """
 
     spark: SparkSession
     folder: str
+    date_layouts: DateLayouts = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.date_layouts) - {dataset.name for dataset in WAREHOUSE_DATASETS}:
+            raise ValueError(f"date layouts are given for unknown datasets: {', '.join(sorted(unknown))}")
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The dataset's raw rows in their declared types."""
-        parquet = f"{self.folder}/{dataset.name}.parquet"
-        if files.exists(self.spark, parquet):
-            return self.spark.read.schema(as_ddl(dataset.raw_types)).parquet(parquet)
-        return csv.read_typed(self.spark, self.csv_path(dataset), dataset.raw_types)
+        return self.read_with_original(dataset).drop(ORIGINAL)
+
+    def read_with_original(self, dataset: Dataset) -> DataFrame:
+        """The same rows, each with its fields before any conversion in the struct ``as_delivered``."""
+        if parquet := self._parquet_path(dataset):
+            rows = self.spark.read.schema(as_ddl(dataset.raw_types)).parquet(parquet)
+        else:
+            rows = csv.read_text(self.spark, self.csv_path(dataset), dataset.columns)
+
+        def typed(name: str, kind: str) -> Column | str:
+            if dataset.columns[name] == DAY_TEXT and dataset.name in self.date_layouts:
+                return parse_day(F.col(name), self.date_layouts[dataset.name]).cast("string").alias(name)
+            return name if parquet or kind == "string" else csv.convert(F.col(name), kind).alias(name)
+
+        columns = [typed(name, kind) for name, kind in dataset.raw_types.items()]
+        return rows.select(*columns, F.struct(*dataset.columns).alias(ORIGINAL))
+
+    def read_undeclared(self, dataset: Dataset) -> DataFrame:
+        """The dataset with whatever columns its files have. Those of a CSV file are all text."""
+        parquet = self._parquet_path(dataset)
+        return self.spark.read.parquet(parquet) if parquet else csv.read_text(self.spark, self.csv_path(dataset))
 
     def csv_path(self, dataset: Dataset) -> str:
         """Where the dataset's CSV lies. Raises ``FileNotFoundError`` if it was not delivered."""
@@ -35,3 +66,7 @@ class Delivery:
         if len(names) > 1:
             raise ValueError(f"{self.folder} holds {dataset.name} more than once: {', '.join(names)}")
         return f"{self.folder}/{names[0]}"
+
+    def _parquet_path(self, dataset: Dataset) -> str | None:
+        path = f"{self.folder}/{dataset.name}.parquet"
+        return path if files.exists(self.spark, path) else None

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 class CommitLog:
     """Numbered JSON notes beside a table, the newest of which says what the table consists of.
 
@@ -78,6 +73,12 @@ class CommitLog:
         return f"{self._folder}/{number:010d}.json"
 
     def _latest_number(self) -> int:
-        file_system, pattern = hadoop_path(self._spark, f"{self._folder}/*.json")
-        sorted_notes = file_system.globStatus(pattern)
-        return int(sorted_notes[-1].getPath().getName().removesuffix(".json")) if sorted_notes else 0
+        """Notes are numbered without gaps, so a search finds the last one without listing them all."""
+
+        def is_absent(number: int) -> bool:
+            return not exists(self._spark, self._note_path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1

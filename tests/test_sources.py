@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fundloom.sources import csv, scratch
 from fundloom.sources.datasets import NAV_HISTORY, as_ddl
 from fundloom.sources.delivery import Delivery
+from fundloom.sources.files import CommitLog
 from fundloom.sources.merge_table import MergeTable
 from fundloom.sources.parquet import literal_table
 from tests.support import assert_rows, rows_of
@@ -54,14 +55,35 @@ def test_part_files_with_different_headers_are_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("text", "is_split"), [('say "a,b"', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_fields_span_lines(spark, setting, tmp_path, monkeypatch, text, is_split):
-    monkeypatch.setattr(csv, "SPLIT_ABOVE_BYTES", 100)
+def test_a_csv_file_is_split_unless_fields_span_lines(spark, setting, tmp_path, caplog, text, is_split):
     setting("spark.sql.files.maxPartitionBytes", "1000")
     rows = [(text, float(number), "") for number in range(300)]
     csv.write(literal_table(spark, rows, as_ddl(TYPES)).coalesce(1), str(tmp_path))
     found = csv.read_typed(spark, str(tmp_path), TYPES)
     assert_rows(found, rows)
     assert (found.rdd.getNumPartitions() > 1) == is_split
+    assert ("single task" in caplog.text) != is_split
+
+
+@pytest.mark.parametrize("split_bytes", ["6", "128m"])
+@pytest.mark.parametrize("content", [b"a,b\n1,x\r\n2,y\r\n", b"a,b\r\n1,x\n2,y\n", b"a,b\n1,x\n   \n2,y\n"])
+def test_mixed_line_ends_and_blank_lines_read_alike_at_any_size(spark, setting, tmp_path, content, split_bytes):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    (tmp_path / "any.csv").write_bytes(content)
+    assert_rows(csv.read_text(spark, str(tmp_path)), [("1", "x"), ("2", "y")])
+
+
+def test_a_ragged_row_is_refused_whichever_columns_are_read(spark, tmp_path):
+    (tmp_path / "any.csv").write_text("a,b\n1,2,3\n")
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        csv.read_text(spark, str(tmp_path)).select("a").collect()
+
+
+def test_the_newest_commit_is_found_among_any_number(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(18):
+        assert log.latest() == ({"number": number - 1} if number else None)
+        log.commit({"number": number})
 
 
 class TestMergeTable:
