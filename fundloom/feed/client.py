@@ -2,6 +2,7 @@
 
 import http.client
 import json
+import logging
 import time
 import urllib.error
 import urllib.parse
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from fundloom.feed.policy import FIRST_ERROR_STATUS, STANDARD_POLICY, RetryPolicy
 from fundloom.sources.datasets import NAV_REPLIES, as_ddl
 
+logger = logging.getLogger(__name__)
+
 # How far the other threads may run ahead while the oldest scheme is still being retried.
 PENDING_PER_THREAD = 32
 
@@ -126,7 +129,9 @@ class PriceService:
         fetched_at, started = datetime.now(UTC), time.monotonic()
         try:
             status, body = self.transport(request)
-        except OSError:
+        except Exception as error:
+            # Whatever a transport raises fails this attempt alone, and not the task with all its other schemes.
+            logger.warning("attempt %d for scheme %s failed: %r", request.attempt, request.scheme["scheme_code"], error)
             status = body = None
         elapsed_ms = round((time.monotonic() - started) * 1000)
         return Reply(request.scheme["scheme_code"], request.attempt, fetched_at, elapsed_ms, status, body)
@@ -138,12 +143,7 @@ def _is_json_object(body: str) -> bool:
     def no_constants(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def no_repeats(fields: list[tuple[str, Any]]) -> dict[str, Any]:
-        if len(named := dict(fields)) < len(fields):
-            raise ValueError("a field occurs twice")
-        return named
-
     try:
-        return isinstance(json.loads(body, parse_constant=no_constants, object_pairs_hook=no_repeats), dict)
+        return isinstance(json.loads(body, parse_constant=no_constants), dict)
     except (ValueError, RecursionError):
         return False

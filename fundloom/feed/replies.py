@@ -14,7 +14,12 @@ from fundloom.functions.numbers import parse_number
 from fundloom.functions.text import strip_text, words
 from fundloom.operators.grouping import on_every_date, overall
 
-PAYLOAD_SCHEMA = "struct<meta: struct<scheme_name: string>, data: array<struct<date: string, nav: string>>>"
+META_SCHEMA = "struct<scheme_name: string>"
+RECORD_SCHEMA = "struct<date: string, nav: string>"
+PAYLOAD_FIELDS = f"meta: {META_SCHEMA}, data: array<{RECORD_SCHEMA}>"
+PAYLOAD_SCHEMA = f"struct<{PAYLOAD_FIELDS}>"
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 RUN = ("scheme_code", "run_date")
 
@@ -26,15 +31,33 @@ def answered_in_time(policy: RetryPolicy = STANDARD_POLICY) -> Column:
 
 
 def parse_payload(body: Column) -> Column:
-    """The body as ``PAYLOAD_SCHEMA``, or null unless it is one complete JSON object that names no field twice.
+    """The body as ``PAYLOAD_SCHEMA``, or null unless it is one complete JSON object.
+
+    A part of the wrong shape becomes null on its own, and of a field that is named twice the last value counts.
 
-    A part of the wrong shape becomes null on its own. Spark's JSON parsers stop reading after the first value, so
-    the body is put in an envelope whose last field is reached only if nothing trails it.
+    Spark's JSON parsers stop reading after the first value. The body is therefore put in a list, before its own hash.
+    It cannot contain that hash, so the hash is the list's second element only if the body is exactly one value.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"payload":'), body, F.lit(',"complete":true}')))
-    opened = F.try_variant_get(envelope, "$", f"map<string, {PAYLOAD_SCHEMA}>")
-    is_whole = F.filter(F.array(opened), lambda fields: F.map_keys(fields) == F.lit(["complete", "payload"]))
-    return F.get(is_whole, 0)["payload"]
+    seal = F.md5(body)
+    envelope = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+
+    def first_if_sealed(elements: Column) -> Column:
+        return F.get(F.get(F.filter(F.array(elements), lambda both: F.get(both, 1)["seal"] == seal), 0), 0)
+
+    parsed = F.try_variant_get(F.try_parse_json(envelope), "$", f"array<struct<{PAYLOAD_FIELDS}, seal: string>>")
+    # That parser refuses repeated names. The other takes them, but is strict only about the parts that it skips.
+    is_object = first_if_sealed(F.from_json(envelope, "array<struct<seal: string>>", STRICT_JSON)).isNotNull()
+    return F.coalesce(_without_seal(first_if_sealed(parsed)), F.when(is_object, _parse_part_by_part(body)))
+
+
+def _without_seal(payload: Column) -> Column:
+    return F.transform(F.array(payload), lambda parsed_once: parsed_once.dropFields("seal"))[0]
+
+
+def _parse_part_by_part(body: Column) -> Column:
+    meta = F.from_json(F.from_json(body, "meta string")["meta"], META_SCHEMA)
+    data = F.transform(F.from_json(body, "data array<string>")["data"], lambda text: F.from_json(text, RECORD_SCHEMA))
+    return F.struct(meta.alias("meta"), data.alias("data"))
 
 
 def latest_run(replies: DataFrame) -> DataFrame:
@@ -55,8 +78,8 @@ def fetched_payloads(requests: DataFrame, replies: DataFrame, policy: RetryPolic
         this_one = F.struct((so_far["attempt"] + 1).alias("attempt"), parse_payload(body).alias("payload"))
         return F.when(so_far["payload"].isNull(), this_one).otherwise(so_far)
 
-    timely = replies.where(answered_in_time(policy))
-    runs = timely.groupBy(*RUN).agg(F.array(*bodies).alias("bodies")).join(requests, "scheme_code", "left_semi")
+    timely = replies.where(answered_in_time(policy)).join(requests, "scheme_code", "left_semi")
+    runs = timely.groupBy(*RUN).agg(F.array(*bodies).alias("bodies"))
     decided = runs.select(*RUN, computed_once(F.aggregate("bodies", nothing_yet, try_next)).alias("last"))
     return decided.select(
         *RUN,

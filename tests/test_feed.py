@@ -35,6 +35,7 @@ def log_of(spark, *attempts):
         [GOOD],
         [(200, '{"data": []}')],
         [TimeoutError(), GOOD],
+        [ValueError(), KeyError(), GOOD],
         [(503, GOOD[1]), (200, GOOD[1][:-1]), GOOD],
         [(200, "[]"), (200, '{"a": NaN}'), ConnectionError()],
     ],
@@ -56,13 +57,22 @@ def test_attempts_go_on_until_one_succeeds(answers):
 
 def test_client_and_spark_agree_on_which_bodies_are_usable(spark):
     usable = ["{}", f" {GOOD[1]}\n", '{"data": "[1]", "meta": 5}', '{"data": [{"nav": 1e400}]}']
-    broken = ["", "null", "5", "[{}]", "{}}", "{} x", "{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 1, "a": 2}']
+    broken = ["", "null", "5", "[{}]", "{}}", "{} x", "{'a': 1}", '{"a": 1,}', '{"a": NaN}']
+    usable += ['{"a": 1, "a": 2}', '{"seal": 1, "a": {"b": 1, "b": 1}}']
+    broken += ['{"data": []},"complete":true} junk', '{},{"seal":"x"}] junk', "{},{}", '{"a": [1', "1,{}"]
+    broken += [f'{{"a": 1, "a": {value}}}' for value in ("NaN", "'x'", "01", '"\t"', "[1,]", "2} {", '{"b": tru}')]
     expected = [(body, body in usable) for body in usable + broken]
     bodies = literal_table(spark, expected, "body string, usable boolean")
     assert_rows(bodies.select("body", replies.parse_payload(bodies.body).isNotNull()), expected)
     assert [(body, Reply(1, 1, None, 0, 200, body).succeeded(1)) for body, _ in expected] == expected
 
 
+def test_of_a_repeated_field_the_last_value_counts(spark):
+    body = '{"data": [], "meta": {"scheme_name": "A", "scheme_name": "B"}, "data": [{"nav": 1, "nav": 2.5}, 7]}'
+    payloads = replies.fetched_payloads(requests_for(spark, 1), log_of(spark, reply(1, body)))
+    assert_rows(replies.nav_records(payloads).select("attempt", "scheme_name", "nav"), [(1, "B", 2.5), (1, "B", None)])
+
+
 def test_a_task_has_several_requests_open_at_once():
     all_waiting = threading.Barrier(6, timeout=30)
 
