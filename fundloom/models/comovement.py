@@ -24,7 +24,7 @@ def correlated_schemes(
 ) -> DataFrame:
     """The schemes whose daily returns move most like each scheme's, found without comparing all pairs.
 
-    Every correlation is exact. Nearly all are within ``tolerance`` of the best possible one at that rank.
+    Every correlation is exact, and within ``tolerance`` of the best possible one at that rank.
     """
     found = nearest_neighbours(_return_vectors(navs, period), peers, tolerance)
     return found.toDF("amfi_code", "peer_rank", "peer_code", "correlation")

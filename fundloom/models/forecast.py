@@ -1,8 +1,8 @@
 """Forecasts of each scheme's monthly SIP inflow.
 
 One autoregression per horizon is pooled over all schemes: the change from the latest month is a linear function of
-the last three. Pooling gives a scheme with a short history a forecast too, and with no history to learn from, the
-model falls back to repeating the latest month.
+the last three. It is fitted to every month up to the cut-off. Pooling gives a scheme with a short history a forecast
+too, and with no history to learn from, the model falls back to repeating the latest month.
 """
 
 from datetime import date
@@ -18,7 +18,6 @@ from fundloom.sources import scratch
 # The last month that a forecast may use by default.
 CUTOFF_MONTH = date(2025, 9, 1)
 LAGS = 3
-TRAINING_MONTHS = 18
 
 
 def scheme_sip_forecast(transactions: DataFrame, cutoff_month: date = CUTOFF_MONTH, horizon: int = 3) -> DataFrame:
@@ -58,7 +57,7 @@ def _recent_inflows(origin: Column) -> list[Column]:
 def _fit(cases: DataFrame, cutoff: Column, horizon: int) -> list[list[float]]:
     """Weighted least squares per horizon. Spark adds up the normal equations, a dozen numbers for each."""
     origin, ahead = F.col("origin"), F.col("ahead")
-    examples = cases.withColumn("origin", F.explode(F.sequence(cutoff - ahead - TRAINING_MONTHS + 1, cutoff - ahead)))
+    examples = cases.withColumn("origin", F.explode(F.map_keys("inflows"))).where(origin + ahead <= cutoff)
     recent = _recent_inflows(origin)
     terms = examples.where(_inflow(origin) > 0).select("ahead", *recent, _inflow(origin + ahead) - recent[0])
     names = [*[f"lag_{lag}" for lag in range(LAGS)], "change"]

@@ -5,48 +5,47 @@ outcome was known by the cut-off is a training example, described only by what w
 """
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_number
 from fundloom.functions.text import strip_text
-from fundloom.operators.grouping import top_k
 from fundloom.plans.flows import instalments
 from fundloom.sources import scratch
 
 PLAN = ("investor_id", "amfi_code")
 LAPSE_MONTHS = 3
-TRAINING_MONTHS = 18
 # The month whose running plans are scored by default. Nothing after it is used to predict.
 CUTOFF_MONTH = date(2025, 9, 1)
 
 DETAILS = ("payment_mode", "age_group", "city_tier", "kyc_status")
 FEATURES = ("tenure", "recent_misses", *DETAILS)
 RECENT_MONTHS = 6
-# The model has a weight for this many of the most common traits. The rest are too rare to learn anything from.
-MAX_TRAITS = 256
+# Traits are hashed to this many weights, so the model's size is fixed however many spellings the data has.
+TRAIT_BUCKETS = 1 << 14
 PROFILES_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
 class LapseModel:
-    """Log-odds of a lapse: the intercept plus the weight of each of a plan's traits, such as ``payment_mode=upi``."""
+    """A regression on a plan's traits, such as ``payment_mode=upi``, or just the base rate if none could be fitted."""
 
-    intercept: float
-    weights: Mapping[str, float]
+    base_rate: float
+    regression: LogisticRegressionModel | None = None
 
-    def probability(self) -> Column:
-        """The lapse probability of a row of ``paid_months``. A trait without a weight adds nothing."""
-        names = F.lit(list(self.weights)).cast("array<string>")
-        weights = F.map_from_arrays(names, F.lit(list(self.weights.values())).cast("array<double>"))
-        log_odds = self.intercept + sum(F.coalesce(F.try_element_at(weights, trait), F.lit(0.0)) for trait in _traits())
-        return 1 / (1 + F.exp(-log_odds))
+    def score(self, months: DataFrame) -> DataFrame:
+        """Rows of ``paid_months`` with their ``lapse_probability``. A trait that was never seen adds nothing."""
+        if not self.regression:
+            return months.withColumn("lapse_probability", F.lit(self.base_rate))
+        scored = self.regression.transform(_with_features(months.withColumn("traits", F.array(*_traits()))))
+        probability = F.round(vector_to_array(F.col("probability"))[1], 9)
+        return scored.select(*months.columns, probability.alias("lapse_probability"))
 
 
 def sip_lapse_prediction(transactions: DataFrame, cutoff_month: date = CUTOFF_MONTH) -> DataFrame:
@@ -56,12 +55,11 @@ def sip_lapse_prediction(transactions: DataFrame, cutoff_month: date = CUTOFF_MO
     the investor's age group, city tier and KYC status.
     """
     cutoff = month_number(F.lit(cutoff_month))
-    last_known = cutoff - LAPSE_MONTHS
-    is_example = F.col("month").between(last_known - TRAINING_MONTHS + 1, last_known)
+    is_example = F.col("month") <= cutoff - LAPSE_MONTHS
     is_running = F.col("month") == cutoff
     months = scratch.checkpoint(paid_months(transactions).where(is_example | is_running))
     model = fit_lapse_model(months.where(is_example))
-    return months.where(is_running).select(*PLAN, "lapsed", model.probability().alias("lapse_probability"))
+    return model.score(months.where(is_running)).select(*PLAN, "lapsed", "lapse_probability")
 
 
 def paid_months(transactions: DataFrame) -> DataFrame:
@@ -93,18 +91,17 @@ def fit_lapse_model(examples: DataFrame) -> LapseModel:
     with scratch.working_copy(tidied) as profiles:
         totals = profiles.agg(F.count("*"), F.sum("examples"), F.sum(F.col("examples") * F.col("label")))
         size, seen, lapses = totals.fillna(0).first()
+        base_rate = (lapses + 1) / (seen + 2)
         if lapses in (0, seen):
-            return LapseModel(math.log((lapses + 1) / (seen - lapses + 1)), {})
-
-        usage = profiles.select(F.explode("traits").alias("trait"), "examples").groupBy("trait").sum("examples")
-        known = [row.trait for row in top_k(usage, "sum(examples)", MAX_TRAITS, "trait").collect()]
-        indicators = F.transform(F.lit(known), lambda trait: F.array_contains("traits", trait).cast("double"))
+            return LapseModel(base_rate)
         # A fixed layout makes the sums, and so the weights, independent of how the transactions were stored.
         laid_out = profiles.repartition(math.ceil(size / PROFILES_PER_PARTITION), "traits")
-        training = laid_out.sortWithinPartitions("traits", "label").withColumn("features", array_to_vector(indicators))
-        fitted = LogisticRegression(weightCol="examples", regParam=1e-3, tol=1e-5).fit(training)
-    weights = fitted.coefficients.toArray().round(9).tolist()
-    return LapseModel(round(fitted.intercept, 9), dict(zip(known, weights, strict=True)))
+        training = _with_features(laid_out.sortWithinPartitions("traits", "label"))
+        return LapseModel(base_rate, LogisticRegression(weightCol="examples", regParam=1e-3, tol=1e-5).fit(training))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS, binary=True).transform(rows)
 
 
 def _traits() -> list[Column]:

@@ -1,12 +1,13 @@
-"""Approximate nearest neighbours among unit vectors, through an inverted file (Jégou et al., 2011).
+"""Nearest neighbours among unit vectors, to within a tolerance, through an inverted file (Jégou et al., 2011).
 
-K-means divides the vectors into cells, and a crowded cell is cut into several blocks. Each vector is stored in one
-block and looks for neighbours in the blocks of the cells nearest to it. How many blocks it probes is not fixed in
-advance: a pilot sample is searched exhaustively first, and the smallest number that is accurate enough on that
-sample is used. Clustered data is then searched cheaply, and data without structure is still searched correctly.
+K-means divides all the vectors into cells, and a crowded cell is cut into several blocks. Each vector first searches
+its own block. It then visits another cell only if the triangle inequality leaves room there for a neighbour that beats
+its ``k``-th best by more than the tolerance. The result is therefore within the tolerance for every vector and at every
+size. Clustered data is searched cheaply, while data without any structure has to be compared in full.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,133 +18,119 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.operators.joins import join_summary
-from fundloom.operators.vectors import as_arrays, as_matrix
+from fundloom.operators.vectors import as_matrix
 from fundloom.sources import scratch
 
-# The centres travel to every task, so their number is bounded; more data makes more blocks per cell instead.
-MAX_CELLS = 4096
-# With this few blocks, probing them all is cheaper than building an index.
-EXHAUSTIVE_BLOCKS = 4
-TRAINING_VECTORS_PER_CELL = 64
-PILOTS = 400
 # The queries for one block are shared out so that a task holds about this many at a time.
 QUERIES_PER_TASK = 4096
 SEED = 7
 
 _ROUTED_AT_ONCE = 512
+# More than the rounding error of an angle that is taken from a cosine near 1.
+_ANGLE_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
-class _Index:
-    """The cells' centres, and the number of blocks that each cell is cut into."""
+class _Cells:
+    """Each cell's centre, its number of blocks, and the widest angle between the centre and one of its members."""
 
     centres: np.ndarray
     blocks: np.ndarray
+    radii: np.ndarray
 
-    @property
-    def block_count(self) -> int:
-        return int(self.blocks.sum())
+    def blocks_of(self, cell: Column) -> Column:
+        """The numbers of a cell's blocks."""
+        starts = F.lit(np.cumsum([0, *self.blocks]).tolist())
+        return F.sequence(starts[cell], starts[cell + 1] - 1)
 
-    def route(self, probes: int) -> Column:
-        """The first ``probes`` blocks for each vector, nearest cell first. It is stored in the very first."""
+    def promising(self, vector: Column, to_beat: Column) -> Column:
+        """The cells that may hold a member whose similarity with the vector is above ``to_beat``."""
 
-        def nearest_blocks(vectors: pa.Array, hashes: pa.Array) -> pa.Array:
-            first_blocks = np.cumsum(self.blocks) - self.blocks
-            steps = np.arange(probes)
-            routes = np.empty((len(vectors), probes), np.int32)
-            chunks = np.array_split(as_matrix(vectors), len(vectors) // _ROUTED_AT_ONCE + 1)
-            to_centres = (closeness for chunk in chunks for closeness in chunk @ self.centres.T)
-            for row, (closeness, turn) in enumerate(zip(to_centres, hashes.to_numpy(), strict=True)):
-                cells = np.argsort(-closeness, kind="stable")[:probes]
-                cell_of_step = cells[np.searchsorted(np.cumsum(self.blocks[cells]), steps, side="right")]
-                # Each vector enters a cell at another block, which spreads a crowded cell's members and queries.
-                routes[row] = first_blocks[cell_of_step] + (turn + steps) % self.blocks[cell_of_step]
-            return as_arrays(routes)
+        def within_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            bounds = (np.cos(np.maximum(angles - self.radii, 0)) for angles in _angles(vectors, self.centres))
+            pieces = zip(bounds, _in_pieces(floors.to_numpy()), strict=True)
+            wanted = np.concatenate([(bound > floor[:, None]) & (self.blocks > 0) for bound, floor in pieces])
+            return pa.ListArray.from_arrays(np.cumsum([0, *wanted.sum(axis=1)]), wanted.nonzero()[1].astype(np.int32))
 
-        return F.arrow_udf(nearest_blocks, "array<int>")("vector", F.hash("key"))
+        return F.arrow_udf(within_reach, "array<int>")(vector, to_beat)
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int, tolerance: float, accuracy: float = 0.99, block_size: int = 512
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float, block_size: int = 2048) -> DataFrame:
     """For each ``key``, ``k`` other keys as ``peer``, with their exact ``similarity`` and a ``rank`` from 1.
 
-    The search aims for a share ``accuracy`` of the rows to be within ``tolerance`` of the true neighbour of the
-    same rank.
+    No similarity is more than ``tolerance`` below that of the true neighbour of the same rank.
     """
-    vectors = scratch.checkpoint(vectors)
-    index = _build_index(vectors, vectors.count(), block_size)
-    probes = index.block_count
-    if probes > EXHAUSTIVE_BLOCKS:
-        probes = _probes_needed(vectors, index, k, tolerance, accuracy)
-    routed = scratch.checkpoint(vectors.withColumn("route", index.route(probes)))
-    return _best(_search(routed, routed, k), k, "key").select("key", "rank", "peer", "similarity")
-
-
-def _build_index(vectors: DataFrame, count: int, block_size: int) -> _Index:
-    if count <= EXHAUSTIVE_BLOCKS * block_size:
-        centres = [row.vector for row in vectors.select("vector").head(1)]
-        return _Index(np.array(centres), np.array([max(math.ceil(count / block_size), 1)]))
-    cells = min(math.ceil(2 * count / block_size), MAX_CELLS)
-    share = min(TRAINING_VECTORS_PER_CELL * cells / count, 1.0)
-    training = vectors.sample(share, SEED).select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=SEED).fit(training)
-    blocks = np.ceil(np.array(model.summary.clusterSizes) / share / block_size).astype(int)
-    centres = np.array(model.clusterCenters())
-    return _Index(centres, np.maximum(blocks[: len(centres)], 1))
-
-
-def _probes_needed(vectors: DataFrame, index: _Index, k: int, tolerance: float, accuracy: float) -> int:
-    """Search all blocks for the pilots, and see how early the search could have stopped."""
-    every_block = index.block_count
-    budgets = sorted(set(np.geomspace(EXHAUSTIVE_BLOCKS, every_block, 16).round().astype(int).tolist()))
-    pilots = vectors.orderBy(F.xxhash64("key")).limit(PILOTS)
-    # The limit leaves the pilots in one task, and every one of them is about to be copied to all blocks.
-    pilots = pilots.repartition(min(PILOTS, vectors.sparkSession.sparkContext.defaultParallelism), "key")
-    stored = vectors.withColumn("route", index.route(1))
-    found = _search(pilots.withColumn("route", index.route(every_block)), stored, k)
-    within_budget = found.withColumn("budget", F.explode(F.lit(budgets))).where(F.col("step") < F.col("budget"))
-    truth = F.max("similarity").over(Window.partitionBy("key", "rank"))
-    scored = _best(within_budget, k, "key", "budget").withColumn("good", F.col("similarity") >= truth - tolerance)
-    good_rows = dict(scored.groupBy("budget").agg(F.count_if("good")).collect())
-    return next(budget for budget in budgets if good_rows.get(budget, 0) >= accuracy * good_rows[every_block])
-
-
-def _search(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` best matches in every block of its ``route``, with that block's ``step`` on the route."""
-    visits = queries.select("key", "vector", F.posexplode("route").alias("step", "block"))
+    stored, cells = _build_index(scratch.checkpoint(vectors), block_size)
+    nearby = scratch.checkpoint(_search(stored, stored, k))
+    kth_best = nearby.groupBy("key").agg(F.when(F.count("*") == k, F.min("similarity")).alias("kth_best"))
+    to_beat = F.coalesce(F.col("kth_best") + tolerance, F.lit(-math.inf))
+    reaching = stored.join(kth_best, "key", "left").withColumn("cells", cells.promising(F.col("vector"), to_beat))
+    route = F.array_remove(F.flatten(F.transform("cells", lambda cell: cells.blocks_of(cell))), F.col("block"))
+    further = _search(scratch.checkpoint(reaching).withColumn("block", F.explode(route)), stored, k)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("similarity"), "peer"))
+    return nearby.union(further).select("key", rank.alias("rank"), "peer", "similarity").where(F.col("rank") <= k)
+
+
+def _fit_centres(vectors: DataFrame) -> np.ndarray:
+    """Unit centres from all distinct vectors. They go to every task, and their number is the square root of those."""
+    with scratch.working_copy(vectors.select("vector").distinct()) as distinct:
+        if (count := distinct.count()) < 2:
+            return np.array([row.vector for row in distinct.collect()] or [[1.0]])
+        kmeans = KMeans(k=math.ceil(math.sqrt(count)), initMode="random", maxIter=8, seed=SEED)
+        centres = np.array(kmeans.fit(distinct.select(array_to_vector("vector").alias("features"))).clusterCenters())
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
+def _build_index(vectors: DataFrame, block_size: int) -> tuple[DataFrame, _Cells]:
+    """Every vector with its ``block``, and the cells that the blocks belong to."""
+    centres = _fit_centres(vectors)
+
+    def nearest_cell(batch: pa.Array) -> pa.Array:
+        nearest = [(angles.argmin(axis=1).astype(np.int32), angles.min(axis=1)) for angles in _angles(batch, centres)]
+        return pa.StructArray.from_arrays(map(np.concatenate, zip(*nearest, strict=True)), ["cell", "angle"])
+
+    home = F.arrow_udf(nearest_cell, "struct<cell: int, angle: double>")("vector")
+    placed = scratch.checkpoint(vectors.withColumn("home", home))
+    blocks, radii = np.zeros(len(centres), int), np.zeros(len(centres))
+    for cell, members, radius in placed.groupBy("home.cell").agg(F.count("*"), F.max("home.angle")).collect():
+        blocks[cell], radii[cell] = math.ceil(members / block_size), radius + _ANGLE_SLACK
+    cells = _Cells(centres, blocks, radii)
+    choices = cells.blocks_of(F.col("home.cell"))
+    return placed.select("key", "vector", choices[F.pmod(F.hash("key"), F.size(choices))].alias("block")), cells
+
+
+def _in_pieces(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // _ROUTED_AT_ONCE + 1)
+
+
+def _angles(vectors: pa.Array, centres: np.ndarray) -> Iterator[np.ndarray]:
+    return (np.arccos(np.clip(piece @ centres.T, -1, 1)) for piece in _in_pieces(as_matrix(vectors)))
+
+
+def _search(visits: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """Each visiting vector's ``k`` best matches in the ``block`` that it visits."""
     demand = visits.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("shards"))
-    asking = join_summary(visits, demand, ["block"]).withColumn("shard", F.pmod(F.xxhash64("key"), "shards"))
-    members = stored.select("key", "vector", F.lit(-1).alias("step"), F.col("route")[0].alias("block"))
-    answering = members.join(demand, "block").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    meetings = asking.unionByName(answering).groupBy("block", "shard")
+    asking = join_summary(visits.select("key", "vector", "block", F.lit(True).alias("asks")), demand, ["block"])
+    answering = stored.withColumn("asks", F.lit(False)).join(demand, "block")
+    meetings = asking.withColumn("shard", F.pmod(F.xxhash64("key"), "shards")).unionByName(
+        answering.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    )
 
     def match(rows: pa.Table) -> pa.Table:
         return _closest_in_block(rows, k)
 
-    return meetings.applyInArrow(match, "key bigint, step int, peer bigint, similarity double")
+    return meetings.groupBy("block", "shard").applyInArrow(match, "key bigint, peer bigint, similarity double")
 
 
 def _closest_in_block(rows: pa.Table, k: int) -> pa.Table:
-    keys, steps, matrix = rows["key"].to_numpy(), rows["step"].to_numpy(), as_matrix(rows["vector"])
+    keys, asks, matrix = rows["key"].to_numpy(), rows["asks"].to_numpy(), as_matrix(rows["vector"])
     by_key = np.argsort(keys)
-    queries, members = by_key[steps[by_key] >= 0], by_key[steps[by_key] < 0]
+    queries, members = by_key[asks[by_key]], by_key[~asks[by_key]]
     similarity = np.clip(matrix[queries] @ matrix[members].T, -1, 1)
     similarity[keys[queries, None] == keys[None, members]] = -np.inf
     kept = min(k, len(members))
     best = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept] if kept else np.empty((len(queries), 0), int)
     query, place = np.nonzero(np.take_along_axis(similarity, best, axis=1) > -np.inf)
     member = best[query, place]
-    return pa.table(
-        {
-            "key": keys[queries[query]],
-            "step": steps[queries[query]],
-            "peer": keys[members[member]],
-            "similarity": similarity[query, member],
-        }
-    )
-
-
-def _best(found: DataFrame, k: int, *query: str) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*query).orderBy(F.desc("similarity"), "peer"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+    pairs = {"key": keys[queries[query]], "peer": keys[members[member]]}
+    return pa.table(pairs | {"similarity": similarity[query, member]})

@@ -63,23 +63,22 @@ def test_correlated_schemes_of_the_sample(spark, true_correlations):
     assert share_of_good_peers(found, *true_correlations) >= 0.95
 
 
-@pytest.mark.parametrize(("noise", "most_probed"), [(0.2, 0.3), (100.0, 1.0)], ids=["clustered", "no structure"])
-def test_neighbour_search_adapts_its_effort(spark, monkeypatch, noise, most_probed):
+@pytest.mark.parametrize(("noise", "most_compared"), [(0.2, 0.3), (100.0, 1.0)], ids=["clustered", "no structure"])
+def test_neighbour_search_adapts_its_effort(spark, monkeypatch, noise, most_compared):
     rng = np.random.default_rng(1)
     matrix = rng.normal(size=(40, 24))[rng.integers(0, 40, 1500)] + noise * rng.normal(size=(1500, 24))
     matrix[:500] = matrix[0]
     table, similarities = as_vectors(spark, matrix)
-    efforts, calibrate = [], neighbours._probes_needed
+    comparisons, search = [], neighbours._search
 
-    def recording(stored, index, *others):
-        probes = calibrate(stored, index, *others)
-        efforts.append(probes / index.block_count)
-        return probes
+    def recording(visits, stored, k):
+        comparisons.append(visits.select("block").join(stored.select("block"), "block").count())
+        return search(visits, stored, k)
 
-    monkeypatch.setattr(neighbours, "_probes_needed", recording)
+    monkeypatch.setattr(neighbours, "_search", recording)
     found = rows_of(neighbours.nearest_neighbours(table, 5, tolerance=0.01, block_size=48))
-    assert share_of_good_peers(found, range(len(matrix)), similarities) >= 0.95
-    assert efforts[0] <= most_probed
+    assert share_of_good_peers(found, range(len(matrix)), similarities) == 1
+    assert sum(comparisons) <= most_compared * len(matrix) ** 2
 
 
 def test_few_vectors_get_all_the_others_as_neighbours(spark):
@@ -182,3 +181,12 @@ def test_forecast_holds_on_months_it_has_not_seen(transactions, rewritten_future
 def test_forecast_repeats_the_latest_month_without_history(spark):
     found = forecast.scheme_sip_forecast(cleaned(spark, ("a", "2025-09-30", 1, "SIP", 5.0)), horizon=1)
     assert_rows(found, [(1, day("2025-10-01"), 0.0, 5.0)])
+
+
+@pytest.mark.parametrize("predict", [forecast.scheme_sip_forecast, lapses.sip_lapse_prediction])
+def test_the_oldest_history_counts(spark, predict):
+    running = [("a", "2025-09-30", 1, "SIP", 5.0)]
+    ended_long_ago = [("b", f"2022-0{month}-01", 2, "SIP", 5.0) for month in range(1, 6)]
+    without = sorted(rows_of(predict(cleaned(spark, *running))))
+    with_history = sorted(rows_of(predict(cleaned(spark, *running, *ended_long_ago))))
+    assert without[0][:3] == with_history[0][:3] and without[0][3] > with_history[0][3]
