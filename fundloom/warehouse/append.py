@@ -3,11 +3,13 @@
 Columns are matched by name, and surrogate ids continue after the stored maximum. Parquet enforces no rules, so they
 are checked here: one violation raises ``ConstraintError`` and leaves the table as it was. A batch whose name is
 stored already is skipped, so after a stop the same batches can simply be offered again.
+
+The daily NAV table stays gapless: the days between a scheme's stored prices and a batch's are added with the batch.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundloom.operators.grouping import repeated_keys
@@ -15,7 +17,8 @@ from fundloom.operators.row_ids import with_consecutive_ids
 from fundloom.sources import files, scratch
 from fundloom.sources.datasets import as_ddl
 from fundloom.sources.parquet import stage
-from fundloom.warehouse.schema import Table
+from fundloom.warehouse.schema import FACT_NAV, Table
+from fundloom.warehouse.screening import counting_stored
 from fundloom.warehouse.zones import BATCH_COLUMN, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -30,11 +33,16 @@ def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch: str
     if batch in warehouse.batches(table):
         logger.info("%s already holds batch %s", table.name, batch)
         return False
-    with scratch.temporary_folder(warehouse.spark, "staging") as folder:
-        _append_staged(warehouse, table, stage(rows.select(*_typed_columns(table)), f"{folder}/{table.name}"), batch)
+    append_new_batch(warehouse, table, rows, batch)
     return True
 
 
+def append_new_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch: str) -> dict[str, int]:
+    """Append a batch that the table does not hold yet. Returns its ``stored_rows`` and ``filled_rows``."""
+    with scratch.working_copy(rows.select(*_typed_columns(table))) as staged:
+        return _append_staged(warehouse, table, staged, batch)
+
+
 def append_batches(warehouse: Warehouse, table: Table, rows: DataFrame, batch: Column) -> list[str]:
     """Backfill: divide the rows by the batch name that an expression gives each, and append in order of name.
 
@@ -61,15 +69,32 @@ def _typed_columns(table: Table) -> list[Column]:
     return [F.col(name).cast(kind) for name, kind in _given_types(table).items()]
 
 
-def _append_staged(warehouse: Warehouse, table: Table, staged: DataFrame, batch: str) -> None:
+def _append_staged(warehouse: Warehouse, table: Table, staged: DataFrame, batch: str) -> dict[str, int]:
     violations = {**_broken_rows(table, staged), "repeated primary keys": _repeated_keys(warehouse, table, staged)}
     if broken := {rule: count for rule, count in violations.items() if count}:
         raise ConstraintError(f"batch {batch} does not fit {table.name}: {broken}")
     last_id = warehouse.last_id(table)
     if table.surrogate_key:
         staged, last_id = with_consecutive_ids(staged, table.surrogate_key, after=last_id)
-    warehouse.add_batch(table, staged, batch, last_id)
+    if table is FACT_NAV and warehouse.batches(table):
+        staged = staged.unionByName(_days_between(warehouse.read(table), staged))
+    tally = Observation()
+    warehouse.add_batch(table, counting_stored(table, staged, tally), batch, last_id)
     logger.info("appended batch %s to %s", batch, table.name)
+    return tally.get
+
+
+def _days_between(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Join each scheme's stored days to the new ones before and after them, with the earlier side's last price."""
+    carried = ("nav", "source_date")
+    ends = F.min("date").alias("first"), F.max("date").alias("last")
+    stretch = F.struct(*ends, *[F.max_by(name, "date").alias(name) for name in carried])
+    beside = new.join(stored.groupBy("amfi_code").agg(stretch.alias("stored")), "amfi_code")
+    pairs = beside.groupBy("amfi_code", "stored", F.col("date") < F.col("stored.first")).agg(stretch.alias("new"))
+    earlier, later = F.least("stored", "new"), F.greatest("stored", "new")
+    first, last = F.date_add(earlier["last"], 1), F.date_sub(later["first"], 1)
+    days = F.explode(F.sequence(first, last)).alias("date")
+    return pairs.where(first <= last).select("amfi_code", days, *[earlier[name].alias(name) for name in carried])
 
 
 def _broken_rows(table: Table, staged: DataFrame) -> dict[str, int]:

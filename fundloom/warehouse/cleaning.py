@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import parse_day, parse_month
 from fundloom.functions.numbers import finite, is_positive, parse_number
 from fundloom.functions.text import normalize_enum
-from fundloom.operators.grouping import repeated_keys, unique_rows
-from fundloom.operators.joins import join_summary
-from fundloom.operators.series import agreed_values, carry_daily, value_range
+from fundloom.operators.grouping import unique_rows
+from fundloom.operators.series import agreed_values, carry_daily
 from fundloom.sources.datasets import DAY_TEXT, MONTH_TEXT, NUMBER_TEXT
 from fundloom.warehouse.schema import FACT_NAV, Table
 
@@ -92,15 +91,6 @@ def settle_keys(table: Table, valid: DataFrame) -> DataFrame:
     return unique_rows(valid, table.primary_key) if table.primary_key else valid
 
 
-def key_conflicts(table: Table, valid: DataFrame) -> DataFrame:
-    """The valid rows that ``settle_keys`` gives up, in a table with a primary key."""
-    if table is FACT_NAV:
-        disputed = value_range(valid, table.primary_key, "nav").where(F.col("low") < F.col("high"))
-    else:
-        disputed = repeated_keys(valid, table.primary_key)
-    return join_summary(valid, disputed, table.primary_key, "left_semi").select(*valid.columns)
-
-
 def clean(table: Table, raw: DataFrame) -> DataFrame:
     """A table's rows straight from its raw dataset, without surrogate ids and without storing anything."""
     valid = valid_rows(table, raw)

@@ -6,88 +6,51 @@ therefore leaves the previous load intact, and a load that stops halfway is repa
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from operator import call
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.operators.grouping import union_all
 from fundloom.operators.row_ids import with_consecutive_ids
 from fundloom.session import map_concurrently
 from fundloom.sources import files, scratch
-from fundloom.sources.parquet import literal_table, save, stage
+from fundloom.sources.delivery import DateLayouts
+from fundloom.sources.parquet import literal_table, save
 from fundloom.warehouse import cleaning
 from fundloom.warehouse.calendar import CALENDAR_SPAN, calendar_dim
 from fundloom.warehouse.plausibility import expense_ratio_outliers
 from fundloom.warehouse.schema import DIM_DATE, DIMENSIONS, FACT_NAV, FACT_PERFORMANCE, TABLES, Table
+from fundloom.warehouse.screening import LoadReport, Screened, counting_stored, save_rejected, screen
 from fundloom.warehouse.zones import ProcessedZone, RawZone, Warehouse, Zone
 
 logger = logging.getLogger(__name__)
 
-KEY_CONFLICT = "conflict"
-
 Export = Callable[[Table, DataFrame], None]
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """What happened to one dataset's rows.
-
-    Attributes:
-        rejected: Rows kept out, by reason. The rows themselves are saved among the warehouse's load findings.
-        defaulted: Absent or unreadable values of valid rows that were replaced by a default, by column.
-        filled_rows: Stored rows that were added for days without a price.
-    """
-
-    table_name: str
-    raw_rows: int
-    rejected: Mapping[str, int]
-    defaulted: Mapping[str, int]
-    filled_rows: int
-    stored_rows: int
-
-    @property
-    def merged_copies(self) -> int:
-        """Rows that repeated another one and were stored only once."""
-        return self.raw_rows - sum(self.rejected.values()) + self.filled_rows - self.stored_rows
-
-    def __str__(self) -> str:
-        details = {f"rejected as {reason}": count for reason, count in self.rejected.items()}
-        details["copies merged"] = self.merged_copies
-        details |= {f"with {name} defaulted": count for name, count in self.defaulted.items()}
-        details["before filling"] = self.stored_rows - self.filled_rows if self.filled_rows else 0
-        listed = "".join(f"{count} {what}, " for what, count in details.items() if count)
-        return f"{self.table_name}: {self.raw_rows} raw rows, {listed}{self.stored_rows} stored"
-
-
-@dataclass(frozen=True)
-class _Staged:
-    """A dataset after its one pass over the raw data."""
-
-    table: Table
-    valid: DataFrame
-    invalid: DataFrame
-    raw_rows: int
-    defaulted: Mapping[str, int]
-
-
 def full_refresh(
     spark: SparkSession,
     raw_dir: str,
     processed_dir: str,
     warehouse_dir: str,
     calendar_span: tuple[date, date] = CALENDAR_SPAN,
+    date_layouts: DateLayouts | None = None,
 ) -> DataFrame:
-    """Rebuild all eleven tables from a delivery and return the reconciliation of their row counts."""
+    """Rebuild all eleven tables from a delivery and return the reconciliation of their row counts.
+
+    Days are read as ``YYYY-MM-DD``, except in the datasets for which ``date_layouts`` names others.
+    """
     processed, warehouse = ProcessedZone(spark, processed_dir), Warehouse(spark, warehouse_dir)
-    reports = load_tables(TABLES, RawZone(spark, raw_dir), processed, warehouse, calendar_span)
+    reports = load_tables(TABLES, RawZone(spark, raw_dir, date_layouts or {}), processed, warehouse, calendar_span)
     return reconcile(reports, processed, warehouse)
 
 
 def load_tables(
     tables: Sequence[Table],
-    delivery: RawZone,
+    raw: RawZone,
     processed: ProcessedZone | None,
     warehouse: Warehouse,
     calendar_span: tuple[date, date] = CALENDAR_SPAN,
@@ -97,22 +60,23 @@ def load_tables(
     The CSV exports are replaced too, unless ``processed`` is None.
     """
     spark = warehouse.spark
-    if processed and files.same_place(spark, processed.folder, delivery.folder):
+    if processed and files.same_place(spark, processed.folder, raw.folder):
         raise ValueError("the processed folder must differ from the raw folder, whose files it would replace")
     export = processed.replace if processed else lambda table, rows: None
-    reports = {}
+    delivered, reports = [table for table in tables if table.source], {}
+
+    def publish(screened: Screened) -> None:
+        reports[screened.table] = _publish(screened, export, warehouse)
+
     with scratch.temporary_folder(spark, "staging") as folder:
-        delivered = [table for table in tables if table.source]
-        staged = map_concurrently(spark, lambda table: _screen(table, delivery.raw(table), folder), delivered)
+        staged = map_concurrently(spark, lambda table: screen(table, raw.delivery, folder), delivered)
+        dimensions = [partial(publish, item) for item in staged if item.table in DIMENSIONS]
         if DIM_DATE in tables:
             calendar = calendar_dim(spark, calendar_span)
-            map_concurrently(spark, lambda write: write(DIM_DATE, calendar), [export, warehouse.replace])
-        dimensions = [item for item in staged if item.table in DIMENSIONS]
-        facts = [item for item in staged if item.table not in DIMENSIONS]
-        for layer in (dimensions, facts):
-            published = map_concurrently(spark, lambda item: _publish(item, export, warehouse), layer)
-            reports |= {item.table: report for item, report in zip(layer, published, strict=True)}
-    return reports
+            dimensions += [partial(write, DIM_DATE, calendar) for write in (export, warehouse.replace)]
+        map_concurrently(spark, call, dimensions)
+        map_concurrently(spark, publish, [item for item in staged if item.table not in DIMENSIONS])
+    return {table: reports[table] for table in delivered}
 
 
 def export_tables(tables: Sequence[Table], source: Zone, processed: ProcessedZone) -> None:
@@ -123,96 +87,46 @@ def export_tables(tables: Sequence[Table], source: Zone, processed: ProcessedZon
 def reconcile(reports: Mapping[Table, LoadReport], processed: ProcessedZone, warehouse: Warehouse) -> DataFrame:
     """Count each table's export and its stored rows by reading both back, and say whether they agree."""
 
+    def labelled(table: Table) -> DataFrame:
+        name = F.lit(table.name).alias("table")
+        exported = processed.read_back(table).select(name, F.lit("exported").alias("side"))
+        return exported.union(warehouse.read(table).select(name, F.lit("stored")))
+
+    rows = union_all(map_concurrently(warehouse.spark, labelled, reports))
+    counts = {(name, side): count for name, side, count in rows.groupBy("table", "side").count().collect()}
+
     def compare(table: Table) -> tuple:
-        exported, stored = processed.read(table).count(), warehouse.read(table).count()
+        exported, stored = (counts.get((table.name, side), 0) for side in ("exported", "stored"))
         return table.name, reports[table].raw_rows, exported, stored, "MATCH" if exported == stored else "MISMATCH"
 
     ddl = "table_name string, raw_rows bigint, processed_rows bigint, table_rows bigint, status string"
-    return literal_table(warehouse.spark, map_concurrently(warehouse.spark, compare, reports), ddl)
-
-
-def rejected_rows(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows that the table's last full load kept out: ``reject_reason``, and the row as JSON in ``record``."""
-    return warehouse.spark.read.parquet(_rejected_path(warehouse, table))
-
-
-def _rejected_path(warehouse: Warehouse, table: Table) -> str:
-    return warehouse.findings_path(f"{table.name}_rejected")
-
-
-def _as_json(table: Table) -> Column:
-    return F.to_json(F.struct(*table.source.columns), {"ignoreNullFields": "false"})
-
-
-def _screen(table: Table, raw: DataFrame, folder: str) -> _Staged:
-    is_valid = F.col("reject_reason").isNull()
-    tally = Observation()
-    defaulted = [
-        F.count_if(is_valid & cleaning.recognised_value(table, name).isNull()).alias(name) for name in table.defaults
-    ]
-    screened = (
-        raw.withColumn("reject_reason", cleaning.reject_reason(table))
-        .observe(tally, F.count("*").alias("raw_rows"), *defaulted)
-        .select(
-            *cleaning.standard_columns(table),
-            "reject_reason",
-            F.when(~is_valid, _as_json(table)).alias("record"),
-            F.when(is_valid, "valid").otherwise("invalid").alias("status"),
-        )
-    )
-    stored = stage(screened, f"{folder}/{table.name}", "status")
-    counts = tally.get
-    return _Staged(
-        table,
-        valid=stored.where(F.col("status") == "valid").select(*table.cleaned_types),
-        invalid=stored.where(F.col("status") == "invalid").select("reject_reason", "record"),
-        raw_rows=counts["raw_rows"],
-        defaulted={name: counts[name] for name in table.defaults},
-    )
-
-
-def _publish(staged: _Staged, export: Export, warehouse: Warehouse) -> LoadReport:
-    store = _store_navs if staged.table is FACT_NAV else _store_rows
-    steps = [lambda: store(staged, export, warehouse), lambda: _save_findings(staged, warehouse)]
-    (stored_rows, filled_rows), rejected = map_concurrently(warehouse.spark, call, steps)
-    report = LoadReport(staged.table.name, staged.raw_rows, rejected, staged.defaulted, filled_rows, stored_rows)
-    logger.log(logging.WARNING if rejected else logging.INFO, "%s", report)
-    return report
+    return literal_table(warehouse.spark, map(compare, reports), ddl)
 
 
-def _store_rows(staged: _Staged, export: Export, warehouse: Warehouse) -> tuple[int, int]:
-    """Write the table and its export side by side. Returns the numbers of stored and filled rows."""
-    table, tally = staged.table, Observation()
-    rows = cleaning.settle_keys(table, staged.valid)
+def _publish(screened: Screened, export: Export, warehouse: Warehouse) -> LoadReport:
+    table, tally = screened.table, Observation()
+    rows, rejected = screened.settle_keys()
 
     def store() -> None:
         numbered, last_id = with_consecutive_ids(rows, table.surrogate_key) if table.surrogate_key else (rows, 0)
-        warehouse.replace(table, numbered.observe(tally, F.count("*").alias("stored")), last_id)
-
-    map_concurrently(warehouse.spark, call, [store, lambda: export(table, rows)])
-    return tally.get["stored"], 0
+        warehouse.replace(table, counting_stored(table, numbered, tally), last_id)
 
+    def store_and_export_navs() -> None:
+        """The export is made from the table, so that the days are filled only once."""
+        warehouse.replace(table, counting_stored(table, cleaning.filled_navs(rows), tally))
+        export(table, warehouse.read(table))
 
-def _store_navs(staged: _Staged, export: Export, warehouse: Warehouse) -> tuple[int, int]:
-    """Fill the NAVs once, and export them from the table. Returns the numbers of stored and filled rows."""
-    tally = Observation()
-    counts = [F.count("*").alias("stored"), F.count_if(F.col("date") > F.col("source_date")).alias("filled")]
-    warehouse.replace(FACT_NAV, cleaning.settle_keys(FACT_NAV, staged.valid).observe(tally, *counts))
-    export(FACT_NAV, warehouse.read(FACT_NAV))
-    return tally.get["stored"], tally.get["filled"]
+    steps = [store_and_export_navs] if table is FACT_NAV else [store, partial(export, table, rows)]
+    if table is FACT_PERFORMANCE:
+        steps.append(partial(_save_unusual_expenses, screened.valid, warehouse))
+    steps.append(partial(save_rejected, warehouse, table, rejected))
+    *_, by_reason = map_concurrently(warehouse.spark, call, steps)
+    report = screened.report(by_reason, **tally.get)
+    logger.log(logging.WARNING if report.needs_attention else logging.INFO, "%s", report)
+    return report
 
 
-def _save_findings(staged: _Staged, warehouse: Warehouse) -> dict[str, int]:
-    """Save what needs a person's attention, and return the number of rejected rows by reason."""
-    table, rejected = staged.table, staged.invalid
-    if table is FACT_PERFORMANCE:
-        path = warehouse.findings_path("expense_ratio_outliers")
-        if flagged := save(expense_ratio_outliers(staged.valid), path).count():
-            logger.warning("%d schemes have an unusual expense ratio; see %s", flagged, path)
-    if table.primary_key:
-        conflicts = cleaning.key_conflicts(table, staged.valid)
-        rejected = rejected.union(conflicts.select(F.lit(KEY_CONFLICT), _as_json(table)))
-    tally = Observation()
-    counts = [F.count_if(F.col("reject_reason") == reason).alias(reason) for reason in (*table.required, KEY_CONFLICT)]
-    rejected.observe(tally, *counts).write.mode("overwrite").parquet(_rejected_path(warehouse, table))
-    return {reason: count for reason, count in tally.get.items() if count}
+def _save_unusual_expenses(performance: DataFrame, warehouse: Warehouse) -> None:
+    path = warehouse.findings_path("expense_ratio_outliers")
+    if flagged := save(expense_ratio_outliers(performance), path).count():
+        logger.warning("%d schemes have an unusual expense ratio; see %s", flagged, path)

@@ -8,11 +8,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.functions.dates import ISO_LAYOUT
 from fundloom.functions.generators import named_values
 from fundloom.functions.numbers import rounded_sum
 from fundloom.operators.grouping import union_all
 from fundloom.sources import scratch
-from fundloom.warehouse import schema
+from fundloom.sources.delivery import DateLayouts
+from fundloom.warehouse import control_totals, schema
 from fundloom.warehouse.append import append_batch, append_batches
 from fundloom.warehouse.calendar import with_daily_activity
 from fundloom.warehouse.load import load_tables
@@ -22,11 +24,14 @@ from fundloom.warehouse.zones import ProcessedZone, RawZone, Warehouse
 logger = logging.getLogger(__name__)
 
 
-def _trial_load(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+def _trial_load(
+    spark: SparkSession, data_dir: str, *tables: Table, date_layouts: DateLayouts | None = None
+) -> Warehouse:
     folder = scratch.new_folder(spark, "trial-load")
     logger.info("loading %s into %s", data_dir, folder)
     warehouse = Warehouse(spark, f"{folder}/warehouse")
-    load_tables(tables, RawZone(spark, data_dir), ProcessedZone(spark, f"{folder}/processed"), warehouse)
+    raw = RawZone(spark, data_dir, date_layouts or {})
+    load_tables(tables, raw, ProcessedZone(spark, f"{folder}/processed"), warehouse)
     return warehouse
 
 
@@ -88,6 +93,12 @@ def load_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(figures, schema.MONTHLY_TABLES))
 
 
+def ingest_date_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dated tables with DD/MM/YYYY days as well as ISO ones, and give each day's control totals."""
+    layouts = {table.source.name: (ISO_LAYOUT, "DD/MM/YYYY") for table in schema.DATED_TABLES}
+    return control_totals.daily_totals(_trial_load(spark, data_dir, *schema.DATED_TABLES, date_layouts=layouts))
+
+
 def transactions_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the transactions year by year, and show the range of ids and the total that each batch got.
 

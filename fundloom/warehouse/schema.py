@@ -32,6 +32,8 @@ class Table:
         foreign_keys: The dimension that a column points to. Orphans are reported, but they load.
         export_only: Columns of the processed CSV that the table leaves to a dimension.
         stored_only: Columns that cleaning adds to the table but not to the processed CSV.
+        day: The column that dates the rows of a table that grows over time.
+        by_year: Each load is stored in one folder per year of ``day``, so that a period is read without the rest.
     """
 
     name: str
@@ -47,6 +49,8 @@ class Table:
     foreign_keys: Mapping[str, "Table"] = field(default_factory=dict)
     export_only: tuple[str, ...] = ()
     stored_only: Mapping[str, str] = field(default_factory=dict)
+    day: str | None = None
+    by_year: bool = False
 
     @property
     def required_columns(self) -> tuple[str, ...]:
@@ -102,6 +106,8 @@ FACT_NAV = Table(
     primary_key=("amfi_code", "date"),
     foreign_keys={"amfi_code": DIM_FUND, "date": DIM_DATE},
     stored_only={"source_date": "date"},
+    day="date",
+    by_year=True,
 )
 
 FACT_TRANSACTIONS = Table(
@@ -117,6 +123,8 @@ FACT_TRANSACTIONS = Table(
     defaults={"kyc_status": PENDING},
     surrogate_key="transaction_id",
     foreign_keys={"amfi_code": DIM_FUND, "transaction_date": DIM_DATE},
+    day="transaction_date",
+    by_year=True,
 )
 
 FACT_PERFORMANCE = Table(
@@ -136,6 +144,7 @@ FACT_AUM = Table(
     required={"bad_key": ("date", "fund_house")},
     surrogate_key="aum_id",
     foreign_keys={"date": DIM_DATE},
+    day="date",
 )
 
 MONTHLY_SIP_INFLOWS = Table(
@@ -165,6 +174,7 @@ PORTFOLIO_HOLDINGS = Table(
     required={"bad_key": ("amfi_code", "stock_symbol", "portfolio_date")},
     surrogate_key="holding_id",
     foreign_keys={"amfi_code": DIM_FUND, "portfolio_date": DIM_DATE},
+    day="portfolio_date",
 )
 
 BENCHMARK_INDICES = Table(
@@ -173,6 +183,7 @@ BENCHMARK_INDICES = Table(
     required={"bad_key": ("date", "index_name")},
     surrogate_key="benchmark_index_id",
     foreign_keys={"date": DIM_DATE},
+    day="date",
 )
 
 DIMENSIONS = (DIM_DATE, DIM_FUND)
@@ -180,3 +191,4 @@ MONTHLY_TABLES = (MONTHLY_SIP_INFLOWS, CATEGORY_INFLOWS, INDUSTRY_FOLIO_COUNT)
 FACTS = (FACT_TRANSACTIONS, FACT_NAV, PORTFOLIO_HOLDINGS, FACT_PERFORMANCE, FACT_AUM, BENCHMARK_INDICES)
 TABLES = (*DIMENSIONS, *FACTS, *MONTHLY_TABLES)
 DELIVERED_TABLES = tuple(table for table in TABLES if table.source)
+DATED_TABLES = tuple(table for table in TABLES if table.day)

@@ -4,7 +4,8 @@ Each has a ``read(table)`` method, so a report runs on any of them.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 
 from fundloom.sources import csv, files
 from fundloom.sources.datasets import as_ddl
-from fundloom.sources.delivery import Delivery
+from fundloom.sources.delivery import DateLayouts, Delivery
 from fundloom.sources.parquet import literal_table
 from fundloom.warehouse import cleaning
 from fundloom.warehouse.calendar import calendar_dim
 from fundloom.warehouse.schema import DIM_DATE, DIM_FUND, FACT_NAV, TABLES, Table
 
 BATCH_COLUMN = "load_batch"
+YEAR_COLUMN = "stored_year"
 FULL_LOAD = "full"
 
 
@@ -35,10 +37,16 @@ class RawZone:
 
     spark: SparkSession
     folder: str
+    date_layouts: DateLayouts = field(default_factory=dict)
+
+    @property
+    def delivery(self) -> Delivery:
+        """The datasets behind the tables."""
+        return Delivery(self.spark, self.folder, self.date_layouts)
 
     def raw(self, table: Table) -> DataFrame:
-        """The rows of the table's source as delivered."""
-        return Delivery(self.spark, self.folder).read(table.source)
+        """The rows of the table's source, before cleaning."""
+        return self.delivery.read(table.source)
 
     def read(self, table: Table) -> DataFrame:
         """The rows that a load would store, without surrogate ids."""
@@ -62,7 +70,12 @@ class ProcessedZone:
 
     def read(self, table: Table) -> DataFrame:
         """The exported rows, by header and in their declared types."""
-        return csv.read_typed(self.spark, self.path(table), table.cleaned_types)
+        text = csv.read_text(self.spark, self.path(table), table.cleaned_types, line_breaks=True)
+        return csv.convert_columns(text, table.cleaned_types)
+
+    def read_back(self, table: Table) -> DataFrame:
+        """The rows exactly as ``replace`` wrote them. A changed header or a damaged row is an error."""
+        return csv.read_written(self.spark, self.path(table), table.cleaned_types)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Export the rows in place of the earlier export."""
@@ -71,7 +84,7 @@ class ProcessedZone:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored star schema: one Parquet folder per table, with one partition per load.
+    """The stored star schema: one Parquet folder per table, partitioned by load and, if it is large, by year.
 
     A table's commit log lists the loads that finished and the highest surrogate id among them. That is what lets
     a stopped load run again, and an append continue the ids without scanning the table.
@@ -96,13 +109,20 @@ class Warehouse:
         """The highest stored surrogate id, 0 for an empty table."""
         return self._state(table)["last_id"]
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of all finished loads."""
+    def read(self, table: Table, period: tuple[date, date] | None = None) -> DataFrame:
+        """The rows of all finished loads, or those dated from the first to the last day of ``period``."""
         batches = self.batches(table)
         if not batches:
             raise FileNotFoundError(f"{table.name} has not been loaded into {self.folder}")
-        reader = self.spark.read.schema(as_ddl({**table.stored_types, BATCH_COLUMN: "string"}))
-        return reader.parquet(self.path(table)).where(F.col(BATCH_COLUMN).isin(batches)).select(*table.stored_types)
+        reader = self.spark.read.schema(as_ddl({**table.stored_types, BATCH_COLUMN: "string", YEAR_COLUMN: "int"}))
+        rows = reader.parquet(self.path(table)).where(F.col(BATCH_COLUMN).isin(batches))
+        if period:
+            if not table.day:
+                raise ValueError(f"the rows of {table.name} are not dated")
+            rows = rows.where(F.col(table.day).between(*period))
+            if table.by_year:
+                rows = rows.where(F.col(YEAR_COLUMN).between(*[day.year for day in period]))
+        return rows.select(*table.stored_types)
 
     def observed_navs(self) -> DataFrame:
         """The NAVs of trading days only, without the days they were carried over."""
@@ -111,8 +131,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, last_id: int = 0) -> None:
         """Store the rows in place of all earlier loads."""
         batch = rows.select(*table.stored_types, F.lit(FULL_LOAD).alias(BATCH_COLUMN))
-        writer = batch.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(BATCH_COLUMN).parquet(self.path(table))
+        _overwrite(table, batch, self.path(table), BATCH_COLUMN)
         self._log(table).commit({"batches": [FULL_LOAD], "last_id": last_id})
 
     def reset(self, table: Table) -> None:
@@ -122,9 +141,9 @@ class Warehouse:
     def add_batch(self, table: Table, rows: DataFrame, batch: str, last_id: int = 0) -> None:
         """Store the rows beside the finished loads, in place of an unfinished attempt at the same batch."""
         batches = self.batches(table)
-        if batch in batches or not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
-            raise ValueError(f"{batch!r} is not a new batch name made of letters, digits, '_', '.' and '-'")
-        rows.select(*table.stored_types).write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch}")
+        if check_batch_name(batch) in batches:
+            raise ValueError(f"{table.name} already has the batch name {batch!r}")
+        _overwrite(table, rows.select(*table.stored_types), f"{self.path(table)}/{BATCH_COLUMN}={batch}")
         self._log(table).commit({"batches": [*batches, batch], "last_id": last_id})
 
     def register_views(self) -> None:
@@ -139,6 +158,19 @@ class Warehouse:
         return self._log(table).latest() or {"batches": [], "last_id": 0}
 
 
+def check_batch_name(batch: str) -> str:
+    """The name, if it is safe to use for a folder."""
+    if not re.fullmatch(r"\w[\w.-]*", batch, re.ASCII):
+        raise ValueError(f"{batch!r} is not a batch name of letters, digits and '_', with '.' and '-' after the first")
+    return batch
+
+
+def _overwrite(table: Table, rows: DataFrame, path: str, *partition_by: str) -> None:
+    if table.by_year:
+        rows, partition_by = rows.withColumn(YEAR_COLUMN, F.year(table.day)), (*partition_by, YEAR_COLUMN)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
 def open_zone(spark: SparkSession, folder: str) -> RawZone | Warehouse:
     """The warehouse in a folder if one has been loaded there, else the delivery in it."""
     warehouse = Warehouse(spark, folder)

@@ -11,7 +11,8 @@ from fundloom.warehouse import queries, schema
 from fundloom.warehouse.append import ConstraintError, append_batch, append_batches
 from fundloom.warehouse.calendar import calendar_dim
 from fundloom.warehouse.cleaning import clean
-from fundloom.warehouse.load import LoadReport, full_refresh, load_tables, reconcile, rejected_rows
+from fundloom.warehouse.load import full_refresh, load_tables, reconcile
+from fundloom.warehouse.screening import LoadReport, rejected_rows
 from fundloom.warehouse.zones import ProcessedZone, RawZone, Warehouse
 from tests.deliveries import fund, order, price, write_delivery
 from tests.support import assert_rows, day, rows_of, sample_dir, sql_rows, table_of
@@ -198,3 +199,33 @@ def test_batch_names_cannot_leave_the_table_folder(spark, warehouse):
 def test_a_backfill_refuses_rows_without_a_batch_name(spark, warehouse):
     with pytest.raises(PySparkException, match="no batch name"):
         append_batches(warehouse, schema.FACT_TRANSACTIONS, transactions(spark, "a"), F.col("state"))
+
+
+def test_csv_fields_that_are_no_numbers_are_counted_and_rejects_keep_their_text(spark, warehouse, tmp_path):
+    table = schema.FACT_TRANSACTIONS
+    fields = [("500d", "1"), ('"5,000"', "1"), ("7", "5 lakh"), ("8", "N/A")]
+    lines = [f"a,2024-01-05,1,SIP,{amount},,,,,,{income},," for amount, income in fields]
+    (tmp_path / "investor_transactions.csv").write_text("\n".join([",".join(table.source.columns), *lines]))
+    report = load_tables([table], RawZone(spark, str(tmp_path)), None, warehouse)[table]
+    assert (report.rejected, report.unreadable) == ({"bad_amount": 2}, {"amount_inr": 2, "annual_income_lakh": 1})
+    saved = [json.loads(record) for _, record in rows_of(rejected_rows(warehouse, table))]
+    assert {record["amount_inr"] for record in saved} == {"500d", "5,000"}
+
+
+def test_a_period_is_read_without_the_files_of_other_years(load, warehouse):
+    load(schema.FACT_NAV, [price(1, "2022-12-30", 10.0), price(1, "2024-01-02", 11.0)])
+    [earlier] = Path(warehouse.path(schema.FACT_NAV)).glob("*/stored_year=2022/*.parquet")
+    earlier.write_text("damaged on purpose")
+    assert warehouse.read(schema.FACT_NAV, (day("2023-12-31"), day("2024-06-30"))).count() == 3
+
+
+def test_named_date_layouts_are_tried_in_order_and_nothing_is_guessed(spark, tmp_path):
+    texts = ["03/04/2024 09:30", "2024-04-03", "04/13/2024", "3/4/2024", " 05/04/2024", "31/04/2024", None]
+    prices = [price(1, "2024-04-01", 1.0), *[price(1, text, 2.0) for text in texts]]
+    folder = write_delivery(tmp_path, {"nav_history": prices})
+    expected = [("fact_nav", day(f"2024-04-0{number}"), 1, nav) for number, nav in [(1, 1.0), (2, 1.0), (3, 2.0)]]
+    assert_rows(queries.ingest_date_layouts(spark, folder), expected)
+    american = RawZone(spark, folder, {"nav_history": ["MM/DD/YYYY", "DD/MM/YYYY"]}).observed_navs()
+    assert_rows(american.select("date"), [(day("2024-03-04"),), (day("2024-04-13"),)])
+    with pytest.raises(ValueError, match="layout"):
+        RawZone(spark, folder, {"nav_history": ["DD/MM/YY"]}).observed_navs()
