@@ -18,13 +18,14 @@ from fundloom.quality.report import write_quality_report
 from fundloom.session import build_session
 from fundloom.sources import csv, files
 from fundloom.sources.datasets import NAV_REQUESTS
-from fundloom.sources.delivery import Delivery
+from fundloom.sources.delivery import DateLayouts, Delivery
 from fundloom.sources.parquet import save
 from fundloom.streaming.job import Inbox
-from fundloom.streaming.prices import LatestNav, NavFill
+from fundloom.streaming.prices import LatestNav, NavFill, PriceStream
 from fundloom.streaming.transactions import DailySchemeFlows, TransactionLoad
-from fundloom.warehouse.append import append_batch
 from fundloom.warehouse.calendar import CALENDAR_SPAN
+from fundloom.warehouse.control_totals import table_totals
+from fundloom.warehouse.incremental import add_delivery
 from fundloom.warehouse.load import full_refresh
 from fundloom.warehouse.schema import DELIVERED_TABLES
 from fundloom.warehouse.zones import RawZone, Warehouse
@@ -64,17 +65,29 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
         save(result, output)
 
 
+def _date_layouts(options: argparse.Namespace) -> DateLayouts:
+    return {dataset: layouts.split(",") for dataset, layouts in options.date_layouts}
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild the warehouse and the processed CSV from a delivery; fails if their row counts disagree."""
-    counts = full_refresh(spark, options.raw, options.processed, options.warehouse, tuple(options.calendar))
+    folders = options.raw, options.processed, options.warehouse
+    counts = full_refresh(spark, *folders, tuple(options.calendar), _date_layouts(options))
     _deliver(counts)
     return 0 if counts.where(F.col("status") != "MATCH").isEmpty() else 1
 
 
 def _append(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean one dataset of a delivery and add it to its table, unless that batch is stored already."""
-    table = TABLES_BY_NAME[options.table]
-    append_batch(Warehouse(spark, options.warehouse), table, RawZone(spark, options.raw).read(table), options.batch)
+    raw = RawZone(spark, options.raw, _date_layouts(options))
+    add_delivery(raw, Warehouse(spark, options.warehouse), options.batch, [TABLES_BY_NAME[options.table]])
+
+
+def _add(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the five dated datasets of a later delivery, unless that batch is stored already, and show the totals."""
+    warehouse = Warehouse(spark, options.warehouse)
+    add_delivery(RawZone(spark, options.raw, _date_layouts(options)), warehouse, options.batch)
+    _deliver(table_totals(warehouse))
 
 
 def _quality(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,7 +123,9 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
-    job = STREAM_JOBS[options.job](spark, options.target)
+    kind = STREAM_JOBS[options.job]
+    settings = {"scheme_buckets": options.scheme_buckets} if issubclass(kind, PriceStream) else {}
+    job = kind(spark, options.target, **settings)
     job.start(Inbox(options.inbox, options.format, options.files_per_batch), options.every).awaitTermination()
 
 
@@ -142,7 +157,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--calendar", nargs=2, type=date.fromisoformat, default=CALENDAR_SPAN, metavar=("FIRST_DAY", "LAST_DAY")
     )
-    command("append", _append, "table", "batch", "raw", "warehouse", table=TABLES_BY_NAME)
+    append = command("append", _append, "table", "batch", "raw", "warehouse", table=TABLES_BY_NAME)
+    for loader in (refresh, append, command("add", _add, "batch", "raw", "warehouse")):
+        loader.add_argument(
+            "--date-layouts",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("DATASET", "LAYOUTS"),
+            help="how a dataset writes its days, such as: nav_history YYYY-MM-DD,DD/MM/YYYY",
+        )
     quality = command("quality", _quality, "raw", "report")
     quality.add_argument("--feed", help="folder with nav_requests and nav_replies, to check scheme names as well")
     command("reports", _reports, "warehouse", "output")
@@ -156,6 +180,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "job", "inbox", "target", job=STREAM_JOBS)
     stream.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument(
+        "--scheme-buckets", type=int, default=PriceStream.scheme_buckets, help="parts of a new table of prices"
+    )
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     query = command("query", _query, "name", "folder", name=QUERIES)

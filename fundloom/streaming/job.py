@@ -5,10 +5,14 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundloom.sources import csv
+from fundloom.sources import csv, files
 from fundloom.sources.datasets import Dataset, as_ddl
+from fundloom.sources.parquet import literal_table
+
+MALFORMED = "malformed_line"
 
 
 @dataclass(frozen=True)
@@ -20,7 +24,10 @@ class Inbox:
     files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
-        """The arriving raw rows, in the dataset's declared types."""
+        """The arriving raw rows, in the dataset's declared types.
+
+        CSV rows have one more column, ``malformed_line``: the text of a row with too many or too few fields.
+        """
         reader = spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -28,8 +35,9 @@ class Inbox:
         reader = reader.option("maxFileAge", "36500d")
         if self.file_format != "csv":
             return reader.schema(as_ddl(dataset.raw_types)).format(self.file_format).load(self.folder)
-        reader = reader.schema(as_ddl(dict.fromkeys(dataset.columns, "string"))).options(**csv.READ_OPTIONS)
-        return csv.convert_columns(reader.csv(self.folder, multiLine=True), dataset.raw_types)
+        types = {**dataset.raw_types, MALFORMED: "string"}
+        reader = reader.schema(as_ddl(dict.fromkeys(types, "string"))).options(**csv.READ_OPTIONS)
+        return csv.convert_columns(reader.csv(self.folder, multiLine=True, columnNameOfCorruptRecord=MALFORMED), types)
 
 
 @dataclass(frozen=True)
@@ -52,9 +60,29 @@ class StreamJob(ABC):
     def start(self, inbox: Inbox, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``; without one, take those present and then end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = inbox.stream(self.spark, self.dataset).writeStream.foreachBatch(self.apply_batch)
+        writer = inbox.stream(self.spark, self.dataset).writeStream.foreachBatch(self._receive)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, inbox: Inbox) -> None:
         """Process the files that have arrived since the last run, and wait until that is done."""
         self.start(inbox).awaitTermination()
+
+    def malformed(self) -> DataFrame:
+        """The CSV rows that were set aside because their values may lie in the wrong columns."""
+        return self._read_batches("malformed", {MALFORMED: "string"})
+
+    def _receive(self, arrived: DataFrame, batch_id: int) -> None:
+        if MALFORMED in arrived.columns:
+            self._store_batch("malformed", arrived.select(MALFORMED).dropna(), batch_id)
+            arrived = arrived.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
+        self.apply_batch(arrived, batch_id)
+
+    def _store_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Every batch has a folder of its own, so a replayed batch replaces its earlier attempt."""
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
+
+    def _read_batches(self, name: str, types: dict[str, str]) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        if not files.exists(self.spark, path):
+            return literal_table(self.spark, [], as_ddl(types))
+        return self.spark.read.schema(as_ddl(types)).parquet(path).select(*types)

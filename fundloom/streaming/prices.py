@@ -1,6 +1,8 @@
 """Streams of prices."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.feed.replies import answered_in_time, nav_records, parse_payload, usable_prices
@@ -9,35 +11,66 @@ from fundloom.functions.generators import computed_once
 from fundloom.operators.series import carry_daily, undisputed, value_range
 from fundloom.sources import scratch
 from fundloom.sources.datasets import NAV_HISTORY, NAV_REPLIES
+from fundloom.sources.files import CommitLog
 from fundloom.sources.merge_table import MergeTable
 from fundloom.streaming.job import StreamJob
 from fundloom.warehouse import cleaning
 from fundloom.warehouse.schema import FACT_NAV
 
-# The table of newest NAVs is divided by a hash of the scheme code. Changing this number needs a new table.
-LATEST_NAV_PARTITIONS = 16
+_SCHEME_QUARTER = ["amfi_code", "quarter"]
+_RECENCY = ("nav_date", "fetched_at", "nav")
+
+
+@dataclass(frozen=True)
+class PriceStream(StreamJob):
+    """A job whose tables are divided by a hash of the scheme code, so that a batch rewrites only its schemes' part.
+
+    The first batch stores ``scheme_buckets`` with the tables, and from then on the stored number applies.
+    """
+
+    scheme_buckets: int = 4
+
+    def _bucket(self, code: str) -> Column:
+        return F.pmod(F.hash(code), F.lit(self._stored_buckets()))
 
+    def _stored_buckets(self) -> int:
+        settings = CommitLog(self.spark, self.folder).latest()
+        return settings["scheme_buckets"] if settings else self.scheme_buckets
 
-class NavFill(StreamJob):
+    def _fix_buckets(self) -> None:
+        if not (settings := CommitLog(self.spark, self.folder)).latest():
+            settings.commit({"scheme_buckets": self.scheme_buckets})
+
+
+class NavFill(PriceStream):
     """Keeps the gap-filled daily NAV table current, repairing it when late or conflicting prices arrive.
 
     A second table remembers the lowest and highest price ever reported for each scheme and day. That is all it
-    takes to know for good whether a day is disputed, and it does not depend on the order of arrival.
+    takes to know for good whether a day is disputed, and it does not depend on the order of arrival. A third has each
+    scheme's first and last priced day per quarter, from which the neighbours of a new price are found. So a batch
+    reads and rewrites only the quarters, and the scheme buckets, of the gaps next to its own days.
     """
 
     dataset = NAV_HISTORY
 
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
-        reported, filled = self._reported(), self._filled()
+        self._fix_buckets()
+        reported, extents, filled = self._reported(), self._extents(), self._filled()
         if filled.has_batch(batch_id):
             return
         arrived = cleaning.valid_rows(FACT_NAV, raw)
         reported.merge(value_range(arrived, FACT_NAV.primary_key, "nav"), _widen, batch_id)
-        with scratch.working_copy(_spans_to_repair(arrived, undisputed(reported.read(), "nav"))) as spans:
-            months = spans.select(F.explode(months_from_to(F.col("start"), F.col("end"))).alias("date"))
-            if touched := filled.partitions_of(months):
-                repaired = _refilled(filled.read(touched), undisputed(reported.read(touched), "nav"), spans)
-                filled.rewrite(touched, repaired, batch_id)
+        with scratch.working_copy(_extents_of(arrived)) as changed:
+            changed_parts = reported.partitions_of(changed.withColumnRenamed("first", "date"))
+            nearby = undisputed(reported.read(changed_parts), "nav")
+            renewed = changed.select(*_SCHEME_QUARTER).join(_extents_of(nearby), _SCHEME_QUARTER, "left")
+            extents.merge(renewed, lambda stored, new: stored.join(new, _SCHEME_QUARTER, "anti").union(new), batch_id)
+            ends = extents.read(extents.partitions_of(changed)).select("amfi_code", F.explode(F.array("first", "last")))
+            with scratch.working_copy(_spans_to_repair(changed, nearby.drop("nav").union(ends))) as spans:
+                months = F.explode(months_from_to(F.col("start"), F.col("end")))
+                if touched := filled.partitions_of(spans.withColumn("date", months)):
+                    repaired = _refilled(filled.read(touched), undisputed(reported.read(touched), "nav"), spans)
+                    filled.rewrite(touched, repaired, batch_id)
 
     def read(self) -> DataFrame:
         """One row per scheme and calendar day, with the ``source_date`` whose price it holds."""
@@ -45,11 +78,18 @@ class NavFill(StreamJob):
 
     def _reported(self) -> MergeTable:
         ddl = "amfi_code bigint, date date, low double, high double"
-        return MergeTable(self.spark, f"{self.folder}/reported_nav", ddl, quarter_number(F.col("date")))
+        return MergeTable(self.spark, f"{self.folder}/reported_nav", ddl, self._quarter_and_bucket())
+
+    def _extents(self) -> MergeTable:
+        ddl = "amfi_code bigint, quarter int, first date, last date"
+        return MergeTable(self.spark, f"{self.folder}/priced_quarters", ddl, self._bucket("amfi_code"))
 
     def _filled(self) -> MergeTable:
         ddl = "amfi_code bigint, date date, nav double, source_date date"
-        return MergeTable(self.spark, f"{self.folder}/filled_nav", ddl, quarter_number(F.col("date")))
+        return MergeTable(self.spark, f"{self.folder}/filled_nav", ddl, self._quarter_and_bucket())
+
+    def _quarter_and_bucket(self) -> Column:
+        return quarter_number(F.col("date")).cast("bigint") * self._stored_buckets() + self._bucket("amfi_code")
 
 
 def _widen(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -57,43 +97,53 @@ def _widen(stored: DataFrame, new: DataFrame) -> DataFrame:
     return by_day.agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def _spans_to_repair(arrived: DataFrame, priced: DataFrame) -> DataFrame:
-    """Per scheme, the days that a batch can affect: from the priced day before its first to the one after its last."""
-    day, first, last = F.col("date"), F.col("first"), F.col("last")
-    touched = arrived.groupBy("amfi_code").agg(F.min(day).alias("first"), F.max(day).alias("last"))
-    return (
-        touched.join(priced, "amfi_code", "left")
-        .groupBy("amfi_code")
-        .agg(
-            F.coalesce(F.max(F.when(day < first, day)), F.min(first)).alias("start"),
-            F.coalesce(F.min(F.when(day > last, day)), F.max(last)).alias("end"),
-        )
+def _extents_of(days: DataFrame) -> DataFrame:
+    by_quarter = days.groupBy("amfi_code", quarter_number(F.col("date")).alias("quarter"))
+    return by_quarter.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+
+
+def _spans_to_repair(changed: DataFrame, priced: DataFrame) -> DataFrame:
+    """Per scheme and changed quarter, from the priced day before its first change to the one after its last."""
+    first, last = F.col("first"), F.col("last")
+    days = priced.groupBy("amfi_code").agg(F.collect_set("date").alias("days"))
+    return changed.join(days, "amfi_code", "left").select(
+        "amfi_code",
+        F.coalesce(F.array_max(F.filter("days", lambda day: day < first)), first).alias("start"),
+        F.coalesce(F.array_min(F.filter("days", lambda day: day > last)), last).alias("end"),
     )
 
 
 def _refilled(stored: DataFrame, priced: DataFrame, spans: DataFrame) -> DataFrame:
     """The stored rows outside the spans, and inside them a new fill from the priced days."""
-    in_span = F.col("date").between(F.col("start"), F.col("end"))
-    kept = stored.join(spans, "amfi_code", "left").where(~F.coalesce(in_span, F.lit(False)))
-    renewed = carry_daily(priced.join(spans, "amfi_code").where(in_span), "amfi_code", "date")
-    return kept.unionByName(renewed).select(*stored.columns)
+    by_scheme = spans.groupBy("amfi_code").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    in_span = F.exists("spans", lambda span: F.col("date").between(span["start"], span["end"]))
+    kept = stored.join(by_scheme, "amfi_code", "left").where(~F.coalesce(in_span, F.lit(False)))
+    renewed = carry_daily(priced.join(by_scheme, "amfi_code", "semi"), "amfi_code", "date").join(by_scheme, "amfi_code")
+    return kept.unionByName(renewed.where(in_span)).select(*stored.columns)
 
 
-class LatestNav(StreamJob):
+class LatestNav(PriceStream):
     """Keeps every scheme's newest NAV current from the price service's replies. Failed replies are passed over.
 
-    Of two prices for the newest day, the one fetched later wins, and then the higher.
+    Of two prices for the newest day, the one fetched later wins, and then the higher. A bucket is rewritten only if
+    one of its schemes has got a price that wins.
     """
 
     dataset = NAV_REPLIES
 
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
+        self._fix_buckets()
+        table = self._table()
         # Parsing costs far more than shuffling, so copies of a reply are folded first.
         timely = raw.where(answered_in_time()).select("scheme_code", "fetched_at", "body").distinct()
         data = computed_once(parse_payload(F.col("body"))["data"])
         payloads = timely.select("scheme_code", "fetched_at", data.alias("data"))
         prices = usable_prices(nav_records(payloads)).withColumnRenamed("date", "nav_date")
-        self._table().merge(_newest(prices), lambda stored, new: _newest(stored.unionByName(new)), batch_id)
+        with scratch.working_copy(_newest(prices)) as offered:
+            held = table.read(table.partitions_of(offered)).select("scheme_code", F.struct(*_RECENCY).alias("held"))
+            wins = F.col("held").isNull() | (F.struct(*_RECENCY) > F.col("held"))
+            winners = offered.join(held, "scheme_code", "left").where(wins).drop("held")
+            table.merge(winners, lambda stored, new: _newest(stored.unionByName(new)), batch_id)
 
     def read(self) -> DataFrame:
         """One row per scheme: ``nav_date``, ``nav``, and when the reply that held them was fetched."""
@@ -101,10 +151,9 @@ class LatestNav(StreamJob):
 
     def _table(self) -> MergeTable:
         ddl = "scheme_code bigint, nav_date date, nav double, fetched_at timestamp"
-        partition = F.pmod(F.hash("scheme_code"), F.lit(LATEST_NAV_PARTITIONS))
-        return MergeTable(self.spark, f"{self.folder}/latest_nav", ddl, partition)
+        return MergeTable(self.spark, f"{self.folder}/latest_nav", ddl, self._bucket("scheme_code"))
 
 
 def _newest(prices: DataFrame) -> DataFrame:
-    best = prices.groupBy("scheme_code").agg(F.max(F.struct("nav_date", "fetched_at", "nav")).alias("best"))
+    best = prices.groupBy("scheme_code").agg(F.max(F.struct(*_RECENCY)).alias("best"))
     return best.select("scheme_code", "best.nav_date", "best.nav", "best.fetched_at")

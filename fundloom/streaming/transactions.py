@@ -1,7 +1,5 @@
 """Streams of investor transactions."""
 
-from operator import call
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +7,8 @@ from fundloom.functions.dates import month_start, quarter_number
 from fundloom.functions.numbers import exact_sum, is_positive, round_half_away, rounded_sum
 from fundloom.plans.flows import amount_of
 from fundloom.session import map_concurrently
-from fundloom.sources import files
 from fundloom.sources.datasets import INVESTOR_TRANSACTIONS, as_ddl
 from fundloom.sources.merge_table import MergeTable
-from fundloom.sources.parquet import literal_table
 from fundloom.streaming.job import StreamJob
 from fundloom.warehouse import cleaning
 from fundloom.warehouse.schema import FACT_TRANSACTIONS, LUMPSUM, REDEMPTION, SIP
@@ -22,31 +18,25 @@ _AMOUNT_COLUMNS = {"sip_inr": SIP, "lumpsum_inr": LUMPSUM, "redemption_inr": RED
 
 
 class TransactionLoad(StreamJob):
-    """Cleans arriving transactions into a fact table and sets rejected ones aside, each row exactly once.
-
-    Every batch has a folder of its own in both stores, so a replayed batch replaces its earlier attempt.
-    """
+    """Cleans arriving transactions into a fact table and sets rejected ones aside, each row exactly once."""
 
     dataset = INVESTOR_TRANSACTIONS
 
     def apply_batch(self, raw: DataFrame, batch_id: int) -> None:
-        def store(name: str, rows: DataFrame) -> None:
-            rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
-
         screened = raw.withColumn("outcome", cleaning.reject_reason(FACT_TRANSACTIONS))
-        writes = [
-            lambda: store(FACT_TRANSACTIONS.name, cleaning.valid_rows(FACT_TRANSACTIONS, raw)),
-            lambda: store("rejected", screened.where(F.col("outcome").isNotNull())),
-        ]
-        map_concurrently(raw.sparkSession, call, writes)
+        stores = {
+            FACT_TRANSACTIONS.name: cleaning.valid_rows(FACT_TRANSACTIONS, raw),
+            "rejected": screened.where(F.col("outcome").isNotNull()),
+        }
+        map_concurrently(raw.sparkSession, lambda name: self._store_batch(name, stores[name], batch_id), stores)
 
     def read(self) -> DataFrame:
         """The cleaned transactions."""
-        return self._read(FACT_TRANSACTIONS.name, FACT_TRANSACTIONS.cleaned_types)
+        return self._read_batches(FACT_TRANSACTIONS.name, FACT_TRANSACTIONS.cleaned_types)
 
     def rejected(self) -> DataFrame:
         """The rejected rows as they arrived, with the rule they broke as ``outcome``."""
-        return self._read("rejected", {**self.dataset.raw_types, "outcome": "string"})
+        return self._read_batches("rejected", {**self.dataset.raw_types, "outcome": "string"})
 
     def monthly_outcomes(self) -> DataFrame:
         """Account for every row received: the rows and their usable amounts per outcome and month."""
@@ -59,12 +49,6 @@ class TransactionLoad(StreamJob):
         by_month = loaded.union(rejected).groupBy("outcome", month_start(F.col("transaction_date")).alias("month"))
         return by_month.agg(F.count("*").alias("row_count"), rounded_sum(F.col("amount_inr")).alias("total_amount_inr"))
 
-    def _read(self, name: str, types: dict[str, str]) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        if not files.exists(self.spark, path):
-            return literal_table(self.spark, [], as_ddl(types))
-        return self.spark.read.schema(as_ddl(types)).parquet(path).select(*types)
-
 
 class DailySchemeFlows(StreamJob):
     """Keeps each scheme's daily purchases and redemptions current. A late row counts on its own day."""

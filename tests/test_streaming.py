@@ -5,13 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fundloom.sources.datasets import NAV_HISTORY
+from fundloom.sources.datasets import NAV_HISTORY, NAV_REPLIES
+from fundloom.sources.merge_table import MergeTable
 from fundloom.streaming.job import Inbox
 from fundloom.streaming.prices import LatestNav, NavFill
 from fundloom.streaming.transactions import DailySchemeFlows, TransactionLoad
 from fundloom.warehouse.cleaning import clean
 from fundloom.warehouse.schema import FACT_NAV
-from tests.deliveries import price
+from tests.deliveries import payload, price, reply
 from tests.support import assert_rows, day, rows_of, sql_rows, table_of
 
 BATCH_RESULTS = {
@@ -77,14 +78,44 @@ def test_filled_days_are_repaired_after_every_batch(spark, tmp_path, stop_before
     assert job.read().count() == 4
 
 
-def test_csv_files_can_arrive_while_the_stream_runs(spark, tmp_path):
+def test_csv_files_can_arrive_while_the_stream_runs_and_ragged_rows_are_set_aside(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     job = NavFill(spark, f"{tmp_path}/job")
+    ragged = "2,2024-01-05,1,234.5\n3,2024-01-05\n"
     stream = job.start(Inbox(f"{tmp_path}/inbox", "csv"), every="100 milliseconds")
     try:
-        (tmp_path / "prices.csv").write_text("amfi_code,date,nav\n1,2024-01-05,1.5\n1,2024-01-06,N/A\n")
+        (tmp_path / "prices.csv").write_text(f"amfi_code,date,nav\n1,2024-01-05,1.5\n1,2024-01-06,N/A\n{ragged}")
         (tmp_path / "inbox" / "prices.csv").hardlink_to(tmp_path / "prices.csv")
         stream.processAllAvailable()
     finally:
         stream.stop()
     assert_rows(job.read(), [(1, day("2024-01-05"), 1.5, day("2024-01-05"))])
+    assert sorted(line.strip() for (line,) in rows_of(job.malformed())) == ragged.split()
+
+
+def test_one_late_price_touches_only_its_own_quarter_and_bucket(spark, tmp_path, monkeypatch):
+    history = [price(code, f"2023-{month:02}-10", 1.0) for code in range(8) for month in range(1, 13)]
+    late = [price(1, "2023-05-20", 2.0)]
+    NavFill(spark, str(tmp_path), scheme_buckets=3).apply_batch(table_of(spark, NAV_HISTORY.raw_types, history), 0)
+    stored, files_read, read = set(tmp_path.rglob("*.parquet")), set(), MergeTable.read
+
+    def recording(table, partitions=None):
+        files_read.update(read(table, partitions).inputFiles())
+        return read(table, partitions)
+
+    job = NavFill(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(MergeTable, "read", recording)
+        job.apply_batch(table_of(spark, NAV_HISTORY.raw_types, late), 1)
+    for paths in (files_read, set(tmp_path.rglob("*.parquet")) - stored):
+        partitions = {tuple(str(path).split("/")[-4:-2]) for path in paths}
+        assert sorted(table for table, _ in partitions) == ["filled_nav", "priced_quarters", "reported_nav"]
+    assert_rows(job.read(), rows_of(clean(FACT_NAV, table_of(spark, NAV_HISTORY.raw_types, history + late))))
+
+
+def test_prices_that_are_not_newer_rewrite_nothing(spark, tmp_path):
+    job, written = LatestNav(spark, str(tmp_path)), []
+    for batch_id, text in enumerate(["02-02-2024", "01-02-2024"]):
+        job.apply_batch(table_of(spark, NAV_REPLIES.raw_types, [reply(1, payload("Fund", (text, "1.5")))]), batch_id)
+        written.append(set(tmp_path.rglob("*.parquet")))
+    assert written[0] == written[1] != set()
