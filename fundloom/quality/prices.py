@@ -1,52 +1,63 @@
 """Checks on prices and on the figures that others derive from them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.generators import named_values
-from fundloom.operators.grouping import without_nulls
+from fundloom.operators.series import whole_partition
 from fundloom.plans import performance
 from fundloom.warehouse.cleaning import parsed_value
 from fundloom.warehouse.schema import FACT_PERFORMANCE
 
 # The vendor's figures, all in percent, that can be worked out again from NAVs and index closes.
 CHECKED_FIGURES = ("return_1yr_pct", "return_3yr_pct", "benchmark_3yr_pct", "std_dev_ann_pct", "max_drawdown_pct")
+SPIKE_FACTOR = 3.0
 
 
-def price_spikes(observed: DataFrame, factor: float = 3.0) -> DataFrame:
+def price_spikes(observed: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """NAVs at least ``factor`` times above or below those of the trading days on both sides.
 
     A misplaced decimal point gives a valid price, so cleaning lets it through, and one such day dominates a scheme's
     volatility, drawdown and correlations. A lasting change of level, such as a split of units, is not listed.
     """
-    in_order = Window.partitionBy("amfi_code").orderBy("date")
-    nav, around = F.col("nav"), ("previous_nav", "next_nav")
-    placed = observed.select(
-        "amfi_code",
-        "date",
-        "nav",
-        F.lag(nav).over(in_order).alias("previous_nav"),
-        F.lead(nav).over(in_order).alias("next_nav"),
-    )
-    stands_out = (nav >= F.greatest(*around) * factor) | (nav * factor <= F.least(*around))
-    return without_nulls(placed, around).where(stands_out)
+    return _with_neighbours(observed).where(_is_spike(factor))
 
 
 def vendor_figure_gaps(
-    raw_performance: DataFrame, observed: DataFrame, funds: DataFrame, indices: DataFrame
+    raw_performance: DataFrame, observed: DataFrame, funds: DataFrame, indices: DataFrame, risk_years: int = 3
 ) -> DataFrame:
     """Each registered scheme's vendor figures beside those that its prices give, and the ``gap`` between them.
 
+    Returns run up to the scheme's last NAV, ``as_of``. Volatility and drawdown are measured over the ``risk_years``
+    before it, without the days that ``price_spikes`` lists: a typing error in a price is no fault of the vendor's.
+    ``spike_days`` says how many days of that period were left out.
+
     It takes the vendor's raw rows, so that an unreadable return shows as null instead of as a reported 0.
     """
+    last_day = F.max("date").over(whole_partition(Window.partitionBy("amfi_code").orderBy("date")))
+    marked = _with_neighbours(observed).withColumn("since", F.add_months(last_day, -12 * risk_years))
+    recent, is_spike = marked.where(F.col("date") >= F.col("since")), _is_spike(SPIKE_FACTOR)
+    trusted = recent.where(~is_spike).select(*observed.columns)
     derived = (
         performance.trailing_returns(observed, funds, indices)
-        .join(performance.risk_ratios(observed), "amfi_code")
-        .join(performance.max_drawdown(observed), "amfi_code")
+        .join(performance.risk_ratios(trusted), "amfi_code")
+        .join(performance.max_drawdown(trusted), "amfi_code")
+        .join(recent.groupBy("amfi_code").agg(F.count_if(is_spike).alias("spike_days")), "amfi_code")
     )
     reported = [parsed_value(FACT_PERFORMANCE, name).alias(name) for name in CHECKED_FIGURES]
     both = derived.join(raw_performance.select("amfi_code", F.struct(*reported).alias("vendor")), "amfi_code")
     pairs = {name: F.array(f"vendor.{name}", name) for name in CHECKED_FIGURES}
-    listed = both.select("amfi_code", named_values(pairs, "figure", "pair"))
+    listed = both.select("amfi_code", "as_of", "spike_days", named_values(pairs, "figure", "pair"))
     theirs, ours = F.col("pair")[0], F.col("pair")[1]
     return listed.withColumns({"reported": theirs, "derived": ours, "gap": theirs - ours}).drop("pair")
+
+
+def _with_neighbours(observed: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("amfi_code").orderBy("date")
+    return observed.withColumns({"previous_nav": F.lag("nav").over(in_order), "next_nav": F.lead("nav").over(in_order)})
+
+
+def _is_spike(factor: float) -> Column:
+    nav, before, after = F.col("nav"), F.col("previous_nav"), F.col("next_nav")
+    stands_out = (nav >= F.greatest(before, after) * factor) | (nav * factor <= F.least(before, after))
+    return before.isNotNull() & after.isNotNull() & stands_out

@@ -1,28 +1,32 @@
 """Loading a CSV dataset in its declared types and measuring its shape, gaps and duplicates, in one scan."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.functions.numbers import NUMBER_PATTERN, is_written_as
 from fundloom.functions.text import column_named, null_if_missing
-from fundloom.sources import csv
-from fundloom.sources.datasets import NUMBER_TEXT, Dataset
+from fundloom.quality.register import find_code_column
+from fundloom.sources import csv, scratch
+from fundloom.sources.datasets import Dataset
 from fundloom.sources.delivery import Delivery
 
 logger = logging.getLogger(__name__)
 
 LOADED, ABSENT, UNREADABLE = "loaded", "absent", "unreadable"
 
+# The letters by which a row's pattern says, field by field, what it holds.
+_PRESENT, _MISSING, _MISFIT = "pmx"
+
 
 @dataclass(frozen=True)
 class Profile:
-    """The outcome of loading one dataset. Only a loaded one has ``rows`` and measurements."""
+    """The outcome of loading one dataset. Only a loaded one has ``rows``, and the measurements that were asked for."""
 
     dataset: Dataset
     status: str
@@ -31,16 +35,22 @@ class Profile:
     row_count: int = 0
     duplicate_count: int = 0
     missing_counts: Mapping[str, int] = field(default_factory=dict)
+    misfit_counts: Mapping[str, int] = field(default_factory=dict)
+    codes: DataFrame | None = None
 
 
-def profile_dataset(delivery: Delivery, dataset: Dataset) -> Profile:
-    """Load and measure a dataset. One that is absent or cannot be read is reported as such instead of raising.
+def try_loading(delivery: Delivery, dataset: Dataset, load: Callable[[Dataset, DataFrame], Profile]) -> Profile:
+    """Apply ``load`` to a dataset's CSV text. One that is absent or cannot be read is reported instead of raising.
 
-    Dates stay text, since cleaning deals with them. A number column with any other content makes the dataset
-    unreadable.
+    A file without ``amfi_code`` may have its scheme codes under any name with ``code`` in it.
     """
     try:
-        return _measure(dataset, csv.read_text(delivery.spark, delivery.csv_path(dataset), dataset.columns))
+        path = delivery.csv_path(dataset)
+        text = csv.read_text(delivery.spark, path)
+        other_name = find_code_column([name for name in text.columns if name not in dataset.columns])
+        if other_name and "amfi_code" in dataset.columns.keys() - text.columns:
+            text = text.withColumnRenamed(other_name, "amfi_code")
+        return load(dataset, csv.require_columns(text, dataset.columns, path))
     except FileNotFoundError as error:
         logger.warning("skipping %s: %s", dataset.name, error)
         return Profile(dataset, ABSENT, str(error))
@@ -50,38 +60,53 @@ def profile_dataset(delivery: Delivery, dataset: Dataset) -> Profile:
         return Profile(dataset, UNREADABLE, message)
 
 
-def _typed(name: str, kind: str) -> Column:
-    text = null_if_missing(column_named(name))
-    if kind == NUMBER_TEXT:
-        return F.when(is_written_as(text, NUMBER_PATTERN), text.try_cast("double"))
-    return csv.convert(column_named(name), kind) if kind in (*csv.INTEGER_TYPES, "double") else text
-
-
-def _measure(dataset: Dataset, text: DataFrame) -> Profile:
-    typed = {name: _typed(name, dataset.columns.get(name, "string")).alias(name) for name in text.columns}
-    numbers = [name for name, kind in dataset.parsed_types.items() if kind not in ("string", "date")]
-    given = {name: f"{name} given" for name in numbers}
-    flags = [null_if_missing(F.col(name)).isNotNull().alias(flag) for name, flag in given.items()]
-    # Equal rows fold together on the map side, so a flood of copies is not shuffled.
-    distinct = text.select(*typed.values(), *flags)
-    distinct = distinct.groupBy(*map(column_named, distinct.columns)).agg(F.count("*").alias("_copies"))
+def profile_dataset(delivery: Delivery, dataset: Dataset, keep_codes: bool = False) -> Profile:
+    """Load and measure a dataset, and with ``keep_codes`` keep its scheme codes from the same scan.
 
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
-
-    distinct_count, row_count, missing, misfits = distinct.agg(
-        F.count("*"),
-        rows_where(F.lit(True)),
-        F.array(*[rows_where(column_named(name).isNull()) for name in typed]),
-        F.array(*[rows_where(F.col(name).isNull() & F.col(flag)) for name, flag in given.items()]),
+    Dates stay text, since cleaning deals with them. A number column with any other content makes the dataset
+    unreadable.
+    """
+    return try_loading(delivery, dataset, partial(_measure, keep_codes=keep_codes))
+
+
+def _measure(dataset: Dataset, text: DataFrame, keep_codes: bool) -> Profile:
+    numbers = {name: kind for name, kind in dataset.parsed_types.items() if kind not in ("string", "date")}
+    fields = {name: column_named(name) for name in text.columns}
+    typed = [
+        (csv.convert(column, numbers[name]) if name in numbers else null_if_missing(column)).alias(name)
+        for name, column in fields.items()
+    ]
+    given = F.struct(*[null_if_missing(fields[name]).isNotNull().alias(name) for name in numbers]).alias("_given")
+
+    def letter(name: str) -> Column:
+        held = F.when(fields[name].isNotNull(), _PRESENT)
+        return (held.when(F.col("_given")[name], _MISFIT) if name in numbers else held).otherwise(_MISSING)
+
+    # Rows are told apart by their pattern and 128 bits of hash, so the shuffle carries none of their text. Equal rows
+    # fold together on the map side, so it carries no flood of copies either.
+    kept = ["_pattern", *(["amfi_code"] if keep_codes else [])]
+    described = text.select(*typed, given).withColumn("_pattern", F.concat(*map(letter, fields)))
+    distinct = described.groupBy(*kept, *[F.xxhash64(F.lit(seed), *fields.values()) for seed in (1, 2)]).count()
+    tallies = distinct.select(*kept, F.lit(1).alias("distinct"), F.col("count").alias("rows"))
+    if keep_codes:
+        tallies = scratch.checkpoint(tallies.groupBy(*kept).agg(*[F.sum(n).alias(n) for n in ("distinct", "rows")]))
+
+    def rows_with(wanted: str) -> Column:
+        holds = [F.substring("_pattern", place + 1, 1) == wanted for place in range(len(fields))]
+        return F.array(*[F.sum(F.when(condition, F.col("rows"))) for condition in holds])
+
+    distinct_count, row_count, *by_column = tallies.agg(
+        F.sum("distinct"), F.sum("rows"), rows_with(_MISSING), rows_with(_MISFIT)
     ).first()
-    if found := [f"{count} in {name}" for name, count in zip(numbers, misfits, strict=True) if count]:
-        raise ValueError(f"values that are not numbers: {', '.join(found)}")
+    missing, misfits = ({name: n for name, n in zip(fields, counts, strict=True) if n} for counts in by_column)
+    if misfits:
+        raise ValueError(f"values that are not numbers: {', '.join(f'{n} in {name}' for name, n in misfits.items())}")
     return Profile(
         dataset,
         LOADED,
-        rows=text.select(*typed.values()),
-        row_count=row_count,
-        duplicate_count=row_count - distinct_count,
-        missing_counts={name: count for name, count in zip(typed, missing, strict=True) if count},
+        rows=text.select(*typed),
+        row_count=row_count or 0,
+        duplicate_count=(row_count or 0) - (distinct_count or 0),
+        missing_counts=missing,
+        codes=tallies.select("amfi_code") if keep_codes else None,
     )

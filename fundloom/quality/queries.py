@@ -1,11 +1,19 @@
-"""The quality checks, run on a delivery folder. Orphans and price spikes can be looked for in a warehouse too."""
+"""The quality checks, run on a delivery folder. Orphans, breaches and spikes can be looked for in a warehouse too."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.quality import audit, constraints, fields, prices, register
+from fundloom.quality import audit, breaches, codes, constraints, fields, narrowing, prices, register
 from fundloom.session import map_concurrently
 from fundloom.sources import csv
-from fundloom.sources.datasets import FUND_MASTER, NAV_HISTORY, WAREHOUSE_DATASETS, Dataset
+from fundloom.sources.datasets import (
+    FUND_MASTER,
+    INVESTOR_TRANSACTIONS,
+    NAV_HISTORY,
+    NAV_REPLIES,
+    NAV_REQUESTS,
+    WAREHOUSE_DATASETS,
+    Dataset,
+)
 from fundloom.sources.delivery import Delivery
 from fundloom.warehouse import plausibility
 from fundloom.warehouse.schema import (
@@ -35,6 +43,28 @@ def narrow_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.check_narrow_types(spark, _csv_texts(spark, data_dir))
 
 
+def ingest_narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a CSV delivery in its narrow types, and give the transactions with each row's number of misfits."""
+    transactions = narrowing.load_narrow(spark, data_dir)[INVESTOR_TRANSACTIONS]
+    if transactions.rows is None:
+        raise ValueError(f"the transactions are {transactions.status}: {transactions.error}")
+    return transactions.rows
+
+
+def dataset_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each dataset's scheme-code column by its name, and check its codes against the register."""
+    datasets = (*WAREHOUSE_DATASETS, NAV_REQUESTS, NAV_REPLIES)
+    tables = map_concurrently(spark, Delivery(spark, data_dir).read_undeclared, datasets)
+    by_name = {dataset.name: rows for dataset, rows in zip(datasets, tables, strict=True)}
+    return codes.check_codes(by_name.pop(FUND_MASTER.name), by_name)
+
+
+def transaction_rule_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the transactions below their scheme's minimum, before its launch, or without a verified identity."""
+    zone = open_zone(spark, data_dir)
+    return breaches.rule_breaches(zone.read(FACT_TRANSACTIONS), zone.read(DIM_FUND))
+
+
 def fund_master_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fund houses, categories, sub-categories and risk grades that the register uses."""
     return register.domains(Delivery(spark, data_dir).read(FUND_MASTER))

@@ -25,6 +25,11 @@ def find_role_columns(columns: Sequence[str], patterns: Mapping[str, str] = ROLE
     return {role: names[0] for role, names in fitting.items() if names}
 
 
+def find_code_column(columns: Sequence[str]) -> str | None:
+    """The first column with ``code`` in its name, which is taken to hold the scheme code."""
+    return find_role_columns(columns, {"code": "code"}).get("code")
+
+
 def domains(register: DataFrame, patterns: Mapping[str, str] = ROLE_PATTERNS) -> DataFrame:
     """The distinct values of each role's column, as spelled, with the role's ``distinct_count``."""
     cells = [

@@ -10,6 +10,7 @@ from fundloom.operators.grouping import union_all, without_nulls
 from fundloom.quality import register
 from fundloom.quality.profile import LOADED, Profile, profile_dataset
 from fundloom.session import map_concurrently
+from fundloom.sources import scratch
 from fundloom.sources.datasets import FUND_MASTER, NAV_HISTORY, NAV_REQUESTS, WAREHOUSE_DATASETS, Dataset
 from fundloom.sources.delivery import Delivery
 from fundloom.sources.parquet import literal_table, save
@@ -27,23 +28,25 @@ def write_quality_report(
     ``feed.replies.check_names``, whose mismatches are then included.
     """
     delivery = Delivery(spark, raw_dir)
-    profiles = map_concurrently(spark, lambda dataset: profile_dataset(delivery, dataset), WAREHOUSE_DATASETS)
-    loaded = {profile.dataset: profile.rows for profile in profiles if profile.status == LOADED}
+    profiles = map_concurrently(
+        spark, lambda dataset: profile_dataset(delivery, dataset, keep_codes=dataset is NAV_HISTORY), WAREHOUSE_DATASETS
+    )
+    loaded = {profile.dataset: profile for profile in profiles if profile.status == LOADED}
 
     measured = [(profile.dataset.name, *finding) for profile in profiles for finding in _measurements(profile)]
     sections = [literal_table(spark, measured, "dataset string, metric string, item string, value bigint")]
     if FUND_MASTER in loaded:
-        sections.extend(_register_findings(loaded[FUND_MASTER]))
+        sections.extend(_register_findings(loaded[FUND_MASTER].rows))
     if FUND_MASTER in loaded and NAV_HISTORY in loaded:
-        sections.extend(_coverage_findings(loaded[FUND_MASTER], loaded[NAV_HISTORY]))
+        sections.extend(_coverage_findings(loaded[FUND_MASTER].rows, loaded[NAV_HISTORY].codes))
     if name_checks is not None:
         mismatches = name_checks.where(~F.col("name_matches"))
         sections.append(_findings(mismatches, NAV_REQUESTS, "name_mismatch", F.lit(1), item=F.col("scheme_code")))
 
     statuses = [(profile.dataset.name, profile.status, profile.error) for profile in profiles]
     load_status = literal_table(spark, statuses, "dataset string, status string, error string")
-    save(load_status.hint("rebalance"), f"{report_dir}/load_status")
-    return save(union_all(sections).hint("rebalance"), f"{report_dir}/findings")
+    tables = {"findings": union_all(sections), "load_status": load_status}
+    return map_concurrently(spark, lambda name: save(tables[name].hint("rebalance"), f"{report_dir}/{name}"), tables)[0]
 
 
 def _findings(
@@ -78,7 +81,7 @@ def _register_findings(funds: DataFrame) -> Iterator[DataFrame]:
 
 
 def _coverage_findings(funds: DataFrame, history: DataFrame) -> Iterator[DataFrame]:
-    presence = register.code_presence(funds, history)
+    presence = scratch.checkpoint(register.code_presence(funds, history))
     registered, priced = F.col("register_rows") > 0, F.col("history_rows") > 0
     for dataset, here, there in ((FUND_MASTER, registered, priced), (NAV_HISTORY, priced, registered)):
         alone = here & ~there

@@ -2,10 +2,10 @@
 
 import numpy as np
 
-from fundloom.quality import fields, queries, register
+from fundloom.quality import codes, fields, narrowing, queries, register
 from fundloom.quality.report import write_quality_report
 from fundloom.sources import csv
-from fundloom.sources.datasets import AUM_BY_FUND_HOUSE, FUND_MASTER, WAREHOUSE_DATASETS
+from fundloom.sources.datasets import AUM_BY_FUND_HOUSE, FUND_MASTER, NAV_HISTORY, WAREHOUSE_DATASETS
 from fundloom.sources.parquet import literal_table
 from tests.deliveries import fund
 from tests.support import assert_rows, rows_of, sql_rows, table_of
@@ -54,7 +54,7 @@ def test_report_goes_on_past_absent_and_unreadable_datasets(spark, tmp_path, cap
     funds = [fund(1, category="Equity"), fund(2, category="N/A"), fund(300, category="equity")]
     csv.write(table_of(spark, FUND_MASTER.raw_types, funds), f"{raw}/fund_master.csv")
     extra_codes = "".join(f"{code},x,1\n" for code in range(10, 22))
-    (raw / "nav_history.csv").write_text(f"amfi_code,date,nav\n1,,1.0\n1,NA,1\n,x,nan\n{extra_codes}")
+    (raw / "nav_history.csv").write_text(f"Scheme_Code,date,nav\n1,,1.0\n1,NA,1\n,x,nan\n{extra_codes}")
     (raw / "category_inflows.csv").write_text("month,category,net_inflow_crore\n2024-01,Liquid,plenty\n")
     (raw / "benchmark_indices.csv").write_text("date\n2024-01-01\n")
     (raw / "aum_by_fund_house.csv").write_text(",".join(AUM_BY_FUND_HOUSE.columns) + "\nx,Comma, Ltd,1,1,1\n")
@@ -92,3 +92,24 @@ def test_roles_take_the_first_column_that_fits(spark):
     expected = {"fund_houses": "AMC Name", "categories": "Scheme Category", "sub_categories": "SubCategory"}
     assert register.find_role_columns(columns) == expected
     assert register.domains(spark.range(3)).isEmpty()
+
+
+def test_a_narrow_load_keeps_every_row_and_counts_what_did_not_fit(spark, tmp_path):
+    lines = [",".join(AUM_BY_FUND_HOUSE.columns), 'soon," A,\n""b""",0.1,-7.0,1e2', "NA,,500d,99.5,40000"]
+    (tmp_path / "aum_by_fund_house.csv").write_text("\n".join(lines))
+    (tmp_path / "nav_history.csv").write_text("amfi_code,date,nav\n1,x,2,3\n")
+    loaded = narrowing.load_narrow(spark, str(tmp_path))
+    assets = loaded[AUM_BY_FUND_HOUSE]
+    assert [kind for _, kind in assets.rows.dtypes] == ["string", "string", "float", "int", "smallint", "int"]
+    assert_rows(assets.rows, [("soon", ' A,\n"b"', float(np.float32(0.1)), -7, 100, 0), (*[None] * 5, 3)])
+    assert (assets.row_count, list(assets.misfit_counts.values())) == (2, [1, 1, 1])
+    assert (loaded[NAV_HISTORY].status, loaded[FUND_MASTER].status) == ("unreadable", "absent")
+
+
+def test_code_columns_are_found_by_name(spark):
+    funds = literal_table(spark, [(9,), (10,), (11,), (None,)], "`Scheme.Code` bigint")
+    prices = literal_table(spark, [("11", 9), ("11.0", 9), ("x", 9), ("100", 9), ("20", 9)], "CODE string, code_2 int")
+    found = codes.check_codes(funds, {"prices": prices, "plain": spark.range(1)})
+    expected = [("prices", "checked", "CODE", 3, 2, 2, "9,10", "20,100"), ("plain", "no_code_column", *[None] * 6)]
+    assert_rows(found, expected)
+    assert_rows(codes.check_codes(spark.range(1), {"prices": prices}), [("prices", "no_code_column", *[None] * 6)])
