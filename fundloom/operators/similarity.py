@@ -4,7 +4,7 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators import tiles
@@ -41,7 +41,8 @@ def near_copy_groups(
 
     1. Equal sets are handled once.
     2. With items ordered by rarity, two similar sets must share one of their first few (Chaudhuri et al., 2006).
-       Sets meet only in the buckets of those items, so widely held items bring nothing together.
+       Sets meet only in the buckets of those items, so widely held items bring nothing together. Buckets are divided
+       by bands of set size, and a pair meets in the smaller set's band, so sets of very unlike sizes stay apart.
     3. Each block of a bucket is compared with itself, which is linear work and joins up any large family.
     4. Buckets of several blocks are then finished, leaving out pairs inside the bucket's largest family, which
        could add nothing. A family of a third of all sets therefore never costs its square.
@@ -85,7 +86,13 @@ def _in_buckets(distinct: DataFrame, threshold: Fraction, block_size: int) -> Da
         sizes.pop()
     matchable = distinct.where(F.size("items") <= (sizes[-1].size if sizes else 0))
     bucket_count = 2 * sum(row.copies for row in sizes) // block_size + 1
-    buckets = F.array_distinct(F.transform("prefix", lambda name: F.pmod(F.xxhash64(name), F.lit(bucket_count))))
+    smallest_partner = F.ceil(F.size("items") * threshold.numerator / threshold.denominator)
+    bands = F.sequence(F.floor(F.log2(smallest_partner)), F.floor(F.log2(F.size("items"))))
+
+    def buckets_in(band: Column) -> Column:
+        return F.transform("prefix", lambda name: F.pmod(F.xxhash64(name, band), F.lit(bucket_count)))
+
+    buckets = F.array_distinct(F.flatten(F.transform(bands, buckets_in)))
     present = F.array_repeat(F.lit(1).cast("tinyint"), F.size("items"))
     return matchable.select("key", "items", present.alias("values"), F.explode(buckets).alias("bucket"))
 
