@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_number, month_start
-from fundloom.functions.numbers import rounded_sum
+from fundloom.functions.numbers import exact_sum, rounded_sum
 from fundloom.operators.series import densify_monthly, with_lag_growth
 from fundloom.warehouse.schema import LUMPSUM, REDEMPTION, SIP
 
@@ -47,7 +47,8 @@ def scheme_sip_yoy_growth(transactions: DataFrame) -> DataFrame:
 def net_flow_rollup(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     """Inflow, outflow and the exact number of investors by year, month and fund category, with subtotals.
 
-    ``grain`` names the level of a row. Schemes without a known category count as ``Unknown``.
+    ``grain`` names the level of a row. Schemes without a known category count as ``Unknown``. Transactions
+    are added up per investor first, because the rollup repeats each of its input rows once per level.
     """
     levels = {
         "year": F.year("transaction_date"),
@@ -57,7 +58,9 @@ def net_flow_rollup(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     amounts = {"inflow": amount_of(SIP, LUMPSUM), "outflow": amount_of(REDEMPTION)}
     totals = (
         transactions.join(funds.select("amfi_code", "category"), "amfi_code", "left")
-        .withColumns(levels | amounts)
+        .withColumns(levels)
+        .groupBy(*levels, "investor_id")
+        .agg(*[exact_sum(amount).alias(name) for name, amount in amounts.items()])
         .rollup(*levels)
         .agg(
             rounded_sum(F.col("inflow")).alias("inflow_inr"),

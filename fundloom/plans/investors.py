@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_number
 from fundloom.functions.numbers import exact_sum, rounded_sum
+from fundloom.operators.baskets import frequent_pairs
 from fundloom.operators.grouping import overall
+from fundloom.operators.joins import join_summary
 from fundloom.plans.flows import instalments, transaction_month
+from fundloom.sources import scratch
 from fundloom.warehouse.schema import REDEMPTION
 
 PROFILE_COLUMNS = ("state", "city", "age_group", "kyc_status")
@@ -38,7 +41,7 @@ def sip_streaks(transactions: DataFrame) -> DataFrame:
             F.sum("instalments").alias("instalment_count"),
             rounded_sum(F.col("amount")).alias("total_amount_inr"),
         )
-        .withColumn("is_running", F.col("end_month") == overall(paid, F.max("month")))
+        .withColumn("is_running", F.col("end_month") == overall(months, F.max("month")))
         .drop("streak")
     )
 
@@ -78,3 +81,21 @@ def profile_history(transactions: DataFrame) -> DataFrame:
         F.date_sub(F.lead("valid_from").over(in_order), 1).alias("valid_to"),
         *[f"profile.{name}" for name in PROFILE_COLUMNS],
     )
+
+
+def bought_together(transactions: DataFrame, min_buyers: int = 5) -> DataFrame:
+    """The pairs of schemes with at least ``min_buyers`` buyers in common, with their confidence and lift.
+
+    Confidence is the share of one scheme's buyers who bought the other too, and lift says how many times more common
+    buyers there are than chance would give. Pooled accounts count like any investor, without costing all their pairs.
+    """
+    purchases = transactions.where(F.col("transaction_type") != REDEMPTION).select("investor_id", "amfi_code")
+    bought = scratch.checkpoint(purchases.distinct().toDF("basket", "item"))
+    investors = bought.select("basket").distinct().count()
+    pairs = frequent_pairs(bought, min_buyers).toDF("code_a", "code_b", "common_buyers")
+    for side in "ab":
+        buyers = bought.groupBy("item").count().toDF(f"code_{side}", f"buyers_{side}")
+        pairs = join_summary(pairs, buyers, [f"code_{side}"])
+    confidences = [(F.col("common_buyers") / F.col(f"buyers_{side}")).alias(f"confidence_{side}") for side in "ab"]
+    lift = (confidences[0] * investors / F.col("buyers_b")).alias("lift")
+    return pairs.select("code_a", "code_b", "common_buyers", "buyers_a", "buyers_b", *confidences, lift)

@@ -7,12 +7,12 @@ A *position* is one investor's holding in one scheme. ``navs`` may be filled or
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.functions.numbers import exact_sum, rounded_sum
+from fundloom.functions.numbers import exact_sum, round_half_away, rounded_sum
 from fundloom.operators.cash_flows import growth_factor
-from fundloom.operators.joins import join_expanded
+from fundloom.operators.joins import join_expanded, join_summary
 from fundloom.operators.lots import match_oldest_first
-from fundloom.operators.series import whole_partition
-from fundloom.plans.flows import amount_of, signed_amount
+from fundloom.operators.series import up_to_here, whole_partition
+from fundloom.plans.flows import amount_of, signed_amount, transaction_month
 from fundloom.warehouse.cleaning import filled_navs
 from fundloom.warehouse.schema import LUMPSUM, REDEMPTION, SIP
 
@@ -102,6 +102,49 @@ def position_xirr(transactions: DataFrame, navs: DataFrame) -> DataFrame:
     return positions.select(*POSITION, "first_date", solved.alias("growth_factor"))
 
 
+def assets_rollforward(transactions: DataFrame, navs: DataFrame) -> DataFrame:
+    """Each scheme's assets and folios at every month end, and how much of the change was flows and how much the market.
+
+    A scheme has a row for every month from its first transaction to its last NAV. A folio is a position with units
+    left. Only the months in which a position opens or closes are counted, so positions are not expanded to all months.
+    """
+    inflow, outflow, units = F.col("inflow"), F.col("outflow"), F.col("units")
+    amounts = {
+        "inflow": amount_of(SIP, LUMPSUM),
+        "outflow": amount_of(REDEMPTION),
+        "units": signed_amount() / F.col("nav"),
+    }
+    totals = [exact_sum(inflow).alias("inflow"), exact_sum(outflow).alias("outflow"), F.sum(units).alias("units")]
+    priced = join_expanded(transactions, _daily_prices(navs), SCHEME_DAY).withColumns(amounts)
+    by_position = Window.partitionBy(*POSITION).orderBy("month")
+    is_open = (F.round(F.sum(units).over(up_to_here(by_position)), UNIT_DECIMALS) > 0).cast("int")
+    flows = (
+        priced.groupBy(*POSITION, transaction_month())
+        .agg(*totals)
+        .withColumn("is_open", is_open)
+        .withColumn("opened", F.col("is_open") - F.lag("is_open", default=0).over(by_position))
+        .groupBy("amfi_code", "month")
+        .agg(*totals, F.sum("opened").alias("opened"))
+    )
+
+    valued_on = F.least(F.last_day("transaction_date"), "valued_on")
+    month_ends = _daily_prices(navs).where(F.col("transaction_date") == valued_on)
+    month_ends = month_ends.select("amfi_code", transaction_month(), valued_on.alias("valued_on"), "nav")
+    by_scheme = Window.partitionBy("amfi_code").orderBy("month")
+    rolled = (
+        join_expanded(month_ends, flows, ["amfi_code", "month"], "left")
+        .withColumn("closing", F.sum(units).over(up_to_here(by_scheme)) * F.col("nav"))
+        .withColumn("folio_count", F.sum("opened").over(up_to_here(by_scheme)))
+        .where(F.col("closing").isNotNull())
+        .withColumn("opening", F.lag("closing", default=0.0).over(by_scheme))
+        .fillna(0.0, ["inflow", "outflow"])
+        .withColumn("market_gain", F.col("closing") - F.col("opening") - inflow + outflow)
+    )
+    figures = ("opening", "inflow", "outflow", "market_gain", "closing")
+    rupees = [round_half_away(F.col(name)).alias(f"{name}_inr") for name in figures]
+    return rolled.select("amfi_code", "month", "valued_on", *rupees, "folio_count")
+
+
 def sector_exposure(positions: DataFrame, holdings: DataFrame) -> DataFrame:
     """The money that each investor has in each sector, looking through ``valued_positions`` to the latest portfolios.
 
@@ -114,8 +157,7 @@ def sector_exposure(positions: DataFrame, holdings: DataFrame) -> DataFrame:
         .where((F.col("portfolio_date") == F.col("latest")) & F.col("weight_pct").isNotNull())
     )
     exposures = (
-        positions.where(F.col("value_inr") > 0)
-        .join(weights, "amfi_code")
+        join_summary(positions.where(F.col("value_inr") > 0), weights, ["amfi_code"])
         .groupBy("investor_id", "sector")
         .agg(
             F.sum(F.col("value_inr") * F.col("weight_pct") / 100).alias("exposure_inr"),

@@ -4,6 +4,8 @@ The folder is a loaded warehouse or a raw delivery, whose rows are then cleaned
 ``expense_vs_return``, which needs a column that the warehouse leaves out, and the two runs require a delivery.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.plans import exploration, flows, investors, performance, portfolios, positions, prices, reports, runs
@@ -24,6 +26,8 @@ from fundloom.warehouse.schema import (
 )
 from fundloom.warehouse.zones import ProcessedZone, RawZone, Warehouse, open_zone
 
+logger = logging.getLogger(__name__)
+
 
 def top_funds_by_aum(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five largest schemes by assets under management."""
@@ -94,9 +98,10 @@ def nav_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.nav_trend(zone.read(FACT_NAV), zone.read(DIM_FUND))
 
 
-def category_inflow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out net inflows by category and month, and save the long and wide forms in the shared folder."""
-    folder = scratch.new_folder(spark, "inflow-matrix")
+def category_inflow_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lay out net inflows by category and month, and save the long and wide forms, by default in the shared folder."""
+    folder = output_dir or scratch.new_folder(spark, "inflow-matrix")
+    logger.info("saving the long and wide forms of the inflow matrix in %s", folder)
     matrix = exploration.category_inflow_matrix(open_zone(spark, data_dir).read(CATEGORY_INFLOWS))
     saved = save(matrix, f"{folder}/category_inflow_matrix")
     runs.save_inflow_heatmap(saved, folder)
@@ -291,6 +296,17 @@ def investor_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.sector_exposure(investor_positions(spark, data_dir), holdings)
 
 
+def scheme_assets_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the monthly change in each scheme's assets into inflow, outflow and market movement."""
+    zone = open_zone(spark, data_dir)
+    return positions.assets_rollforward(zone.read(FACT_TRANSACTIONS), zone.observed_navs())
+
+
+def schemes_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pairs of schemes that the same investors buy."""
+    return investors.bought_together(open_zone(spark, data_dir).read(FACT_TRANSACTIONS))
+
+
 def portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the portfolios within each fund house overlap."""
     zone = open_zone(spark, data_dir)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fundloom.catalog import QUERIES
 from fundloom.operators.joins import join_summary
-from fundloom.plans import positions, queries
+from fundloom.plans import flows, positions, queries
 from tests.support import day, sample_dir
 
-JOBS = ("warehouse_reports_run", "exploratory_analysis_run", "category_inflow_matrix", "lookalike_scheme_groups")
+JOBS = ("warehouse_reports_run", "exploratory_analysis_run", "category_inflow_matrix")
+JOBS += ("lookalike_scheme_groups", "schemes_bought_together")
 LAZY = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__ and name not in JOBS]
 USING_PYTHON = ("house_return_correlation", "portfolio_overlap", "position_xirr")
 # Their one window without a key has a row per month, or the eight rows of a top list.
@@ -75,16 +76,32 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_summary(spark, as_if_large)
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_hot_scheme_day_is_split_when_transactions_are_priced(spark, as_if_large):
-    today = F.lit(day("2024-01-05"))
-    transactions = spark.range(0, 60_000, numPartitions=24).select(
+@pytest.mark.parametrize("forced", ["true", "false"])
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        positions.transaction_units,
+        positions.valued_positions,
+        positions.realised_gains,
+        positions.sector_exposure,
+        flows.net_flow_rollup,
+    ],
+)
+def test_a_hot_scheme_is_split_between_tasks(spark, setting, as_if_large, analysis, forced):
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", forced)
+    today = day("2024-01-05")
+    # Each of the two tables has the columns that any of the analyses reads from it. They are not written as plain
+    # constants, which the planner would take out of the join keys.
+    facts = {"transaction_date": today, "transaction_type": "Redemption", "amount_inr": 1.0, "value_inr": 1.0}
+    terms = {"date": today, "nav": 2.0, "category": "Debt", "portfolio_date": today, "sector": "IT", "weight_pct": 1.0}
+    investors = spark.range(0, 30_000, numPartitions=12).select(
         F.col("id").cast("string").alias("investor_id"),
-        today.alias("transaction_date"),
-        F.greatest(F.col("id") - 25_000, F.lit(0)).alias("amfi_code"),
-        F.lit("SIP").alias("transaction_type"),
-        F.lit(1.0).alias("amount_inr"),
+        F.greatest(F.col("id") - 12_500, F.lit(0)).alias("amfi_code"),
+        *[F.when(F.col("id") >= 0, value).alias(name) for name, value in facts.items()],
+    )
+    schemes = spark.range(100).select(
+        F.col("id").alias("amfi_code"), *[F.when(F.col("id") >= 0, value).alias(name) for name, value in terms.items()]
     )
-    navs = spark.range(100).select(F.col("id").alias("amfi_code"), today.alias("date"), F.lit(2.0).alias("nav"))
-    priced = positions.transaction_units(transactions, navs)
-    assert len(priced.collect()) == 60_000
-    assert "skew=true" in plan_of(priced)
+    result = analysis(investors, schemes)
+    assert result.collect()
+    assert "skew=true" in plan_of(result)

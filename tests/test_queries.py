@@ -13,7 +13,7 @@ from fundloom.warehouse.zones import RawZone, Warehouse
 from tests.support import assert_matches_sql, sample_dir
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
-NEEDING_CSV = ("csv_schema_inference", "narrow_type_check")
+NEEDING_CSV = ("csv_schema_inference", "narrow_type_check", "ingest_narrow_types")
 NEEDING_A_DELIVERY = ("expense_vs_return", "warehouse_reports_run", "exploratory_analysis_run")
 ANALYSES_OF_STORED_TABLES = [name for name in DEFINED if hasattr(plans, name) and name not in NEEDING_A_DELIVERY]
 
@@ -23,6 +23,7 @@ ROWS_WITHOUT_DATA = {
     "constraint_violations": 30,
     "foreign_key_orphans": 9,
     "cleaning_audit": 19,
+    "dataset_code_check": 11,
     "warehouse_reports_run": 10,
     "exploratory_analysis_run": 16,
 }

@@ -1,5 +1,7 @@
 """Small cases worked out by hand, which pin down the rules that a query and its SQL could both get wrong."""
 
+from math import sqrt
+
 import pytest
 
 from fundloom.catalog import QUERIES
@@ -72,3 +74,115 @@ def test_each_yearly_figure_is_the_last_one_known(answer):
         {"date": "2024-09-30", "fund_house": "H", "num_schemes": 9},
     ]
     assert_rows(answer("aum_latest_by_year", aum_by_fund_house=reports), [("H", 2024, day("2024-09-30"), None, 5.0, 9)])
+
+
+def test_risk_ratios_of_a_rise_and_a_fall(answer):
+    # Returns of +30% and -10% have a mean of 0.1, a variance of 0.08 and a mean squared loss of 0.005.
+    found = answer("scheme_risk_ratios", nav_history=january_prices(100, 130, 117))
+    assert_rows(found, [(1, 2, 100 * sqrt(0.08 * 252), 0.1 * sqrt(252 / 0.08), 0.1 * sqrt(252 / 0.005))])
+
+
+def test_a_scheme_that_doubles_its_index_and_adds_a_point_a_day(answer):
+    # The index moves by +10%, 0% and -10%, and the scheme by +21%, +1% and -19%: a daily deviation of 10 points.
+    levels = january_prices(100, 110, 110, 99)
+    closes = [{"index_name": "I", "date": row["date"], "close_value": row["nav"]} for row in levels]
+    prices = january_prices(100, 121, 122.21, 98.9901)
+    funds = [fund(1, benchmark="I")]
+    found = answer("scheme_alpha_beta", nav_history=prices, benchmark_indices=closes, fund_master=funds)
+    assert_rows(found, [(1, "I", 3, 252.0, 2.0, 10 * sqrt(252))])
+
+
+def test_the_scorecard_has_a_line_for_a_scheme_without_any_facts(answer):
+    found = answer(
+        "scheme_scorecard",
+        fund_master=[fund(code, sub_category="Liquid") for code in (1, 2, 3)],
+        scheme_performance=[
+            {"amfi_code": 1, "return_3yr_pct": "5", "aum_crore": 7.0},
+            {"amfi_code": 2, "return_3yr_pct": "6"},
+        ],
+        nav_history=january_prices(10, 12),
+        investor_transactions=[order("a", "2024-01-01", 1, *flow) for flow in [("SIP", 50.0), ("Redemption", 20.0)]],
+        portfolio_holdings=[*[holding(1, "2024-03-31", name, 1.0) for name in "XY"], holding(1, "2024-06-30", "Y", 1)],
+    )
+    expected = [
+        (1, 12.0, 1, 30.0, 1, 7.0, 5.0, 2),
+        (2, None, 0, 0.0, 0, None, 6.0, 1),
+        (3, None, 0, 0.0, 0, None, None, None),
+    ]
+    assert_rows(found.drop("scheme_name", "sub_category"), expected)
+
+
+def test_subtotals_count_an_investor_once(answer):
+    orders = [order("a", "2024-01-05", 1, "SIP", 10.0), order("a", "2024-01-06", 2, "Redemption", 4.0)]
+    found = answer("net_flow_rollup", investor_transactions=orders * 2, fund_master=[fund(1, category="Debt")])
+    by_category = [
+        ("category", 2024, 1, "Debt", 20.0, 0.0, 20.0, 1),
+        ("category", 2024, 1, "Unknown", 0.0, 8.0, -8.0, 1),
+    ]
+    levels = [("month", 2024, 1, None), ("year", 2024, None, None), ("total", None, None, None)]
+    assert_rows(found, by_category + [(*level, 20.0, 8.0, 12.0, 1) for level in levels])
+
+
+def test_a_redemption_neither_starts_nor_keeps_a_cohort(answer):
+    orders = [order(investor, "2023-12-15", 1, "SIP", 1.0) for investor in "ab"]
+    orders += [order("a", "2024-02-01", 2, "Lumpsum", 1.0)]
+    orders += [order("b", text, 1, "Redemption", 1.0) for text in ("2023-11-01", "2024-02-01")]
+    found = answer("investor_cohort_retention", investor_transactions=orders)
+    assert_rows(found, [(day("2023-12-01"), 0, 2, 2, 100.0), (day("2023-12-01"), 2, 1, 2, 50.0)])
+
+
+def test_exposure_looks_through_to_the_latest_portfolio(answer):
+    # Ten units are worth 200 in the end, of which 30% are in banks and 10% in steel.
+    latest = [("X", 20.0, "Banks"), ("Y", 10.0, "Banks"), ("Z", 10.0, "Steel")]
+    lots = [("2023-09-30", "W", 90.0, "Oil"), *[("2023-12-31", *lot) for lot in latest]]
+    found = answer(
+        "investor_sector_exposure",
+        nav_history=january_prices(10, 20),
+        investor_transactions=[order("a", "2024-01-01", 1, "SIP", 100.0)],
+        portfolio_holdings=[holding(1, *lot) | {"sector": sector} for *lot, sector in lots],
+    )
+    assert_rows(found, [("a", "Banks", 60.0, 1, 75.0), ("a", "Steel", 20.0, 1, 25.0)])
+
+
+def test_a_vendor_is_not_blamed_for_a_price_spike_or_for_the_distant_past(answer):
+    prices = [price(1, "2019-01-01", 200.0), *january_prices(100, 130, 1300, 117)]
+    vendor = [{"amfi_code": 1, "max_drawdown_pct": -12.0, "return_1yr_pct": "N/A"}]
+    found = answer("vendor_figure_gaps", nav_history=prices, scheme_performance=vendor, fund_master=[fund(1)])
+    figures = [("max_drawdown_pct", -12.0, -10.0, -2.0), ("return_1yr_pct", None, -41.5, None)]
+    figures.append(("std_dev_ann_pct", None, 100 * sqrt(0.08 * 252), None))
+    assert_rows(found.where("figure NOT LIKE '%3yr%'"), [(1, day("2024-01-04"), 1, *figure) for figure in figures])
+
+
+def test_assets_roll_forward_through_a_quiet_month(answer):
+    navs = {"2023-12-01": 9.0, "2024-01-10": 10.0, "2024-01-30": 12.0, "2024-02-15": 15.0, "2024-03-05": 20.0}
+    orders = [order(investor, "2024-01-10", 1, "SIP", 100.0) for investor in "ab"]
+    orders += [order("b", text, 1, "Redemption", 150.0) for text in ("2024-03-01", "2024-03-06")]
+    prices = [price(1, *nav) for nav in navs.items()]
+    found = answer("scheme_assets_rollforward", nav_history=prices, investor_transactions=orders)
+    expected = [
+        (day("2024-01-31"), 0.0, 200.0, 0.0, 40.0, 240.0, 2),
+        (day("2024-02-29"), 240.0, 0.0, 0.0, 60.0, 300.0, 2),
+        (day("2024-03-05"), 300.0, 0.0, 150.0, 50.0, 200.0, 1),
+    ]
+    assert_rows(found.drop("amfi_code", "month"), expected)
+
+
+def test_one_transaction_can_break_all_three_rules(answer):
+    funds = [fund(1, launch_date="2024-01-10", min_sip_amount=500)]
+    orders = [order("a", "2024-01-07", 1, "sip", 499.5), order("b", "2024-01-10", 1, "SIP", 500, kyc_status="Verified")]
+    found = answer("transaction_rule_breaches", fund_master=funds, investor_transactions=orders)
+    expected = [("a", "below_minimum", 0.5, None), ("a", "before_launch", None, 3), ("a", "kyc_pending", None, None)]
+    assert_rows(found.select("investor_id", "rule", "shortfall_inr", "days_early"), expected)
+
+
+def test_the_cost_line_leaves_out_unreadable_returns(answer):
+    # Through (0.5, 10), (1, 6) and (1.5, 8): the sums of squares are 0.5 and 8, and that of products is -1.
+    points = enumerate([(0.5, "10"), (1.0, " 6"), (1.5, "8"), (2.0, "--")])
+    vendor = [{"amfi_code": n, "category": "C", "expense_ratio_pct": x, "return_3yr_pct": y} for n, (x, y) in points]
+    assert_rows(answer("expense_return_fit", scheme_performance=vendor), [("C", 3, -2.0, 10.0, 0.25)])
+
+
+def test_filled_days_can_be_orphans_too(answer):
+    prices = [price(1, "2021-12-30", 1.0), price(1, "2022-01-01", 1.0), price(2, "2024-01-01", 1.0)]
+    found = answer("foreign_key_orphans", nav_history=[*prices, price(2, "2024-01-04", 1.0)], fund_master=[fund(1)])
+    assert_rows(found.where("checked_rows > 0"), [("fact_nav", "amfi_code", 7, 4, 1), ("fact_nav", "date", 7, 2, 2)])
