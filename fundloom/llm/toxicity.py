@@ -24,6 +24,7 @@ from fundloom.sources.parquet import stage
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 HASH_BITS = 22
+BLOCK_CHARS = 1 << 16
 
 # Every n-gram is credited with this many texts, shared between the classes by their size.
 SMOOTHING = 2.0
@@ -50,8 +51,8 @@ class Features:
         position_of[self.ngrams] = np.arange(len(self.ngrams))
 
         def vector(text: str) -> tuple[np.ndarray, np.ndarray]:
-            positions = position_of[hashed_ngrams(text)]
-            positions, counts = tally(positions[positions >= 0])
+            blocks = (position_of[ngrams] for ngrams in hashed_ngrams(text))
+            positions, counts = tally(np.concatenate([block[block >= 0] for block in blocks]))
             return positions, self.ratios[positions] * np.log1p(counts * RATE_CHARS / (len(text) + PADDING_CHARS))
 
         for texts in batches:
@@ -121,15 +122,17 @@ def train(
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
-def hashed_ngrams(text: str) -> np.ndarray:
-    """The hash bucket of every n-gram of a text, in lower case and with single spaces around its words."""
-    characters = np.frombuffer(f" {' '.join(text.lower().split())} ".encode("utf-32-le"), np.uint32)
-    hashes, buckets = characters * GOLDEN, []
-    for n in range(2, LONGEST_NGRAM + 1):
-        hashes = (hashes[:-1] ^ characters[n - 1 :]) * GOLDEN
-        if n >= SHORTEST_NGRAM:
-            buckets.append((hashes >> np.uint64(64 - HASH_BITS)).astype(np.int32))
-    return np.concatenate(buckets)
+def hashed_ngrams(text: str) -> Iterator[np.ndarray]:
+    """The hash buckets of all n-grams of a text, block by block, in lower case and with single spaces around words."""
+    spaced = f" {' '.join(text.lower().split())} "
+    for start in range(0, len(spaced), BLOCK_CHARS):
+        characters = np.frombuffer(spaced[start : start + BLOCK_CHARS + LONGEST_NGRAM].encode("utf-32-le"), np.uint32)
+        hashes, buckets = characters * GOLDEN, []
+        for n in range(2, LONGEST_NGRAM + 1):
+            hashes = (hashes[:-1] ^ characters[n - 1 :]) * GOLDEN
+            if n >= SHORTEST_NGRAM:
+                buckets.append(hashes[:BLOCK_CHARS] >> np.uint64(64 - HASH_BITS))
+        yield np.concatenate(buckets).view(np.int64)
 
 
 def _texts_per_ngram(examples: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def _texts_per_ngram(examples: DataFrame) -> DataFrame:
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_numpy(), strict=True):
                 # An n-gram that is indexed twice is still raised only once.
-                counts[label][hashed_ngrams(text.as_py())] += 1
+                counts[label][np.concatenate(list(hashed_ngrams(text.as_py())))] += 1
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
