@@ -1,6 +1,6 @@
 """A host's equivalence classes laid over one page: how they nest, which slots they leave, and where the article is."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 from fundloom.llm.html_tokens import Kind, Tokens
@@ -55,9 +55,7 @@ class Layout:
             if (own_choice := self._article()) is None:
                 return ""
             article_role = roles[own_choice]
-        inside = [False] * len(roles)
-        for at, role in enumerate(roles):
-            inside[at] = role == article_role or inside[self.parents[at]]
+        inside = self._passed_downwards([role == article_role for role in roles])
         chosen = {at for at in self.own_text if inside[at]}
         headlines = [at for at in self.own_text if kinds[self.parents[at]] == Kind.HEADLINE]
         if chosen and chosen.isdisjoint(headlines):
@@ -110,14 +108,21 @@ class Layout:
         return sorted(at for slot in slots.values() if not is_menu(slot) for at in slot)
 
     def _furniture(self) -> list[bool]:
-        """A suspect element wraps the article, and is no furniture, if it has a headline and most of the text."""
-        kinds, furniture = self.page.kinds, [False] * len(self.parents)
-        chars = self._summed_upwards(list(self.page.chars))
+        """A suspect element is spared as the article's wrapper if it has a headline and outweighs all unmarked text."""
+        kinds, chars = self.page.kinds, self._summed_upwards(list(self.page.chars))
         headlines = self._summed_upwards([kind == Kind.HEADLINE for kind in kinds])
-        for at, kind in enumerate(kinds):
-            marked = kind >= Kind.SUSPECT and (kind == Kind.FURNITURE or not headlines[at] or 2 * chars[at] <= chars[0])
-            furniture[at] = marked or furniture[self.parents[at]]
-        return furniture
+        marked = self._passed_downwards([kind >= Kind.SUSPECT for kind in kinds])
+        unmarked_chars = sum(count for count, is_marked in zip(self.page.chars, marked, strict=True) if not is_marked)
+
+        def wraps_article(at: int) -> bool:
+            return kinds[at] == Kind.SUSPECT and headlines[at] > 0 and chars[at] > unmarked_chars
+
+        return self._passed_downwards([kind >= Kind.SUSPECT and not wraps_article(at) for at, kind in enumerate(kinds)])
+
+    def _passed_downwards(self, flags: list[bool]) -> list[bool]:
+        for at, parent in enumerate(self.parents):
+            flags[at] |= flags[parent]
+        return flags
 
     def _summed_upwards(self, amounts: list) -> list:
         for at in range(len(amounts) - 1, 0, -1):

@@ -84,6 +84,7 @@ def test_odd_rows(spark):
         ("<form><div class='has-sidebar'><h1>Head</h1><div><p>Longer body</div><aside>Side", "Head\n\nLonger body"),
         ("<article><p>Short</article><div id=comments><article><p>A far longer comment</article></div>", "Short"),
         ("<div><p>A long list<ul><li>1<li>2</ul><table><tr><td>a<td>b</table>", "A long list\n\n1\n\n2\n\na\n\nb"),
+        ("<article class=social><h1>Head</h1><p>Body</article><div id=replies>A far longer reply", "Head\n\nBody"),
         ("<nav>Menu</nav><footer>Foot</footer>", ""),
         ("<p>1 < 2 <![odd[ x ]]>R&D</p><a href='cut", "1 < 2 R&D"),
     ],
