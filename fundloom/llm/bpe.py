@@ -81,6 +81,7 @@ class Encoder:
         left, right, rank, merged = np.array(merges, np.int32).reshape(-1, 4).T
         self.pairs = pd.Index(_pair_key(left, right))
         self.pair_ranks = np.append(rank, np.int32(NO_MERGE))
+        self.rank_of_pair = dict(zip(self.pairs.tolist(), rank.tolist(), strict=True))
         self.merged_by_rank = np.zeros(rank.max(initial=0) + 1, np.int32)
         self.merged_by_rank[rank] = merged
         self.byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
@@ -115,7 +116,7 @@ class Encoder:
             if special[word]:
                 own[0], own[1:] = self.special[words[word].as_py()], NO_PART
             else:
-                self._merge_by_heap(own)
+                own[:] = self._merge_by_heap(own.tolist())
         used = slots != NO_PART
         return list_array(slots[used], offsets_of(used)[offsets])
 
@@ -152,27 +153,27 @@ class Encoder:
         ranks[word, at] = self._rank(merged, parts[word, at + 1])
         return parts, ranks
 
-    def _merge_by_heap(self, parts: np.ndarray) -> None:
-        """Merge one long word in place. An entry of the heap is stale if its boundary has another rank by now."""
-        end = len(parts)
-        ranks = [*self._rank(parts[:-1], parts[1:]).tolist(), NO_MERGE]
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        heap = [(rank, at) for at, rank in enumerate(ranks) if rank != NO_MERGE]
+    def _merge_by_heap(self, parts: list[int]) -> list[int]:
+        """Merge one long word, leaving NO_PART in the spare places. Stale entries of the heap are passed over."""
+        parts = [NO_PART, *parts, NO_PART]
+        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+
+        def rank_after(at: int) -> int | None:
+            return self.rank_of_pair.get(parts[at] << 32 | parts[after[at]])
+
+        heap = [(rank, at) for at in range(len(parts) - 1) if (rank := rank_after(at)) is not None]
         heapq.heapify(heap)
         while heap:
             rank, at = heapq.heappop(heap)
-            if ranks[at] != rank:
+            if rank_after(at) != rank:
                 continue
             gone = after[at]
-            parts[at], parts[gone] = self.merged_by_rank[rank], NO_PART
-            ranks[at] = ranks[gone] = NO_MERGE
+            parts[at], parts[gone] = int(self.merged_by_rank[rank]), NO_PART
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
-                if left >= 0 and after[left] < end:
-                    key = int(parts[left]) << 32 | int(parts[after[left]])
-                    ranks[left] = int(self.pair_ranks[self.pairs.get_loc(key)]) if key in self.pairs else NO_MERGE
-                    if ranks[left] != NO_MERGE:
-                        heapq.heappush(heap, (ranks[left], left))
+                if (rank := rank_after(left)) is not None:
+                    heapq.heappush(heap, (rank, left))
+        return parts[1:-1]
 
 
 def _pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
