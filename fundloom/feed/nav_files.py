@@ -48,10 +48,10 @@ def fetch_to_files(
         # Opening files takes longer than their size suggests, so the tasks are counted by files. A scheme is still
         # one row here, which keeps its records together.
         tasks = max(math.ceil(scheme_count / FILES_PER_TASK), spark.sparkContext.defaultParallelism)
-        records = nav_records(fetched.repartition(tasks, "scheme_code"))
+        by_scheme = nav_records(fetched.repartition(tasks, "scheme_code")).select(*SCHEME_FILE_TYPES)
         writes = [
-            lambda: csv.write_by_key(records.select(*SCHEME_FILE_TYPES), "scheme_code", _schemes(output_dir), "scheme"),
-            lambda: csv.write(records.select(*RECORD_TYPES), _combined(output_dir)),
+            lambda: csv.write_by_key(by_scheme, "scheme_code", _schemes(output_dir), "scheme"),
+            lambda: csv.write(nav_records(fetched).select(*RECORD_TYPES), _combined(output_dir)),
         ]
         if scheme_count:
             map_concurrently(spark, call, writes)
