@@ -124,11 +124,11 @@ def _try_classes(pages: DataFrame, proposed: DataFrame) -> DataFrame:
         orders = [(n, None if n in layout.invalid else hash(tuple(order))) for n, order in layout.orders.items()]
         return {"host": host, "article": layout.vote(), "classes": orders}
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
             yield pa.RecordBatch.from_pylist(list(map(verdict, batch["host"].to_pylist(), _layouts(batch))), columns)
 
-    return pages.drop("counts").join(proposed, "host").mapInArrow(judge, VERDICT_COLUMNS)
+    return pages.drop("counts").join(proposed, "host").mapInArrow(examine, VERDICT_COLUMNS)
 
 
 def _templates(classes: DataFrame, verdicts: DataFrame, rule: TemplateRule) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundloom.llm.expressions import let, locate
+from fundloom.llm.expressions import locate
 
 
 @dataclass(frozen=True)

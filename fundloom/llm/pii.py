@@ -40,14 +40,15 @@ class Policy:
     """What to protect, and how strictly.
 
     A term occurs with an entity if it is one of the ``context_terms`` on either side of it, with no other entity in
-    between. It must do so in ``min_texts`` different texts: in a single text, every rare word would seem to disclose
-    everything. ``broader`` maps a lower-case term to its generalisation, or to null.
+    between, and must do so in ``min_texts`` different texts. One text is the cautious choice: most people are mentioned
+    only once, and a rare word beside their address is likely to be their name. ``broader`` maps a lower-case term to
+    its generalisation, or to null.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
     context_terms: int = 10
-    min_texts: int = 2
+    min_texts: int = 1
     broader: Callable[[Column], Column] = stem
 
 

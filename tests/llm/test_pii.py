@@ -81,7 +81,13 @@ def test_very_long_runs_neither_overflow_nor_hang(spark):
     }
 
 
-def test_disclosing_terms_are_generalised_or_removed(spark, crowd):
+def test_a_rare_word_beside_a_single_mention_goes_and_a_distant_one_stays(spark, crowd):
+    text = f"Faraway{' to' * 10} Hermit at lone@example.org"
+    result = sanitise(documents(spark, [(1, text), *crowd])).where("doc_id = 1")
+    assert result.first().text == f"Faraway{' to' * 10} [REDACTED] at [EMAIL]"
+
+
+def test_terms_that_disclose_in_two_texts_are_generalised_or_removed(spark, crowd):
     # "sta*" is common, so it hides "Stanwick". "qui*" and the short "Zed" give the address away as much as the names.
     cases = [
         (1, "Please write to Zed Quillfeather at zq@example.org or visit Stanwick. Quillfeather!"),
@@ -97,7 +103,8 @@ def test_disclosing_terms_are_generalised_or_removed(spark, crowd):
         (4, "Hermit at [EMAIL]"),
         (4, "Hermit at [EMAIL]"),
     ]
-    assert_rows(sanitise(documents(spark, cases + crowd)).select("doc_id", "text"), expected + crowd)
+    result = sanitise(documents(spark, cases + crowd), Policy(min_texts=2))
+    assert_rows(result.select("doc_id", "text"), expected + crowd)
 
 
 @pytest.mark.parametrize(("threshold", "text"), [(0.8, "[PATIENT] cli*"), (0.81, "[PATIENT] clinic")])
