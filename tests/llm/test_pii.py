@@ -66,7 +66,7 @@ def test_touching_overlapping_and_failing_matches(spark):
     ]
     rows = list(enumerate(texts)) + ODD_ROWS
     result = find_personal_data(documents(spark, rows))
-    found = [(row.doc_id, [span[:3] for span in row.spans]) for row in result.collect()]
+    found = [(row.doc_id, [span[:3] for span in row.spans if span.kind != "term"]) for row in result.collect()]
     assert_rows(found, [(doc_id, brute_force(text)) for doc_id, text in rows])
     assert_keeps_columns(result, "spans")
 
@@ -75,7 +75,7 @@ def test_very_long_runs_neither_overflow_nor_hang(spark):
     rows = [(1, "7" * 300_000 + " a@b.c"), (2, "x@y" + ".z" * 100_000), (3, "+" + "1 " * 100_000)]
     result = find_personal_data(documents(spark, rows)).collect()
     assert {row.doc_id: [span[:3] for span in row.spans] for row in result} == {
-        1: [("email", 300_001, 300_006)],
+        1: [("email", 300_001, 300_006), ("term", 0, 300_000)],
         2: [("email", 0, 200_003)],
         3: [],
     }
@@ -116,8 +116,8 @@ def test_disclosure_is_a_share_of_the_information_content(spark, threshold, text
     assert sanitise(documents(spark, rows), policy).where("doc_id = 1").first().text == text
 
 
-def test_overlaps_are_replaced_once_and_other_rows_stay(spark):
-    result = sanitise(documents(spark, [(1, "😀 +10.20.30.40 or 1.2.3.4@example.org"), *ODD_ROWS]))
-    assert_rows(result.select("doc_id", "text"), [(1, "😀 [PHONE] or [EMAIL]"), *ODD_ROWS])
+def test_overlaps_are_replaced_once_and_other_rows_stay(spark, crowd):
+    result = sanitise(documents(spark, [(1, "😀 +10.20.30.40 or 1.2.3.4@example.org"), *ODD_ROWS, *crowd]))
+    assert_rows(result.select("doc_id", "text"), [(1, "😀 [PHONE] or [EMAIL]"), *ODD_ROWS, *crowd])
     assert_keeps_columns(result)
     assert sanitise(documents(spark, [])).isEmpty()
