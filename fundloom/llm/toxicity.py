@@ -116,9 +116,10 @@ def train(
         features = _telling_ngrams(stage(_texts_per_ngram(examples), f"{folder}/counts"), max_features)
         if not len(features.ngrams):
             return ToxicityModel(features, np.zeros(0), _log_odds(toxic, count - toxic))
-        vectors = _labelled_vectors(examples, features).repartition(1 + count // EXAMPLES_PER_TASK)
+        vectors = stage(_labelled_vectors(examples, features), f"{folder}/vectors")
         # Standardising the features would undo their scaling.
-        fitted = LogisticRegression(regParam=penalty / count, standardization=False, tol=1e-5).fit(vectors)
+        regression = LogisticRegression(regParam=penalty / count, standardization=False, tol=1e-5)
+        fitted = regression.fit(vectors.coalesce(1 + count // EXAMPLES_PER_TASK))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
