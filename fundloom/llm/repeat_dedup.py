@@ -33,6 +33,9 @@ ANCHOR_SPACING = 32
 # The lengths of the substrings that choose a route, at the first cut and at each later one, as shares of a window.
 ROUTE_SHARES = (0.08, 0.8, 0.96, 1.0)
 
+# Shards shrink to give every shuffle partition one, but not below this size.
+SMALL_SHARD_BYTES = 1 << 16
+
 PIECES_PER_BATCH = 10_000
 PIECE_COLUMNS = "key binary, start long, end long, route long, piece binary"
 MARK_COLUMNS = "piece_key binary, low long, high long"
@@ -44,15 +47,14 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, shard_bytes: int
     Texts are taken as UTF-8, and null as empty. A byte is removed if it lies in a string of ``min_length`` bytes that
     also starts elsewhere, in any document and overlaps included. *Every* occurrence goes, and a repeated row is another
     occurrence. ``repeats`` lists the maximal removed runs by ``start`` and exclusive ``end``. A run may end inside a
-    character, so ``kept`` is binary. ``shard_bytes`` is about the amount of text in one index.
+    character, so ``kept`` is binary. An index gets about ``shard_bytes`` of text at most.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
     with workspace(documents.sparkSession, "repeats") as folder:
         pieces = stage(_suspect_pieces(documents, min_length), f"{folder}/pieces")
         copies = pieces.where(F.col("route").isNull()).select("key", "start", "end")
-        spread, size = _spread(pieces.where(F.col("route").isNotNull()), min_length, shard_bytes, folder)
-        shards = max(shuffle_partitions(documents.sparkSession), size // shard_bytes)
+        spread, shards = _spread(pieces.where(F.col("route").isNotNull()), min_length, shard_bytes, folder)
         spans = copies.union(_repeated_spans(spread, min_length, shards))
         by_text = keep(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeats")
 
@@ -104,20 +106,25 @@ def _cut(key: bytes, start: int, content: bytes, min_length: int, share: float)
 
 
 def _spread(pieces: DataFrame, min_length: int, shard_bytes: int, folder: str) -> tuple[DataFrame, int]:
-    """The same windows in pieces whose routes each fit a shard, and the total size of the distinct pieces."""
-    settled, size = [], 0
+    """The same windows in pieces whose routes each fit a shard, and the number of shards."""
+
+    def weigh(some: DataFrame, path: str) -> tuple[DataFrame, int, int]:
+        distinct = some.select("route", digest("piece"), F.length("piece").alias("bytes")).distinct()
+        routes = stage(distinct.groupBy("route").agg(F.sum("bytes").alias("bytes")), path)
+        return routes, *routes.agg(F.sum("bytes"), F.max("bytes")).fillna(0).first()
+
+    loads, size, heaviest = weigh(pieces, f"{folder}/loads")
+    limit = min(shard_bytes, max(SMALL_SHARD_BYTES, size // shuffle_partitions(pieces.sparkSession)))
+    settled = []
     for share in ROUTE_SHARES[1:]:
-        distinct = pieces.select("route", digest("piece"), F.length("piece").alias("bytes")).distinct()
-        loads = stage(distinct.groupBy("route").agg(F.sum("bytes").alias("bytes")), f"{folder}/loads-{share}")
-        is_heavy = F.col("bytes") > shard_bytes
-        total, heavy_routes = loads.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count_if(is_heavy)).first()
-        size += total
-        if not heavy_routes:
+        if heaviest <= limit:
             break
-        heavy = stage(loads.where(is_heavy).select("route"), f"{folder}/heavy-{share}")
+        heavy = stage(loads.where(F.col("bytes") > limit).select("route"), f"{folder}/heavy-{share}")
         settled.append(pieces.join(heavy, "route", "anti"))
         pieces = stage(_cut_again(pieces.join(heavy, "route", "semi"), min_length, share), f"{folder}/pieces-{share}")
-    return union_all([*settled, pieces]), size
+        loads, added, heaviest = weigh(pieces, f"{folder}/loads-{share}")
+        size += added
+    return union_all([*settled, pieces]), 1 + size // limit
 
 
 def _cut_again(pieces: DataFrame, min_length: int, share: float) -> DataFrame:
@@ -146,9 +153,9 @@ def _repeated_spans(pieces: DataFrame, min_length: int, shards: int) -> DataFram
         return pa.Table.from_pylist(marks, columns)
 
     keyed = pieces.withColumn("piece_key", digest("piece"))
-    distinct = keyed.groupBy(F.pmod("route", shards).alias("shard"), "piece_key", "piece").count()
-    # Indexing is slow for its bytes, so the partitions must not be merged by size.
-    marks = distinct.repartition(shards, "shard").groupBy("shard").applyInArrow(mark, MARK_COLUMNS)
+    distinct = keyed.groupBy(F.pmod("route", shards).cast("int").alias("shard"), "piece_key", "piece").count()
+    # Indexing is slow for its bytes, so every shard gets a task of its own.
+    marks = distinct.repartitionById(shards, "shard").groupBy("shard").applyInArrow(mark, MARK_COLUMNS)
     return keyed.join(marks, "piece_key").select("key", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
 
 
