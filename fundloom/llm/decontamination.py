@@ -5,6 +5,9 @@ deletions and substitutions of words. Case, punctuation and white space do not m
 are embedded and looked up in hash tables (see ``cgk``), and every collision is checked by an exact edit distance. So
 there are no false matches, exact copies are always found, and edited ones with the recall that is asked for.
 
+A window is not embedded if it has more word pairs that are foreign to the benchmark than the allowed edits could make.
+That loses no match, and spares most windows of a clean text.
+
 The corpus is not shuffled for the search: the items go to the documents, in blocks of a bounded size.
 """
 
