@@ -1,6 +1,8 @@
 """The data-quality report on a CSV delivery: one table of findings, ``(dataset, metric, item, value)``."""
 
 from collections.abc import Iterator
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,27 +30,41 @@ def write_quality_report(
     ``feed.replies.check_names``, whose mismatches are then included.
     """
     delivery = Delivery(spark, raw_dir)
-    profiles = map_concurrently(
-        spark, lambda dataset: profile_dataset(delivery, dataset, keep_codes=dataset is NAV_HISTORY), WAREHOUSE_DATASETS
-    )
-    loaded = {profile.dataset: profile for profile in profiles if profile.status == LOADED}
+    plain = [dataset for dataset in WAREHOUSE_DATASETS if dataset not in (FUND_MASTER, NAV_HISTORY)]
+    checks = [partial(_check_register, delivery), partial(_check_names, name_checks)]
+    checks += [partial(profile_dataset, delivery, dataset) for dataset in plain]
+    (funds, history, about_register), about_names, *profiles = map_concurrently(spark, call, checks)
+    profiles += [funds, history]
 
     measured = [(profile.dataset.name, *finding) for profile in profiles for finding in _measurements(profile)]
     sections = [literal_table(spark, measured, "dataset string, metric string, item string, value bigint")]
-    if FUND_MASTER in loaded:
-        sections.extend(_register_findings(loaded[FUND_MASTER].rows))
-    if FUND_MASTER in loaded and NAV_HISTORY in loaded:
-        sections.extend(_coverage_findings(loaded[FUND_MASTER].rows, loaded[NAV_HISTORY].codes))
-    if name_checks is not None:
-        mismatches = name_checks.where(~F.col("name_matches"))
-        sections.append(_findings(mismatches, NAV_REQUESTS, "name_mismatch", F.lit(1), item=F.col("scheme_code")))
-
+    sections += about_register + about_names
     statuses = [(profile.dataset.name, profile.status, profile.error) for profile in profiles]
     load_status = literal_table(spark, statuses, "dataset string, status string, error string")
     tables = {"findings": union_all(sections), "load_status": load_status}
     return map_concurrently(spark, lambda name: save(tables[name].hint("rebalance"), f"{report_dir}/{name}"), tables)[0]
 
 
+def _check_register(delivery: Delivery) -> tuple[Profile, Profile, list[DataFrame]]:
+    """Profile the register and the prices, and compare them while the larger datasets are still being read."""
+    loads = [partial(profile_dataset, delivery, FUND_MASTER), partial(profile_dataset, delivery, NAV_HISTORY, True)]
+    funds, history = map_concurrently(delivery.spark, call, loads)
+    if funds.status != LOADED:
+        return funds, history, []
+    sections = list(_register_findings(funds.rows))
+    if history.status == LOADED:
+        sections.extend(_coverage_findings(funds.rows, history.codes))
+    return funds, history, [scratch.checkpoint(union_all(sections).hint("rebalance"))]
+
+
+def _check_names(name_checks: DataFrame | None) -> list[DataFrame]:
+    if name_checks is None:
+        return []
+    mismatches = name_checks.where(~F.col("name_matches"))
+    findings = _findings(mismatches, NAV_REQUESTS, "name_mismatch", F.lit(1), item=F.col("scheme_code"))
+    return [scratch.checkpoint(findings.hint("rebalance"))]
+
+
 def _findings(
     rows: DataFrame, dataset: Dataset, metric: str | Column, value: Column, item: str | Column = ""
 ) -> DataFrame:

@@ -15,7 +15,7 @@ TUNING = {
     # Split a hot join key even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Write a handful of output partitions side by side instead of sorting the rows by partition first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Share even a few megabytes of input or shuffle between the cores; they may be well-compressed JSON.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

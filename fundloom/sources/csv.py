@@ -83,7 +83,11 @@ def convert(field: Column, kind: str) -> Column:
     if kind not in INTEGER_TYPES + FLOAT_TYPES:
         return null_if_missing(field).try_cast(kind)
     if kind in FLOAT_TYPES:
-        return F.when(is_written_as(field, NUMBER_PATTERN), field.try_cast(kind))
+        # Nearly every field ends in a digit, and then the cast can be wrong only about hexadecimal. That is far cheaper
+        # to test than the pattern.
+        ends_in_digit = F.substring(field.cast("binary"), -1, 1).between(b"0", b"9")
+        is_plain = ends_in_digit & ~field.contains("x") & ~field.contains("X")
+        return F.when(is_plain | is_written_as(field, NUMBER_PATTERN), field.try_cast(kind))
     number = convert(field, "double")
     from_decimal = F.when(number == F.rint(number), number.try_cast(kind))
     return F.coalesce(F.when(~field.contains("."), null_if_missing(field).try_cast(kind)), from_decimal)

@@ -40,8 +40,7 @@ def add_delivery(
 
 
 def _add(screened: Screened, warehouse: Warehouse, batch: str) -> LoadReport:
-    table = screened.table
-    rows, rejected = screened.settle_keys()
+    table, rows, rejected = screened.table, screened.kept, screened.rejected
     if table is FACT_NAV and warehouse.batches(table):
         rows, contradicting = _beyond_stored_days(rows, warehouse.read(table), screened.folder)
         rejected = rejected.union(as_rejected(table, contradicting, ALREADY_STORED))

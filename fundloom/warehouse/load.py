@@ -63,19 +63,21 @@ def load_tables(
     if processed and files.same_place(spark, processed.folder, raw.folder):
         raise ValueError("the processed folder must differ from the raw folder, whose files it would replace")
     export = processed.replace if processed else lambda table, rows: None
-    delivered, reports = [table for table in tables if table.source], {}
-
-    def publish(screened: Screened) -> None:
-        reports[screened.table] = _publish(screened, export, warehouse)
-
+    delivered = [table for table in tables if table.source]
     with scratch.temporary_folder(spark, "staging") as folder:
-        staged = map_concurrently(spark, lambda table: screen(table, raw.delivery, folder), delivered)
-        dimensions = [partial(publish, item) for item in staged if item.table in DIMENSIONS]
-        if DIM_DATE in tables:
-            calendar = calendar_dim(spark, calendar_span)
-            dimensions += [partial(write, DIM_DATE, calendar) for write in (export, warehouse.replace)]
-        map_concurrently(spark, call, dimensions)
-        map_concurrently(spark, publish, [item for item in staged if item.table not in DIMENSIONS])
+
+        def prepare(table: Table) -> Callable[[], LoadReport]:
+            screened = screen(table, raw.delivery, folder)
+            key = table.surrogate_key
+            numbered, last_id = with_consecutive_ids(screened.kept, key) if key else (screened.kept, 0)
+            return partial(_publish, screened, numbered, last_id, export, warehouse)
+
+        writers = dict(zip(delivered, map_concurrently(spark, prepare, delivered), strict=True))
+        writers[DIM_DATE] = partial(_publish_calendar, calendar_span, export, warehouse)
+        reports = {}
+        for dimensions in (True, False):
+            layer = [table for table in tables if (table in DIMENSIONS) == dimensions]
+            reports.update(zip(layer, map_concurrently(spark, call, map(writers.get, layer)), strict=True))
     return {table: reports[table] for table in delivered}
 
 
@@ -103,23 +105,29 @@ def reconcile(reports: Mapping[Table, LoadReport], processed: ProcessedZone, war
     return literal_table(warehouse.spark, map(compare, reports), ddl)
 
 
-def _publish(screened: Screened, export: Export, warehouse: Warehouse) -> LoadReport:
+def _publish_calendar(span: tuple[date, date], export: Export, warehouse: Warehouse) -> None:
+    calendar = calendar_dim(warehouse.spark, span)
+    map_concurrently(warehouse.spark, lambda write: write(DIM_DATE, calendar), [export, warehouse.replace])
+
+
+def _publish(screened: Screened, numbered: DataFrame, last_id: int, export: Export, warehouse: Warehouse) -> LoadReport:
     table, tally = screened.table, Observation()
-    rows, rejected = screened.settle_keys()
 
-    def store() -> None:
-        numbered, last_id = with_consecutive_ids(rows, table.surrogate_key) if table.surrogate_key else (rows, 0)
-        warehouse.replace(table, counting_stored(table, numbered, tally), last_id)
+    def store(rows: DataFrame) -> None:
+        warehouse.replace(table, counting_stored(table, rows, tally), last_id)
 
     def store_and_export_navs() -> None:
         """The export is made from the table, so that the days are filled only once."""
-        warehouse.replace(table, counting_stored(table, cleaning.filled_navs(rows), tally))
+        store(cleaning.filled_navs(numbered))
         export(table, warehouse.read(table))
 
-    steps = [store_and_export_navs] if table is FACT_NAV else [store, partial(export, table, rows)]
+    if table is FACT_NAV:
+        steps = [store_and_export_navs]
+    else:
+        steps = [partial(store, numbered), partial(export, table, screened.kept)]
     if table is FACT_PERFORMANCE:
         steps.append(partial(_save_unusual_expenses, screened.valid, warehouse))
-    steps.append(partial(save_rejected, warehouse, table, rejected))
+    steps.append(partial(save_rejected, warehouse, table, screened.rejected))
     *_, by_reason = map_concurrently(warehouse.spark, call, steps)
     report = screened.report(by_reason, **tally.get)
     logger.log(logging.WARNING if report.needs_attention else logging.INFO, "%s", report)

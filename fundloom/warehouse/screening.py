@@ -61,29 +61,23 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Screened:
-    """A dataset after its one pass over the raw data. Its rows lie in a staging ``folder``."""
+    """A dataset after its one pass over the raw data, which has left its rows in a staging ``folder``.
+
+    Attributes:
+        valid: The standardised rows that have all their required values.
+        kept: Those of them to store, one per key and without any filled days.
+        rejected: All other rows, each with its ``reject_reason`` and as a JSON ``record``.
+    """
 
     table: Table
     folder: str
     valid: DataFrame
-    invalid: DataFrame
+    kept: DataFrame
+    rejected: DataFrame
     raw_rows: int
     defaulted: Mapping[str, int]
     unreadable: Mapping[str, int]
 
-    def settle_keys(self) -> tuple[DataFrame, DataFrame]:
-        """The rows to store, without any filled days, and all rejected rows, now with those that share a key."""
-        if not (key := self.table.primary_key):
-            return self.valid, self.invalid
-        if self.table is FACT_NAV:
-            # One grouping of the prices gives both the agreed days and the disputed ones.
-            ranges = stage(value_range(self.valid, key, "nav"), f"{self.folder}/ranges")
-            kept, disputed = undisputed(ranges, "nav"), ranges.where(F.col("low") < F.col("high"))
-        else:
-            kept, disputed = unique_rows(self.valid, key), repeated_keys(self.valid, key)
-        conflicts = join_summary(self.valid, disputed, key, "left_semi")
-        return kept, self.invalid.union(as_rejected(self.table, conflicts, KEY_CONFLICT))
-
     def report(self, rejected: Mapping[str, int], stored_rows: int, filled_rows: int) -> LoadReport:
         """The account of these rows once they have been stored."""
         counts = self.raw_rows, rejected, self.defaulted, filled_rows, stored_rows, self.unreadable
@@ -97,28 +91,36 @@ def screen(table: Table, delivery: Delivery, staging: str) -> Screened:
     absent = {name: cleaning.recognised_value(table, name).isNull() for name in table.defaults}
     counted = {f"defaulted {name}": is_valid & is_absent for name, is_absent in absent.items()}
     counted |= {f"unreadable {name}": csv.is_unreadable(F.col(ORIGINAL)[name], F.col(name)) for name in converted}
-    screened = (
-        raw.withColumn("reject_reason", cleaning.reject_reason(table))
-        .observe(tally, F.count("*").alias("rows"), *[F.count_if(case).alias(name) for name, case in counted.items()])
-        .select(
-            *cleaning.standard_columns(table),
-            "reject_reason",
-            F.when(~is_valid, _as_json(F.col(ORIGINAL))).alias("record"),
-            F.when(is_valid, "valid").otherwise("invalid").alias("status"),
-        )
+    screened = raw.withColumn("reject_reason", cleaning.reject_reason(table)).select(
+        *cleaning.standard_columns(table),
+        "reject_reason",
+        F.when(~is_valid, _as_json(F.col(ORIGINAL))).alias("record"),
+        F.when(is_valid, "valid").otherwise("invalid").alias("status"),
+        *[case.alias(name) for name, case in counted.items()],
     )
+    observed = screened.observe(tally, F.count("*").alias("rows"), *[F.count_if(name).alias(name) for name in counted])
     folder = f"{staging}/{table.name}"
-    stored = stage(screened, f"{folder}/rows", "status")
+    stored = stage(observed.drop(*counted), f"{folder}/rows", "status")
+    valid = stored.where(F.col("status") == "valid").select(*table.cleaned_types)
+    kept, rejected = valid, stored.where(F.col("status") == "invalid").select("reject_reason", "record")
+    if table.primary_key:
+        kept, conflicts = _settle_keys(table, valid, folder)
+        rejected = rejected.union(as_rejected(table, conflicts, KEY_CONFLICT))
     counts = tally.get
-    return Screened(
-        table,
-        folder,
-        valid=stored.where(F.col("status") == "valid").select(*table.cleaned_types),
-        invalid=stored.where(F.col("status") == "invalid").select("reject_reason", "record"),
-        raw_rows=counts["rows"],
-        defaulted={name: counts[f"defaulted {name}"] for name in table.defaults},
-        unreadable={name: count for name in converted if (count := counts[f"unreadable {name}"])},
-    )
+    defaulted = {name: counts[f"defaulted {name}"] for name in table.defaults}
+    unreadable = {name: count for name in converted if (count := counts[f"unreadable {name}"])}
+    return Screened(table, folder, valid, kept, rejected, counts["rows"], defaulted, unreadable)
+
+
+def _settle_keys(table: Table, valid: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """One row for each undisputed key, and all rows of the disputed ones."""
+    if table is FACT_NAV:
+        # One grouping of the prices gives both the agreed days and the disputed ones.
+        ranges = stage(value_range(valid, table.primary_key, "nav"), f"{folder}/ranges")
+        kept, disputed = undisputed(ranges, "nav"), ranges.where(F.col("low") < F.col("high"))
+    else:
+        kept, disputed = unique_rows(valid, table.primary_key), repeated_keys(valid, table.primary_key)
+    return kept, join_summary(valid, disputed, table.primary_key, "left_semi")
 
 
 def as_rejected(table: Table, rows: DataFrame, reason: str) -> DataFrame:
