@@ -20,7 +20,7 @@ def write_corpus(spark, folder, rows, labels, items):
 
 def test_each_stage_takes_effect_and_keeps_the_rest(spark, tmp_path):
     rows = [(n, f"{prose(n, 5)} {'vrox you vrox' * (n < 20)}") for n in range(80)] + ODD_ROWS
-    rows += [(101, f"{prose(50, 5)} more"), (102, f"{prose(102, 3)} {prose(500, 2)}"), (103, "Ask me@example.org now")]
+    rows += [(101, f"{prose(50, 5)} more"), (102, f"{prose(102, 3)} {prose(500, 2)}"), (103, "Zed: me@example.org")]
     folder = write_corpus(spark, tmp_path, rows, [(n, int(n < 20)) for n in range(80)], [(1, prose(500, 2))])
     docs, dropped = spark.read.parquet(f"{folder}/documents.parquet"), []
     schema = docs.schema
@@ -30,7 +30,7 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, tmp_path):
         docs = stage(apply(spark, docs, folder), f"{folder}/{name}")
         dropped.append({row.doc_id for row in before - Counter(docs.select("doc_id").collect())})
     assert dropped == [set(range(20)), {101, 9004, 9006}, {102}, set(), set()]
-    assert docs.where("doc_id = 103").first().decoded_sha256 == hashlib.sha256(b"Ask [EMAIL] now").hexdigest()
+    assert docs.where("doc_id = 103").first().decoded_sha256 == hashlib.sha256(b"[REDACTED]: [EMAIL]").hexdigest()
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
