@@ -63,7 +63,8 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     A text without repeats, a null one too, stays exactly as it is. The new columns replace any of the same names.
     """
     with workspace(documents.sparkSession, "sentence-spans") as folder:
-        repeats = keep(_later_occurrences(stage(_all_spans(documents, rule), f"{folder}/spans")), "repeated-spans")
+        all_spans = stage(_all_spans(documents, rule), f"{folder}/all")
+        repeats = keep(_later_occurrences(stage(_recurring(all_spans), f"{folder}/recurring")), "repeated-spans")
 
     key, spans, rest = (spare_name(documents, name) for name in ("key", "spans", "rest"))
     marked = documents.withColumn(key, row_key(text_key())).join(repeats.toDF(key, spans), key, "left")
@@ -91,12 +92,18 @@ def _all_spans(documents: DataFrame, rule: SpanRule) -> DataFrame:
     return spanned.select("doc_id", "key", F.inline_outer("all")).where(F.col("hash").isNotNull())
 
 
+def _recurring(spans: DataFrame) -> DataFrame:
+    """Leave out the spans that occur once, which are most. Counting them takes only a short form of their hash."""
+    keyed = spans.withColumn("short", F.xxhash64("hash"))
+    counts = keyed.groupBy("short").count()
+    return join_summary(keyed, counts.where(F.col("count") > 1), ["short"], "left_semi").drop("short")
+
+
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     """Per document ``key``, its spans that have occurred before."""
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "start")
-    firsts = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    repeated = join_summary(spans, firsts.where(F.col("occurrences") > 1), ["hash"])
-    later = repeated.where(place > F.col("first"))
+    firsts = spans.groupBy("hash").agg(F.min(place).alias("first"))
+    later = join_summary(spans, firsts, ["hash"]).where(place > F.col("first"))
     return later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
