@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 SLICE_BYTES = 4 << 20
+SMALL_BATCH_ROWS = 500
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -81,6 +82,11 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts.slice(start, length)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a few hundred at a time, for work that makes Python objects of them."""
+    return (batch.slice(at, SMALL_BATCH_ROWS) for batch in batches for at in range(0, len(batch), SMALL_BATCH_ROWS))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words between ASCII white space of all the texts in one array, and the offsets of each text's words."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.llm.arrays import arrow_schema, python_lists
+from fundloom.llm.arrays import arrow_schema, python_lists, small_batches
 from fundloom.llm.corpus import keep, or_empty, workspace
 from fundloom.llm.html_tokens import Kind, Tokens, tokenise
 from fundloom.llm.page_layout import Layout
@@ -28,7 +28,6 @@ from fundloom.operators.joins import join_summary
 from fundloom.sources.parquet import stage
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-PAGES_PER_BATCH = 500
 
 PARSED_COLUMNS = (
     "roles array<long>, kinds array<tinyint>, chars array<int>, link_chars array<int>, blocks array<string>, "
@@ -65,7 +64,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
         templates = keep(_templates(classes, verdicts, rule), "page-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             articles = zip(_layouts(batch), batch["article"].to_pylist(), strict=True)
             texts = pa.array([layout.main_text(role) for layout, role in articles], pa.string())
             yield batch.select(["page_id", "url"]).append_column("text", texts)
@@ -83,7 +82,7 @@ def _parse(pages: DataFrame) -> DataFrame:
         return tokens._asdict() | {"counts": [occurrences.pop(role, 0) for role in tokens.roles]}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             tokens = pa.RecordBatch.from_pylist(list(map(parse_page, batch["html"].to_pylist())), columns)
             known = batch.drop_columns("html")
             yield pa.record_batch(known.columns + tokens.columns, known.column_names + tokens.column_names)
@@ -125,7 +124,7 @@ def _try_classes(pages: DataFrame, proposed: DataFrame) -> DataFrame:
         return {"host": host, "article": layout.vote(), "classes": orders}
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_pylist(list(map(verdict, batch["host"].to_pylist(), _layouts(batch))), columns)
 
     return pages.drop("counts").join(proposed, "host").mapInArrow(examine, VERDICT_COLUMNS)
@@ -150,9 +149,5 @@ def _layouts(batch: pa.RecordBatch) -> Iterator[Layout]:
     return map(Layout, pages, templates)
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, PAGES_PER_BATCH) for batch in batches for at in range(0, len(batch), PAGES_PER_BATCH))
-
-
 def _identity_columns(pages: DataFrame) -> str:
     return f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string"

@@ -6,7 +6,7 @@ after a few examples, while it needs much evidence for all others. Character n-g
 over to inflected, compounded and misspelt words in any language.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from fundloom.llm.arrays import GOLDEN, tally
+from fundloom.llm.arrays import GOLDEN, small_batches, tally
 from fundloom.llm.corpus import or_empty, workspace
 from fundloom.sources.parquet import stage
 
@@ -45,8 +45,8 @@ class Features:
     ngrams: np.ndarray
     ratios: np.ndarray
 
-    def vectors(self, batches: Iterator[pa.Array]) -> Iterator[Iterator[tuple[np.ndarray, np.ndarray]]]:
-        """For each batch of texts, each text's sparse vector as ascending positions and values."""
+    def vectoriser(self) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+        """A function from a text to its sparse vector, as ascending positions and values. A task makes it once."""
         position_of = np.full(1 << HASH_BITS, -1, np.int32)
         position_of[self.ngrams] = np.arange(len(self.ngrams))
 
@@ -55,8 +55,7 @@ class Features:
             positions, counts = tally(np.concatenate([block[block >= 0] for block in blocks]))
             return positions, self.ratios[positions] * np.log1p(counts * RATE_CHARS / (len(text) + PADDING_CHARS))
 
-        for texts in batches:
-            yield (vector(text.as_py()) for text in texts)
+        return vector
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for vectors in self.features.vectors(batches):
+            vector = self.features.vectoriser()
+            for texts in batches:
+                vectors = (vector(text.as_py()) for text in texts)
                 yield pa.array([(self.weights[at] * values).sum() for at, values in vectors], pa.float64())
 
         return 1 / (1 + F.exp(-(margin(or_empty(text)) + self.intercept)))
@@ -175,8 +176,9 @@ def _labelled_vectors(examples: DataFrame, features: Features) -> DataFrame:
     vector_type, size = to_arrow_type(VectorUDT.sqlType()), len(features.ngrams)
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            [vectors] = features.vectors([batch["text"]])
+        vector = features.vectoriser()
+        for batch in small_batches(batches):
+            vectors = map(vector, batch["text"].to_pylist())
             sparse = [{"type": 0, "size": size, "indices": at, "values": values} for at, values in vectors]
             yield pa.record_batch({"label": batch["label"], "features": pa.array(sparse, vector_type)})
 
