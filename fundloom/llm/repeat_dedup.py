@@ -51,9 +51,9 @@ def remove_repeats(documents: DataFrame, min_length: int = 400, shard_bytes: int
     with workspace(documents.sparkSession, "repeats") as folder:
         pieces = stage(_suspect_pieces(documents, min_length), f"{folder}/pieces")
         copies = pieces.where(F.col("route").isNull()).select("key", "start", "end")
-        spread, size = _spread(pieces.where(F.col("route").isNotNull()), min_length, shard_bytes, folder)
+        spread, size, copied = _spread(pieces.where(F.col("route").isNotNull()), min_length, shard_bytes, folder)
         shards = max(shuffle_partitions(documents.sparkSession), size // shard_bytes)
-        spans = copies.union(_repeated_spans(spread, min_length, shards))
+        spans = union_all([copies, *copied, _repeated_spans(spread, min_length, shards)])
         by_text = keep(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeats")
 
     key, found, rest = (spare_name(documents, name) for name in ("key", "found", "rest"))
@@ -103,9 +103,14 @@ def _cut(key: bytes, start: int, content: bytes, min_length: int, share: float)
             yield {"key": key, "start": start + low, "route": routes[low], "piece": piece}
 
 
-def _spread(pieces: DataFrame, min_length: int, shard_bytes: int, folder: str) -> tuple[DataFrame, int]:
-    """The same windows in pieces whose routes each fit a shard, and the total size of the distinct pieces."""
-    settled, size = [], 0
+def _spread(
+    pieces: DataFrame, min_length: int, shard_bytes: int, folder: str
+) -> tuple[DataFrame, int, list[DataFrame]]:
+    """Pieces whose routes each fit a shard, their distinct bytes, and the spans of any copies that were left out.
+
+    Equal pieces repeat as a whole, so only one of them is cut again, for the other pieces to be matched against.
+    """
+    settled, size, copied = [], 0, []
     for share in ROUTE_SHARES[1:]:
         distinct = pieces.select("route", digest("piece"), F.length("piece").alias("bytes")).distinct()
         loads = stage(distinct.groupBy("route").agg(F.sum("bytes").alias("bytes")), f"{folder}/loads-{share}")
@@ -116,8 +121,13 @@ def _spread(pieces: DataFrame, min_length: int, shard_bytes: int, folder: str) -
             break
         heavy = stage(loads.where(is_heavy).select("route"), f"{folder}/heavy-{share}")
         settled.append(pieces.join(heavy, "route", "anti"))
-        pieces = stage(_cut_again(pieces.join(heavy, "route", "semi"), min_length, share), f"{folder}/pieces-{share}")
-    return union_all([*settled, pieces]), size
+        crowded = pieces.join(heavy, "route", "semi")
+        once = crowded.groupBy("piece").agg(F.count("*").alias("count"), F.min(F.struct("key", "start")).alias("first"))
+        once = stage(once.select("piece", "count", "first.*"), f"{folder}/once-{share}")
+        equal = crowded.join(once.where(F.col("count") > 1), "piece", "semi")
+        copied.append(equal.select("key", "start", (F.col("start") + F.length("piece")).alias("end")))
+        pieces = stage(_cut_again(once, min_length, share), f"{folder}/pieces-{share}")
+    return union_all([*settled, pieces]), size, copied
 
 
 def _cut_again(pieces: DataFrame, min_length: int, share: float) -> DataFrame:
@@ -149,7 +159,8 @@ def _repeated_spans(pieces: DataFrame, min_length: int, shards: int) -> DataFram
     distinct = keyed.groupBy(F.pmod("route", shards).alias("shard"), "piece_key", "piece").count()
     # Indexing is slow for its bytes, so the partitions must not be merged by size.
     marks = distinct.repartition(shards, "shard").groupBy("shard").applyInArrow(mark, MARK_COLUMNS)
-    return keyed.join(marks, "piece_key").select("key", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
+    start, end = (F.col("start") + F.col(offset) for offset in ("low", "high"))
+    return keyed.join(marks, "piece_key").select("key", start.alias("start"), end.alias("end"))
 
 
 def _without(content: Column, ordered_spans: Column) -> Column:
