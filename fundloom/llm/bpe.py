@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import list_array, offsets_of, slices
 from fundloom.llm.corpus import or_empty
-from fundloom.llm.vocabulary import Vocabulary
+from fundloom.llm.vocabulary import RECENT_CODE_POINTS, Vocabulary, character_class
 
 # Scanning takes quadratic time, so the boundaries of a longer word are kept in a heap. The result is the same.
 SHORT_WORD_BYTES = 128
@@ -27,6 +27,8 @@ MAX_VOCABULARY = 1 << 21
 NO_PART = -1
 NO_MERGE = np.iinfo(np.int32).max
 
+RECENT_CHARACTER = character_class(RECENT_CODE_POINTS)
+
 
 class Tokenizer:
     """Encodes and decodes columns with one vocabulary, which goes to every task and may have 2^21 ids."""
@@ -92,16 +94,22 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words = pa.array((self._words(text) for text in texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+        has_recent = pc.match_substring_regex(texts, RECENT_CHARACTER).to_pylist()
+        words = pa.array(map(self._words, texts.to_pylist(), has_recent), pa.list_(pa.string()), size=len(texts))
         distinct = words.flatten().dictionary_encode()
         encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
         return list_array(encoded.values, encoded.offsets.to_numpy()[words.offsets.to_numpy()])
 
-    def _words(self, text: str) -> list[str]:
+    def _words(self, text: str, has_recent: bool) -> list[str]:
+        split = self._split_at_recent if has_recent else self.word.findall
         if not any(token in text for token in self.special):
-            return self.word.findall(text)
+            return split(text)
         pieces = self.any_special.split(text)
-        return [word for piece in pieces for word in ([piece] if piece in self.special else self.word.findall(piece))]
+        return [word for piece in pieces for word in ([piece] if piece in self.special else split(piece))]
+
+    def _split_at_recent(self, text: str) -> list[str]:
+        as_symbols = regex.sub(RECENT_CHARACTER, "#", text)
+        return [text[word.start() : word.end()] for word in self.word.finditer(as_symbols)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         lengths = pc.binary_length(words).to_numpy()

@@ -3,9 +3,11 @@
 import hashlib
 import os
 import random
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 import tokenizers
 from hypothesis import given, settings
@@ -60,6 +62,18 @@ def test_any_text_gets_the_same_ids(encoder, library, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
 
 
+def every_letter_digit_and_space():
+    """Each before a contraction, whose apostrophe joins the word before it only if that is made of symbols."""
+    characters = regex.findall(r"[\p{L}\p{N}\p{Z}\p{Cc}\p{Cf}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    return [" ".join(f"{one}'s" for one in characters[at : at + 100]) for at in range(0, len(characters), 100)]
+
+
+def test_every_character_is_classed_as_the_library_classes_it(encoder, library):
+    texts = every_letter_digit_and_space()
+    results = zip(texts, encoder.encode(pa.array(texts)).to_pylist(), strict=True)
+    assert [hex(ord(text[0])) for text, ids in results if ids != library.encode(text).ids] == []
+
+
 def test_broken_and_unknown_ids_decode_alike(spark, library):
     half_a_character = library.encode("😀").ids[:1]
     lists = [half_a_character, [64, *half_a_character, 64], [50256], [64, 99999, 65], []]
@@ -78,7 +92,9 @@ def test_a_rank_file_encodes_as_its_own_library_does():
     vocabulary = read_rank_file(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     theirs = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ids, special_tokens={})
     texts = [text for (text,) in sample_rows("documents", "text", scale="sf0.001")] + ["Привет, 世界!"]
-    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(theirs.encode_ordinary, texts))
+    texts += every_letter_digit_and_space()
+    results = zip(texts, Encoder(vocabulary).encode(pa.array(texts)).to_pylist(), strict=True)
+    assert [text for text, ids in results if ids != theirs.encode_ordinary(text)] == []
 
 
 def test_a_tokenizer_of_another_kind_is_refused():
