@@ -19,6 +19,8 @@ TUNING = {
     # Share even a few megabytes of input or shuffle between the cores; they may be well-compressed JSON.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM only interprets a method of more bytes than this, as Spark would generate to clean a wide CSV row.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let Spark remove a checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down the building of plans.
