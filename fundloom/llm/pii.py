@@ -1,7 +1,7 @@
 """Finding and removing personal data, with Spark's own functions alone.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card numbers and phone numbers. Masking those is
-not enough, because the words around an entity, such as a surname or a street, can give it away. After Sanchez and Batet
+not enough, because other words of a text, such as a surname or a street, can give them away. After Sanchez and Batet
 (2016), "C-sanitized", a term's *disclosure* is the share of an entity's information content that the term conveys:
 
     disclosure = PMI(entity, term) / IC(entity) = log(p(entity, term) / (p(entity) p(term))) / -log p(entity)
@@ -27,6 +27,9 @@ TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 STEM_CHARS = 3
 
+# Widens the bound on a disclosing term's frequency, so that rounding cannot rule out a term right at the threshold.
+ROUNDING_SLACK = 1 + 1e-6
+
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 
@@ -39,15 +42,13 @@ def stem(term: Column) -> Column:
 class Policy:
     """What to protect, and how strictly.
 
-    A term occurs with an entity if it is one of the ``context_terms`` on either side of it, with no other entity in
-    between, and must do so in ``min_texts`` different texts. One text is the cautious choice: most people are mentioned
-    only once, and a rare word beside their address is likely to be their name. ``broader`` maps a lower-case term to
-    its generalisation, or to null.
+    A term occurs with an entity if both stand in one text, however far apart, and must do so in ``min_texts`` different
+    texts. One text is the cautious choice: most people are mentioned only once, and a rare word in the text with their
+    address may well be their name. ``broader`` maps a lower-case term to its generalisation, or to null.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.8
-    context_terms: int = 10
     min_texts: int = 1
     broader: Callable[[Column], Column] = stem
 
@@ -97,50 +98,77 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
 def _disclosing_forms(documents: DataFrame, policy: Policy, folder: str) -> DataFrame:
     """Per text ``key``, the terms and broader terms (``forms``) that disclose one of its entities."""
-    text = or_empty("text")
-    numbered = documents.select(F.monotonically_increasing_id().alias("row"), text.alias("text"))
-    mentions = numbered.select("row", text_key().alias("key"), "text").select(
-        "row", "key", F.inline(_mentions(F.col("text"), policy))
+    total = float(documents.count())
+    texts = stage(_texts_with_entities(documents, policy), f"{folder}/texts")
+    mentions = stage(_mentions(texts, total, policy), f"{folder}/mentions")
+
+    # Forms that are too common to disclose any entity of their text go before forms and entities are paired.
+    ceilings = mentions.groupBy("key").agg(F.max("ceiling").alias("ceiling"))
+    forms = join_summary(texts, ceilings, ["key"]).select("key", "ceiling", F.explode("forms").alias("form"))
+    is_rare_enough = F.col("with_form") <= F.col("ceiling")
+    candidates = join_summary(forms, _form_counts(documents, texts, policy), ["form"]).where(is_rare_enough)
+    candidates = stage(candidates.drop("ceiling"), f"{folder}/candidates")
+
+    per_text = join_summary(candidates, mentions, ["key"]).where(is_rare_enough)
+    pairs = per_text.groupBy("entity", "form", "with_entity", "with_form").agg(
+        F.sum("rows").alias("with_both"), F.count("*").alias("texts")
     )
-    mentions = stage(mentions, f"{folder}/mentions")
+    mutual_information = F.log(F.col("with_both") * total / F.col("with_entity") / F.col("with_form"))
+    disclosure = F.try_divide(mutual_information, F.log(total / F.col("with_entity")))
+    risky = pairs.where((F.col("texts") >= policy.min_texts) & (F.round(disclosure, 9) >= policy.max_disclosure))
+    disclosing = join_summary(per_text, risky.select("entity", "form"), ["entity", "form"])
+    return disclosing.groupBy("key").agg(F.collect_set("form").alias("forms"))
 
-    nearby = mentions.select("row", "key", "entity", F.explode(_forms(F.col("terms"), policy)).alias("form"))
-    per_text = nearby.groupBy("entity", "form", "key").agg(F.count_distinct("row").alias("rows"))
-    pairs = per_text.groupBy("entity", "form").agg(F.sum("rows").alias("with_both"), F.count("*").alias("texts"))
-    entity_counts = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    all_forms = documents.select(F.explode(_forms(_terms(text), policy)).alias("form"))
-    form_counts = all_forms.groupBy("form").agg(F.count("*").alias("with_form"))
 
-    counted = join_summary(pairs.where(F.col("texts") >= policy.min_texts), entity_counts, ["entity"])
-    counted = join_summary(counted, form_counts, ["form"], "left")
-    total = float(documents.count())
-    # A term that touches an entity is cut off from it only here, so the corpus may not have it on its own.
-    with_form = F.greatest("with_form", "with_both")
-    mutual_information = F.log(F.col("with_both") * total / F.col("with_entity") / with_form)
-    disclosure = F.try_divide(mutual_information, F.log(total / F.col("with_entity")))
-    risky = counted.where(F.round(disclosure, 9) >= policy.max_disclosure).select("entity", "form")
-    return join_summary(per_text, risky, ["entity", "form"]).groupBy("key").agg(F.collect_set("form").alias("forms"))
+def _texts_with_entities(documents: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``key`` of a text that has ``entities``: these, all its ``forms``, and the number of ``rows`` that hold it.
 
+    A term that touches an entity stands on its own once that is masked. Forms that arise only so are also ``cut_off``.
+    """
+    text, found = F.col("text"), F.col("found")
+    # Unlike a filter, the generator drops the texts without entities without searching the others a second time.
+    if_any = F.explode(F.filter(F.array(_entities(text, policy)), lambda entities: F.size(entities) > 0))
+    holders = documents.select(or_empty("text").alias("text")).select("text", if_any.alias("found"))
+    whole = _forms(_terms(text), policy)
+    between = _forms(_terms(F.array_join(let(_in_text_order(found), lambda e: _gaps(text, e)).text, " ")), policy)
+    described = holders.withColumn("whole", whole).select(
+        text_key().alias("key"),
+        F.array_distinct(F.transform(found, lambda e: F.concat_ws(":", e.kind, e.identity))).alias("entities"),
+        "whole",
+        F.array_except(between, "whole").alias("cut_off"),
+    )
+    return described.groupBy("key").agg(
+        F.count("*").alias("rows"),
+        F.first("entities").alias("entities"),
+        F.concat(F.first("whole"), F.first("cut_off")).alias("forms"),
+        F.first("cut_off").alias("cut_off"),
+    )
 
-def _entities(text: Column, policy: Policy) -> Column:
-    return F.concat(*(detector.find(text) for detector in policy.detectors))
 
+def _mentions(texts: DataFrame, total: float, policy: Policy) -> DataFrame:
+    """Each text's ``key`` and ``rows`` per ``entity``, with the number of documents that have it (``with_entity``).
 
-def _mentions(text: Column, policy: Policy) -> Column:
-    """Each mention of an ``entity`` with the ``terms`` around it. A term has two neighbouring mentions at most."""
-    reach = policy.context_terms
+    A form shares at most all of these documents, so it reaches a disclosure of t only if it occurs in no more than
+    with_entity^t * total^(1 - t) documents: the ``ceiling``. The entities that occur in one and the same text alone
+    have equal counts with every form, so one stands for all, and a list of addresses is paired with its names once.
+    """
+    listed = texts.select("key", "rows", F.explode("entities").alias("entity"))
+    counts = listed.groupBy("entity").agg(F.sum("rows").alias("with_entity"))
+    shared = F.when(F.col("with_entity") > F.col("rows"), F.col("entity")).alias("shared")
+    alike = join_summary(listed, counts, ["entity"]).groupBy("key", "rows", "with_entity", shared)
+    ceiling = F.pow(F.col("with_entity") / total, policy.max_disclosure) * total * ROUNDING_SLACK
+    return alike.agg(F.min("entity").alias("entity")).drop("shared").withColumn("ceiling", ceiling)
 
-    def with_context(ordered: Column) -> Column:
-        def around(terms: Column) -> Column:
-            def mention(entity: Column, i: Column) -> Column:
-                context = F.concat(F.slice(F.reverse(terms[i]), 1, reach), F.slice(terms[i + 1], 1, reach))
-                return F.struct(F.concat_ws(":", entity.kind, entity.identity).alias("entity"), context.alias("terms"))
 
-            return F.transform(ordered, mention)
+def _form_counts(documents: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``form``, the number of documents that have it (``with_form``)."""
+    whole = documents.select(F.explode(_forms(_terms(or_empty("text")), policy)).alias("form"), F.lit(1).alias("rows"))
+    cut_off = texts.select(F.explode("cut_off").alias("form"), "rows")
+    return whole.union(cut_off).groupBy("form").agg(F.sum("rows").alias("with_form"))
 
-        return F.when(F.size(ordered) > 0, let(F.transform(_gaps(text, ordered), lambda gap: _terms(gap.text)), around))
 
-    return let(_in_text_order(_entities(text, policy)), with_context)
+def _entities(text: Column, policy: Policy) -> Column:
+    return F.concat(*(detector.find(text) for detector in policy.detectors))
 
 
 def _term_spans(text: Column, entities: Column, disclosing: Column, policy: Policy) -> Column:

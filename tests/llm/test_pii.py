@@ -1,7 +1,10 @@
 """Personal data against plain regular expressions and hand-worked disclosure. All people and numbers are made up."""
 
 import hashlib
+import math
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -38,6 +41,31 @@ def brute_force(text):
     ]
 
 
+def disclosing_terms(rows):
+    """The id, start and end of each term that discloses an entity, from all pairs of entity and term in every text."""
+    parsed, with_entity, with_term, with_both = [], Counter(), Counter(), Counter()
+    for doc_id, text in rows:
+        entities, masked = set(), text
+        for kind, start, end in brute_force(text):
+            value = text[start:end]
+            entities.add((kind, tuple(digits(value)) if kind in ("card", "phone") else value.lower()))
+            masked = masked[:start] + " " * (end - start) + masked[end:]
+        terms = set(re.findall(r"[^\W_]+", f"{text} {masked}".lower()))
+        with_entity.update(entities)
+        with_term.update(terms)
+        with_both.update(product(entities, terms))
+        parsed.append((doc_id, entities, masked))
+
+    def disclosure(entity, term):
+        rarity = len(rows) / with_entity[entity]
+        return round(math.log(rarity * with_both[entity, term] / with_term[term], rarity), 9)
+
+    for doc_id, entities, masked in parsed:
+        for term in re.finditer(r"[^\W_]+", masked):
+            if any(disclosure(entity, term[0].lower()) >= 0.8 for entity in entities):
+                yield doc_id, *term.span()
+
+
 @pytest.fixture
 def crowd():
     """Documents without personal data, which make the words in them common."""
@@ -81,10 +109,29 @@ def test_very_long_runs_neither_overflow_nor_hang(spark):
     }
 
 
-def test_a_rare_word_beside_a_single_mention_goes_and_a_distant_one_stays(spark, crowd):
+def test_the_terms_of_the_sample_corpus(spark):
+    rows = sample_rows("documents", "doc_id", "text")
+    spans = find_personal_data(documents(spark, rows)).selectExpr("doc_id", "inline(spans)")
+    assert_rows(spans.where("kind = 'term'").select("doc_id", "start", "end"), disclosing_terms(rows))
+
+
+def test_a_rare_word_goes_however_far_it_is_from_a_single_mention(spark, crowd):
     text = f"Faraway{' to' * 10} Hermit at lone@example.org"
     result = sanitise(documents(spark, [(1, text), *crowd])).where("doc_id = 1")
-    assert result.first().text == f"Faraway{' to' * 10} [REDACTED] at [EMAIL]"
+    assert result.first().text == f"[REDACTED]{' to' * 10} [REDACTED] at [EMAIL]"
+
+
+def test_a_term_counts_wherever_it_stands_in_a_text(spark, crowd):
+    # Made-up letters. The names are mostly far from the address, beyond another entity, inside one, and touching one.
+    body = " to" * 500
+    cases = [(n, f"Quillon{body}{' or' * n} q@example.org", f"[REDACTED]{body}{' or' * n} [EMAIL]") for n in range(5)]
+    cases += [(5, "Quillon q@example.org", "[REDACTED] [EMAIL]")]
+    cases += [(6, "Oddment 10.0.0.1 o@example.org", "[REDACTED] [IP] [EMAIL]"), *[(7, "10.0.0.1", "[IP]")] * 9]
+    cases += [(8, "Oddment", "Oddment")]
+    cases += [(9, "Hermit hermit@example.org", "[REDACTED] [EMAIL]"), *[(10, "hermit@example.org", "[EMAIL]")] * 5]
+    cases += [(11, "Zed10.9.8.7 at10.9.8.6", "[REDACTED][IP] at[IP]")]
+    result = sanitise(documents(spark, [case[:2] for case in cases] + crowd))
+    assert_rows(result.select("doc_id", "text"), [(doc_id, text) for doc_id, _, text in cases] + crowd)
 
 
 def test_terms_that_disclose_in_two_texts_are_generalised_or_removed(spark, crowd):
