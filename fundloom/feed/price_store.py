@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fundloom.feed.policy import STANDARD_POLICY, RetryPolicy
 from fundloom.feed.replies import fetched_payloads, nav_records, usable_prices
 from fundloom.functions.dates import quarter_number
+from fundloom.operators.series import undisputed
+from fundloom.operators.sizing import spread, tasks_for
 from fundloom.sources.merge_table import MergeTable
-from fundloom.warehouse.cleaning import observed_navs
 
 _KEY = ["amfi_code", "date"]
 
@@ -35,10 +36,16 @@ class PriceStore:
         A day for which the run gives two different prices is skipped. Replies repeat a scheme's whole history, so
         known prices are taken out first and only quarters with a real change are rewritten.
         """
-        records = usable_prices(nav_records(fetched_payloads(requests, replies, policy)))
-        fetched = observed_navs(records.withColumnRenamed("scheme_code", "amfi_code"))
         table = self._table()
-        compared = fetched.join(table.read().withColumnRenamed("nav", "stored_nav"), _KEY, "left")
+        stored = table.read().withColumnRenamed("nav", "stored_nav")
+        tasks = tasks_for(stored)
+        # A fetched history travels to its scheme's stored days as one row, which is far smaller than a row per day.
+        payloads = fetched_payloads(requests, replies, policy).select(F.col("scheme_code").alias("amfi_code"), "data")
+        records = usable_prices(nav_records(spread(payloads, "amfi_code", tasks=tasks)))
+        both = spread(stored, "amfi_code", tasks=tasks).unionByName(records, allowMissingColumns=True)
+        held = [F.max(name).alias(name) for name in ("stored_nav", "delivered_nav")]
+        days = both.groupBy(*_KEY).agg(F.min("nav").alias("low"), F.max("nav").alias("high"), *held)
+        compared = undisputed(days, "nav")
         table.merge(compared.where(~F.col("nav").eqNullSafe(F.col("stored_nav"))).drop("stored_nav"), _overwrite)
 
     def read(self) -> DataFrame:

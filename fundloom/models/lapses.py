@@ -97,7 +97,12 @@ def fit_lapse_model(examples: DataFrame) -> LapseModel:
         # A fixed layout makes the sums, and so the weights, independent of how the transactions were stored.
         laid_out = profiles.repartition(math.ceil(size / PROFILES_PER_PARTITION), "traits")
         training = _with_features(laid_out.sortWithinPartitions("traits", "label"))
-        return LapseModel(base_rate, LogisticRegression(weightCol="examples", regParam=1e-3, tol=1e-5).fit(training))
+        fitted = LogisticRegression(weightCol="examples", regParam=1e-3, tol=1e-5).fit(training)
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has observed a metric.
+    # A saved model has the same weights and no summary.
+    with scratch.temporary_folder(examples.sparkSession, "model") as folder:
+        fitted.save(f"{folder}/regression")
+        return LapseModel(base_rate, LogisticRegressionModel.load(f"{folder}/regression"))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ K-means divides all the vectors into cells, and a crowded cell is cut into sever
 its own block. It then visits another cell only if the triangle inequality leaves room there for a neighbour that beats
 its ``k``-th best by more than the tolerance. The result is therefore within the tolerance for every vector and at every
 size. Clustered data is searched cheaply, while data without any structure has to be compared in full.
+
+Blocks are stored on *shelves* of bounded size, and a task reads one pair of shelves. So a vector is shuffled only to
+its own shelf, however many blocks it visits.
 """
 
 import math
@@ -12,20 +15,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.operators.joins import join_summary
 from fundloom.operators.vectors import as_matrix
 from fundloom.sources import scratch
 
-# The queries for one block are shared out so that a task holds about this many at a time.
-QUERIES_PER_TASK = 4096
+# A shelf holds at most this many vectors and one more block.
+VECTORS_PER_SHELF = 8192
 SEED = 7
 
 _ROUTED_AT_ONCE = 512
+_MATCH_COLUMNS = "key bigint, peer bigint, similarity double"
 # More than the rounding error of an angle that is taken from a cosine near 1.
 _ANGLE_SLACK = 1e-6
 
@@ -61,12 +65,13 @@ def nearest_neighbours(vectors: DataFrame, k: int, tolerance: float, block_size:
     No similarity is more than ``tolerance`` below that of the true neighbour of the same rank.
     """
     stored, cells = _build_index(scratch.checkpoint(vectors), block_size)
-    nearby = scratch.checkpoint(_search(stored, stored, k))
+    nearby = scratch.checkpoint(_search(stored.withColumn("kth_best", F.lit(-math.inf)), stored, k))
     kth_best = nearby.groupBy("key").agg(F.when(F.count("*") == k, F.min("similarity")).alias("kth_best"))
     to_beat = F.coalesce(F.col("kth_best") + tolerance, F.lit(-math.inf))
     reaching = stored.join(kth_best, "key", "left").withColumn("cells", cells.promising(F.col("vector"), to_beat))
     route = F.array_remove(F.flatten(F.transform("cells", lambda cell: cells.blocks_of(cell))), F.col("block"))
-    further = _search(scratch.checkpoint(reaching).withColumn("block", F.explode(route)), stored, k)
+    routed = scratch.checkpoint(reaching.select("key", "kth_best", route.alias("route")))
+    further = _search(routed.withColumn("block", F.explode("route")), stored, k)
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("similarity"), "peer"))
     return nearby.union(further).select("key", rank.alias("rank"), "peer", "similarity").where(F.col("rank") <= k)
 
@@ -82,7 +87,7 @@ def _fit_centres(vectors: DataFrame) -> np.ndarray:
 
 
 def _build_index(vectors: DataFrame, block_size: int) -> tuple[DataFrame, _Cells]:
-    """Every vector with its ``block``, and the cells that the blocks belong to."""
+    """Every vector with its ``block`` and ``shelf``, and the cells that the blocks belong to."""
     centres = _fit_centres(vectors)
 
     def nearest_cell(batch: pa.Array) -> pa.Array:
@@ -96,7 +101,18 @@ def _build_index(vectors: DataFrame, block_size: int) -> tuple[DataFrame, _Cells
         blocks[cell], radii[cell] = math.ceil(members / block_size), radius + _ANGLE_SLACK
     cells = _Cells(centres, blocks, radii)
     choices = cells.blocks_of(F.col("home.cell"))
-    return placed.select("key", "vector", choices[F.pmod(F.hash("key"), F.size(choices))].alias("block")), cells
+    stored = placed.select("key", "vector", choices[F.pmod(F.hash("key"), F.size(choices))].alias("block"))
+    return stored.withColumn("shelf", _shelf_of_block(stored, blocks.sum())), cells
+
+
+def _shelf_of_block(stored: DataFrame, blocks: int) -> Column:
+    """Fill the shelves with consecutive blocks. Few vectors still get enough shelves to give each core a pair."""
+    sizes = np.zeros(blocks, int)
+    for block, members in stored.groupBy("block").count().collect():
+        sizes[block] = members
+    fewest = math.ceil(math.sqrt(stored.sparkSession.sparkContext.defaultParallelism))
+    capacity = min(VECTORS_PER_SHELF, sizes.sum() // fewest + 1)
+    return F.lit((np.cumsum([0, *sizes]) // capacity).tolist())[F.col("block")]
 
 
 def _in_pieces(rows: np.ndarray) -> list[np.ndarray]:
@@ -108,29 +124,51 @@ def _angles(vectors: pa.Array, centres: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _search(visits: DataFrame, stored: DataFrame, k: int) -> DataFrame:
-    """Each visiting vector's ``k`` best matches in the ``block`` that it visits."""
-    demand = visits.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("shards"))
-    asking = join_summary(visits.select("key", "vector", "block", F.lit(True).alias("asks")), demand, ["block"])
-    answering = stored.withColumn("asks", F.lit(False)).join(demand, "block")
-    meetings = asking.withColumn("shard", F.pmod(F.xxhash64("key"), "shards")).unionByName(
-        answering.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    """Each ``key``'s ``k`` best matches per shelf in each ``block`` that it visits, if they reach its ``kth_best``."""
+    routes = visits.groupBy("key").agg(F.collect_list("block").alias("route"), F.min("kth_best").alias("floor"))
+    member = F.struct("key", "block", "vector", "route", F.coalesce("floor", F.lit(-math.inf)).alias("floor"))
+    count = (stored.agg(F.max("shelf")).first()[0] or 0) + 1
+    packed = stored.join(routes, "key", "left").repartition(count, "shelf").groupBy("shelf")
+    shelves = scratch.checkpoint(
+        packed.agg(
+            F.collect_list(member).alias("members"),
+            F.collect_set("block").alias("blocks"),
+            F.array_distinct(F.flatten(F.collect_list("route"))).alias("visited"),
+        )
     )
-
-    def match(rows: pa.Table) -> pa.Table:
-        return _closest_in_block(rows, k)
-
-    return meetings.groupBy("block", "shard").applyInArrow(match, "key bigint, peer bigint, similarity double")
-
-
-def _closest_in_block(rows: pa.Table, k: int) -> pa.Table:
-    keys, asks, matrix = rows["key"].to_numpy(), rows["asks"].to_numpy(), as_matrix(rows["vector"])
-    by_key = np.argsort(keys)
-    queries, members = by_key[asks[by_key]], by_key[~asks[by_key]]
-    similarity = np.clip(matrix[queries] @ matrix[members].T, -1, 1)
-    similarity[keys[queries, None] == keys[None, members]] = -np.inf
-    kept = min(k, len(members))
-    best = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept] if kept else np.empty((len(queries), 0), int)
-    query, place = np.nonzero(np.take_along_axis(similarity, best, axis=1) > -np.inf)
-    member = best[query, place]
-    pairs = {"key": keys[queries[query]], "peer": keys[members[member]]}
-    return pa.table(pairs | {"similarity": similarity[query, member]})
+    pairs = shelves.select(F.col("members").alias("visitors"), "members")
+    leaving = shelves.select(F.col("members").alias("visitors"), F.array_except("visited", "blocks").alias("away"))
+    if leaving.where(F.size("away") > 0).count():
+        # Without the hint, Spark might broadcast all the shelves.
+        hosts = shelves.select("members", "blocks").hint("shuffle_replicate_nl")
+        pairs = pairs.union(leaving.join(hosts, F.arrays_overlap("away", "blocks")).select("visitors", "members"))
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for visitors, members in zip(batch["visitors"], batch["members"], strict=True):
+                yield _closest_on_shelf(visitors.values, members.values, k)
+
+    return pairs.mapInArrow(match, _MATCH_COLUMNS)
+
+
+def _closest_on_shelf(visitors: pa.StructArray, members: pa.StructArray, k: int) -> pa.RecordBatch:
+    keys, routes = visitors.field("key").to_numpy(), visitors.field("route")
+    peers, blocks = members.field("key").to_numpy(), members.field("block").to_numpy()
+    asking, held = as_matrix(visitors.field("vector")), as_matrix(members.field("vector"))
+    visitor = np.repeat(np.arange(len(keys)), pc.list_value_length(routes).fill_null(0).to_numpy())
+    visited = routes.flatten().to_numpy()
+    best, best_peers = np.full((len(keys), k), -np.inf), np.zeros((len(keys), k), np.int64)
+    for block in np.unique(blocks):
+        inside = np.flatnonzero(blocks == block)
+        inside = inside[np.argsort(peers[inside])]
+        names, matrix = peers[inside], held[inside].T
+        for queries in _in_pieces(visitor[visited == block]):
+            similarity = np.clip(asking[queries] @ matrix, -1, 1)
+            similarity[keys[queries, None] == names] = -np.inf
+            scores = np.hstack([best[queries], similarity])
+            top = np.argpartition(scores, -k, axis=1)[:, -k:]
+            earlier = np.take_along_axis(best_peers[queries], np.minimum(top, k - 1), axis=1)
+            best_peers[queries] = np.where(top < k, earlier, names[np.maximum(top - k, 0)])
+            best[queries] = np.take_along_axis(scores, top, axis=1)
+    query, place = np.nonzero((best > -np.inf) & (best >= visitors.field("floor").to_numpy()[:, None]))
+    return pa.record_batch({"key": keys[query], "peer": best_peers[query, place], "similarity": best[query, place]})

@@ -1,7 +1,7 @@
 """Operators on time series in long form: one row per series and day.
 
 Windows are partitioned by series. That is safe however skewed the raw data is, because ``agreed_values`` first
-folds all copies of a day together, on the map side, and leaves a series no more rows than the calendar has days.
+folds all copies of a day together, split by split, and leaves a series no more rows than the calendar has days.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import months_from_to
 from fundloom.functions.numbers import growth_pct
+from fundloom.operators.sizing import fold
 
 
 def value_range(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``low`` and ``high`` of the values reported for each key. They are equal where all reports agree."""
-    return rows.groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    return widest_range(rows.select(*keys, F.col(value).alias("low"), F.col(value).alias("high")), keys)
+
+
+def widest_range(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lowest ``low`` and the highest ``high`` of each key."""
+    return fold(ranges, keys, F.min("low").alias("low"), F.max("high").alias("high"))
 
 
 def undisputed(ranges: DataFrame, value: str) -> DataFrame:

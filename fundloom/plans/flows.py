@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import month_number, month_start
 from fundloom.functions.numbers import exact_sum, rounded_sum
 from fundloom.operators.series import densify_monthly, with_lag_growth
+from fundloom.operators.sizing import fold
 from fundloom.warehouse.schema import LUMPSUM, REDEMPTION, SIP
 
 TICKET_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -48,7 +49,8 @@ def net_flow_rollup(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     """Inflow, outflow and the exact number of investors by year, month and fund category, with subtotals.
 
     ``grain`` names the level of a row. Schemes without a known category count as ``Unknown``. Transactions
-    are added up per investor first, because the rollup repeats each of its input rows once per level.
+    are added up per investor first. An investor then counts at the first of their rows in each month, in each year
+    and overall, so the counts can be added up like the amounts and only the finest totals go through the rollup.
     """
     levels = {
         "year": F.year("transaction_date"),
@@ -56,17 +58,27 @@ def net_flow_rollup(transactions: DataFrame, funds: DataFrame) -> DataFrame:
         "category": F.coalesce("category", F.lit("Unknown")),
     }
     amounts = {"inflow": amount_of(SIP, LUMPSUM), "outflow": amount_of(REDEMPTION)}
+    categorised = transactions.join(funds.select("amfi_code", "category"), "amfi_code", "left")
+    sums = [exact_sum(F.col(name)).alias(name) for name in amounts]
+    by_investor = fold(categorised.withColumns(levels | amounts), ["investor_id", *levels], *sums)
+    in_order = Window.partitionBy("investor_id").orderBy("year", "month")
+    new_year, new_month = (~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in ("year", "month"))
+    firsts = {
+        "in_category": F.lit(True),
+        "in_month": new_year | new_month,
+        "in_year": new_year,
+        "in_total": F.row_number().over(in_order) == 1,
+    }
     totals = (
-        transactions.join(funds.select("amfi_code", "category"), "amfi_code", "left")
-        .withColumns(levels)
-        .groupBy(*levels, "investor_id")
-        .agg(*[exact_sum(amount).alias(name) for name, amount in amounts.items()])
+        by_investor.withColumns(firsts)
+        .groupBy(*levels)
+        .agg(*sums, *[F.count(F.when(F.col(name), F.col("investor_id"))).alias(name) for name in firsts])
         .rollup(*levels)
         .agg(
             rounded_sum(F.col("inflow")).alias("inflow_inr"),
             rounded_sum(F.col("outflow")).alias("outflow_inr"),
             rounded_sum(F.col("inflow") - F.col("outflow")).alias("net_inflow_inr"),
-            F.count_distinct("investor_id").alias("investor_count"),
+            F.array(*map(F.sum, firsts))[F.bit_count(F.grouping_id())].alias("investor_count"),
         )
     )
     finest_level = [F.when(F.col(level).isNotNull(), level) for level in reversed(levels)]

@@ -12,6 +12,7 @@ from fundloom.operators.cash_flows import growth_factor
 from fundloom.operators.joins import join_expanded, join_summary
 from fundloom.operators.lots import match_oldest_first
 from fundloom.operators.series import up_to_here, whole_partition
+from fundloom.operators.sizing import spread, tasks_for
 from fundloom.plans.flows import amount_of, signed_amount, transaction_month
 from fundloom.warehouse.cleaning import filled_navs
 from fundloom.warehouse.schema import LUMPSUM, REDEMPTION, SIP
@@ -57,7 +58,11 @@ def valued_positions(transactions: DataFrame, navs: DataFrame) -> DataFrame:
 
     Units are negative where the records show more sold than bought.
     """
-    by_position = join_expanded(transactions, _daily_prices(navs), SCHEME_DAY).groupBy(*POSITION)
+    sides, tasks = [transactions, _daily_prices(navs)], max(tasks_for(transactions), tasks_for(navs))
+    # Adaptive execution can split a hot day only in the session's own partitions, so those serve while they are enough.
+    if tasks > int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        sides = [spread(side, *SCHEME_DAY, tasks=tasks) for side in sides]
+    by_position = join_expanded(*sides, SCHEME_DAY).groupBy(*POSITION)
     return by_position.agg(
         rounded_sum(amount_of(SIP, LUMPSUM)).alias("purchased_inr"),
         rounded_sum(amount_of(REDEMPTION)).alias("redeemed_inr"),
@@ -156,13 +161,10 @@ def sector_exposure(positions: DataFrame, holdings: DataFrame) -> DataFrame:
         .withColumn("latest", F.max("portfolio_date").over(Window.partitionBy("amfi_code")))
         .where((F.col("portfolio_date") == F.col("latest")) & F.col("weight_pct").isNotNull())
     )
-    exposures = (
-        join_summary(positions.where(F.col("value_inr") > 0), weights, ["amfi_code"])
-        .groupBy("investor_id", "sector")
-        .agg(
-            F.sum(F.col("value_inr") * F.col("weight_pct") / 100).alias("exposure_inr"),
-            F.count("*").alias("scheme_count"),
-        )
+    contributions = join_summary(positions.where(F.col("value_inr") > 0), weights, ["amfi_code"]).select(
+        "investor_id", "sector", (F.col("value_inr") * F.col("weight_pct") / 100).alias("exposure_inr")
     )
+    by_sector = spread(contributions, "investor_id").groupBy("investor_id", "sector")
+    exposures = by_sector.agg(F.sum("exposure_inr").alias("exposure_inr"), F.count("*").alias("scheme_count"))
     total = F.sum("exposure_inr").over(Window.partitionBy("investor_id"))
     return exposures.withColumn("share_pct", F.try_divide(F.col("exposure_inr") * 100, total))

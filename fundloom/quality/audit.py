@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.generators import named_values
 from fundloom.operators.grouping import union_all
+from fundloom.operators.sizing import fold
 from fundloom.warehouse.cleaning import parsed_value, recognised_value, reject_reason
 from fundloom.warehouse.schema import FACT_NAV, FACT_PERFORMANCE, FACT_TRANSACTIONS, RETURN_COLUMNS, Table
 
@@ -50,12 +51,14 @@ def _audit_navs(raw: DataFrame) -> DataFrame:
     screened = raw.select(
         reject_reason(FACT_NAV).alias("reason"), "amfi_code", parsed_value(FACT_NAV, "date").alias("date"), "nav"
     )
-    days = screened.groupBy("reason", "amfi_code", "date").agg(
-        F.count("*").alias("rows"), F.count_distinct("nav").alias("prices")
-    )
+    # Dropped rows are only counted, so those without a code fold into one instead of becoming a hot scheme.
+    values = {name: F.when(reason.isNull(), F.col(name)) for name in ("date", "nav")}
+    rows = F.sum("rows").alias("rows")
+    prices = fold(screened.withColumns(values | {"rows": F.lit(1)}), ["amfi_code", "reason", *values], rows)
+    days = prices.groupBy("reason", "amfi_code", "date").agg(rows, F.count("nav").alias("prices"))
     priced_day = F.when(reason.isNull() & (F.col("prices") == 1), F.col("date"))
     schemes = days.groupBy("reason", "amfi_code").agg(
-        F.sum("rows").alias("rows"),
+        rows,
         F.sum(F.when(reason.isNull(), F.col("prices"))).alias("prices"),
         F.count(priced_day).alias("priced_days"),
         (F.datediff(F.max(priced_day), F.min(priced_day)) + 1).alias("span"),

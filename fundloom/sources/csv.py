@@ -28,6 +28,11 @@ READ_OPTIONS = {
     "columnPruning": False,
 }
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+# A file that is compressed, or whose fields may hold line breaks, is read whole by one task.
+ROWS_PER_FILE = 500_000
+
 
 class MissingColumnsError(ValueError):
     """A file's header lacks declared columns."""
@@ -98,9 +103,9 @@ def is_unreadable(field: Column, converted: Column) -> Column:
     return converted.isNull() & null_if_missing(field).isNotNull()
 
 
-def write(rows: DataFrame, path: str) -> None:
-    """Write a folder of part files, each with the header, in place of an earlier one."""
-    _writer(rows).csv(path)
+def write(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write a folder of part files, each with the header, in place of an earlier one; ``.csv.gz`` if ``compressed``."""
+    _writer(rows).option("maxRecordsPerFile", ROWS_PER_FILE).options(**(_GZIP if compressed else {})).csv(path)
 
 
 def write_by_key(rows: DataFrame, key: str, path: str, folder_name: str) -> None:
@@ -109,6 +114,11 @@ def write_by_key(rows: DataFrame, key: str, path: str, folder_name: str) -> None
     _writer(keyed).option("partitionOverwriteMode", "dynamic").partitionBy(folder_name).csv(path)
 
 
+def as_line(columns: Iterable[str]) -> Column:
+    """The columns as the line that ``write`` gives them, without its end."""
+    return F.to_csv(F.struct(*columns), {name: str(value) for name, value in _DIALECT.items()})
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**_DIALECT)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundloom.sources import scratch
 from fundloom.sources.files import CommitLog
-from fundloom.sources.parquet import literal_table
+from fundloom.sources.parquet import literal_table, unsorted_writes
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,16 +69,17 @@ class MergeTable:
         slots = dict(state["slots"])
         in_first_slot = [part for part, slot in slots.items() if slot == 0]
         tally = Observation()
-        (
-            rows.withColumn("part", self.partition)
-            .hint("rebalance", "part")
-            .withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))
-            .observe(tally, F.collect_set("part").alias("written"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("part", "slot")
-            .parquet(self.path)
-        )
+        with unsorted_writes(rows.sparkSession):
+            (
+                rows.withColumn("part", self.partition)
+                .hint("rebalance", "part")
+                .withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))
+                .observe(tally, F.collect_set("part").alias("written"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("part", "slot")
+                .parquet(self.path)
+            )
         untouched = {part: slot for part, slot in slots.items() if part not in partitions}
         written = {part: int(slots.get(part) == 0) for part in tally.get["written"]}
         state["slots"] = sorted((untouched | written).items())

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.feed.replies import answered_in_time, nav_records, parse_payload, usable_prices
 from fundloom.functions.dates import months_from_to, quarter_number
 from fundloom.functions.generators import computed_once
-from fundloom.operators.series import carry_daily, undisputed, value_range
+from fundloom.operators.series import carry_daily, undisputed, widest_range
 from fundloom.sources import scratch
 from fundloom.sources.datasets import NAV_HISTORY, NAV_REPLIES
 from fundloom.sources.files import CommitLog
@@ -59,14 +59,15 @@ class NavFill(PriceStream):
         if filled.has_batch(batch_id):
             return
         arrived = cleaning.valid_rows(FACT_NAV, raw)
-        reported.merge(value_range(arrived, FACT_NAV.primary_key, "nav"), _widen, batch_id)
+        prices = arrived.select(*FACT_NAV.primary_key, F.col("nav").alias("low"), F.col("nav").alias("high"))
+        reported.merge(prices, _widen, batch_id)
         with scratch.working_copy(_extents_of(arrived)) as changed:
             changed_parts = reported.partitions_of(changed.withColumnRenamed("first", "date"))
             nearby = undisputed(reported.read(changed_parts), "nav")
             renewed = changed.select(*_SCHEME_QUARTER).join(_extents_of(nearby), _SCHEME_QUARTER, "left")
             extents.merge(renewed, lambda stored, new: stored.join(new, _SCHEME_QUARTER, "anti").union(new), batch_id)
-            ends = extents.read(extents.partitions_of(changed)).select("amfi_code", F.explode(F.array("first", "last")))
-            with scratch.working_copy(_spans_to_repair(changed, nearby.drop("nav").union(ends))) as spans:
+            ends = extents.read(extents.partitions_of(changed)).withColumn("date", F.explode(F.array("first", "last")))
+            with scratch.working_copy(_spans_to_repair(changed, ends)) as spans:
                 months = F.explode(months_from_to(F.col("start"), F.col("end")))
                 if touched := filled.partitions_of(spans.withColumn("date", months)):
                     repaired = _refilled(filled.read(touched), undisputed(reported.read(touched), "nav"), spans)
@@ -93,8 +94,7 @@ class NavFill(PriceStream):
 
 
 def _widen(stored: DataFrame, new: DataFrame) -> DataFrame:
-    by_day = stored.unionByName(new).groupBy(*FACT_NAV.primary_key)
-    return by_day.agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return widest_range(stored.unionByName(new), FACT_NAV.primary_key)
 
 
 def _extents_of(days: DataFrame) -> DataFrame:
@@ -103,23 +103,30 @@ def _extents_of(days: DataFrame) -> DataFrame:
 
 
 def _spans_to_repair(changed: DataFrame, priced: DataFrame) -> DataFrame:
-    """Per scheme and changed quarter, from the priced day before its first change to the one after its last."""
+    """Each scheme's disjoint spans from one of the ``priced`` days before a change to one after it.
+
+    The first and last priced day of each quarter are enough for that, since a quarter is rewritten as a whole anyway.
+    """
     first, last = F.col("first"), F.col("last")
     days = priced.groupBy("amfi_code").agg(F.collect_set("date").alias("days"))
-    return changed.join(days, "amfi_code", "left").select(
+    spans = changed.join(days, "amfi_code", "left").select(
         "amfi_code",
         F.coalesce(F.array_max(F.filter("days", lambda day: day < first)), first).alias("start"),
         F.coalesce(F.array_min(F.filter("days", lambda day: day > last)), last).alias("end"),
     )
+    in_order = Window.partitionBy("amfi_code").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.when(reached.isNull() | (F.col("start") > reached), F.col("start")))
+    joined = opened.select("amfi_code", F.max("opens").over(in_order).alias("start"), "end")
+    return joined.groupBy("amfi_code", "start").agg(F.max("end").alias("end"))
 
 
 def _refilled(stored: DataFrame, priced: DataFrame, spans: DataFrame) -> DataFrame:
     """The stored rows outside the spans, and inside them a new fill from the priced days."""
-    by_scheme = spans.groupBy("amfi_code").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    in_span = F.exists("spans", lambda span: F.col("date").between(span["start"], span["end"]))
-    kept = stored.join(by_scheme, "amfi_code", "left").where(~F.coalesce(in_span, F.lit(False)))
-    renewed = carry_daily(priced.join(by_scheme, "amfi_code", "semi"), "amfi_code", "date").join(by_scheme, "amfi_code")
-    return kept.unionByName(renewed.where(in_span)).select(*stored.columns)
+    spans = spans.withColumnRenamed("amfi_code", "scheme")
+    in_span = (F.col("amfi_code") == F.col("scheme")) & F.col("date").between(F.col("start"), F.col("end"))
+    renewed = carry_daily(priced.join(spans, in_span), "amfi_code", "date").where(F.col("date") <= F.col("end"))
+    return stored.join(spans, in_span, "anti").unionByName(renewed.select(*stored.columns))
 
 
 class LatestNav(PriceStream):

@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fundloom.operators.grouping import repeated_keys
 from fundloom.operators.row_ids import with_consecutive_ids
+from fundloom.operators.sizing import fold
 from fundloom.sources import files, scratch
 from fundloom.sources.datasets import as_ddl
 from fundloom.sources.parquet import stage
@@ -40,7 +40,7 @@ def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch: str
 def append_new_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch: str) -> dict[str, int]:
     """Append a batch that the table does not hold yet. Returns its ``stored_rows`` and ``filled_rows``."""
     with scratch.working_copy(rows.select(*_typed_columns(table))) as staged:
-        return _append_staged(warehouse, table, staged, batch)
+        return append_staged(warehouse, table, staged, batch)
 
 
 def append_batches(warehouse: Warehouse, table: Table, rows: DataFrame, batch: Column) -> list[str]:
@@ -57,7 +57,7 @@ def append_batches(warehouse: Warehouse, table: Table, rows: DataFrame, batch: C
         parts = [part for part in files.list_names(warehouse.spark, path) if part.startswith(prefix)]
         for part in parts:
             staged = warehouse.spark.read.schema(as_ddl(_given_types(table))).parquet(f"{path}/{part}")
-            _append_staged(warehouse, table, staged, part.removeprefix(prefix))
+            append_staged(warehouse, table, staged, part.removeprefix(prefix))
     return [part.removeprefix(prefix) for part in parts]
 
 
@@ -69,7 +69,8 @@ def _typed_columns(table: Table) -> list[Column]:
     return [F.col(name).cast(kind) for name, kind in _given_types(table).items()]
 
 
-def _append_staged(warehouse: Warehouse, table: Table, staged: DataFrame, batch: str) -> dict[str, int]:
+def append_staged(warehouse: Warehouse, table: Table, staged: DataFrame, batch: str) -> dict[str, int]:
+    """``append_new_batch`` without a copy, for all rows of the Parquet files in one folder, in the table's types."""
     violations = {**_broken_rows(table, staged), "repeated primary keys": _repeated_keys(warehouse, table, staged)}
     if broken := {rule: count for rule, count in violations.items() if count}:
         raise ConstraintError(f"batch {batch} does not fit {table.name}: {broken}")
@@ -110,4 +111,5 @@ def _repeated_keys(warehouse: Warehouse, table: Table, staged: DataFrame) -> int
     keys = staged.select(*key)
     if warehouse.batches(table):
         keys = keys.union(warehouse.read(table).select(*key).join(keys, key, "left_semi"))
-    return repeated_keys(keys, key).count()
+    counted = fold(keys.withColumn("copies", F.lit(1)), key, F.sum("copies").alias("copies"))
+    return counted.where(F.col("copies") > 1).count()

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.operators.sizing import spread
 from fundloom.session import map_concurrently
 from fundloom.sources import scratch
 from fundloom.sources.parquet import stage
 from fundloom.warehouse import cleaning
-from fundloom.warehouse.append import append_new_batch
+from fundloom.warehouse.append import append_new_batch, append_staged
 from fundloom.warehouse.schema import DATED_TABLES, FACT_NAV, Table
 from fundloom.warehouse.screening import ALREADY_STORED, LoadReport, Screened, as_rejected, save_rejected, screen
 from fundloom.warehouse.zones import RawZone, Warehouse, check_batch_name
@@ -48,7 +49,9 @@ def _add(screened: Screened, warehouse: Warehouse, batch: str) -> LoadReport:
         rows = cleaning.filled_navs(rows)
     # The findings are saved first, because a committed batch is never looked at again.
     by_reason = save_rejected(warehouse, table, rejected, batch)
-    report = screened.report(by_reason, **append_new_batch(warehouse, table, rows, batch))
+    # Without a key to settle, the rows are those that screening has staged already.
+    append = append_new_batch if table.primary_key else append_staged
+    report = screened.report(by_reason, **append(warehouse, table, rows, batch))
     logger.log(logging.WARNING if report.needs_attention else logging.INFO, "%s: %s", batch, report)
     return report
 
@@ -59,7 +62,7 @@ def _beyond_stored_days(observed: DataFrame, stored: DataFrame, folder: str) ->
     spans = stored.groupBy("amfi_code").agg(F.min(day).alias("first"), F.max(day).alias("last"))
     side = F.when(day < first, "before").when(day <= last, "within").otherwise("after").alias("side")
     placed = observed.join(spans, "amfi_code", "left").select(*observed.columns, side)
-    placed = stage(placed, f"{folder}/placed", "side")
+    placed = spread(stage(placed, f"{folder}/placed", "side"), "amfi_code")
     before, within, after = (placed.where(F.col("side") == name).drop("side") for name in ("before", "within", "after"))
     filled = cleaning.filled_navs(before).union(cleaning.filled_navs(after))
     return filled, within.join(stored, observed.columns, "left_anti")

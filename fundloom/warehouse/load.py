@@ -38,12 +38,14 @@ def full_refresh(
     warehouse_dir: str,
     calendar_span: tuple[date, date] = CALENDAR_SPAN,
     date_layouts: DateLayouts | None = None,
+    compressed: bool = True,
 ) -> DataFrame:
     """Rebuild all eleven tables from a delivery and return the reconciliation of their row counts.
 
-    Days are read as ``YYYY-MM-DD``, except in the datasets for which ``date_layouts`` names others.
+    Days are read as ``YYYY-MM-DD``, except in the datasets for which ``date_layouts`` names others. The exported CSV
+    files are gzipped unless ``compressed`` is false.
     """
-    processed, warehouse = ProcessedZone(spark, processed_dir), Warehouse(spark, warehouse_dir)
+    processed, warehouse = ProcessedZone(spark, processed_dir, compressed), Warehouse(spark, warehouse_dir)
     reports = load_tables(TABLES, RawZone(spark, raw_dir, date_layouts or {}), processed, warehouse, calendar_span)
     return reconcile(reports, processed, warehouse)
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import ISO_LAYOUT
 from fundloom.functions.generators import named_values
-from fundloom.functions.numbers import rounded_sum
+from fundloom.functions.numbers import exact_sum, rounded_sum
 from fundloom.operators.grouping import union_all
+from fundloom.operators.sizing import spread
 from fundloom.sources import scratch
 from fundloom.sources.delivery import DateLayouts
 from fundloom.warehouse import control_totals, schema
@@ -112,12 +113,15 @@ def transactions_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.reset(table)
     for last_batch in append_batches(warehouse, table, cleaned, batch)[-1:]:
         append_batch(warehouse, table, cleaned.where(batch == last_batch), last_batch)
+    stored = warehouse.read(table).select("transaction_id", year.alias("batch_year"), "amount_inr")
     return (
-        warehouse.read(table)
-        .groupBy(year.alias("batch_year"))
+        spread(stored, "transaction_id")
+        .groupBy("batch_year", "transaction_id")
+        .agg(F.count("*").alias("rows"), exact_sum(F.col("amount_inr")).alias("amount_inr"))
+        .groupBy("batch_year")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("transaction_id").alias("distinct_ids"),
+            F.sum("rows").alias("row_count"),
+            F.count("transaction_id").alias("distinct_ids"),
             F.min("transaction_id").alias("first_id"),
             F.max("transaction_id").alias("last_id"),
             rounded_sum(F.col("amount_inr")).alias("total_amount_inr"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fundloom.operators.grouping import repeated_keys, unique_rows
 from fundloom.operators.joins import join_summary
 from fundloom.operators.series import undisputed, value_range
+from fundloom.operators.sizing import spread
 from fundloom.sources import csv
 from fundloom.sources.delivery import ORIGINAL, Delivery
 from fundloom.sources.parquet import stage
@@ -117,7 +118,9 @@ def _settle_keys(table: Table, valid: DataFrame, folder: str) -> tuple[DataFrame
     if table is FACT_NAV:
         # One grouping of the prices gives both the agreed days and the disputed ones.
         ranges = stage(value_range(valid, table.primary_key, "nav"), f"{folder}/ranges")
-        kept, disputed = undisputed(ranges, "nav"), ranges.where(F.col("low") < F.col("high"))
+        kept, disputed = spread(undisputed(ranges, "nav"), "amfi_code"), ranges.where(F.col("low") < F.col("high"))
+        # Stored apart, the disputed days have a known size, so a few of them are found without a shuffle of all rows.
+        disputed = stage(disputed.select(*table.primary_key), f"{folder}/disputed")
     else:
         kept, disputed = unique_rows(valid, table.primary_key), repeated_keys(valid, table.primary_key)
     return kept, join_summary(valid, disputed, table.primary_key, "left_semi")

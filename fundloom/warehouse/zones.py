@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundloom.sources import csv, files
 from fundloom.sources.datasets import as_ddl
 from fundloom.sources.delivery import DateLayouts, Delivery
-from fundloom.sources.parquet import literal_table
+from fundloom.sources.parquet import literal_table, unsorted_writes
 from fundloom.warehouse import cleaning
 from fundloom.warehouse.calendar import calendar_dim
 from fundloom.warehouse.schema import DIM_DATE, DIM_FUND, FACT_NAV, TABLES, Table
@@ -59,10 +59,14 @@ class RawZone:
 
 @dataclass(frozen=True)
 class ProcessedZone:
-    """The cleaned datasets as CSV, under the names they were delivered with, for tools outside the warehouse."""
+    """The cleaned datasets as CSV, under the names they were delivered with, for tools outside the warehouse.
+
+    Plain CSV is many times the size of the tables, so the part files are gzipped unless ``compressed`` is false.
+    """
 
     spark: SparkSession
     folder: str
+    compressed: bool = True
 
     def path(self, table: Table) -> str:
         """The folder of the table's part files."""
@@ -79,7 +83,7 @@ class ProcessedZone:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Export the rows in place of the earlier export."""
-        csv.write(rows.select(*table.cleaned_types), self.path(table))
+        csv.write(rows.select(*table.cleaned_types), self.path(table), self.compressed)
 
 
 @dataclass(frozen=True)
@@ -168,7 +172,8 @@ def check_batch_name(batch: str) -> str:
 def _overwrite(table: Table, rows: DataFrame, path: str, *partition_by: str) -> None:
     if table.by_year:
         rows, partition_by = rows.withColumn(YEAR_COLUMN, F.year(table.day)), (*partition_by, YEAR_COLUMN)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    with unsorted_writes(rows.sparkSession):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
 
 def open_zone(spark: SparkSession, folder: str) -> RawZone | Warehouse:
