@@ -28,7 +28,7 @@ class PriceStore:
 
     def start_from(self, observed: DataFrame) -> None:
         """Replace the store with delivered NAVs, one per scheme and day."""
-        self._table().replace(observed.select(*_KEY, "nav", F.col("nav").alias("delivered_nav")))
+        self._table().replace(_flagged(observed.withColumn("delivered_nav", F.col("nav"))))
 
     def upsert_run(self, requests: DataFrame, replies: DataFrame, policy: RetryPolicy = STANDARD_POLICY) -> None:
         """Insert one run's new days and overwrite its corrected prices. Applying a run twice changes nothing.
@@ -37,27 +37,41 @@ class PriceStore:
         known prices are taken out first and only quarters with a real change are rewritten.
         """
         table = self._table()
-        stored = table.read().withColumnRenamed("nav", "stored_nav")
-        tasks = tasks_for(stored)
+        requested = table.read().join(requests.select(F.col("scheme_code").alias("amfi_code")), "amfi_code", "semi")
+        tasks = tasks_for(requested)
+        stored = _unflagged(spread(requested, "amfi_code", tasks=tasks)).withColumnRenamed("nav", "stored_nav")
         # A fetched history travels to its scheme's stored days as one row, which is far smaller than a row per day.
         payloads = fetched_payloads(requests, replies, policy).select(F.col("scheme_code").alias("amfi_code"), "data")
         records = usable_prices(nav_records(spread(payloads, "amfi_code", tasks=tasks)))
-        both = spread(stored, "amfi_code", tasks=tasks).unionByName(records, allowMissingColumns=True)
+        both = stored.unionByName(records, allowMissingColumns=True)
         held = [F.max(name).alias(name) for name in ("stored_nav", "delivered_nav")]
         days = both.groupBy(*_KEY).agg(F.min("nav").alias("low"), F.max("nav").alias("high"), *held)
-        compared = undisputed(days, "nav")
-        table.merge(compared.where(~F.col("nav").eqNullSafe(F.col("stored_nav"))).drop("stored_nav"), _overwrite)
+        changes = undisputed(days, "nav").where(~F.col("nav").eqNullSafe(F.col("stored_nav")))
+        table.merge(_flagged(changes), self._overwrite, laid_out=True)
 
     def read(self) -> DataFrame:
         """The stored NAVs, with their ``change`` since the delivery: ``inserted``, ``updated`` or ``kept``."""
         delivered = F.col("delivered_nav")
         change = F.when(delivered.isNull(), "inserted").when(delivered != F.col("nav"), "updated").otherwise("kept")
-        return self._table().read().select(*_KEY, "nav", change.alias("change"))
+        return _unflagged(self._table().read()).select(*_KEY, "nav", change.alias("change"))
+
+    def _overwrite(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored rows come quarter by quarter from their files, so only the changes have to be laid out."""
+        return stored.join(changes, _KEY, "left_anti").unionByName(self._table().by_partition(changes))
 
     def _table(self) -> MergeTable:
-        ddl = "amfi_code bigint, date date, nav double, delivered_nav double"
+        ddl = "amfi_code bigint, date date, nav double, delivered_nav double, as_delivered boolean"
         return MergeTable(self.spark, self.path, ddl, quarter_number(F.col("date")))
 
 
-def _overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes, _KEY, "left_anti").unionByName(changes)
+def _flagged(prices: DataFrame) -> DataFrame:
+    """Nearly all prices are still the delivered ones, and a flag says so in less space than a second copy."""
+    same = F.col("nav").eqNullSafe(F.col("delivered_nav"))
+    delivered = F.when(~same, F.col("delivered_nav"))
+    return prices.select(*_KEY, "nav", delivered.alias("delivered_nav"), same.alias("as_delivered"))
+
+
+def _unflagged(stored: DataFrame) -> DataFrame:
+    """The stored rows with every ``delivered_nav``. Files without the flag hold all of them already."""
+    delivered = F.when(F.col("as_delivered"), F.col("nav")).otherwise(F.col("delivered_nav"))
+    return stored.withColumn("delivered_nav", delivered).drop("as_delivered")

@@ -14,14 +14,13 @@ from fundloom.functions.numbers import growth_pct
 from fundloom.operators.sizing import fold
 
 
-def value_range(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``low`` and ``high`` of the values reported for each key. They are equal where all reports agree."""
-    return widest_range(rows.select(*keys, F.col(value).alias("low"), F.col(value).alias("high")), keys)
+def value_range(rows: DataFrame, keys: Sequence[str], value: str, earlier: DataFrame | None = None) -> DataFrame:
+    """The ``low`` and ``high`` of the values reported for each key. They are equal where all reports agree.
 
-
-def widest_range(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The lowest ``low`` and the highest ``high`` of each key."""
-    return fold(ranges, keys, F.min("low").alias("low"), F.max("high").alias("high"))
+    Given the result for ``earlier`` reports, the ranges cover those too.
+    """
+    ends, inputs = (F.min("low").alias("low"), F.max("high").alias("high")), {"low": F.col(value), "high": F.col(value)}
+    return fold(rows.select(*keys, value), keys, *ends, inputs=inputs, earlier=earlier)
 
 
 def undisputed(ranges: DataFrame, value: str) -> DataFrame:

@@ -5,7 +5,7 @@ which say little about the memory that narrow rows take. Input that fits one tas
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 1_000_000
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """The tasks that the files behind the rows call for, at a stored byte per value. No data is read."""
+def tasks_for(rows: DataFrame, shares: int = 1) -> int:
+    """The tasks that the files behind the rows call for, at a stored byte per value. No data is read.
+
+    A task that needs little memory per row can take several of the usual ``shares``.
+    """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
     estimate = sum(int(str(scan.stats().sizeInBytes())) / max(scan.output().size(), 1) for scan in scans)
     if estimate <= ROWS_PER_TASK:
         return 1
-    return max(math.ceil(estimate / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return max(math.ceil(estimate / ROWS_PER_TASK / shares), rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
@@ -29,14 +32,27 @@ def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
-def fold(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def fold(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    inputs: Mapping[str, Column] | None = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """Group by keys that are mostly distinct but may be hot, and leave the result spread by the first of them.
 
     Each aggregate must be named after the column that it reads, and apply to its own results as a sum or a minimum
     does. Spark would fold a whole input split in one hash table, however many rows it holds. Here a split is dealt out
     first and folded there, which still leaves a hot key only one row per split.
+
+    ``inputs`` are columns for the aggregates that are added only after the rows have been dealt out. An ``earlier``
+    result is folded in at the end, since it has one row per key already.
     """
     if (tasks := tasks_for(rows)) > 1:
         dealt = spread(rows.withColumn("_split", F.spark_partition_id()), keys[0], "_split", tasks=tasks)
-        rows = spread(dealt.groupBy("_split", *keys).agg(*aggregates).drop("_split"), keys[0], tasks=tasks)
-    return rows.groupBy(*keys).agg(*aggregates)
+        rows = dealt.withColumns(dict(inputs or {})).groupBy("_split", *keys).agg(*aggregates).drop("_split")
+    else:
+        rows = rows.withColumns(dict(inputs or {}))
+    if earlier is not None:
+        rows = earlier.union(rows.select(*earlier.columns))
+    return spread(rows, keys[0]).groupBy(*keys).agg(*aggregates)

@@ -48,8 +48,16 @@ class MergeTable:
         """The partitions that these rows belong to."""
         return set(rows.agg(F.collect_set(self.partition)).first()[0])
 
+    def by_partition(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition together, in tasks of even size."""
+        return rows.withColumn("part", self.partition).hint("rebalance", "part").drop("part")
+
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None = None,
+        laid_out: bool = False,
     ) -> None:
         """Replace the partitions that the changes touch with ``combine(their stored rows, changes)``."""
         if self.has_batch(batch_id):
@@ -57,14 +65,20 @@ class MergeTable:
         tally = Observation()
         with scratch.working_copy(changes.observe(tally, F.collect_set(self.partition).alias("touched"))) as copy:
             if touched := set(tally.get["touched"]):
-                self.rewrite(touched, combine(self.read(touched), copy), batch_id)
+                self.rewrite(touched, combine(self.read(touched), copy), batch_id, laid_out)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self.rewrite(dict(self._state()["slots"]), rows)
 
-    def rewrite(self, partitions: Collection[int], rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole content of their partitions. Listed partitions that get no rows become empty."""
+    def rewrite(
+        self, partitions: Collection[int], rows: DataFrame, batch_id: int | None = None, laid_out: bool = False
+    ) -> None:
+        """Make ``rows`` the whole content of their partitions. Listed partitions that get no rows become empty.
+
+        Rows that are ``laid_out`` with few partitions in each task are written from there, without a shuffle.
+        """
+        rows = rows if laid_out else self.by_partition(rows)
         state = self._state()
         slots = dict(state["slots"])
         in_first_slot = [part for part, slot in slots.items() if slot == 0]
@@ -72,7 +86,6 @@ class MergeTable:
         with unsorted_writes(rows.sparkSession):
             (
                 rows.withColumn("part", self.partition)
-                .hint("rebalance", "part")
                 .withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))
                 .observe(tally, F.collect_set("part").alias("written"))
                 .write.mode("overwrite")

@@ -1,5 +1,6 @@
 """Streams of prices."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from fundloom.feed.replies import answered_in_time, nav_records, parse_payload, usable_prices
 from fundloom.functions.dates import months_from_to, quarter_number
 from fundloom.functions.generators import computed_once
-from fundloom.operators.series import carry_daily, undisputed, widest_range
+from fundloom.operators.series import carry_daily, undisputed, value_range
+from fundloom.operators.sizing import tasks_for
 from fundloom.sources import scratch
 from fundloom.sources.datasets import NAV_HISTORY, NAV_REPLIES
 from fundloom.sources.files import CommitLog
@@ -19,6 +21,8 @@ from fundloom.warehouse.schema import FACT_NAV
 
 _SCHEME_QUARTER = ["amfi_code", "quarter"]
 _RECENCY = ("nav_date", "fetched_at", "nav")
+# Filling only sorts its rows, and each of its tasks writes a file per quarter, so they are made large.
+_FILL_SHARES = 8
 
 
 @dataclass(frozen=True)
@@ -58,11 +62,12 @@ class NavFill(PriceStream):
         reported, extents, filled = self._reported(), self._extents(), self._filled()
         if filled.has_batch(batch_id):
             return
-        arrived = cleaning.valid_rows(FACT_NAV, raw)
-        prices = arrived.select(*FACT_NAV.primary_key, F.col("nav").alias("low"), F.col("nav").alias("high"))
-        reported.merge(prices, _widen, batch_id)
-        with scratch.working_copy(_extents_of(arrived)) as changed:
+        valid = cleaning.valid_rows(FACT_NAV, raw)
+        with scratch.working_copy(valid) as arrived, scratch.working_copy(_extents_of(arrived)) as changed:
             changed_parts = reported.partitions_of(changed.withColumnRenamed("first", "date"))
+            if changed_parts and not reported.has_batch(batch_id):
+                widened = value_range(arrived, FACT_NAV.primary_key, "nav", earlier=reported.read(changed_parts))
+                reported.rewrite(changed_parts, widened, batch_id)
             nearby = undisputed(reported.read(changed_parts), "nav")
             renewed = changed.select(*_SCHEME_QUARTER).join(_extents_of(nearby), _SCHEME_QUARTER, "left")
             extents.merge(renewed, lambda stored, new: stored.join(new, _SCHEME_QUARTER, "anti").union(new), batch_id)
@@ -70,8 +75,9 @@ class NavFill(PriceStream):
             with scratch.working_copy(_spans_to_repair(changed, ends)) as spans:
                 months = F.explode(months_from_to(F.col("start"), F.col("end")))
                 if touched := filled.partitions_of(spans.withColumn("date", months)):
-                    repaired = _refilled(filled.read(touched), undisputed(reported.read(touched), "nav"), spans)
-                    filled.rewrite(touched, repaired, batch_id)
+                    priced = self._by_bucket(undisputed(reported.read(touched), "nav"))
+                    outside, inside = _refilled(filled.read(touched), priced, spans)
+                    filled.rewrite(touched, filled.by_partition(outside).union(inside), batch_id, laid_out=True)
 
     def read(self) -> DataFrame:
         """One row per scheme and calendar day, with the ``source_date`` whose price it holds."""
@@ -89,14 +95,15 @@ class NavFill(PriceStream):
         ddl = "amfi_code bigint, date date, nav double, source_date date"
         return MergeTable(self.spark, f"{self.folder}/filled_nav", ddl, self._quarter_and_bucket())
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Deal the schemes out to a multiple of the number of buckets, which gives each task those of one bucket."""
+        buckets = self._stored_buckets()
+        return rows.repartition(buckets * math.ceil(tasks_for(rows, _FILL_SHARES) / buckets), "amfi_code")
+
     def _quarter_and_bucket(self) -> Column:
         return quarter_number(F.col("date")).cast("bigint") * self._stored_buckets() + self._bucket("amfi_code")
 
 
-def _widen(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return widest_range(stored.unionByName(new), FACT_NAV.primary_key)
-
-
 def _extents_of(days: DataFrame) -> DataFrame:
     by_quarter = days.groupBy("amfi_code", quarter_number(F.col("date")).alias("quarter"))
     return by_quarter.agg(F.min("date").alias("first"), F.max("date").alias("last"))
@@ -121,12 +128,12 @@ def _spans_to_repair(changed: DataFrame, priced: DataFrame) -> DataFrame:
     return joined.groupBy("amfi_code", "start").agg(F.max("end").alias("end"))
 
 
-def _refilled(stored: DataFrame, priced: DataFrame, spans: DataFrame) -> DataFrame:
+def _refilled(stored: DataFrame, priced: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows outside the spans, and inside them a new fill from the priced days."""
     spans = spans.withColumnRenamed("amfi_code", "scheme")
     in_span = (F.col("amfi_code") == F.col("scheme")) & F.col("date").between(F.col("start"), F.col("end"))
     renewed = carry_daily(priced.join(spans, in_span), "amfi_code", "date").where(F.col("date") <= F.col("end"))
-    return stored.join(spans, in_span, "anti").unionByName(renewed.select(*stored.columns))
+    return stored.join(spans, in_span, "anti"), renewed.select(*stored.columns)
 
 
 class LatestNav(PriceStream):

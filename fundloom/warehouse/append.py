@@ -110,6 +110,8 @@ def _repeated_keys(warehouse: Warehouse, table: Table, staged: DataFrame) -> int
     key = list(table.primary_key)
     keys = staged.select(*key)
     if warehouse.batches(table):
-        keys = keys.union(warehouse.read(table).select(*key).join(keys, key, "left_semi"))
+        # A key that includes the day can only be repeated within the batch's own days.
+        period = staged.agg(F.min(table.day), F.max(table.day)).dropna().first() if table.day in key else None
+        keys = keys.union(warehouse.read(table, period).select(*key).join(keys, key, "left_semi"))
     counted = fold(keys.withColumn("copies", F.lit(1)), key, F.sum("copies").alias("copies"))
     return counted.where(F.col("copies") > 1).count()

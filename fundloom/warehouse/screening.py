@@ -10,6 +10,7 @@ from fundloom.operators.grouping import repeated_keys, unique_rows
 from fundloom.operators.joins import join_summary
 from fundloom.operators.series import undisputed, value_range
 from fundloom.operators.sizing import spread
+from fundloom.session import METHOD_LIMIT_SETTING, TUNING, borrowed_setting
 from fundloom.sources import csv
 from fundloom.sources.delivery import ORIGINAL, Delivery
 from fundloom.sources.parquet import stage
@@ -101,7 +102,8 @@ def screen(table: Table, delivery: Delivery, staging: str) -> Screened:
     )
     observed = screened.observe(tally, F.count("*").alias("rows"), *[F.count_if(name).alias(name) for name in counted])
     folder = f"{staging}/{table.name}"
-    stored = stage(observed.drop(*counted), f"{folder}/rows", "status")
+    with borrowed_setting(delivery.spark, METHOD_LIMIT_SETTING, TUNING[METHOD_LIMIT_SETTING], default="65535"):
+        stored = stage(observed.drop(*counted), f"{folder}/rows", "status", compact=True)
     valid = stored.where(F.col("status") == "valid").select(*table.cleaned_types)
     kept, rejected = valid, stored.where(F.col("status") == "invalid").select("reject_reason", "record")
     if table.primary_key:
@@ -117,7 +119,7 @@ def _settle_keys(table: Table, valid: DataFrame, folder: str) -> tuple[DataFrame
     """One row for each undisputed key, and all rows of the disputed ones."""
     if table is FACT_NAV:
         # One grouping of the prices gives both the agreed days and the disputed ones.
-        ranges = stage(value_range(valid, table.primary_key, "nav"), f"{folder}/ranges")
+        ranges = stage(value_range(valid, table.primary_key, "nav"), f"{folder}/ranges", compact=True)
         kept, disputed = spread(undisputed(ranges, "nav"), "amfi_code"), ranges.where(F.col("low") < F.col("high"))
         # Stored apart, the disputed days have a known size, so a few of them are found without a shuffle of all rows.
         disputed = stage(disputed.select(*table.primary_key), f"{folder}/disputed")

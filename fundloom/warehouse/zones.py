@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundloom.sources import csv, files
 from fundloom.sources.datasets import as_ddl
 from fundloom.sources.delivery import DateLayouts, Delivery
-from fundloom.sources.parquet import literal_table, unsorted_writes
+from fundloom.sources.parquet import COMPACT_OPTIONS, literal_table, unsorted_writes
 from fundloom.warehouse import cleaning
 from fundloom.warehouse.calendar import calendar_dim
 from fundloom.warehouse.schema import DIM_DATE, DIM_FUND, FACT_NAV, TABLES, Table
@@ -172,8 +172,9 @@ def check_batch_name(batch: str) -> str:
 def _overwrite(table: Table, rows: DataFrame, path: str, *partition_by: str) -> None:
     if table.by_year:
         rows, partition_by = rows.withColumn(YEAR_COLUMN, F.year(table.day)), (*partition_by, YEAR_COLUMN)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **COMPACT_OPTIONS)
     with unsorted_writes(rows.sparkSession):
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def open_zone(spark: SparkSession, folder: str) -> RawZone | Warehouse:

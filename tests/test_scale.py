@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -12,16 +13,23 @@ from pyspark.sql import functions as F
 from fundloom.catalog import QUERIES
 from fundloom.definitions import sql_definition
 from fundloom.feed import nav_files
+from fundloom.feed.price_store import PriceStore
+from fundloom.functions.dates import quarter_number
 from fundloom.models import lapses
 from fundloom.operators import neighbours, sizing
+from fundloom.session import METHOD_LIMIT_SETTING
 from fundloom.sources import csv, keyed_csv
-from fundloom.sources.datasets import NAV_REPLIES
-from fundloom.sources.parquet import literal_table
+from fundloom.sources.datasets import NAV_HISTORY, NAV_REPLIES
+from fundloom.sources.merge_table import MergeTable
+from fundloom.sources.parquet import literal_table, save
 from fundloom.streaming import prices
-from fundloom.warehouse import schema
+from fundloom.warehouse import cleaning, schema
+from fundloom.warehouse.append import ConstraintError, append_batch
 from fundloom.warehouse.incremental import add_delivery
+from fundloom.warehouse.load import load_tables
+from fundloom.warehouse.screening import screen
 from fundloom.warehouse.zones import ProcessedZone, RawZone, Warehouse
-from tests.deliveries import order, payload, reply
+from tests.deliveries import order, payload, price, reply
 from tests.support import assert_matches_sql, assert_rows, day, rows_of, table_of
 
 NAVS = "amfi_code bigint, date date, nav double"
@@ -191,3 +199,92 @@ def test_exposures_are_priced_and_added_up_in_sized_tasks(spark, awkward_dir, pl
 def test_an_upsert_compares_prices_without_a_shuffle_by_day(spark, awkward_dir, plans):
     run_checked(spark, awkward_dir, "nav_upsert_fetched")
     assert "amfi_code, date" not in shuffles(plans(), "ENSURE_REQUIREMENTS")
+
+
+def work_so_far(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver")
+
+
+def test_loads_stage_and_store_compact_files_and_leave_the_session_as_it_was(spark, awkward_dir, tmp_path, setting):
+    setting(METHOD_LIMIT_SETTING, "65535")
+    raw, warehouse, table = RawZone(spark, awkward_dir), Warehouse(spark, f"{tmp_path}/warehouse"), schema.FACT_NAV
+    screen(table, raw.delivery, f"{tmp_path}/staging")
+    load_tables([table], raw, None, warehouse)
+    for folder in ("staging/fact_nav/rows", "staging/fact_nav/ranges", "warehouse/fact_nav"):
+        footers = map(pq.read_metadata, (tmp_path / folder).rglob("*.parquet"))
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+    assert spark.conf.get(METHOD_LIMIT_SETTING) == "65535"
+    assert_rows(warehouse.read(table), rows_of(raw.read(table)))
+
+
+def test_scheme_folders_are_not_listed_by_a_task_each(spark, tmp_path):
+    codes = range(40 + 4 * spark.sparkContext.defaultParallelism)
+    # The replies are made up for the test.
+    log = table_of(spark, NAV_REPLIES.raw_types, [reply(code, payload("Fund", ("01-02-2024", "2"))) for code in codes])
+    nav_files.fetch_to_files(log.select("scheme_code"), nav_files.recorded(log), str(tmp_path))
+    before = work_so_far(spark).totalTasks()
+    summary = nav_files.scheme_file_summary(spark, str(tmp_path))
+    assert work_so_far(spark).totalTasks() - before < len(codes) / 2
+    assert_rows(summary.select("scheme_code", "nav_sum"), [(code, 2.0) for code in codes])
+
+
+def test_an_append_looks_for_repeated_days_only_in_its_own_years(spark, tmp_path, plans):
+    warehouse, table = Warehouse(spark, str(tmp_path)), schema.FACT_NAV
+    rows = [(code, day(text), 1.5, day(text)) for code, text in enumerate(["2022-03-01", "2024-01-05", "2024-02-01"])]
+
+    def append(batch, some):
+        append_batch(warehouse, table, literal_table(spark, some, f"{NAVS}, source_date date"), batch)
+
+    append("first", rows)
+    append("empty", [])
+    with pytest.raises(ConstraintError, match="'repeated primary keys': 2"):
+        append("second", rows[1:])
+    assert re.search(r"PartitionFilters: .*stored_year#\d+ >= 2024", plans())
+    assert_rows(warehouse.read(table), rows)
+
+
+def test_arriving_prices_are_read_once_and_folded_into_the_stored_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    history = [price(code, f"2023-{month:02}-10", 1.0) for code in range(8) for month in range(1, 7)]
+    late = [price(code, text, 1.0 + code % 2) for code in range(8) for text in ("2023-03-10", "2023-03-30")]
+    job, rows_read = prices.NavFill(spark, f"{tmp_path}/job"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    for batch_id, batch in enumerate([history, late]):
+        raw = table_of(spark, NAV_HISTORY.raw_types, batch)
+        job.apply_batch(raw.mapInArrow(counting, raw.schema), batch_id)
+    assert rows_read.value == len(history + late)
+    everything = table_of(spark, NAV_HISTORY.raw_types, history + late)
+    assert_rows(job.read(), rows_of(cleaning.clean(schema.FACT_NAV, everything)))
+
+
+def test_an_upsert_does_not_shuffle_the_prices_of_other_schemes(spark, tmp_path):
+    others = 50_000
+    observed = spark.range(others + 1).select("id", F.lit(day("2024-01-05")), F.rand(1) + 10)
+    store = PriceStore(spark, f"{tmp_path}/store")
+    store.start_from(save(observed.toDF("amfi_code", "date", "nav"), f"{tmp_path}/observed"))
+    # The reply is made up for the test.
+    log = table_of(spark, NAV_REPLIES.raw_types, [reply(1, payload("Fund", ("05-01-2024", "1.5")))])
+    before = work_so_far(spark).totalShuffleWrite()
+    store.upsert_run(log.select("scheme_code"), log)
+    assert work_so_far(spark).totalShuffleWrite() - before < others
+    assert_rows(store.read().groupBy("change").count(), [("kept", others), ("updated", 1)])
+
+
+def test_a_price_store_without_flags_keeps_its_delivered_prices(spark, tmp_path):
+    held = [(2.0, 2.0), (2.0, 2.0), (3.0, 2.0), (3.0, 2.0), (3.0, None)]
+    days = [day(f"2024-01-0{number}") for number in range(1, 6)]
+    table = MergeTable(spark, str(tmp_path), f"{NAVS}, delivered_nav double", quarter_number(F.col("date")))
+    table.replace(literal_table(spark, [(1, date, *navs) for date, navs in zip(days, held, strict=True)], table.ddl))
+    # The reply is made up for the test.
+    log = table_of(spark, NAV_REPLIES.raw_types, [reply(1, payload("Fund", ("02-01-2024", "4"), ("03-01-2024", "2")))])
+    store = PriceStore(spark, str(tmp_path))
+    store.upsert_run(log.select("scheme_code"), log)
+    expected = [(2.0, "kept"), (4.0, "updated"), (2.0, "kept"), (3.0, "updated"), (3.0, "inserted")]
+    assert_rows(store.read().orderBy("date").select("nav", "change"), expected, ordered=True)
