@@ -43,7 +43,7 @@ def add_delivery(
 def _add(screened: Screened, warehouse: Warehouse, batch: str) -> LoadReport:
     table, rows, rejected = screened.table, screened.kept, screened.rejected
     if table is FACT_NAV and warehouse.batches(table):
-        rows, contradicting = _beyond_stored_days(rows, warehouse.read(table), screened.folder)
+        rows, contradicting = _beyond_stored_days(rows, warehouse, screened.folder)
         rejected = rejected.union(as_rejected(table, contradicting, ALREADY_STORED))
     elif table is FACT_NAV:
         rows = cleaning.filled_navs(rows)
@@ -56,13 +56,15 @@ def _add(screened: Screened, warehouse: Warehouse, batch: str) -> LoadReport:
     return report
 
 
-def _beyond_stored_days(observed: DataFrame, stored: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def _beyond_stored_days(observed: DataFrame, warehouse: Warehouse, folder: str) -> tuple[DataFrame, DataFrame]:
     """The filled days before and after each scheme's stored ones, and the prices that contradict a stored day."""
     day, first, last = F.col("date"), F.col("first"), F.col("last")
-    spans = stored.groupBy("amfi_code").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    spans = warehouse.read(FACT_NAV).groupBy("amfi_code").agg(F.min(day).alias("first"), F.max(day).alias("last"))
     side = F.when(day < first, "before").when(day <= last, "within").otherwise("after").alias("side")
     placed = observed.join(spans, "amfi_code", "left").select(*observed.columns, side)
     placed = spread(stage(placed, f"{folder}/placed", "side"), "amfi_code")
     before, within, after = (placed.where(F.col("side") == name).drop("side") for name in ("before", "within", "after"))
     filled = cleaning.filled_navs(before).union(cleaning.filled_navs(after))
-    return filled, within.join(stored, observed.columns, "left_anti")
+    # Only the period that is delivered again is compared, so a delivery of new days shuffles no stored price.
+    period = within.agg(F.min(day), F.max(day)).dropna().first()
+    return filled, within.join(warehouse.read(FACT_NAV, period), observed.columns, "left_anti") if period else within

@@ -207,6 +207,13 @@ def work_so_far(spark):
     return context.statusStore().executorSummary("driver")
 
 
+def price_history(spark, rows):
+    """Random daily prices of 50 schemes up to the end of 2023."""
+    date = F.date_sub(F.lit(day("2023-12-31")), (F.col("id") / 50).cast("int"))
+    prices = spark.range(rows, numPartitions=2).select(F.col("id") % 50, date, F.rand(1) + 10)
+    return prices.toDF("amfi_code", "date", "nav")
+
+
 def test_loads_stage_and_store_compact_files_and_leave_the_session_as_it_was(spark, awkward_dir, tmp_path, setting):
     setting(METHOD_LIMIT_SETTING, "65535")
     raw, warehouse, table = RawZone(spark, awkward_dir), Warehouse(spark, f"{tmp_path}/warehouse"), schema.FACT_NAV
@@ -288,3 +295,16 @@ def test_a_price_store_without_flags_keeps_its_delivered_prices(spark, tmp_path)
     store.upsert_run(log.select("scheme_code"), log)
     expected = [(2.0, "kept"), (4.0, "updated"), (2.0, "kept"), (3.0, "updated"), (3.0, "inserted")]
     assert_rows(store.read().orderBy("date").select("nav", "change"), expected, ordered=True)
+
+
+@pytest.mark.parametrize("restated", [[], [price(1, "2022-03-01", 99.0)]], ids=["new days", "a stored day too"])
+def test_a_delivery_does_not_shuffle_the_stored_prices(spark, tmp_path, setting, restated):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse, table, stored = Warehouse(spark, f"{tmp_path}/warehouse"), schema.FACT_NAV, 50_000
+    warehouse.replace(table, price_history(spark, stored).withColumn("source_date", F.col("date")))
+    later = table_of(spark, NAV_HISTORY.raw_types, [price(1, "2024-01-03", 1.5), *restated])
+    later.write.parquet(f"{tmp_path}/later/nav_history.parquet")
+    before = work_so_far(spark).totalShuffleWrite()
+    report = add_delivery(RawZone(spark, f"{tmp_path}/later"), warehouse, "later", [table])[table]
+    assert work_so_far(spark).totalShuffleWrite() - before < stored
+    assert (report.stored_rows, report.filled_rows, sum(report.rejected.values())) == (3, 2, len(restated))
