@@ -10,6 +10,7 @@ from fundloom.feed.replies import fetched_payloads, nav_records, usable_prices
 from fundloom.functions.dates import quarter_number
 from fundloom.operators.series import undisputed
 from fundloom.operators.sizing import spread, tasks_for
+from fundloom.sources import scratch
 from fundloom.sources.merge_table import MergeTable
 
 _KEY = ["amfi_code", "date"]
@@ -43,11 +44,12 @@ class PriceStore:
         # A fetched history travels to its scheme's stored days as one row, which is far smaller than a row per day.
         payloads = fetched_payloads(requests, replies, policy).select(F.col("scheme_code").alias("amfi_code"), "data")
         records = usable_prices(nav_records(spread(payloads, "amfi_code", tasks=tasks)))
-        both = stored.unionByName(records, allowMissingColumns=True)
-        held = [F.max(name).alias(name) for name in ("stored_nav", "delivered_nav")]
+        both = stored.withColumn("is_stored", F.lit(True)).unionByName(records, allowMissingColumns=True)
+        held = [F.max(name).alias(name) for name in ("stored_nav", "delivered_nav", "is_stored")]
         days = both.groupBy(*_KEY).agg(F.min("nav").alias("low"), F.max("nav").alias("high"), *held)
         changes = undisputed(days, "nav").where(~F.col("nav").eqNullSafe(F.col("stored_nav")))
-        table.merge(_flagged(changes), self._overwrite, laid_out=True)
+        with scratch.working_copy(changes) as copy:
+            self._apply(copy)
 
     def read(self) -> DataFrame:
         """The stored NAVs, with their ``change`` since the delivery: ``inserted``, ``updated`` or ``kept``."""
@@ -55,9 +57,16 @@ class PriceStore:
         change = F.when(delivered.isNull(), "inserted").when(delivered != F.col("nav"), "updated").otherwise("kept")
         return _unflagged(self._table().read()).select(*_KEY, "nav", change.alias("change"))
 
-    def _overwrite(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _apply(self, changes: DataFrame) -> None:
         """The stored rows come quarter by quarter from their files, so only the changes have to be laid out."""
-        return stored.join(changes, _KEY, "left_anti").unionByName(self._table().by_partition(changes))
+        table = self._table()
+        if not (touched := table.partitions_of(changes)):
+            return
+        # Most changes are new days and displace nothing. Stored apart, the few corrections have a known size, so the
+        # rows that they replace are found without a shuffle of the history.
+        with scratch.working_copy(changes.where("is_stored").select(*_KEY)) as corrected:
+            kept = table.read(touched).join(corrected, _KEY, "left_anti")
+            table.rewrite(touched, kept.unionByName(table.by_partition(_flagged(changes))), laid_out=True)
 
     def _table(self) -> MergeTable:
         ddl = "amfi_code bigint, date date, nav double, delivered_nav double, as_delivered boolean"

@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -308,3 +309,17 @@ def test_a_delivery_does_not_shuffle_the_stored_prices(spark, tmp_path, setting,
     report = add_delivery(RawZone(spark, f"{tmp_path}/later"), warehouse, "later", [table])[table]
     assert work_so_far(spark).totalShuffleWrite() - before < stored
     assert (report.stored_rows, report.filled_rows, sum(report.rejected.values())) == (3, 2, len(restated))
+
+
+def test_many_new_days_and_one_correction_do_not_shuffle_the_stored_prices(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "6k")
+    store, stored = PriceStore(spark, f"{tmp_path}/store"), 50_000
+    observed = spark.range(stored).select("id", F.lit(day("2024-01-05")), F.rand(1) + 10)
+    store.start_from(save(observed.toDF("amfi_code", "date", "nav"), f"{tmp_path}/observed"))
+    # The reply is made up for the test.
+    sent = [(f"{day('2024-01-05') - timedelta(age):%d-%m-%Y}", str(20 + age / 7)) for age in range(2000)]
+    log = table_of(spark, NAV_REPLIES.raw_types, [reply(1, payload("Fund", *sent))])
+    before = work_so_far(spark).totalShuffleWrite()
+    store.upsert_run(log.select("scheme_code"), log)
+    assert work_so_far(spark).totalShuffleWrite() - before < 8 * stored
+    assert_rows(store.read().groupBy("change").count(), [("kept", stored - 1), ("updated", 1), ("inserted", 1999)])
