@@ -28,7 +28,8 @@ READ_OPTIONS = {
     "columnPruning": False,
 }
 
-_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# The fastest level that looks ahead for a longer match. Those above it save little for their time.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 # A file that is compressed, or whose fields may hold line breaks, is read whole by one task.
 ROWS_PER_FILE = 500_000
