@@ -38,11 +38,20 @@ def carry_daily(series: DataFrame, key: str, day: str, source_day: str = "source
 
     Each gap is expanded by the row before it, which needs no join with a calendar and no second sort.
     """
-    following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
-    spans = series.withColumns({source_day: F.col(day), "_until": F.coalesce(F.date_sub(following, 1), F.col(day))})
+    return repeat_daily(series.withColumn("_gap", gap_after([key], day)), day, "_gap", source_day)
+
+
+def gap_after(keys: Sequence[Column | str], day: str) -> Column:
+    """The number of days that are absent between each row and the next of its series; 0 for the last row."""
+    return F.coalesce(F.datediff(F.lead(day).over(Window.partitionBy(*keys).orderBy(day)), day) - 1, F.lit(0))
+
+
+def repeat_daily(series: DataFrame, day: str, gap: str, source_day: str = "source_date") -> DataFrame:
+    """Repeat each row on the ``gap`` days after its own, which becomes ``source_day``. Nothing is shuffled."""
     # With an explicit step, a day that occurs twice raises an error instead of counting backwards.
-    days = F.sequence(F.unix_date(source_day), F.unix_date("_until"), F.lit(1))
-    return spans.withColumn(day, F.explode(days)).withColumn(day, F.date_from_unix_date(day)).drop("_until")
+    days = F.sequence(F.unix_date(source_day), F.unix_date(source_day) + F.col(gap), F.lit(1))
+    repeated = series.withColumn(source_day, F.col(day)).withColumn(day, F.explode(days))
+    return repeated.withColumn(day, F.date_from_unix_date(day)).drop(gap)
 
 
 def densify_daily(series: DataFrame, key: str, day: str) -> DataFrame:

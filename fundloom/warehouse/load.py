@@ -19,7 +19,6 @@ from fundloom.session import map_concurrently
 from fundloom.sources import files, scratch
 from fundloom.sources.delivery import DateLayouts
 from fundloom.sources.parquet import literal_table, save
-from fundloom.warehouse import cleaning
 from fundloom.warehouse.calendar import CALENDAR_SPAN, calendar_dim
 from fundloom.warehouse.plausibility import expense_ratio_outliers
 from fundloom.warehouse.schema import DIM_DATE, DIMENSIONS, FACT_NAV, FACT_PERFORMANCE, TABLES, Table
@@ -120,7 +119,7 @@ def _publish(screened: Screened, numbered: DataFrame, last_id: int, export: Expo
 
     def store_and_export_navs() -> None:
         """The export is made from the table, so that the days are filled only once."""
-        store(cleaning.filled_navs(numbered))
+        store(screened.filled)
         export(table, warehouse.read(table))
 
     if table is FACT_NAV:

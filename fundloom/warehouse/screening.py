@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators.grouping import repeated_keys, unique_rows
 from fundloom.operators.joins import join_summary
-from fundloom.operators.series import undisputed, value_range
+from fundloom.operators.series import gap_after, repeat_daily, value_range
 from fundloom.operators.sizing import spread
 from fundloom.session import METHOD_LIMIT_SETTING, TUNING, borrowed_setting
 from fundloom.sources import csv
@@ -68,6 +68,7 @@ class Screened:
     Attributes:
         valid: The standardised rows that have all their required values.
         kept: Those of them to store, one per key and without any filled days.
+        filled: The kept rows, and for NAVs also the days between them.
         rejected: All other rows, each with its ``reject_reason`` and as a JSON ``record``.
     """
 
@@ -75,6 +76,7 @@ class Screened:
     folder: str
     valid: DataFrame
     kept: DataFrame
+    filled: DataFrame
     rejected: DataFrame
     raw_rows: int
     defaulted: Mapping[str, int]
@@ -105,27 +107,33 @@ def screen(table: Table, delivery: Delivery, staging: str) -> Screened:
     with borrowed_setting(delivery.spark, METHOD_LIMIT_SETTING, TUNING[METHOD_LIMIT_SETTING], default="65535"):
         stored = stage(observed.drop(*counted), f"{folder}/rows", "status", compact=True)
     valid = stored.where(F.col("status") == "valid").select(*table.cleaned_types)
-    kept, rejected = valid, stored.where(F.col("status") == "invalid").select("reject_reason", "record")
+    kept, filled, rejected = valid, valid, stored.where(F.col("status") == "invalid").select("reject_reason", "record")
     if table.primary_key:
-        kept, conflicts = _settle_keys(table, valid, folder)
+        kept, filled, conflicts = _settle_keys(table, valid, folder)
         rejected = rejected.union(as_rejected(table, conflicts, KEY_CONFLICT))
     counts = tally.get
     defaulted = {name: counts[f"defaulted {name}"] for name in table.defaults}
     unreadable = {name: count for name in converted if (count := counts[f"unreadable {name}"])}
-    return Screened(table, folder, valid, kept, rejected, counts["rows"], defaulted, unreadable)
+    return Screened(table, folder, valid, kept, filled, rejected, counts["rows"], defaulted, unreadable)
 
 
-def _settle_keys(table: Table, valid: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """One row for each undisputed key, and all rows of the disputed ones."""
+def _settle_keys(table: Table, valid: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One row for each undisputed key, without and with any filled days, and all rows of the disputed ones."""
     if table is FACT_NAV:
-        # One grouping of the prices gives both the agreed days and the disputed ones.
-        ranges = stage(value_range(valid, table.primary_key, "nav"), f"{folder}/ranges", compact=True)
-        kept, disputed = spread(undisputed(ranges, "nav"), "amfi_code"), ranges.where(F.col("low") < F.col("high"))
+        # One grouping of the prices gives the agreed days, the disputed ones and, while a scheme's days are still
+        # together, the gaps to fill.
+        agreed, is_disputed = F.when(F.col("low") == F.col("high"), F.col("low")), F.col("nav").isNull()
+        days = value_range(valid, table.primary_key, "nav").select(*table.primary_key, agreed.alias("nav"))
+        gap = gap_after(["amfi_code", is_disputed], "date")
+        ranges = stage(days.withColumn("gap", gap), f"{folder}/ranges", compact=True)
+        priced, disputed = ranges.where(~is_disputed), ranges.where(is_disputed)
+        kept, filled = spread(priced.drop("gap"), "amfi_code"), repeat_daily(priced, "date", "gap")
         # Stored apart, the disputed days have a known size, so a few of them are found without a shuffle of all rows.
         disputed = stage(disputed.select(*table.primary_key), f"{folder}/disputed")
     else:
         kept, disputed = unique_rows(valid, table.primary_key), repeated_keys(valid, table.primary_key)
-    return kept, join_summary(valid, disputed, table.primary_key, "left_semi")
+        filled = kept
+    return kept, filled, join_summary(valid, disputed, table.primary_key, "left_semi")
 
 
 def as_rejected(table: Table, rows: DataFrame, reason: str) -> DataFrame:

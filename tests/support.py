@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 import duckdb
@@ -34,6 +34,21 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action and count the rows that it writes to shuffles."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def latest_stages() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(300)
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    last_before = max(latest_stages(), default=-1)
+    action()
+    return sum(rows for stage, rows in latest_stages().items() if stage > last_before)
+
+
 def duckdb_result(data_dir: str, statement: str) -> pa.Table:
     """Run a complete statement on the Parquet datasets of a delivery."""
     with duckdb.connect() as connection:
