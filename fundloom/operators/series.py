@@ -14,13 +14,15 @@ from fundloom.functions.numbers import growth_pct
 from fundloom.operators.sizing import fold
 
 
-def value_range(rows: DataFrame, keys: Sequence[str], value: str, earlier: DataFrame | None = None) -> DataFrame:
+def value_range(
+    rows: DataFrame, keys: Sequence[str], value: str, earlier: DataFrame | None = None, partition: Column | None = None
+) -> DataFrame:
     """The ``low`` and ``high`` of the values reported for each key. They are equal where all reports agree.
 
-    Given the result for ``earlier`` reports, the ranges cover those too.
+    Given the result for ``earlier`` reports, the ranges cover those too. ``partition`` lays them out as in ``fold``.
     """
     ends, inputs = (F.min("low").alias("low"), F.max("high").alias("high")), {"low": F.col(value), "high": F.col(value)}
-    return fold(rows.select(*keys, value), keys, *ends, inputs=inputs, earlier=earlier)
+    return fold(rows.select(*keys, value), keys, *ends, inputs=inputs, earlier=earlier, partition=partition)
 
 
 def undisputed(ranges: DataFrame, value: str) -> DataFrame:

@@ -38,6 +38,7 @@ def fold(
     *aggregates: Column,
     inputs: Mapping[str, Column] | None = None,
     earlier: DataFrame | None = None,
+    partition: Column | None = None,
 ) -> DataFrame:
     """Group by keys that are mostly distinct but may be hot, and leave the result spread by the first of them.
 
@@ -47,6 +48,9 @@ def fold(
 
     ``inputs`` are columns for the aggregates that are added only after the rows have been dealt out. An ``earlier``
     result is folded in at the end, since it has one row per key already.
+
+    Given a table's ``partition`` as an expression of the keys, each task ends up with a run of adjacent partitions, or
+    with a piece of a large one. The result can then be written without another shuffle.
     """
     if (tasks := tasks_for(rows)) > 1:
         dealt = spread(rows.withColumn("_split", F.spark_partition_id()), keys[0], "_split", tasks=tasks)
@@ -55,4 +59,8 @@ def fold(
         rows = rows.withColumns(dict(inputs or {}))
     if earlier is not None:
         rows = earlier.union(rows.select(*earlier.columns))
-    return spread(rows, keys[0]).groupBy(*keys).agg(*aggregates)
+    if partition is None:
+        return spread(rows, keys[0]).groupBy(*keys).agg(*aggregates)
+    rows, tasks = rows.withColumn("_part", partition), tasks_for(rows)
+    laid_out = rows.repartitionByRange(tasks, "_part", keys[0]) if tasks > 1 else rows.repartition("_part")
+    return laid_out.groupBy("_part", *keys).agg(*aggregates).drop("_part")

@@ -66,8 +66,9 @@ class NavFill(PriceStream):
         with scratch.working_copy(valid) as arrived, scratch.working_copy(_extents_of(arrived)) as changed:
             changed_parts = reported.partitions_of(changed.withColumnRenamed("first", "date"))
             if changed_parts and not reported.has_batch(batch_id):
-                widened = value_range(arrived, FACT_NAV.primary_key, "nav", earlier=reported.read(changed_parts))
-                reported.rewrite(changed_parts, widened, batch_id)
+                earlier = reported.read(changed_parts)
+                widened = value_range(arrived, FACT_NAV.primary_key, "nav", earlier, reported.partition)
+                reported.rewrite(changed_parts, widened, batch_id, laid_out=True)
             nearby = undisputed(reported.read(changed_parts), "nav")
             renewed = changed.select(*_SCHEME_QUARTER).join(_extents_of(nearby), _SCHEME_QUARTER, "left")
             extents.merge(renewed, lambda stored, new: stored.join(new, _SCHEME_QUARTER, "anti").union(new), batch_id)
