@@ -6,26 +6,37 @@ which say little about the memory that narrow rows take. Input that fits one tas
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.sources.parquet import rows_per_byte
+
 ROWS_PER_TASK = 1_000_000
 
 
 def tasks_for(rows: DataFrame, shares: int = 1) -> int:
-    """The tasks that the files behind the rows call for, at a stored byte per value. No data is read.
+    """The tasks that the files behind the rows call for, however well they are compressed. No rows are read.
 
     A task that needs little memory per row can take several of the usual ``shares``.
     """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
-    estimate = sum(int(str(scan.stats().sizeInBytes())) / max(scan.output().size(), 1) for scan in scans)
+    estimate = sum(_rows_in(rows.sparkSession, scan) for scan in scans)
     if estimate <= ROWS_PER_TASK:
         return 1
     return max(math.ceil(estimate / ROWS_PER_TASK / shares), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def _rows_in(spark: SparkSession, scan: Any) -> float:
+    """A scan's rows at a stored byte per value, or more where Parquet packs them tighter, as it does sorted ones."""
+    density, source = 1 / max(scan.output().size(), 1), scan.relation()
+    if str(source) == "parquet":
+        density = max(density, rows_per_byte(spark, source.inputFiles()))
+    return int(str(scan.stats().sizeInBytes())) * density
+
+
 def spread(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Deal the rows out by keys of which none is hot. Groupings and windows within those keys need no other shuffle."""
     tasks = tasks or tasks_for(rows)

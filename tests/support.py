@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.definitions import with_definitions
-from fundloom.sources.datasets import NAV_REPLIES, NAV_REQUESTS, WAREHOUSE_DATASETS, as_ddl
+from fundloom.sources.datasets import NAV_REPLIES, NAV_REQUESTS, WAREHOUSE_DATASETS, Dataset, as_ddl
 from fundloom.sources.parquet import literal_table
 
 ALL_DATASETS = (*WAREHOUSE_DATASETS, NAV_REQUESTS, NAV_REPLIES)
@@ -28,6 +28,12 @@ def table_of(spark: SparkSession, types: Mapping[str, str], records: Iterable[Ma
     return literal_table(spark, [[record.get(name) for name in types] for record in records], as_ddl(types))
 
 
+def write_repeated(spark: SparkSession, folder: str, dataset: Dataset, records: Iterable[Mapping], times: int) -> None:
+    """Deliver a dataset in which each record comes many times in a row, which takes hardly any bytes."""
+    copies = table_of(spark, dataset.raw_types, records).selectExpr("*", f"explode(sequence(1, {times})) AS copy")
+    copies.drop("copy").coalesce(1).write.parquet(f"{folder}/{dataset.name}.parquet")
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """A table's rows as plain tuples, in its own order."""
     arrow = table if isinstance(table, pa.Table) else table.toArrow()
@@ -36,17 +42,26 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run the action and count the rows that it writes to shuffles."""
+    return sum(_per_stage(spark, action, lambda stage: stage.shuffleWriteRecords()))
+
+
+def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action and count the tasks of its widest stage."""
+    return max(_per_stage(spark, action, lambda stage: stage.numCompleteTasks()))
+
+
+def _per_stage(spark: SparkSession, action: Callable[[], object], figure: Callable[[object], int]) -> list[int]:
     context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
 
     def latest_stages() -> dict[int, int]:
         context.listenerBus().waitUntilEmpty()
         no_quantiles = gateway.new_array(gateway.jvm.double, 0)
         stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(300)
-        return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(stages.apply, range(stages.size()))}
+        return {stage.stageId(): figure(stage) for stage in map(stages.apply, range(stages.size()))}
 
     last_before = max(latest_stages(), default=-1)
     action()
-    return sum(rows for stage, rows in latest_stages().items() if stage > last_before)
+    return [value for stage, value in latest_stages().items() if stage > last_before]
 
 
 def duckdb_result(data_dir: str, statement: str) -> pa.Table:
