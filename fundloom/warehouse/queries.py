@@ -5,12 +5,12 @@ They show what a delivery would put into the warehouse without touching the real
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import ISO_LAYOUT
 from fundloom.functions.generators import named_values
-from fundloom.functions.numbers import exact_sum, rounded_sum
+from fundloom.functions.numbers import rounded_sum
 from fundloom.operators.grouping import union_all
 from fundloom.operators.sizing import spread
 from fundloom.sources import scratch
@@ -114,14 +114,15 @@ def transactions_append(spark: SparkSession, data_dir: str) -> DataFrame:
     for last_batch in append_batches(warehouse, table, cleaned, batch)[-1:]:
         append_batch(warehouse, table, cleaned.where(batch == last_batch), last_batch)
     stored = warehouse.read(table).select("transaction_id", year.alias("batch_year"), "amount_inr")
+    # Sorting the ids takes far less memory than the two hash tables that grouping by them would fill.
+    is_first = F.row_number().over(Window.partitionBy("transaction_id", "batch_year").orderBy("batch_year")) == 1
     return (
         spread(stored, "transaction_id")
-        .groupBy("batch_year", "transaction_id")
-        .agg(F.count("*").alias("rows"), exact_sum(F.col("amount_inr")).alias("amount_inr"))
+        .withColumn("first_copy", F.when(is_first, F.col("transaction_id")))
         .groupBy("batch_year")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.count("transaction_id").alias("distinct_ids"),
+            F.count("*").alias("row_count"),
+            F.count("first_copy").alias("distinct_ids"),
             F.min("transaction_id").alias("first_id"),
             F.max("transaction_id").alias("last_id"),
             rounded_sum(F.col("amount_inr")).alias("total_amount_inr"),
