@@ -8,7 +8,7 @@ from fundloom.warehouse.load import load_tables
 from fundloom.warehouse.schema import FACT_NAV
 from fundloom.warehouse.zones import RawZone, Warehouse
 from tests.deliveries import price
-from tests.support import assert_rows, day, rows_of, shuffled_rows, table_of
+from tests.support import assert_rows, day, most_tasks, rows_of, shuffled_rows, table_of, write_repeated
 from tests.test_scale import price_history
 
 
@@ -32,3 +32,11 @@ def test_disputed_days_are_filled_inside_a_history_and_dropped_at_its_ends(spark
     expected = [(1, day(f"2024-01-0{n}"), float(source), day(f"2024-01-0{source}")) for n, source in sources.items()]
     assert_rows(warehouse.read(FACT_NAV), expected)
     assert (report.rejected, report.filled_rows) == ({"conflict": 6}, 2)
+
+
+def test_tightly_packed_prices_are_dealt_out_by_their_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    write_repeated(spark, f"{tmp_path}/raw", NAV_HISTORY, [price(1, "2024-01-05", 2.0)], 30_000)
+    raw, warehouse = RawZone(spark, f"{tmp_path}/raw"), Warehouse(spark, f"{tmp_path}/warehouse")
+    assert most_tasks(spark, lambda: load_tables([FACT_NAV], raw, None, warehouse)) >= 30
+    assert_rows(warehouse.read(FACT_NAV), [(1, day("2024-01-05"), 2.0, day("2024-01-05"))])
