@@ -5,7 +5,7 @@ In each dataset, ``raw`` less the dropped rows plus ``filled`` equals ``loaded``
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.generators import named_values
@@ -46,7 +46,7 @@ def _audit_rows(table: Table, raw: DataFrame, defaulted: Mapping[str, str]) -> D
 
 
 def _audit_navs(raw: DataFrame) -> DataFrame:
-    """Fold rows into prices, prices into days and days into schemes. The filled days are counted, never made."""
+    """Fold rows into prices and prices into schemes. The filled days are counted, never made."""
     reason = F.col("reason")
     screened = raw.select(
         reject_reason(FACT_NAV).alias("reason"), "amfi_code", parsed_value(FACT_NAV, "date").alias("date"), "nav"
@@ -55,13 +55,15 @@ def _audit_navs(raw: DataFrame) -> DataFrame:
     values = {name: F.when(reason.isNull(), F.col(name)) for name in ("date", "nav")}
     rows = F.sum("rows").alias("rows")
     prices = fold(screened.withColumns(values | {"rows": F.lit(1)}), ["amfi_code", "reason", *values], rows)
-    days = prices.groupBy("reason", "amfi_code", "date").agg(rows, F.count("nav").alias("prices"))
-    priced_day = F.when(reason.isNull() & (F.col("prices") == 1), F.col("date"))
-    schemes = days.groupBy("reason", "amfi_code").agg(
+    # A day's prices are neighbours once sorted, which takes less memory than hash tables of all days.
+    day, in_order = F.col("date"), Window.partitionBy("amfi_code").orderBy("date")
+    is_disputed = day.eqNullSafe(F.lag(day).over(in_order)) | day.eqNullSafe(F.lead(day).over(in_order))
+    judged = prices.withColumn("priced_day", F.when(~is_disputed, day))
+    schemes = judged.groupBy("reason", "amfi_code").agg(
         rows,
-        F.sum(F.when(reason.isNull(), F.col("prices"))).alias("prices"),
-        F.count(priced_day).alias("priced_days"),
-        (F.datediff(F.max(priced_day), F.min(priced_day)) + 1).alias("span"),
+        F.sum(F.when(reason.isNull(), 1)).alias("prices"),
+        F.count("priced_day").alias("priced_days"),
+        (F.datediff(F.max("priced_day"), F.min("priced_day")) + 1).alias("span"),
     )
     counts = {
         "raw": F.sum("rows"),
