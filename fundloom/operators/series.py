@@ -111,22 +111,20 @@ def with_rolling_range(series: DataFrame, key: str, day: str, value: str, days:
     (van Herk, 1992). The cost does not depend on ``days``.
     """
     in_order = Window.partitionBy(key).orderBy(day)
-    block = Window.partitionBy(key, "_block")
-    head, tail = up_to_here(block.orderBy(day)), up_to_here(block.orderBy(F.desc(day)))
-    extremes = {
-        "_tail_high": F.max(value).over(tail),
-        "_tail_low": F.min(value).over(tail),
-        "_head_high": F.max(value).over(head),
-        "_head_low": F.min(value).over(head),
-    }
+    tail = up_to_here(Window.partitionBy(key, "_block").orderBy(F.desc(day)))
+    extremes = {"_tail_high": F.max(value).over(tail), "_tail_low": F.min(value).over(tail)}
     blocked = series.withColumn("_block", F.floor(F.unix_date(day) / days)).withColumns(extremes)
+    # Led by the block, a running extreme starts afresh in each one, so the heads need no sort of their own.
+    head_high = F.max(F.struct("_block", value)).over(up_to_here(in_order))[value]
+    head_low = F.min(F.struct(-F.col("_block"), F.isnull(value), value)).over(up_to_here(in_order))[value]
 
     def earlier_part(tail_extreme: str, extreme: Column) -> Column:
         # A frame that would begin before the series is everything so far.
-        return F.coalesce(F.lag(tail_extreme, days - 1).over(in_order), extreme.over(up_to_here(in_order)))
+        so_far = F.when(F.row_number().over(in_order) < days, extreme.over(up_to_here(in_order)))
+        return so_far.otherwise(F.lag(tail_extreme, days - 1).over(in_order))
 
     ranges = {
-        "rolling_high": F.greatest("_head_high", earlier_part("_tail_high", F.max(value))),
-        "rolling_low": F.least("_head_low", earlier_part("_tail_low", F.min(value))),
+        "rolling_high": F.greatest(head_high, earlier_part("_tail_high", F.max(value))),
+        "rolling_low": F.least(head_low, earlier_part("_tail_low", F.min(value))),
     }
     return blocked.withColumns(ranges).drop("_block", *extremes)
