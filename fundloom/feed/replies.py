@@ -21,6 +21,9 @@ PAYLOAD_SCHEMA = f"struct<{PAYLOAD_FIELDS}>"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A date or name that is a number, an object or a list. Spark's two parsers would turn it into different texts.
+_NOT_SENT_AS_TEXT = r'"(?:date|scheme_name)"\s*:\s*[-\d{\[]'
+
 RUN = ("scheme_code", "run_date")
 
 
@@ -38,7 +41,31 @@ def parse_payload(body: Column) -> Column:
     Spark's JSON parsers stop reading after the first value. The body is therefore put in a list, before its own hash.
     It cannot contain that hash, so the hash is the list's second element only if the body is exactly one value.
     """
-    seal = F.md5(body)
+    return F.transform(
+        F.array(F.md5(body)), lambda seal: F.coalesce(_parse_well_shaped(body, seal), _parse_any_shape(body, seal))
+    )[0]
+
+
+def _parse_well_shaped(body: Column, seal: Column) -> Column:
+    """Read the body straight into the schema, in a single pass; null unless every part of it fits.
+
+    Spark reports a misfit only for an object. A body could open a second list in it, so the hash also comes first.
+    """
+    sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    envelope = F.concat(F.lit('{"list":['), sealed, F.lit(","), body, F.lit(","), sealed, F.lit("]}"))
+    schema = f"struct<list: array<struct<{PAYLOAD_FIELDS}, seal: string>>, misfit: string>"
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
+
+    def body_if_flawless(parsed: Column) -> Column:
+        before, payload, after = (F.get(parsed["list"], place) for place in range(3))
+        is_flawless = parsed["misfit"].isNull() & (before["seal"] == seal) & (after["seal"] == seal)
+        return F.when(is_flawless, payload)
+
+    flawless = F.transform(F.array(F.from_json(envelope, schema, options)), body_if_flawless)[0]
+    return F.when(~body.rlike(_NOT_SENT_AS_TEXT), _without_seal(flawless))
+
+
+def _parse_any_shape(body: Column, seal: Column) -> Column:
     envelope = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
 
     def first_if_sealed(elements: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import NUMBER_PATTERN, is_written_as
 from fundloom.functions.text import column_named, null_if_missing
+from fundloom.sources import files
 from fundloom.sources.datasets import as_ddl
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,9 @@ READ_OPTIONS = {
     "columnPruning": False,
 }
 
+# Spark would work out a partition for every folder on the driver, and clear megabytes of buffer for every file.
+_MANY_SMALL_FILES = {"recursiveFileLookup": True, "inputBufferSize": 16_384}
+
 # The fastest level that looks ahead for a longer match. Those above it save little for their time.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
@@ -67,10 +71,13 @@ def read_typed(spark: SparkSession, path: str, types: Mapping[str, str]) -> Data
     return convert_columns(read_text(spark, path, types), types)
 
 
-def read_written(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read back what this module wrote with exactly these columns. Another header or a bad field is an error."""
+def read_written(spark: SparkSession, path: str, types: Mapping[str, str], by_key: bool = False) -> DataFrame:
+    """Read back what this module wrote with exactly these columns. Another header or a bad field is an error.
+
+    ``by_key`` says that there is a folder with a small file for each key.
+    """
     reader = spark.read.schema(as_ddl(types)).options(**READ_OPTIONS, multiLine=True, mode="FAILFAST")
-    return reader.csv(path).select(*types)
+    return reader.options(**(_MANY_SMALL_FILES if by_key else {})).csv(path).select(*types)
 
 
 def convert_columns(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -109,6 +116,14 @@ def write(rows: DataFrame, path: str, compressed: bool = False) -> None:
     _writer(rows).option("maxRecordsPerFile", ROWS_PER_FILE).options(**(_GZIP if compressed else {})).csv(path)
 
 
+def write_formatted(texts: DataFrame, path: str) -> None:
+    """Write each partition as a part file, in place of an earlier folder. Its rows hold whole lines, header first."""
+    texts.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    for name in files.list_names(texts.sparkSession, path):
+        if name.endswith(".txt"):
+            files.rename(texts.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.csv")
+
+
 def write_by_key(rows: DataFrame, key: str, path: str, folder_name: str) -> None:
     """Write one ``<folder_name>=<key>`` folder per key. Folders of keys without rows are left as they were."""
     keyed = rows.withColumn(folder_name, F.col(key))
@@ -120,6 +135,11 @@ def as_line(columns: Iterable[str]) -> Column:
     return F.to_csv(F.struct(*columns), {name: str(value) for name, value in _DIALECT.items()})
 
 
+def needs_no_quotes(text: Column) -> Column:
+    """Whether the text is sure to be written just as it is."""
+    return text.rlike(r"\A[-./0-9:A-Za-z]+\z")
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**_DIALECT)
 

@@ -6,9 +6,11 @@ themselves, with one atomic rename. Other stores, and folders that Spark's write
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import call, itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.session import map_concurrently
 from fundloom.sources import csv, files
 
 FILE_NAME = "part-00000.csv"
@@ -23,35 +26,67 @@ FILE_NAME = "part-00000.csv"
 MARKER = "_fixed_names"
 
 
-def replace_files(rows: DataFrame, key: str, path: str, folder_name: str) -> None:
-    """Replace the file in ``<folder_name>=<key>`` of each integer key, whose rows must be adjacent in a partition."""
+@dataclass(frozen=True)
+class Combined:
+    """A second output, with the rows of all keys together.
+
+    Attributes:
+        path: Its folder of part files.
+        columns: The leading columns of the rows, which are all that it gets.
+        lines: For each row the ``key``, those columns formatted as a ``line``, and the others as its ``rest``.
+    """
+
+    path: str
+    columns: Sequence[str]
+    lines: DataFrame
+
+
+def replace_files(rows: DataFrame, key: str, path: str, folder_name: str, combined: Combined | None = None) -> None:
+    """Replace the file in ``<folder_name>=<key>`` of each integer key, whose rows must be adjacent in a partition.
+
+    A ``combined`` output is replaced as well, in the same pass wherever the tasks put the files in place.
+    """
     spark = rows.sparkSession
     file_system, location = files.hadoop_path(spark, path)
     address = file_system.makeQualified(location).toUri()
     if address.getScheme() != "file" or (files.exists(spark, path) and not files.exists(spark, f"{path}/{MARKER}")):
-        csv.write_by_key(rows, key, path, folder_name)
+        writes = [partial(csv.write_by_key, rows, key, path, folder_name)]
+        if combined:
+            writes.append(partial(csv.write, rows.select(*combined.columns), combined.path))
+        map_concurrently(spark, call, writes)
         return
     root, header = Path(address.getPath()), ",".join(rows.columns)
+    combined_header = combined and ",".join(combined.columns)
     root.mkdir(parents=True, exist_ok=True)
     (root / MARKER).touch()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if combined_header:
+            yield pa.record_batch({"text": [combined_header]})
         for value, pieces in groupby(_texts(batches), itemgetter(0)):
             draft = root / f"{folder_name}={value}" / f".{uuid.uuid4().hex}.draft"
             draft.parent.mkdir(exist_ok=True)
             with draft.open("wb") as file:
                 file.write(f"{header}\n".encode())
-                file.writelines(part for _, text in pieces for part in (text, b"\n"))
+                for _, whole, leading in pieces:
+                    file.writelines((whole, b"\n"))
+                    if combined_header:
+                        yield pa.record_batch({"text": leading})
             draft.replace(draft.with_name(FILE_NAME))
-        yield from ()
 
-    lines = rows.select(F.col(key).alias("key"), csv.as_line(rows.columns).alias("line"))
-    lines.mapInArrow(write, "key bigint").write.format("noop").mode("overwrite").save()
+    if combined:
+        csv.write_formatted(combined.lines.mapInArrow(write, "text string"), combined.path)
+    else:
+        lines = rows.select(F.col(key).alias("key"), csv.as_line(rows.columns).alias("line"))
+        lines.mapInArrow(write, "text string").write.format("noop").mode("overwrite").save()
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Buffer]]:
-    """The joined lines of each run of equal keys in each batch."""
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Buffer, pa.Array]]:
+    """The joined lines of each run of equal keys in each batch, with and without any ``rest``."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["key"])
-        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"].cast(pa.string()))
-        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in pc.binary_join(lines, "\n")), strict=True)
+        runs, leading = pc.run_end_encode(batch["key"]), batch["line"].cast(pa.string())
+        whole = pc.binary_join_element_wise(*[part.cast(pa.string()) for part in batch.columns[1:]], ",")
+        bounds = [0, *runs.run_ends.to_pylist()]
+        whole, leading = (pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n") for lines in (whole, leading))
+        for place, value in enumerate(runs.values.to_pylist()):
+            yield value, whole[place].as_buffer(), leading.slice(place, 1)
